@@ -1,0 +1,43 @@
+"""Announcing friend candidates as they appear."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from affinity.functions.ratings import TOP_RATING
+from affinity.operators.friends import MAX_AGE, MIN_AGE, OCCUPATION, matching_profiles
+from affinity.operators.ratings import PAIR, usable
+from affinity.sources.storage import output_folder
+from affinity.sources.tables import Tables
+from affinity.streaming.feeds import BATCHES, appending, catch_up, read_appended, replay_ratings
+
+ANNOUNCED = "friend_candidates"
+
+
+def stream_friend_candidates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+    min_age: int = MIN_AGE,
+    max_age: int = MAX_AGE,
+    occupation: str = OCCUPATION,
+) -> DataFrame:
+    """Announce a matching user as a friend candidate for a movie when they first love it."""
+    tables, out = Tables(spark, data_dir, model_dir), output_folder(spark, out_dir)
+    people = matching_profiles(tables.user_profiles, min_age, max_age, occupation)
+    known = people.join(tables.user_factors, "user_id", "left_semi")
+    candidates = new_fans(replay_ratings(tables, out, batches), known, tables.movies)
+    catch_up(appending(candidates, out, ANNOUNCED))
+    return read_appended(candidates, out, ANNOUNCED)
+
+
+def new_fans(ratings: DataFrame, people: DataFrame, movies: DataFrame) -> DataFrame:
+    """A stream of each of ``people``'s first top rating of each catalogued movie.
+
+    Ratings are filtered before they reach the state, which so holds only what was announced.
+    """
+    top_ratings = usable(ratings).where(F.col("rating") >= TOP_RATING).select(*PAIR)
+    firsts = top_ratings.join(people.select("user_id", "age"), "user_id").dropDuplicates(PAIR)
+    return firsts.join(movies, "movie_id").select("movie_id", "title", "user_id", "age")

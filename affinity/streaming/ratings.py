@@ -1,0 +1,119 @@
+"""Tables that follow the rating stream.
+
+No stream here has a watermark: ratings come weeks late, and none may be dropped for it. Each
+``keep_*`` function takes any stream of ratings and returns a writer that is yet to be started.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from affinity.functions.dates import utc_day
+from affinity.functions.ratings import error
+from affinity.model import Model
+from affinity.operators.joins import stack
+from affinity.operators.ratings import PAIR, RECENCY, latest_per_pair, usable
+from affinity.operators.scoring import predict
+from affinity.sources.storage import Folder, output_folder
+from affinity.sources.tables import SCHEMAS, Tables
+from affinity.sources.versioned import VersionedTable
+from affinity.streaming.feeds import BATCHES, batchwise, catch_up, replay_ratings
+
+TOTALS_SCHEMA = (
+    "movie_id long, rating_count long, rating_sum double, rating_mean double, last_rated_at long"
+)
+DAILY_ERROR_SCHEMA = (
+    "rating_day date, rating_count long, scored_count long, squared_error double, rmse double"
+)
+
+
+def stream_movie_totals(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Keep each movie's rating count, sum and mean current as ratings arrive."""
+    out = output_folder(spark, out_dir)
+    writer, table = keep_movie_totals(replay_ratings(Tables(spark, data_dir), out, batches), out)
+    catch_up(writer)
+    return table.read()
+
+
+def stream_latest_ratings(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Keep each user's current rating of each movie up to date as ratings and re-ratings arrive."""
+    out = output_folder(spark, out_dir)
+    writer, table = keep_latest_ratings(replay_ratings(Tables(spark, data_dir), out, batches), out)
+    catch_up(writer)
+    return table.read()
+
+
+def stream_daily_model_error(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+) -> DataFrame:
+    """Watch the model's error and coverage per UTC day, to see when it needs training again."""
+    tables, out = Tables(spark, data_dir, model_dir), output_folder(spark, out_dir)
+    writer, table = keep_daily_error(replay_ratings(tables, out, batches), tables.model, out)
+    catch_up(writer)
+    return table.read().drop("squared_error")
+
+
+def keep_movie_totals(ratings: DataFrame, out: Folder) -> tuple[DataStreamWriter, VersionedTable]:
+    """Spark's state holds a row per movie, and each batch writes the movies that it changed."""
+    table = VersionedTable(out / "movie_totals", TOTALS_SCHEMA, ["movie_id"])
+    totals = usable(ratings).groupBy("movie_id").agg(
+        F.count("*").alias("rating_count"),
+        F.sum("rating").alias("rating_sum"),
+        F.avg("rating").alias("rating_mean"),
+        F.max("rated_at").alias("last_rated_at"),
+    )
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if batch_id < table.next_version():
+            # The table has this batch from before a stop, but the state still has to take it in.
+            changed.write.format("noop").mode("append").save()
+        table.upsert(batch_id, lambda: changed)
+
+    return batchwise(totals, out, table.folder.name, store).outputMode("update"), table
+
+
+def keep_latest_ratings(ratings: DataFrame, out: Folder) -> tuple[DataStreamWriter, VersionedTable]:
+    """A batch writes its own latest ratings without reading the table, whose rule of precedence
+    keeps a late row from displacing a newer one. So there is no state as large as the table."""
+    table = VersionedTable(out / "latest_ratings", SCHEMAS["ratings"], PAIR, precedence=RECENCY)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch_id, lambda: latest_per_pair(batch))
+
+    return batchwise(usable(ratings), out, table.folder.name, store), table
+
+
+def keep_daily_error(
+    ratings: DataFrame, model: Model, out: Folder
+) -> tuple[DataStreamWriter, VersionedTable]:
+    """Each batch is scored as a batch query, where a hot movie's join is split, and its sums are
+    added to the table, which has one row per day."""
+    table = VersionedTable(out / "daily_error", DAILY_ERROR_SCHEMA, ["rating_day"])
+    sums = {
+        "rating_count": F.count("*"),
+        "scored_count": F.count("prediction"),
+        "squared_error": F.sum(F.pow(error(), 2)),
+    }
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        by_day = predict(batch, model, "left").groupBy(utc_day("rated_at").alias("rating_day"))
+        new = by_day.agg(*(value.alias(name) for name, value in sums.items()))
+        days = (
+            stack(new, table.read(before=batch_id))
+            .groupBy("rating_day")
+            .agg(*(F.sum(name).alias(name) for name in sums))
+            .withColumn("rmse", F.sqrt(F.try_divide("squared_error", "scored_count")))
+        )
+        table.replace(batch_id, lambda: days)
+
+    dated = usable(ratings).where(F.col("rated_at").isNotNull())
+    return batchwise(dated, out, table.folder.name, add), table

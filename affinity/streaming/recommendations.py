@@ -1,0 +1,66 @@
+"""Recommendations for users who are newer than the model."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from affinity.functions.measures import ROUNDED_DOT
+from affinity.model import Model
+from affinity.operators.als import REG_LAMBDA
+from affinity.operators.joins import lookup, stack
+from affinity.operators.least_squares import best_vectors
+from affinity.operators.ratings import PAIR, mean_of_votes, votes_per_pair
+from affinity.operators.recommend import LIST_LENGTH, best_movies
+from affinity.runtime import materialize
+from affinity.sources.storage import Folder, output_folder
+from affinity.sources.tables import Tables
+from affinity.sources.versioned import VersionedTable
+from affinity.streaming.feeds import BATCHES, batchwise, catch_up, replay_ratings
+
+VOTES_SCHEMA = "user_id long, movie_id long, votes long, stars double"
+LISTS_SCHEMA = "user_id long, picks array<struct<place int, movie_id long, score double>>"
+
+
+def stream_recommendation_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+    count: int = LIST_LENGTH,
+) -> DataFrame:
+    """Refresh the recommendations of users that the model lacks whenever they rate something."""
+    tables, out = Tables(spark, data_dir, model_dir), output_folder(spark, out_dir)
+    writer, lists = keep_newcomer_lists(replay_ratings(tables, out, batches), tables.model, out, count)
+    catch_up(writer)
+    return lists.read().select("user_id", F.inline("picks"))
+
+
+def keep_newcomer_lists(
+    ratings: DataFrame, model: Model, out: Folder, count: int = LIST_LENGTH
+) -> tuple[DataStreamWriter, VersionedTable]:
+    """Each batch adds to the newcomers' votes, fits the vectors of just those who voted to all that
+    they have rated so far, and replaces their lists of unrated movies."""
+    votes = VersionedTable(out / "newcomer_votes", VOTES_SCHEMA, PAIR)
+    lists = VersionedTable(out / "newcomer_lists", LISTS_SCHEMA, ["user_id"])
+
+    def added_votes(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+        by_newcomers = lookup(batch, model.users, "user_id", "left_anti")
+        new = votes_per_pair(lookup(by_newcomers, model.movies, "movie_id", "left_semi"))
+        both = stack(new, earlier.join(new, PAIR, "left_semi")).groupBy(*PAIR)
+        return both.agg(F.sum("votes").alias("votes"), F.sum("stars").alias("stars"))
+
+    def new_lists(voters: DataFrame) -> DataFrame:
+        pairs = materialize(mean_of_votes(lookup(votes.read(), voters, "user_id", "left_semi")))
+        users = materialize(best_vectors(pairs, "user_id", model.movies, REG_LAMBDA))
+        best = best_movies(Model(users, model.movies), count, seen=pairs, measure=ROUNDED_DOT)
+        picks = F.sort_array(F.collect_list(F.struct("place", "movie_id", "score"))).alias("picks")
+        # Whoever has rated everything gets no picks, which still replaces the old ones.
+        return voters.join(best.groupBy("user_id").agg(picks), "user_id", "left")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        changed = votes.upsert(batch_id, lambda: added_votes(batch, votes.read()))
+        lists.upsert(batch_id, lambda: new_lists(changed.select("user_id").distinct()))
+
+    return batchwise(ratings, out, lists.folder.name, refresh), lists
