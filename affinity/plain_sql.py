@@ -4,14 +4,15 @@ Each statement lies in the ``sql`` folder beside its job and bears the job's nam
 to be evidently right rather than fast, and the tests hold the jobs to them.
 """
 
+from collections.abc import Callable
 from importlib.resources import files
 
 
-def plain_sql() -> dict[str, str]:
-    """The statements by job name. They read the tables of a data folder as views."""
-    folders = (files("affinity") / package / "sql" for package in ("plans", "streaming"))
-    return {
-        path.name.removesuffix(".sql"): path.read_text(encoding="utf-8")
-        for folder in folders
-        for path in folder.iterdir()
-    }
+def plain_sql(job: Callable) -> str | None:
+    """The statement for a job with its default options, or None if SQL cannot state its result.
+
+    It reads the tables of a data folder as views.
+    """
+    package, _, _ = job.__module__.rpartition(".")
+    statement = files(package) / "sql" / f"{job.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None
