@@ -9,9 +9,12 @@ log = logging.getLogger("affinity")
 
 def show(title: str, frame: DataFrame, rows: int = 20) -> None:
     """Log the first rows of ``frame`` at INFO level. Nothing is computed when nobody listens."""
-    if not log.isEnabledFor(logging.INFO):
-        return
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s\n%s", title, as_text(frame, rows))
+
+
+def as_text(frame: DataFrame, rows: int) -> str:
+    """The first rows of ``frame`` in aligned columns under their names."""
     table = [frame.columns, *([str(value) for value in row] for row in frame.take(rows))]
     widths = [max(map(len, column)) for column in zip(*table)]
-    lines = ("  ".join(map(str.ljust, line, widths)).rstrip() for line in table)
-    log.info("%s\n%s", title, "\n".join(lines))
+    return "\n".join("  ".join(map(str.ljust, line, widths)).rstrip() for line in table)
