@@ -13,7 +13,7 @@ from affinity.jobs import JOBS, TOPICS, Job
 from affinity.reporting import as_text, log
 from affinity.session import build_session
 from affinity.sources.layouts import MalformedInput
-from affinity.sources.storage import IncompleteOutput
+from affinity.sources.storage import ConflictingOutput, IncompleteOutput
 
 _HELP = {
     "data_dir": "folder of the input tables and delivered files",
@@ -33,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(f"affinity {name}")
     try:
         result = JOBS[name](spark, **options)
-    except (MalformedInput, IncompleteOutput, FileNotFoundError) as problem:
+    except (MalformedInput, IncompleteOutput, ConflictingOutput, FileNotFoundError) as problem:
         log.error("%s failed: %s", name, problem)
         return 1
     if save_to:

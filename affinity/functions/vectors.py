@@ -1,9 +1,17 @@
 """Arithmetic on ``array<double>`` columns, evaluated in the JVM."""
 
+import json
+from typing import Any
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def literal(value: Any, data_type: str) -> Column:
+    """Nested lists as one constant. ``lit`` would make a call to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def dot(left: Column | str, right: Column | str) -> Column:
     """Dot product; null if either vector is null."""
     products = F.zip_with(left, right, lambda a, b: a * b)

@@ -26,13 +26,14 @@ TILE_QUERIES = Limit("spark.affinity.tile.queries", 32_768)
 TILE_CANDIDATES = Limit("spark.affinity.tile.candidates", 65_536)
 
 # Spark ML's ALS numbers users and movies in 32 bits and keeps all ratings of one in a single task.
-# With more ratings in all, or of one user or movie, training runs on the sliced solver instead.
+# With more ratings in all, or of one user or movie, training runs on ``least_squares`` instead.
 ML_RATINGS = Limit("spark.affinity.ml.ratings", 1_000_000_000)
 ML_OWNER_RATINGS = Limit("spark.affinity.ml.ownerRatings", 1_000_000)
 
-# Ratings that one least-squares task solves, and ratings of one user or movie kept together.
-SOLVER_BLOCK_RATINGS = Limit("spark.affinity.solver.blockRatings", 750_000)
-SOLVER_SLICE_RATINGS = Limit("spark.affinity.solver.sliceRatings", 100_000)
+# The ratings of one least-squares task times the length of their vectors; 320 MB if no two ratings
+# share a vector. And the ratings of one user or movie that are kept together.
+SOLVER_BLOCK_VALUES = Limit("spark.affinity.solver.blockValues", 40_000_000)
+SOLVER_SLICE_RATINGS = Limit("spark.affinity.solver.sliceRatings", 300_000)
 
 # Owners up to which an item's pairs are listed, and memberships on one side of an overlap tile.
 OVERLAP_RARE_OWNERS = Limit("spark.affinity.overlap.rareOwners", 32)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from affinity.functions.vectors import literal
 from affinity.operators.joins import lookup
 
 FLAG_SET = "1"
@@ -54,10 +55,10 @@ class GenreDictionary:
         return F.size(flags_set) - F.size(self.offsets_set())
 
     def all_offsets(self) -> Column:
-        return F.lit(self.offsets).cast("array<long>")
+        return literal(self.offsets, "array<long>")
 
     def name_of(self, offset: Column) -> Column:
-        names = F.map_from_arrays(self.all_offsets(), F.lit(self.names).cast("array<string>"))
+        names = F.map_from_arrays(self.all_offsets(), literal(self.names, "array<string>"))
         return names[offset]
 
     def with_name(self, rows: DataFrame) -> DataFrame:

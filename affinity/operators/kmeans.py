@@ -1,6 +1,5 @@
 """K-means over the ``features`` of a table. Only the centres ever leave the executors."""
 
-import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +14,7 @@ from pyspark.sql.types import StructType
 from affinity import limits
 from affinity.functions import arrays
 from affinity.functions.measures import nearest_centres
+from affinity.functions.vectors import literal
 from affinity.runtime import core_count, materialize
 
 CLUSTER_COUNT = 5
@@ -64,7 +64,7 @@ class Clustering:
 
     def with_centre(self, rows: DataFrame) -> DataFrame:
         """Add the ``centre`` of each row's ``cluster_id``."""
-        centres = F.from_json(F.lit(json.dumps(self.centres.tolist())), "array<array<double>>")
+        centres = literal(self.centres.tolist(), "array<array<double>>")
         return rows.withColumn("centre", F.get(centres, F.col("cluster_id")))
 
 
@@ -111,8 +111,7 @@ def describe(vectors: DataFrame, clusterings: Sequence[Clustering]) -> DataFrame
                 }
                 yield pa.record_batch(columns).filter(members > 0)
 
-    nested = json.dumps([centres.tolist() for centres in centre_sets])
-    centres = F.from_json(F.lit(nested), "array<array<array<double>>>")
+    centres = literal([centres.tolist() for centres in centre_sets], "array<array<array<double>>>")
     return (
         vectors.select("features")
         .mapInArrow(partial_costs, "clustering int, cluster_id int, members long, cost double")

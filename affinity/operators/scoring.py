@@ -1,8 +1,13 @@
 """Predictions for given pairs, and their error."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from affinity.functions import arrays
 from affinity.functions.ratings import error, root_mean_square
 from affinity.functions.vectors import dot
 from affinity.model import Model
@@ -25,6 +30,21 @@ def predict(rows: DataFrame, model: Model, how: str = "inner") -> DataFrame:
     return with_vectors(rows, model, how).select(*rows.columns, prediction)
 
 
+def predict_each(rows: DataFrame, combined: Model, columns: Sequence[slice]) -> DataFrame:
+    """As ``predict``, for several models that take up the given ``columns`` of the same vectors.
+
+    Each row comes once per ``model``, numbered from 0, and one join serves them all.
+    """
+
+    @F.arrow_udf("array<double>")
+    def dots(users: pa.Array, movies: pa.Array) -> pa.Array:
+        left, right = arrays.to_matrix(users), arrays.to_matrix(movies)
+        return arrays.to_vectors(np.column_stack([arrays.row_dots(left[:, at], right[:, at]) for at in columns]))
+
+    predictions = F.posexplode(dots("user_features", "movie_features")).alias("model", "prediction")
+    return with_vectors(rows, combined).select(*rows.columns, predictions)
+
+
 def model_error(pairs: DataFrame, model: Model) -> DataFrame:
     """One row: ``rated_pairs``, the ``scored_pairs`` among them, and the ``rmse`` over those."""
     return predict(pairs, model, "left").agg(
@@ -34,14 +54,14 @@ def model_error(pairs: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def holdout_error(predictions: DataFrame) -> DataFrame:
-    """One row of counts and errors per ``subset``, from predictions that are null where unknown."""
+def holdout_errors() -> list[Column]:
+    """Aggregates over rows of ``subset``, ``rating`` and a ``prediction`` that is null where unknown."""
     in_train = F.col("subset") == "train"
-    return predictions.agg(
-        F.count_if(in_train).alias("train_pairs"),
-        F.count_if(~in_train).alias("held_out_pairs"),
-        F.count(F.when(~in_train, F.col("prediction"))).alias("test_pairs"),
-        root_mean_square(F.when(in_train, error())).alias("rmse_train"),
-        root_mean_square(F.when(~in_train, error())).alias("rmse_test"),
+    train_error, test_error = F.when(in_train, error()), F.when(~in_train, error())
+    return [
+        F.count(train_error).alias("train_pairs"),
+        F.count(test_error).alias("test_pairs"),
+        root_mean_square(train_error).alias("rmse_train"),
+        root_mean_square(test_error).alias("rmse_test"),
         root_mean_square(error()).alias("rmse_all"),
-    )
+    ]

@@ -33,7 +33,7 @@ def top_matches(
     """``id``, ``place``, ``match_id`` and ``score`` of each query's ``count`` best candidates.
 
     Ties go to the smaller id, and under ``COSINE`` zero vectors match nothing. ``excluded`` holds
-    distinct pairs of a query id and a candidate id, in that column order. They are struck out
+    pairs of a query id and a candidate id, in that column order. They are struck out
     before ranking, so a list is short only if there is nothing left to put on it. A query belongs
     to at most one group, while a candidate may appear in several.
     """
@@ -89,8 +89,9 @@ def _barred(tile: Tile, skip_self: bool) -> tuple[np.ndarray, np.ndarray]:
     rows = np.arange(len(query_ids) if skip_self else 0)
     ids = query_ids[rows]
     if tile.excluded.num_rows:
-        rows = np.append(rows, arrays.positions(tile.excluded["id"].to_numpy(), query_ids))
-        ids = np.append(ids, tile.excluded["match_id"].to_numpy())
+        askers = arrays.positions(tile.excluded["id"].to_numpy(), query_ids)
+        rows = np.append(rows, np.repeat(askers, arrays.list_lengths(tile.excluded["match_ids"])))
+        ids = np.append(ids, arrays.flatten(tile.excluded["match_ids"]))
     return rows, ids
 
 

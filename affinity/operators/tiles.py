@@ -27,6 +27,8 @@ from affinity.runtime import core_count
 _QUERY, _CANDIDATE, _EXCLUDED = range(3)
 # With fewer queries than this, shipping the candidates costs more than another core saves.
 _FEWEST_QUERIES = 1000
+# A shuffle into more partitions than this costs more than it saves, so further tiles share tasks.
+_MOST_TASKS = 200_000
 
 
 class Tile(NamedTuple):
@@ -84,8 +86,9 @@ class Grid:
 def rectangle(queries: DataFrame, candidates: DataFrame, excluded: DataFrame | None = None) -> Grid:
     """A grid in which each query meets each candidate of its group exactly once.
 
-    Each of the distinct ``excluded`` pairs (``id``, ``match_id``) goes to the one tile where the
-    two meet. The vectors are counted first, so they should be stored or cheap to compute.
+    ``excluded`` pairs (``id``, ``match_id``) go to the one tile where the two meet, as a list of
+    ``match_ids`` per query, which is no longer than the tile is wide. The vectors are counted first,
+    so they should be stored or cheap to compute.
     """
     spark, keys = queries.sparkSession, _group_keys(queries)
     queries = queries.withColumn("role", F.lit(_QUERY))
@@ -116,7 +119,9 @@ def rectangle(queries: DataFrame, candidates: DataFrame, excluded: DataFrame | N
         meeting = lookup(asked, matches, ["match_id", *keys], "left_semi")
         match_col = bucket(F.col("cols"), "match_id")
         address = {"role": F.lit(_EXCLUDED), "row": own_row, "col": match_col}
-        parts.append(shape.attach(meeting).withColumns(address))
+        placed = shape.attach(meeting).withColumns(address)
+        by_query = placed.groupBy(*(name for name in placed.columns if name != "match_id"))
+        parts.append(by_query.agg(F.collect_set("match_id").alias("match_ids")))
     return Grid(stack(*parts), shape, triangular=False)
 
 
@@ -167,7 +172,7 @@ class _Shape:
             # Small groups make small tiles, and a task works through several of those in turn.
             full_tile = limits.TILE_QUERIES.of(spark) + limits.TILE_CANDIDATES.of(spark)
             tasks = min(tasks, max(2 * core_count(spark), math.ceil(shipped / full_tile)))
-        return cls(per_group.select(*keys, "rows", "cols"), keys, rows, cols, tasks)
+        return cls(per_group.select(*keys, "rows", "cols"), keys, rows, cols, min(tasks, _MOST_TASKS))
 
     def attach(self, frame: DataFrame) -> DataFrame:
         if self.keys and self.most_rows * self.most_cols > 1:

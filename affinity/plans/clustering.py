@@ -18,6 +18,8 @@ from affinity.reporting import show
 from affinity.runtime import concurrently, materialize
 from affinity.sources.tables import Tables
 
+PLAUSIBLE_AGES = (1, 120)
+
 
 def movie_clusters(
     spark: SparkSession,
@@ -31,7 +33,7 @@ def movie_clusters(
     movies = Tables(spark, data_dir, model_dir).movie_factors
     clustering = Clustering.fit(movies, k)
     told = clustering.assign(movies.where(F.col("movie_id") == tell_movie))
-    show(f"Cluster of movie {tell_movie}", told)
+    show(f"Cluster of movie {tell_movie}", lambda: told)
     return clustering.with_centre(clustering.assign(movies))
 
 
@@ -45,6 +47,29 @@ def user_clusters(
     return clustering.with_centre(profiles.join(clustering.assign(tables.user_factors), "user_id"))
 
 
+def user_cluster_demographics(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = CLUSTER_COUNT
+) -> DataFrame:
+    """Explain the user clusters by their members' occupations and ages.
+
+    It tells whether taste goes with the personal details that friends are matched on: ``lift`` is an
+    occupation's share of a cluster over its share of all. Only ages from 1 to 120 count in ``age_mean``.
+    """
+    age = F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age"))
+    groups = materialize(
+        user_clusters(spark, data_dir, model_dir=model_dir, k=k)
+        .groupBy("cluster_id", "occupation")
+        .agg(F.count("*").alias("user_count"), F.avg(age).alias("age_mean"))
+    )
+    sizes = groups.groupBy("cluster_id").agg(F.sum("user_count").alias("member_count"))
+    # An occupation has one row per cluster.
+    usual = F.sum("user_count").over(Window.partitionBy("occupation")) / groups.agg(F.sum("user_count")).scalar()
+    lift = (F.col("user_count") / F.col("member_count") / usual).alias("lift")
+    return lookup(groups, sizes, "cluster_id").select(
+        "cluster_id", "occupation", "user_count", "member_count", "age_mean", lift
+    )
+
+
 def movie_cluster_report(
     spark: SparkSession,
     data_dir: str,
@@ -63,7 +88,7 @@ def movie_cluster_report(
     members = materialize(by_movie.assign(tables.model.movies))
     movie_cost = total_cost(members, "movie_wcss")
     user_cost = total_cost(by_user.assign(tables.model.users), "user_wcss")
-    show("Within-cluster sums of squares", side_by_side(movie_cost, user_cost))
+    show("Within-cluster sums of squares", lambda: side_by_side(movie_cost, user_cost))
     typical = typical_movies(members, tables.movies, GenreDictionary.of(tables.genres), count)
     return by_movie.with_centre(typical).withColumn("movie_wcss", movie_cost.scalar())
 

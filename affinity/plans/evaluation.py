@@ -11,7 +11,7 @@ from affinity.operators.ratings import PAIR, mean_per_pair, usable
 from affinity.operators.recommend import LIST_LENGTH, best_movies
 from affinity.operators.scoring import model_error, predict
 from affinity.reporting import show
-from affinity.runtime import materialize
+from affinity.runtime import materialize, spread
 from affinity.sources.tables import Tables
 
 # When the stored model was trained: 2016-10-01, in Unix seconds.
@@ -43,7 +43,7 @@ def baseline_rmse_comparison(
     tables = Tables(spark, data_dir, model_dir)
     ratings = usable(tables.ratings)
     history = ratings.where(F.col("rated_at") < model_time)
-    rows = ratings.where(F.col("rated_at") >= model_time)
+    rows = spread(ratings.where(F.col("rated_at") >= model_time))
     for key, name in (("user_id", "user_mean"), ("movie_id", "movie_mean")):
         rows = lookup(rows, history.groupBy(key).agg(F.avg("rating").alias(name)), key, "left")
     overall = history.agg(F.coalesce(F.avg("rating"), F.lit(0.0))).scalar()
@@ -96,7 +96,7 @@ def approx_error_quantiles(
     estimates = F.percentile_approx(F.abs(error()), list(QUANTILES.values()), QUANTILE_ACCURACY)
     named = (F.col("estimates")[offset].alias(name) for offset, name in enumerate(QUANTILES))
     return (
-        predict(usable(tables.ratings), tables.model)
+        predict(spread(usable(tables.ratings)), tables.model)
         .groupBy("rating")
         .agg(F.count("*").alias("scored_count"), estimates.alias("estimates"))
         .select("rating", "scored_count", *named)
@@ -146,7 +146,7 @@ def ranking_quality(
     }
     scored = judged.join(found, "user_id", "left").fillna(0, ["hits", "gain"]).withColumns(measures)
     quality = materialize(scored.select("user_id", "relevant_count", "hits", *measures))
-    show("Means over the users", quality.agg(*(F.avg(name).alias(name) for name in measures)))
+    show("Means over the users", lambda: quality.agg(*(F.avg(name).alias(name) for name in measures)))
     return quality
 
 

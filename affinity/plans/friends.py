@@ -49,7 +49,7 @@ def friend_suggestions(
     people = matching_profiles(tables.user_profiles, min_age, max_age, occupation)
     found = fans_among(people, tables.ratings, tables.user_factors, movie_id, min_rating)
     friends = if_catalogued(found, tables.movies, movie_id).select("user_id", "age")
-    show("Suggested friends", friends.select("user_id").orderBy("user_id"), FRIEND_COUNT)
+    show("Suggested friends", lambda: friends.select("user_id").orderBy("user_id"), FRIEND_COUNT)
     return friends
 
 

@@ -1,7 +1,8 @@
 """Checking delivered files, loading them into typed tables and merging them into existing ones.
 
-A load writes its table to ``out_dir`` and the malformed lines, each with the reason, to
-``out_dir/quarantine``. With ``strict``, a malformed line fails the job before anything is written.
+A load writes a table for the run date and a merge writes the next version of its table. Both put the
+malformed lines, each with the reason, in a ``quarantine`` folder. With ``strict``, a malformed line
+fails the job before anything is written.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,7 @@ from affinity.reporting import show
 from affinity.runtime import concurrently, materialize
 from affinity.sources import layouts
 from affinity.sources.layouts import Layout, require_none
-from affinity.sources.storage import output_folder, publish_table, publish_tables
+from affinity.sources.storage import DEFAULT_RUN_DATE, DatedOutputs, output_folder, publish_table
 from affinity.sources.tables import SCHEMAS, Tables
 from affinity.sources.versioned import VersionedTable
 
@@ -46,31 +47,78 @@ def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catalog_edition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size up each delivered catalogue edition before it is merged.
+
+    ``catalog_count`` is its distinct (id, title) entries. Of its ``movie_count`` ids, ``ambiguous_movies``
+    are listed under several titles, and ``new_movies`` are not in the movie table yet.
+    """
+    tables = Tables(spark, data_dir)
+    editions = (
+        layout.parse(tables.lines(layout)).select(F.lit(layout.table).alias("source_table"), "movie_id", "title")
+        for layout in (layouts.PIPE_MOVIES, layouts.CSV_MOVIES)
+    )
+    return (
+        stack(*editions)
+        .groupBy("source_table", "movie_id")
+        .agg(F.count("*").alias("lines"), F.count_distinct("title").alias("titles"))
+        .join(tables.movies.select("movie_id", F.lit(True).alias("known")), "movie_id", "left")
+        .groupBy("source_table")
+        .agg(
+            F.sum("lines").alias("good_lines"),
+            F.sum("titles").alias("catalog_count"),
+            F.count("*").alias("movie_count"),
+            F.count_if(F.col("titles") > 1).alias("ambiguous_movies"),
+            F.count_if(F.col("known").isNull()).alias("new_movies"),
+        )
+    )
+
+
 def load_tab_ratings(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    run_date: str = DEFAULT_RUN_DATE,
+    *,
+    out_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load tab separated rating files, which have no header. Repeated lines are kept."""
-    return _load(Tables(spark, data_dir), layouts.TAB_RATINGS, "tab_ratings", out_dir, strict)
+    return _load(Tables(spark, data_dir), layouts.TAB_RATINGS, "tab_ratings", out_dir, run_date, strict)
 
 
 def load_csv_ratings(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    run_date: str = DEFAULT_RUN_DATE,
+    *,
+    out_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load comma separated rating files, dropping the header of each. Repeated lines are kept."""
-    return _load(Tables(spark, data_dir), layouts.CSV_RATINGS, "csv_ratings", out_dir, strict)
+    return _load(Tables(spark, data_dir), layouts.CSV_RATINGS, "csv_ratings", out_dir, run_date, strict)
 
 
 def load_csv_movies(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    run_date: str = DEFAULT_RUN_DATE,
+    *,
+    out_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load comma separated movie files. A quoted title stays whole, commas and all."""
-    movies = _load(Tables(spark, data_dir), layouts.CSV_MOVIES, "csv_movies", out_dir, strict)
-    show("Catalogue", movies.agg(F.count_distinct("movie_id", "title").alias("distinct_entries")))
+    movies = _load(Tables(spark, data_dir), layouts.CSV_MOVIES, "csv_movies", out_dir, run_date, strict)
+    show("Catalogue", lambda: movies.agg(F.count_distinct("movie_id", "title").alias("distinct_entries")))
     return movies
 
 
 def load_pipe_movies(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    run_date: str = DEFAULT_RUN_DATE,
+    *,
+    out_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load bar separated movie files, naming their genre flags by the genre file that came along.
 
@@ -90,10 +138,12 @@ def load_pipe_movies(
     outputs = {
         "pipe_movies": movies.select("movie_id", "title", "genre_list", "unknown_flags"),
         "genres": genres.select("genre_idx", "genre"),
-        layouts.PIPE_MOVIES.quarantine: rejects,
-        layouts.GENRES.quarantine: layouts.GENRES.rejects(genre_lines),
+        "quarantine/pipe_movies": rejects,
+        "quarantine/genres": layouts.GENRES.rejects(genre_lines),
     }
-    return publish_tables(output_folder(spark, out_dir), outputs)["pipe_movies"]
+    delivered = sum(tables.delivery(layout).size() for layout in (layouts.PIPE_MOVIES, layouts.GENRES))
+    out = DatedOutputs(spark, out_dir, run_date, delivered_bytes=delivered)
+    return out.publish_all(outputs)["pipe_movies"]
 
 
 def load_user_profiles(
@@ -133,14 +183,16 @@ def ratings_upsert(
     return _with_outcomes(table, changes).select(*RATING_COLUMNS, "outcome")
 
 
-def _load(tables: Tables, layout: Layout, name: str, out_dir: str | None, strict: bool) -> DataFrame:
+def _load(
+    tables: Tables, layout: Layout, name: str, out_dir: str | None, run_date: str, strict: bool
+) -> DataFrame:
     lines = tables.lines(layout)
     typed = layout.parse(lines).select(*(field.name for field in layout.fields))
     rejects = layout.rejects(lines)
     if strict:
         require_none(rejects)
-    out = output_folder(tables.spark, out_dir)
-    return publish_tables(out, {name: typed, layout.quarantine: rejects})[name]
+    out = DatedOutputs(tables.spark, out_dir, run_date, delivered_bytes=tables.delivery(layout).size())
+    return out.publish_all({name: typed, f"quarantine/{name}": rejects})[name]
 
 
 def _merge(

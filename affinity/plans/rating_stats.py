@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from affinity.functions.dates import utc_month
 from affinity.functions.ratings import STAR_VALUES, is_usable, total
-from affinity.operators.joins import side_by_side, stack
+from affinity.operators.joins import stack
 from affinity.operators.ratings import PAIR, matrix_size, totals_per_movie, usable, votes_per_pair
 from affinity.sources.tables import Tables
 
@@ -132,40 +132,51 @@ def rating_integrity_audit(
     Apart from the first two, each column counts usable rows, regardless of the other columns.
     """
     tables = Tables(spark, data_dir, model_dir)
-    ratings = usable(tables.ratings)
-    flaws = tables.ratings.agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(~is_usable()).alias("unusable_rows"),
-        F.count_if(is_usable() & ~F.col("rating").isin(STAR_VALUES)).alias("off_scale_rows"),
-        F.count_if(is_usable() & (F.coalesce("rated_at", F.lit(0)) == 0)).alias("undated_rows"),
-    )
-    repeats = (
-        ratings.groupBy(*ratings.columns)
-        .count()
-        .groupBy(*PAIR)
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("distinct_rows"))
-        .agg(
-            total(F.col("rows") - F.col("distinct_rows")).alias("copied_rows"),
-            total(F.col("rows") - 1).alias("extra_pair_rows"),
-        )
+    directories = {
+        "no_profile_rows": ("user_id", tables.user_profiles),
+        "no_catalog_rows": ("movie_id", tables.movies),
+        "no_user_vector_rows": ("user_id", tables.user_factors),
+        "no_movie_vector_rows": ("movie_id", tables.movie_factors),
+    }
+    per_pair = _flaws_per_pair(tables.ratings)
+    flaws = [name for name in per_pair.columns if name not in PAIR]
+    # Each pair is counted under its user and under its movie, where it meets the tables' ids in one
+    # aggregate. So the log is read once, and nothing is joined.
+    both_ids = F.map_from_arrays(F.lit(PAIR), F.array(*PAIR))
+    listed = (
+        table.select(F.lit(key).alias("key"), F.col(key).alias("id"), F.lit(True).alias(name))
+        for name, (key, table) in directories.items()
     )
-    users = _rows_missing_from(
-        ratings, "user_id", no_profile_rows=tables.user_profiles, no_user_vector_rows=tables.user_factors
+    per_id = (
+        stack(per_pair.select(F.explode(both_ids).alias("key", "id"), *flaws), *listed)
+        .groupBy("key", "id")
+        .agg(*(F.sum(name).alias(name) for name in flaws), *(F.max(name).alias(name) for name in directories))
     )
-    movies = _rows_missing_from(
-        ratings, "movie_id", no_catalog_rows=tables.movies, no_movie_vector_rows=tables.movie_factors
-    )
-    dropped = ["no_profile_rows", "no_catalog_rows", "no_user_vector_rows", "no_movie_vector_rows"]
-    return side_by_side(flaws, repeats, users, movies).select(*flaws.columns, *repeats.columns, *dropped)
 
+    def summed(key: str, rows: Column) -> Column:
+        return total(F.when(F.col("key") == key, rows))
+
+    usable_rows = F.col("total_rows") - F.col("unusable_rows")
+    return per_id.agg(
+        *(summed("movie_id", F.col(name)).alias(name) for name in flaws),
+        *(
+            summed(key, F.when(F.col(name).isNull(), usable_rows)).alias(name)
+            for name, (key, _) in directories.items()
+        ),
+    )
 
-def _rows_missing_from(ratings: DataFrame, key: str, **tables: DataFrame) -> DataFrame:
-    """One row that counts, under each table's name, the ratings whose ``key`` is not in it."""
-    counts = ratings.groupBy(key).count()
-    for name, table in tables.items():
-        counts = counts.join(table.select(key, F.lit(True).alias(name)), key, "left")
 
-    def missing(name: str) -> Column:
-        return total(F.when(F.col(name).isNull(), F.col("count"))).alias(name)
+def _flaws_per_pair(ratings: DataFrame) -> DataFrame:
+    def rows_where(condition: Column) -> Column:
+        return total(F.when(condition, F.col("count")))
 
-    return counts.agg(*map(missing, tables))
+    usable_rows = rows_where(is_usable())
+    distinct_rows = ratings.groupBy(*ratings.columns).count()
+    return distinct_rows.groupBy(*PAIR).agg(
+        F.sum("count").alias("total_rows"),
+        rows_where(~is_usable()).alias("unusable_rows"),
+        rows_where(is_usable() & ~F.col("rating").isin(STAR_VALUES)).alias("off_scale_rows"),
+        rows_where(is_usable() & (F.coalesce("rated_at", F.lit(0)) == 0)).alias("undated_rows"),
+        (usable_rows - F.count_if(is_usable())).alias("copied_rows"),
+        F.greatest(usable_rows - 1, F.lit(0)).alias("extra_pair_rows"),
+    )

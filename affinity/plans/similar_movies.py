@@ -34,7 +34,7 @@ def similar_movies_export(
     """Write all similar pairs, both ways round, as text for the run date, and read them back."""
     vectors = _movie_vectors(spark, data_dir, model_dir)
     return publish_similarities(
-        DatedOutputs(spark, out_dir, run_date),
+        DatedOutputs(spark, out_dir, run_date, model_dir=model_dir, min_similarity=min_similarity),
         lambda: similarity.both_directions(similarity.similar_pairs(vectors, min_similarity)),
     )
 

@@ -1,16 +1,17 @@
 """What jobs tell their operator, through the ``affinity`` logger."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 log = logging.getLogger("affinity")
 
 
-def show(title: str, frame: DataFrame, rows: int = 20) -> None:
-    """Log the first rows of ``frame`` at INFO level. Nothing is computed when nobody listens."""
+def show(title: str, report: Callable[[], DataFrame], rows: int = 20) -> None:
+    """Log the first rows of a report at INFO level. It is not even planned when nobody listens."""
     if log.isEnabledFor(logging.INFO):
-        log.info("%s\n%s", title, as_text(frame, rows))
+        log.info("%s\n%s", title, as_text(report(), rows))
 
 
 def as_text(frame: DataFrame, rows: int) -> str:

@@ -1,6 +1,5 @@
 """Shared scratch space, lineage cuts and side-by-side Spark actions."""
 
-import json
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -11,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from affinity.functions.vectors import literal
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -43,8 +44,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def local_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A handful of rows as a DataFrame that, unlike ``createDataFrame``, starts no Python task."""
-    records = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(records))
+    return spark.range(1, numPartitions=1).select(F.inline(literal(rows, f"array<struct<{schema}>>")))
 
 
 def core_count(spark: SparkSession) -> int:
@@ -52,6 +52,12 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Stored rows in enough partitions to keep the cluster busy. Only a small input is shuffled."""
+    cores = core_count(scan.sparkSession)
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

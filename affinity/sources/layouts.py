@@ -55,11 +55,6 @@ class Layout:
     has_header: bool = False
     quoted: bool = False
 
-    @property
-    def quarantine(self) -> str:
-        """Where in an output folder the malformed lines go."""
-        return f"quarantine/{self.table}"
-
     def parse(self, lines: DataFrame) -> DataFrame:
         """The good lines as typed columns, next to the columns that say where each came from."""
         parts = F.col("_parts")

@@ -35,7 +35,7 @@ def publish_model(out: DatedOutputs, build: Callable[[], Model]) -> Model:
         schemas = {name: table.schema.toDDL() for name, table in tables.items()}
         return {"model": {**model.details, "rank": rank}, "schemas": schemas}
 
-    folder.publish(write)
+    folder.publish(write, out.recipe)
     return load_model(folder.spark, folder.path)
 
 

@@ -20,11 +20,17 @@ MANIFEST = "_MANIFEST.json"
 STAGING = "_staging"
 DEFAULT_RUN_DATE = "20170401"
 
+Details = Mapping[str, Any]
+
 
 class IncompleteOutput(OSError):
     """A folder is missing, or does not hold all that was to be written to it."""
 
 
+class ConflictingOutput(OSError):
+    """A complete output is there already, but it was not made in the way that is asked for now."""
+
+
 class Folder:
     """A path on the session's file systems: local, ``hdfs://``, ``s3a://`` and so on."""
 
@@ -44,6 +50,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._hadoop_path)
+
     def child_names(self) -> list[str]:
         if not self.exists():
             return []
@@ -55,6 +64,10 @@ class Folder:
     def set_modified(self, millis: int) -> None:
         self._fs.setTimes(self._hadoop_path, millis, -1)
 
+    def size(self) -> int:
+        """Bytes in all the files at or under this path."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def details(self) -> dict[str, Any]:
         """What was recorded when the folder was published. Fails unless all of it is there."""
         manifest = self / MANIFEST
@@ -63,7 +76,7 @@ class Folder:
             raise IncompleteOutput(f"{self} {problem}")
         recorded = json.loads(manifest._read_text())
         # Object stores rename file by file, so the manifest alone does not prove the rest arrived.
-        found = self._size() - manifest._size()
+        found = self.size() - manifest.size()
         if found < recorded["bytes"]:
             raise IncompleteOutput(f"{self} is incomplete: {found} of {recorded['bytes']} bytes")
         return recorded["details"]
@@ -75,28 +88,28 @@ class Folder:
             return False
         return True
 
-    def publish(self, write: Callable[["Folder"], Mapping[str, Any] | None]) -> None:
+    def publish(self, write: Callable[["Folder"], Details | None], recipe: Details | None = None) -> None:
         """Fill this folder through ``write``, unless it is complete already.
 
-        ``write`` gets a new folder to fill and may return details to record with it. Two jobs must
-        not publish the same folder at the same time.
+        ``write`` gets a new folder to fill and may return details to record with it. A ``recipe``
+        says what the content depends on, and a complete folder made by another one is refused rather
+        than passed off as the result. Two jobs must not publish the same folder at the same time.
         """
         if self.is_complete():
+            if recipe and (earlier := self.details()["recipe"]) != recipe:
+                raise ConflictingOutput(f"{self} was made with {earlier}, not with {recipe}")
             log.info("Keeping %s, which is complete", self)
             return
         if self.exists():
             raise IncompleteOutput(f"{self} is in the way: it exists but is not a complete output")
         parent = Folder(self.spark, self._fs.makeQualified(self._hadoop_path).getParent().toString())
         staged = parent / f"{STAGING}/{self.name}-{uuid.uuid4().hex}"
-        details = dict(write(staged) or {})
-        (staged / MANIFEST)._write_text(json.dumps({"bytes": staged._size(), "details": details}))
+        details = {**(write(staged) or {}), "recipe": recipe}
+        (staged / MANIFEST)._write_text(json.dumps({"bytes": staged.size(), "details": details}))
         if self.exists() or not self._fs.rename(staged._hadoop_path, self._hadoop_path):
             raise OSError(f"could not rename {staged} to {self}")
         log.info("Wrote %s", self)
 
-    def _size(self) -> int:
-        return self._fs.getContentSummary(self._hadoop_path).getLength()
-
     def _read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)
         try:
@@ -113,19 +126,31 @@ class Folder:
 
 
 class DatedOutputs:
-    """The outputs of one run date, each in a folder ``<name>_<run_date>``."""
+    """The outputs of one run date, each in a folder ``<name>_<run_date>``.
 
-    def __init__(self, spark: SparkSession, out_dir: str | None, run_date: str):
+    ``recipe`` holds the options that shape them, so that a rerun with others is not taken for a restart.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str | None, run_date: str, **recipe: Any):
         if not re.fullmatch(r"[0-9A-Za-z_-]+", run_date):
             raise ValueError(f"a run date holds only letters, digits, - and _, not {run_date!r}")
         self.parent = output_folder(spark, out_dir)
         self.run_date = run_date
+        self.recipe = recipe
 
     def folder(self, name: str) -> Folder:
         return self.parent / f"{name}_{self.run_date}"
 
     def publish(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return publish_table(self.folder(name), build)
+        return publish_table(self.folder(name), build, self.recipe)
+
+    def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Publish several tables side by side, each under its name."""
+
+        def publisher(name: str) -> Callable[[], DataFrame]:
+            return lambda: self.publish(name, lambda: tables[name])
+
+        return dict(zip(tables, concurrently(self.parent.spark, *map(publisher, tables))))
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
@@ -133,7 +158,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
     return Folder(spark, out_dir or scratch_path(spark, "run"))
 
 
-def publish_table(folder: Folder, build: Callable[[], DataFrame]) -> DataFrame:
+def publish_table(folder: Folder, build: Callable[[], DataFrame], recipe: Details | None = None) -> DataFrame:
     """Publish a Parquet table and return it as read back. ``build`` runs only if it is needed."""
 
     def write(staged: Folder) -> dict[str, Any]:
@@ -141,18 +166,9 @@ def publish_table(folder: Folder, build: Callable[[], DataFrame]) -> DataFrame:
         frame.write.parquet(staged.path)
         return {"schema": frame.schema.toDDL()}
 
-    folder.publish(write)
+    folder.publish(write, recipe)
     return read_table(folder)
 
 
-def publish_tables(parent: Folder, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Publish several tables side by side, each in the folder of its name."""
-
-    def publisher(name: str) -> Callable[[], DataFrame]:
-        return lambda: publish_table(parent / name, lambda: tables[name])
-
-    return dict(zip(tables, concurrently(parent.spark, *map(publisher, tables))))
-
-
 def read_table(folder: Folder) -> DataFrame:
     return folder.spark.read.schema(folder.details()["schema"]).parquet(folder.path)

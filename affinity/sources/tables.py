@@ -49,16 +49,17 @@ class Tables:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
+    def delivery(self, layout: Layout) -> Folder:
+        """Where delivered lines lie: in a table, a folder of text files, or the one customary file."""
+        names = (f"{layout.table}.parquet", layout.table, layout.usual_file)
+        for name in names:
+            if (found := Folder(self.spark, f"{self.data_dir}/{name}")).exists():
+                return found
+        raise FileNotFoundError(f"{self.data_dir} has none of {', '.join(names)}")
+
     def lines(self, layout: Layout) -> DataFrame:
-        """Delivered lines: a table of them, a folder of text files, or the one customary file."""
-        if Folder(self.spark, self.path(layout.table)).exists():
-            return self.read(layout.table)
-        for name in (layout.table, layout.usual_file):
-            files = Folder(self.spark, self.data_dir) / name
-            if files.exists():
-                return read_lines(self.spark, files.path)
-        wanted = f"{layout.table}.parquet, {layout.table}/ or {layout.usual_file}"
-        raise FileNotFoundError(f"{self.data_dir} has no {wanted}")
+        path = self.delivery(layout).path
+        return self.read(layout.table) if path.endswith(".parquet") else read_lines(self.spark, path)
 
     @property
     def ratings(self) -> DataFrame:

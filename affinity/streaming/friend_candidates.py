@@ -1,16 +1,18 @@
 """Announcing friend candidates as they appear."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from affinity.functions.ratings import TOP_RATING
+from affinity.operators.catalog import with_titles
 from affinity.operators.friends import MAX_AGE, MIN_AGE, OCCUPATION, matching_profiles
-from affinity.operators.ratings import PAIR, usable
-from affinity.sources.storage import output_folder
+from affinity.operators.joins import lookup
+from affinity.operators.ratings import PAIR, fans
+from affinity.sources.storage import Folder, output_folder
 from affinity.sources.tables import Tables
-from affinity.streaming.feeds import BATCHES, appending, catch_up, read_appended, replay_ratings
+from affinity.sources.versioned import VersionedTable
+from affinity.streaming.feeds import BATCHES, batchwise, catch_up, replay
 
-ANNOUNCED = "friend_candidates"
+CANDIDATES_SCHEMA = "movie_id long, title string, user_id long, age int"
 
 
 def stream_friend_candidates(
@@ -28,16 +30,23 @@ def stream_friend_candidates(
     tables, out = Tables(spark, data_dir, model_dir), output_folder(spark, out_dir)
     people = matching_profiles(tables.user_profiles, min_age, max_age, occupation)
     known = people.join(tables.user_factors, "user_id", "left_semi")
-    candidates = new_fans(replay_ratings(tables, out, batches), known, tables.movies)
-    catch_up(appending(candidates, out, ANNOUNCED))
-    return read_appended(candidates, out, ANNOUNCED)
+    writer, announced = announce_fans(replay(tables, "ratings", out, batches), known, tables.movies, out)
+    catch_up(writer)
+    return announced.read()
 
 
-def new_fans(ratings: DataFrame, people: DataFrame, movies: DataFrame) -> DataFrame:
-    """A stream of each of ``people``'s first top rating of each catalogued movie.
+def announce_fans(
+    ratings: DataFrame, people: DataFrame, movies: DataFrame, out: Folder
+) -> tuple[DataStreamWriter, VersionedTable]:
+    """Each batch appends those of ``people``'s top ratings of catalogued movies that are new.
 
-    Ratings are filtered before they reach the state, which so holds only what was announced.
+    The table itself tells what is new. A streaming ``dropDuplicates`` would keep a second copy of it
+    as state, and would send all of a hot user's repeated votes through one task.
     """
-    top_ratings = usable(ratings).where(F.col("rating") >= TOP_RATING).select(*PAIR)
-    firsts = top_ratings.join(people.select("user_id", "age"), "user_id").dropDuplicates(PAIR)
-    return firsts.join(movies, "movie_id").select("movie_id", "title", "user_id", "age")
+    announced = VersionedTable(out / "friend_candidates", CANDIDATES_SCHEMA)
+
+    def announce(batch: DataFrame, batch_id: int) -> None:
+        loves = with_titles(lookup(fans(batch), people, "user_id"), movies, "inner")
+        announced.upsert(batch_id, lambda: loves.join(announced.read(), PAIR, "left_anti"))
+
+    return batchwise(ratings, out, announced.folder.name, announce), announced

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.operators.joins import stack
-from affinity.operators.merges import LINE_ORDER
 from affinity.sources.layouts import CSV_RATINGS
 from affinity.sources.storage import output_folder
 from affinity.sources.tables import Tables
@@ -19,7 +18,7 @@ def stream_rating_ingest(
     Returns per file what has been written so far.
     """
     out = output_folder(spark, out_dir)
-    lines = replay(Tables(spark, data_dir), CSV_RATINGS.table, LINE_ORDER, out, batches)
+    lines = replay(Tables(spark, data_dir), CSV_RATINGS.table, out, batches)
     outputs = {
         "ingested_ratings": CSV_RATINGS.parse(lines),
         "quarantine/ingested_ratings": CSV_RATINGS.rejects(lines),

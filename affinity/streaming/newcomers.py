@@ -15,7 +15,7 @@ from affinity.runtime import materialize
 from affinity.sources.storage import Folder, output_folder
 from affinity.sources.tables import Tables
 from affinity.sources.versioned import VersionedTable
-from affinity.streaming.feeds import BATCHES, batchwise, catch_up, replay_ratings
+from affinity.streaming.feeds import BATCHES, batchwise, catch_up, replay
 
 VOTES_SCHEMA = "user_id long, movie_id long, votes long, stars double"
 LISTS_SCHEMA = "user_id long, picks array<struct<place int, movie_id long, score double>>"
@@ -32,7 +32,7 @@ def stream_recommendation_refresh(
 ) -> DataFrame:
     """Refresh the recommendations of users that the model lacks whenever they rate something."""
     tables, out = Tables(spark, data_dir, model_dir), output_folder(spark, out_dir)
-    writer, lists = keep_newcomer_lists(replay_ratings(tables, out, batches), tables.model, out, count)
+    writer, lists = keep_newcomer_lists(replay(tables, "ratings", out, batches), tables.model, out, count)
     catch_up(writer)
     return lists.read().select("user_id", F.inline("picks"))
 

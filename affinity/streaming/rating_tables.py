@@ -14,10 +14,11 @@ from affinity.model import Model
 from affinity.operators.joins import stack
 from affinity.operators.ratings import PAIR, RECENCY, latest_per_pair, usable
 from affinity.operators.scoring import predict
+from affinity.runtime import spread
 from affinity.sources.storage import Folder, output_folder
 from affinity.sources.tables import SCHEMAS, Tables
 from affinity.sources.versioned import VersionedTable
-from affinity.streaming.feeds import BATCHES, batchwise, catch_up, replay_ratings
+from affinity.streaming.feeds import BATCHES, batchwise, catch_up, replay
 
 TOTALS_SCHEMA = (
     "movie_id long, rating_count long, rating_sum double, rating_mean double, last_rated_at long"
@@ -32,7 +33,7 @@ def stream_movie_totals(
 ) -> DataFrame:
     """Keep each movie's rating count, sum and mean current as ratings arrive."""
     out = output_folder(spark, out_dir)
-    writer, table = keep_movie_totals(replay_ratings(Tables(spark, data_dir), out, batches), out)
+    writer, table = keep_movie_totals(replay(Tables(spark, data_dir), "ratings", out, batches), out)
     catch_up(writer)
     return table.read()
 
@@ -42,7 +43,7 @@ def stream_latest_ratings(
 ) -> DataFrame:
     """Keep each user's current rating of each movie up to date as ratings and re-ratings arrive."""
     out = output_folder(spark, out_dir)
-    writer, table = keep_latest_ratings(replay_ratings(Tables(spark, data_dir), out, batches), out)
+    writer, table = keep_latest_ratings(replay(Tables(spark, data_dir), "ratings", out, batches), out)
     catch_up(writer)
     return table.read()
 
@@ -57,7 +58,7 @@ def stream_daily_model_error(
 ) -> DataFrame:
     """Watch the model's error and coverage per UTC day, to see when it needs training again."""
     tables, out = Tables(spark, data_dir, model_dir), output_folder(spark, out_dir)
-    writer, table = keep_daily_error(replay_ratings(tables, out, batches), tables.model, out)
+    writer, table = keep_daily_error(replay(tables, "ratings", out, batches), tables.model, out)
     catch_up(writer)
     return table.read().drop("squared_error")
 
@@ -105,7 +106,7 @@ def keep_daily_error(
     }
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        by_day = predict(batch, model, "left").groupBy(utc_day("rated_at").alias("rating_day"))
+        by_day = predict(spread(batch), model, "left").groupBy(utc_day("rated_at").alias("rating_day"))
         new = by_day.agg(*(value.alias(name) for name, value in sums.items()))
         days = (
             stack(new, table.read(before=batch_id))

@@ -1,3 +1,4 @@
+import logging
 import os
 from pathlib import Path
 
@@ -12,13 +13,16 @@ from tests.support import CLUSTER_LIKE, spark_settings
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Tables this small are through before the optimising compiler could pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that a result which depended on the session's zone would show it.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }
-    session = build_session("affinity-tests", "local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("affinity-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -38,6 +42,13 @@ def either_route(request):
         request.getfixturevalue("cluster_like")
 
 
+@pytest.fixture
+def reports(caplog):
+    """What jobs tell their operator, in ``reports.text``."""
+    caplog.set_level(logging.INFO, "affinity")
+    return caplog
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -9,6 +9,7 @@ import numpy as np
 
 from affinity import limits
 from affinity.sources.tables import SCHEMAS
+from tests.datasets import RANK
 
 # Nothing is broadcast, scans have several splits, and no task may hold more than a few rows.
 CLUSTER_LIKE = {
@@ -17,7 +18,7 @@ CLUSTER_LIKE = {
     limits.TILE_QUERIES.setting: 25,
     limits.TILE_CANDIDATES.setting: 18,
     limits.ML_OWNER_RATINGS.setting: 20,
-    limits.SOLVER_BLOCK_RATINGS.setting: 200,
+    limits.SOLVER_BLOCK_VALUES.setting: 200 * RANK,
     limits.SOLVER_SLICE_RATINGS.setting: 20,
     limits.OVERLAP_RARE_OWNERS.setting: 3,
     limits.OVERLAP_TILE_ROWS.setting: 64,
@@ -67,8 +68,9 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame, data_dir, statement):
-    actual, expected = frame.toArrow(), run_sql(data_dir, statement)
+def assert_matches_sql(actual, data_dir, statement):
+    """An Arrow table has the statement's columns, types and rows."""
+    expected = run_sql(data_dir, statement)
     assert actual.column_names == expected.column_names
     assert _plain_types(actual) == _plain_types(expected)
     assert_same_rows(rows_of(actual), rows_of(expected))
@@ -89,6 +91,24 @@ def mean_ratings(data_dir):
     return {(user, movie): rating for user, movie, rating in sql_rows(data_dir, statement)}
 
 
+def fan_pairs(data_dir):
+    """Each (user, movie) with a top rating."""
+    statement = """
+        SELECT user_id, movie_id FROM ratings
+        WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND isfinite(rating) AND rating >= 5
+    """
+    return set(sql_rows(data_dir, statement))
+
+
+def titles(data_dir):
+    return dict(sql_rows(data_dir, "SELECT movie_id, title FROM movies"))
+
+
+def file_states(folder):
+    """Every file under a folder with the time of its last change, to tell that nothing was touched."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def _plain_types(table):
     return [getattr(field.type, "value_type", field.type) for field in table.schema]
 

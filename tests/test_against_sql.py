@@ -1,28 +1,36 @@
 """Every job whose result SQL can state returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from affinity.jobs import JOBS
 from affinity.plain_sql import plain_sql
-from tests.support import assert_matches_sql
-
-each_job = pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])
-
+from tests.support import CLUSTER_LIKE, assert_matches_sql, spark_settings
 
-def check(spark, name, data_dir):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, plain_sql(JOBS[name]))
+CASES = {
+    "sample tables": ("medium_dir", {}),
+    "odd rows cut into many tasks": ("odd_dir", CLUSTER_LIKE),
+    "empty tables": ("empty_dir", {}),
+}
 
 
-@each_job
-def test_sample_tables(spark, name, medium_dir):
-    check(spark, name, medium_dir)
+@pytest.fixture(scope="module", params=CASES)
+def case(request, spark):
+    """A data folder and the pending results of the selected jobs, which run side by side."""
+    folder, settings = CASES[request.param]
+    data_dir = request.getfixturevalue(folder)
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
 
+    def result(name):
+        return JOBS[name](spark, data_dir).toArrow()
 
-@each_job
-def test_odd_rows_cut_into_many_tasks(spark, name, odd_dir, cluster_like):
-    check(spark, name, odd_dir)
+    with spark_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        yield data_dir, {name: pool.submit(result, name) for name in names}
 
 
-@each_job
-def test_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])
+def test_job_returns_what_its_sql_does(case, name):
+    data_dir, pending = case
+    assert_matches_sql(pending[name].result(), data_dir, plain_sql(JOBS[name]))
