@@ -6,7 +6,7 @@ result is exact, and equal vectors tie exactly, wherever they stand in the matri
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -116,14 +116,28 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> Matches:
 def close_matches(
     queries: np.ndarray, candidates: np.ndarray, min_cosine: float, later_only: bool
 ) -> Iterator[Matches]:
-    """All pairs with at least ``min_cosine``; with ``later_only``, those above the diagonal."""
+    """All pairs that may reach ``min_cosine``, with rough scores that are yet to be ``sharpened``.
+
+    With ``later_only``, just those above the diagonal.
+    """
     for start, rows, screen in _screens(queries, candidates, COSINE):
-        hits = np.flatnonzero(screen >= min_cosine - _slack(rows))
-        pairs = np.stack([hits // len(candidates) + start, hits % len(candidates)])
+        may_reach = screen >= min_cosine - _slack(rows)
         if later_only:
-            pairs = pairs[:, pairs[0] < pairs[1]]
-        found = _rescore(queries, candidates, *pairs, COSINE)
-        yield found.take(found.score >= min_cosine)
+            may_reach &= ~np.tri(*screen.shape, start, bool)
+        hits = np.flatnonzero(may_reach)
+        query, candidate = np.divmod(hits, len(candidates))
+        yield Matches(query + start, candidate, screen.take(hits).astype(np.float64))
+
+
+def sharpened(
+    rough: Matches, queries: np.ndarray, candidates: np.ndarray, only_near: Sequence[float] = ()
+) -> Matches:
+    """``close_matches`` with exact scores: all, or those too near one of these values to tell the side."""
+    unsure = np.full(len(rough.score), not only_near)
+    for threshold in only_near:
+        unsure |= np.abs(rough.score - threshold) <= _slack(queries)
+    rough.score[unsure] = _rescore(queries, candidates, *rough.take(unsure)[:2], COSINE).score
+    return rough
 
 
 def _screens(

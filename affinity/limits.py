@@ -35,8 +35,7 @@ ML_OWNER_RATINGS = Limit("spark.affinity.ml.ownerRatings", 1_000_000)
 SOLVER_BLOCK_VALUES = Limit("spark.affinity.solver.blockValues", 40_000_000)
 SOLVER_SLICE_RATINGS = Limit("spark.affinity.solver.sliceRatings", 300_000)
 
-# Owners up to which an item's pairs are listed, and memberships on one side of an overlap tile.
-OVERLAP_RARE_OWNERS = Limit("spark.affinity.overlap.rareOwners", 32)
+# Top ratings on one side of a tile in which shared favourites or shared fans are counted.
 OVERLAP_TILE_ROWS = Limit("spark.affinity.overlap.tileRows", 1_000_000)
 
 # Partial cluster sums that are fetched as they are; any more are added up by a shuffle first.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from affinity.functions import arrays
 from affinity.functions.vectors import is_nonzero
 from affinity.operators.similarity import similar_pairs
-from affinity.runtime import materialize
+from affinity.runtime import materialize, spread
 
 BUCKET_SIZE = 512
 
@@ -45,14 +45,14 @@ def approximate_pairs(
     bucket_size: int = BUCKET_SIZE,
     seed: int = 1,
 ) -> DataFrame:
-    """A subset of ``similar_pairs`` that holds each with probability ``recall`` or more."""
+    """Those ``similar_pairs`` of stored vectors that hash alike: each with probability ``recall`` or more."""
     vectors = vectors.where(is_nonzero("features"))
     count, rank = vectors.agg(F.count("*"), F.max(F.size("features"))).first()
     hashing = choose_hashing(count / bucket_size, rank or 0, threshold, recall)
     if hashing is None:
         return similar_pairs(vectors, threshold)
 
-    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = arrays.unit_rows(arrays.to_matrix(batch["features"])).astype(np.float32)
             random = np.random.default_rng(seed)
@@ -60,13 +60,10 @@ def approximate_pairs(
             for table, _ in np.ndindex(hashing.tables, hashing.depth):
                 choice = _closest_direction(points, hashing.directions, random)
                 buckets[:, table] = buckets[:, table] * 2 * hashing.directions + choice
-            yield batch.append_column("buckets", arrays.to_vectors(buckets))
+            yield batch.append_column("hashes", arrays.to_vectors(buckets))
 
-    schema = "id long, features array<double>, buckets array<long>"
-    hashed = materialize(vectors.mapInArrow(add_buckets, schema))
-    bucketed = hashed.select("id", "features", F.explode("buckets").alias("group"))
-    found = similar_pairs(bucketed, threshold)
-    return found.groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
+    hashed = spread(vectors).mapInArrow(add_hashes, "id long, features array<double>, hashes array<long>")
+    return similar_pairs(materialize(hashed), threshold)
 
 
 def choose_hashing(buckets: float, rank: int, threshold: float, recall: float) -> Hashing | None:

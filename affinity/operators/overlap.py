@@ -1,23 +1,20 @@
 """For every owner of a set of items, the other owners with the most items in common. Exact.
 
 Joining memberships with themselves makes a row for any two owners of an item, which is hopeless for
-an item that a third of all owners hold. Items are therefore treated by how many hold them:
+an item that a third of all owners hold. Here no such pair becomes a row:
 
-* A *rare* item has a small, fixed number of owners at most, so listing who shares it takes a
-  bounded number of rows per membership. Those pairs then have their popular items counted too.
-* All other pairs share only *popular* items. Owners with the same popular items are alike to
-  everyone else, so one of them searches on behalf of all, and only their few smallest ids are
-  searched for. That search runs in bounded tiles, which pass on just each searcher's leaders.
-
-The best partners are always among these two kinds: whoever shares no rare item with an owner and is
-not a leader by popular items has all the leaders ahead of them.
+* Owners with the same items are alike to everyone else, so one of them searches on behalf of all,
+  and only their few smallest ids are searched for.
+* The search runs in bounded tiles, which pass on just each searcher's leaders.
+* A searcher never goes through all holders of its most popular item. Whoever shares that item alone
+  ties with all the others who do, so only the holders with the smallest ids can lead.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from affinity import limits
@@ -29,6 +26,8 @@ from affinity.runtime import core_count, materialize
 
 _MEETINGS_PER_STEP = 1 << 20
 _SMALLEST_TILE = 2000
+_OWNERS_PER_TILE = 16
+_LOW_BITS = 0xFFFFFFFF
 _SHARED_SCHEMA = pa.schema({"owner": pa.int64(), "other": pa.int64(), "shared": pa.int64()})
 
 
@@ -38,67 +37,34 @@ def top_overlaps(memberships: DataFrame, count: int) -> DataFrame:
     ``memberships`` is a stored table of distinct rows without nulls: a numeric ``owner`` and an
     item, which is all other columns. Partners share at least one item; ties go to the smaller id.
     """
-    rows = _classified(memberships)
-    popular = rows.where("popular").drop("popular")
-    pairs = _pairs_with_rare_items(rows.where(~F.col("popular")), popular)
-    if not popular.isEmpty():
-        # An owner is among its own leaders, hence one more.
-        pairs = stack(pairs, _leaders(popular, count + 1).where(F.col("owner") != F.col("other")))
-        pairs = pairs.groupBy("owner", "other").agg(F.max("shared").alias("shared"))
-    best = top_rows(pairs, ["owner"], [F.desc("shared"), "other"], count)
+    # An owner is among its own leaders, hence one more.
+    leaders = _leaders(_shared_memberships(memberships), count + 1)
+    others = leaders.where(F.col("owner") != F.col("other"))
+    best = top_rows(others, ["owner"], [F.desc("shared"), "other"], count)
     return best.select("owner", "place", "other", "shared")
 
 
-def _classified(memberships: DataFrame) -> DataFrame:
-    """Memberships of shared items as ``owner``, a numbered ``item``, whether it is ``popular``,
-    and ``width``, the owner's number of popular items."""
+def _shared_memberships(memberships: DataFrame) -> DataFrame:
+    """Memberships of items with several owners: ``owner``, a numbered ``item`` and ``width``, the
+    owner's number of such items."""
     item = [name for name in memberships.columns if name != "owner"]
-    rare_limit = limits.OVERLAP_RARE_OWNERS.of(memberships.sparkSession)
     shared = memberships.groupBy(*item).count().where(F.col("count") > 1)
-    items = materialize(
-        shared.withColumns(
-            {"_number": F.monotonically_increasing_id(), "popular": F.col("count") > rare_limit}
-        )
-    )
-    rows = lookup(memberships, items, item).select("owner", F.col("_number").alias("item"), "popular")
-    widths = rows.groupBy("owner").agg(F.count_if("popular").alias("width"))
-    return materialize(lookup(rows, widths, "owner"))
-
-
-def _pairs_with_rare_items(rare: DataFrame, popular: DataFrame) -> DataFrame:
-    """Both directions of every pair that shares a rare item, with all items that it shares."""
-    holders = rare.groupBy("item").agg(F.collect_list(F.struct("width", "owner")).alias("holders"))
-    pairs = (
-        holders.select("holders", F.explode("holders").alias("narrow"))
-        .select("narrow", F.explode("holders").alias("wide"))
-        .where(F.col("narrow") < F.col("wide"))
-        .groupBy(F.col("narrow.owner").alias("owner"), F.col("wide.owner").alias("other"))
-        .agg(F.count("*").alias("shared"))
-    )
-    # Going through the popular items of whichever of the two has fewer keeps a huge owner cheap.
-    held = popular.select("owner", "item")
-    asked = lookup(pairs.select("owner", "other"), held, "owner")
-    common = asked.join(held.toDF("other", "item"), ["other", "item"], "left_semi")
-    totals = (
-        stack(pairs, common.select("owner", "other", F.lit(1).alias("shared")))
-        .groupBy("owner", "other")
-        .agg(F.sum("shared").alias("shared"))
-    )
-    back = F.struct(F.col("other").alias("owner"), F.col("owner").alias("other"))
-    return totals.select(F.inline(F.array(F.struct("owner", "other"), back)), "shared")
+    items = materialize(shared.withColumn("_number", F.monotonically_increasing_id()))
+    rows = lookup(memberships, items, item).select("owner", F.col("_number").alias("item"))
+    return materialize(lookup(rows, rows.groupBy("owner").agg(F.count("*").alias("width")), "owner"))
 
 
-def _leaders(popular: DataFrame, count: int) -> DataFrame:
-    """For every owner, the ``count`` owners with whom it shares the most popular items."""
-    widest = math.ceil(limits.OVERLAP_TILE_ROWS.of(popular.sparkSession) / 16)
+def _leaders(rows: DataFrame, count: int) -> DataFrame:
+    """For every owner, the ``count`` owners with whom it shares the most items."""
+    widest = math.ceil(limits.OVERLAP_TILE_ROWS.of(rows.sparkSession) / _OWNERS_PER_TILE)
     lists = materialize(
-        popular.where(F.col("width") <= widest)
+        rows.where(F.col("width") <= widest)
         .groupBy("owner", "width")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
     firsts = materialize(top_rows(lists, ["items"], ["owner"], count))
     # An owner too wide to be listed in one row stands for itself alone.
-    wide = popular.where(F.col("width") > widest).withColumn("place", F.lit(1))
+    wide = rows.where(F.col("width") > widest).withColumn("place", F.lit(1))
     sought = stack(firsts.withColumn("item", F.explode("items")).drop("items"), wide)
     found = _search(sought.where(F.col("place") == 1), sought, count, widest)
 
@@ -115,31 +81,25 @@ def _search(searchers: DataFrame, sought: DataFrame, count: int, widest: int) ->
     tiles where its item occurs on the other side. A sought owner with more than ``widest`` items is
     cut over several columns, and its partial counts are added up afterwards."""
     spark, size = sought.sparkSession, sought.count()
-    cols = math.ceil(size / limits.OVERLAP_TILE_ROWS.of(spark))
+    cols = max(math.ceil(size / limits.OVERLAP_TILE_ROWS.of(spark)), 1)
     rows = max(cols, min(math.ceil(core_count(spark) / cols), math.ceil(size / _SMALLEST_TILE)))
     piece = bucket(pieces(F.col("width"), widest), "item")
     left = searchers.select("owner", "item", bucket(rows, "owner").alias("row"))
     right = sought.select(
-        "owner",
-        "item",
-        (F.col("width") > widest).alias("is_cut"),
-        bucket(cols, "owner", piece).alias("col"),
+        "owner", "item", (F.col("width") > widest).alias("is_cut"), bucket(cols, "owner", piece).alias("col")
     )
     tasks = min(rows * cols, 64 * max(core_count(spark), cols))
 
-    def by_tile(side: DataFrame, other: DataFrame, axis: str):
+    def by_tile(side: DataFrame, other: DataFrame, axis: str) -> GroupedData:
         met = lookup(side, other.select("item", axis).distinct(), "item")
         task = (F.col("row").cast("long") * cols + F.col("col")) % tasks
         placed = met.withColumn("task", task.cast("int")).repartitionById(tasks, "task")
+        # Both sides stem from one table, and a cogroup needs their columns to be told apart.
         return placed.toDF(*placed.columns).groupBy("task", "row", "col")
 
-    partial_counts = (
-        by_tile(left, right, "col")
-        .cogroup(by_tile(right, left, "row"))
-        .applyInArrow(
-            lambda asking, held: _count_shared(asking, held, count),
-            "owner long, other long, shared long",
-        )
+    tiles = by_tile(left, right, "col").cogroup(by_tile(right, left, "row"))
+    partial_counts = tiles.applyInArrow(
+        lambda asking, held: _count_shared(asking, held, count), "owner long, other long, shared long"
     )
     if cols == 1:
         return partial_counts
@@ -149,26 +109,35 @@ def _search(searchers: DataFrame, sought: DataFrame, count: int, widest: int) ->
 
 def _count_shared(searchers: pa.Table, sought: pa.Table, count: int) -> pa.Table:
     """Within one tile: each searcher's ``count`` leaders, and its counts with all cut owners."""
-    searchers, sought = searchers.sort_by("owner"), sought.sort_by("item")
+    searchers = searchers.sort_by("owner")
+    sought = sought.sort_by([("item", "ascending"), ("is_cut", "descending"), ("owner", "ascending")])
     owner_ids, owners = np.unique(searchers["owner"].to_numpy(), return_inverse=True)
     other_ids, others = np.unique(sought["owner"].to_numpy(), return_inverse=True)
     is_cut = np.bincount(others, sought["is_cut"].to_numpy()) > 0
+
+    # An item goes by the row at which its holders start.
     held, asked = sought["item"].to_numpy(), searchers["item"].to_numpy()
+    holdings = np.sort(np.searchsorted(held, held) << 32 | others)
     starts = np.searchsorted(held, asked)
     lengths = np.searchsorted(held, asked, side="right") - starts
+    most_popular = np.lexsort((-lengths, owners))[arrays.places_in_runs(owners) == 0]
+    lengths[most_popular] = np.minimum(lengths[most_popular], is_cut.sum() + count)
+    last_visited = others[(starts + lengths - 1)[most_popular]]
 
     # Searchers are taken a few at a time, so that the meetings of one step fit in memory.
     steps = (np.cumsum(np.bincount(owners, lengths)) // _MEETINGS_PER_STEP)[owners]
     batches = []
     for part in np.split(np.arange(len(owners)), np.flatnonzero(np.diff(steps)) + 1):
-        sizes = lengths[part]
-        met = others[np.repeat(starts[part] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-        pair, shared = np.unique(np.repeat(owners[part], sizes) << 32 | met, return_counts=True)
-        owner, other = pair >> 32, pair & 0xFFFFFFFF
+        met = others[arrays.ranges(starts[part], lengths[part])]
+        pair, shared = np.unique(np.repeat(owners[part], lengths[part]) << 32 | met, return_counts=True)
+        owner, other = pair >> 32, pair & _LOW_BITS
+        unvisited = np.flatnonzero(~is_cut[other] & (other > last_visited[owner]))
+        popular_item = starts[most_popular[owner[unvisited]]]
+        shared[unvisited] += arrays.is_among(popular_item << 32 | other[unvisited], holdings)
+
         whole = np.flatnonzero(~is_cut[other])
         ranked = whole[np.argsort((owner[whole] << 32) - shared[whole], kind="stable")]
-        leaders = ranked[arrays.places_in_runs(owner[ranked]) < count]
-        kept = np.append(leaders, np.flatnonzero(is_cut[other]))
+        kept = np.append(ranked[arrays.places_in_runs(owner[ranked]) < count], np.flatnonzero(is_cut[other]))
         columns = [owner_ids[owner[kept]], other_ids[other[kept]], shared[kept]]
         batches.append(pa.record_batch(columns, schema=_SHARED_SCHEMA))
     return pa.Table.from_batches(batches, _SHARED_SCHEMA)

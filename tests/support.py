@@ -20,7 +20,6 @@ CLUSTER_LIKE = {
     limits.ML_OWNER_RATINGS.setting: 20,
     limits.SOLVER_BLOCK_VALUES.setting: 200 * RANK,
     limits.SOLVER_SLICE_RATINGS.setting: 20,
-    limits.OVERLAP_RARE_OWNERS.setting: 3,
     limits.OVERLAP_TILE_ROWS.setting: 64,
     limits.KMEANS_FETCHED_SUMS.setting: 1,
     limits.COMPONENT_LINKS.setting: 4,
