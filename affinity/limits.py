@@ -21,6 +21,9 @@ class Limit:
         return value
 
 
+# Counted rows of a few short columns that may be broadcast.
+BROADCAST_ROWS = Limit("spark.affinity.broadcast.rows", 100_000)
+
 # Vectors on the two sides of one scoring tile; about 40 MB together at rank 50.
 TILE_QUERIES = Limit("spark.affinity.tile.queries", 32_768)
 TILE_CANDIDATES = Limit("spark.affinity.tile.candidates", 65_536)

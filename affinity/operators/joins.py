@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affinity import limits
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -22,6 +24,11 @@ def lookup(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
+    """Have a narrow table broadcast if its counted rows are few, and else leave it to be shuffled."""
+    return F.broadcast(table) if row_count <= limits.BROADCAST_ROWS.of(table.sparkSession) else table
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

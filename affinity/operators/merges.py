@@ -1,6 +1,7 @@
 """What a delivery changes in a table.
 
-Each ``*_changes`` function returns the rows to write, with an ``outcome`` that says why.
+Each ``*_changes`` function takes the current rows and a stored table of one delivered row per key. It
+returns the rows to write, with an ``outcome`` that says why.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.operators.ranking import greatest_row
-from affinity.operators.ratings import PAIR, RECENCY, latest_per_pair
+from affinity.operators.ratings import PAIR, RECENCY
 
 LINE_ORDER = ["file_name", "line_no"]
 
@@ -20,14 +21,14 @@ def last_lines(parsed: DataFrame, key: str) -> DataFrame:
     return greatest_row(parsed, [key], order).drop(*order)
 
 
-def profile_changes(current: DataFrame, parsed: DataFrame) -> DataFrame:
+def profile_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """A delivered profile is 'inserted', or 'replaced' as a whole."""
     outcome = F.when(_is_new(), "inserted").otherwise("replaced")
-    compared = _beside(last_lines(parsed, "user_id"), current, ["user_id"])
+    compared = _beside(delivered, current, ["user_id"])
     return compared.select(*current.columns, outcome.alias("outcome"))
 
 
-def catalog_changes(current: DataFrame, parsed: DataFrame) -> DataFrame:
+def catalog_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """A delivered movie is 'inserted', or 'updated' if its title or genre flags differ.
 
     An update replaces those two and leaves the movie's other columns alone.
@@ -40,19 +41,19 @@ def catalog_changes(current: DataFrame, parsed: DataFrame) -> DataFrame:
         for name in current.columns
         if name not in ("movie_id", *edited)
     }
-    compared = _beside(last_lines(parsed, "movie_id"), current, ["movie_id"])
+    compared = _beside(delivered, current, ["movie_id"])
     changes = compared.withColumns(untouched).select(*current.columns, outcome.alias("outcome"))
     return changes.where(F.col("outcome").isNotNull())
 
 
-def rating_changes(current: DataFrame, parsed: DataFrame) -> DataFrame:
+def rating_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """A delivered rating is 'inserted', or 'updated' if it is more recent than the stored one.
 
     Late and resent lines therefore change nothing.
     """
     is_newer = F.struct(*RECENCY) > _stored(RECENCY)
     outcome = F.when(_is_new(), "inserted").when(is_newer, "updated")
-    compared = _beside(latest_per_pair(parsed), current, PAIR)
+    compared = _beside(delivered, current, PAIR)
     changes = compared.select(*current.columns, outcome.alias("outcome"))
     return changes.where(F.col("outcome").isNotNull())
 

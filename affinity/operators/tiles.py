@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from affinity import limits
 from affinity.functions.hashing import bucket, pieces
-from affinity.operators.joins import lookup, stack
+from affinity.operators.joins import broadcast_if_few, lookup, stack
 from affinity.runtime import core_count
 
 _QUERY, _CANDIDATE, _EXCLUDED = range(3)
@@ -109,10 +109,10 @@ def rectangle(queries: DataFrame, candidates: DataFrame, excluded: DataFrame | N
         shipped=query_count * cols + candidate_count * rows,
     )
     own_row, own_col = bucket(F.col("rows"), "id"), bucket(F.col("cols"), "id")
-    parts = [
+    addressed = stack(
         shape.attach(queries).select("*", own_row.alias("row"), _each("cols").alias("col")),
         shape.attach(candidates).select("*", _each("rows").alias("row"), own_col.alias("col")),
-    ]
+    )
     if excluded is not None:
         matches = candidates.select(F.col("id").alias("match_id"), *keys)
         asked = lookup(excluded, queries.select("id", *keys), "id")
@@ -121,8 +121,10 @@ def rectangle(queries: DataFrame, candidates: DataFrame, excluded: DataFrame | N
         address = {"role": F.lit(_EXCLUDED), "row": own_row, "col": match_col}
         placed = shape.attach(meeting).withColumns(address)
         by_query = placed.groupBy(*(name for name in placed.columns if name != "match_id"))
-        parts.append(by_query.agg(F.collect_set("match_id").alias("match_ids")))
-    return Grid(stack(*parts), shape, triangular=False)
+        lists = by_query.agg(F.collect_set("match_id").alias("match_ids"))
+        # Spark hands empty lists to Python several times faster than null ones.
+        addressed = stack(addressed.withColumn("match_ids", F.array()), lists.withColumn("features", F.array()))
+    return Grid(addressed, shape, triangular=False)
 
 
 def triangle(vectors: DataFrame) -> Grid:
@@ -153,9 +155,12 @@ def triangle(vectors: DataFrame) -> Grid:
 
 @dataclass(frozen=True)
 class _Shape:
-    """The number of ``rows`` and ``cols`` in each group's grid, and the tasks that share it all."""
+    """The number of ``rows`` and ``cols`` in each group's grid, and the tasks that share it all.
+
+    ``large_groups`` lists the groups that take more than one tile; it is None if all are alike.
+    """
 
-    per_group: DataFrame
+    large_groups: DataFrame | None
     keys: list[str]
     most_rows: int
     most_cols: int
@@ -163,21 +168,24 @@ class _Shape:
 
     @classmethod
     def measure(cls, vectors: DataFrame, keys: list[str], **aggregates: Column) -> "_Shape":
-        spark = vectors.sparkSession
-        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        per_group = vectors.groupBy(*keys).agg(*named)
-        totals = per_group.agg(F.max("rows"), F.max("cols"), F.sum("tiles"), F.sum("shipped"))
-        rows, cols, tasks, shipped = (total or 1 for total in totals.first())
+        spark, is_large = vectors.sparkSession, F.col("tiles") > 1
+        per_group = vectors.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+        totals = F.count_if(is_large), F.max("rows"), F.max("cols"), F.sum("tiles"), F.sum("shipped")
+        large_count, *sizes = per_group.agg(*totals).first()
+        rows, cols, tasks, shipped = (size or 1 for size in sizes)
+        large_groups = None
         if keys:
             # Small groups make small tiles, and a task works through several of those in turn.
             full_tile = limits.TILE_QUERIES.of(spark) + limits.TILE_CANDIDATES.of(spark)
             tasks = min(tasks, max(2 * core_count(spark), math.ceil(shipped / full_tile)))
-        return cls(per_group.select(*keys, "rows", "cols"), keys, rows, cols, min(tasks, _MOST_TASKS))
+        if keys and large_count:
+            large_groups = broadcast_if_few(per_group.where(is_large).select(*keys, "rows", "cols"), large_count)
+        return cls(large_groups, keys, rows, cols, min(tasks, _MOST_TASKS))
 
     def attach(self, frame: DataFrame) -> DataFrame:
-        if self.keys and self.most_rows * self.most_cols > 1:
-            return lookup(frame, self.per_group, self.keys)
-        return frame.withColumns({"rows": F.lit(self.most_rows), "cols": F.lit(self.most_cols)})
+        if self.large_groups is None:
+            return frame.withColumns({"rows": F.lit(self.most_rows), "cols": F.lit(self.most_cols)})
+        return lookup(frame, self.large_groups, self.keys, "left").fillna(1, ["rows", "cols"])
 
 
 def _group_keys(vectors: DataFrame) -> list[str]:

@@ -6,6 +6,7 @@ fails the job before anything is written.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +14,40 @@ from pyspark.sql import functions as F
 from affinity.operators import merges
 from affinity.operators.catalog import GenreDictionary
 from affinity.operators.joins import stack
-from affinity.operators.ratings import PAIR, RATING_COLUMNS, latest_per_pair, usable
+from affinity.operators.merges import LINE_ORDER
+from affinity.operators.ranking import greatest_row
+from affinity.operators.ratings import PAIR, RECENCY, latest_per_pair, usable
 from affinity.reporting import show
 from affinity.runtime import concurrently, materialize
 from affinity.sources import layouts
 from affinity.sources.layouts import Layout, require_none
 from affinity.sources.storage import DEFAULT_RUN_DATE, DatedOutputs, output_folder, publish_table
-from affinity.sources.tables import SCHEMAS, Tables
+from affinity.sources.tables import Tables
 from affinity.sources.versioned import VersionedTable
 
 VALIDATED_LAYOUTS = (layouts.TAB_RATINGS, layouts.CSV_RATINGS, layouts.PIPE_MOVIES, layouts.USERS)
 
 
+class _Merge(NamedTuple):
+    """How one kind of delivery goes into its table.
+
+    Of a key's delivered lines, that of greatest ``precedence`` counts. A table that ``is_rewritten``
+    gets a whole new snapshot after each merge; any other gets just the changed rows.
+    """
+
+    layout: Layout
+    table: str
+    keys: list[str]
+    precedence: list[str]
+    find_changes: Callable[[DataFrame, DataFrame], DataFrame]
+    is_rewritten: bool = True
+
+
+_PROFILES = _Merge(layouts.USERS, "user_profiles", ["user_id"], LINE_ORDER, merges.profile_changes)
+_CATALOG = _Merge(layouts.PIPE_MOVIES, "movies", ["movie_id"], LINE_ORDER, merges.catalog_changes)
+_RATINGS = _Merge(layouts.CSV_RATINGS, "current_ratings", PAIR, RECENCY, merges.rating_changes, is_rewritten=False)
+
+
 def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivered file whether it would stop a strict load, and at which line."""
     tables = Tables(spark, data_dir)
@@ -150,22 +173,17 @@ def load_user_profiles(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Merge bar separated user files into the profiles; a user's last good line wins."""
-    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
-    table = VersionedTable(out / "user_profiles", SCHEMAS["user_profiles"], ["user_id"])
-    changes = _merge(tables, layouts.USERS, table, tables.user_profiles, merges.profile_changes, strict)
-    table.compact()
-    return _with_outcomes(table, changes)
+    tables = Tables(spark, data_dir)
+    return _merge(tables, _PROFILES, tables.user_profiles, out_dir, strict)
 
 
 def movie_catalog_upsert(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Merge a catalogue edition into the movies: add new ones, replace changed titles and flags."""
-    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
-    table = VersionedTable(out / "movies", SCHEMAS["movies"], ["movie_id"])
-    changes = _merge(tables, layouts.PIPE_MOVIES, table, tables.movies, merges.catalog_changes, strict)
-    table.compact()
-    return _with_outcomes(table, changes).select("movie_id", "title", "genre_flags", "outcome")
+    tables = Tables(spark, data_dir)
+    merged = _merge(tables, _CATALOG, tables.movies, out_dir, strict)
+    return merged.select("movie_id", "title", "genre_flags", "outcome")
 
 
 def ratings_upsert(
@@ -176,11 +194,8 @@ def ratings_upsert(
     The table is built from the rating log on the first run. After that, a merge writes only the
     ratings that it changes.
     """
-    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
-    table = VersionedTable(out / "current_ratings", SCHEMAS["ratings"], PAIR)
-    from_log = latest_per_pair(usable(tables.ratings))
-    changes = _merge(tables, layouts.CSV_RATINGS, table, from_log, merges.rating_changes, strict)
-    return _with_outcomes(table, changes).select(*RATING_COLUMNS, "outcome")
+    tables = Tables(spark, data_dir)
+    return _merge(tables, _RATINGS, latest_per_pair(usable(tables.ratings)), out_dir, strict)
 
 
 def _load(
@@ -195,30 +210,22 @@ def _load(
     return out.publish_all({name: typed, f"quarantine/{name}": rejects})[name]
 
 
-def _merge(
-    tables: Tables,
-    layout: Layout,
-    table: VersionedTable,
-    initial: DataFrame,
-    find_changes: Callable[[DataFrame, DataFrame], DataFrame],
-    strict: bool,
-) -> DataFrame:
-    """Write a delivery as the table's next version, and return the changes it brought."""
-    lines = tables.lines(layout)
-    rejects = layout.rejects(lines)
+def _merge(tables: Tables, merge: _Merge, initial: DataFrame, out_dir: str | None, strict: bool) -> DataFrame:
+    """Write a delivery as its table's next version, and return the table with each row's ``outcome``."""
+    lines = tables.lines(merge.layout)
+    rejects = merge.layout.rejects(lines)
     if strict:
         require_none(rejects)
-    table.start_with(initial)
-    version = table.next_version()
-    changes, _ = concurrently(
+    table = VersionedTable(output_folder(tables.spark, out_dir) / merge.table, initial.schema.toDDL(), merge.keys)
+    version = max(table.next_version(), 1)
+    delivered, *_ = concurrently(
         tables.spark,
-        lambda: materialize(find_changes(table.read(), layout.parse(lines))),
+        lambda: materialize(greatest_row(merge.layout.parse(lines), merge.keys, merge.precedence)),
+        lambda: table.start_with(initial),
         lambda: publish_table(table.folder / f"quarantine/{version}", lambda: rejects),
     )
-    table.upsert(version, lambda: changes)
-    return changes
-
-
-def _with_outcomes(table: VersionedTable, changes: DataFrame) -> DataFrame:
-    outcomes = changes.select(*table.keys, "outcome")
-    return table.read().join(outcomes, table.keys, "left").fillna({"outcome": "kept"})
+    changes = table.upsert(version, lambda: merge.find_changes(table.read(), delivered), notes=["outcome"])
+    if merge.is_rewritten:
+        table.compact()
+    outcomes = changes.select(*merge.keys, "outcome")
+    return table.read().join(outcomes, merge.keys, "left").fillna({"outcome": "kept"})
