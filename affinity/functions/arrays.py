@@ -30,6 +30,20 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def pack(matrix: np.ndarray, dtype: type) -> pa.Array:
+    """Each row as one binary value, which the JVM passes on without going through its numbers."""
+    rows = np.ascontiguousarray(matrix, dtype)
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * (rows.shape[1] * rows.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(rows)])
+
+
+def unpack(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The matrix of one or more rows from ``pack``."""
+    size = len(packed[0].as_py())
+    rows = packed.cast(pa.binary(size)).combine_chunks()
+    return np.frombuffer(rows.buffers()[1].slice(0, len(rows) * size), dtype).reshape(len(rows), -1)
+
+
 def positions(ids: np.ndarray, known_ids: np.ndarray) -> np.ndarray:
     """Where each id stands in ``known_ids``, or -1."""
     found = pc.index_in(pa.array(ids), value_set=pa.array(known_ids))

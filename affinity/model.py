@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -24,11 +25,16 @@ class Model:
         """The table keyed by 'user_id' or 'movie_id'."""
         return {"user_id": self.users, "movie_id": self.movies}[key]
 
+    def by_id(self, key: str) -> DataFrame:
+        """That table as just ``id`` and ``features``."""
+        return self.table(key).select(F.col(key).alias("id"), "features")
+
+    @cached_property
     def rank(self) -> int:
         """Values per vector; 0 for a model without vectors and without a recorded rank."""
         if "rank" in self.details:
             return self.details["rank"]
-        return vector_length(self.movies) or vector_length(self.users)
+        return _vector_length(self.movies) or _vector_length(self.users)
 
     def vectors(self) -> DataFrame:
         """Both tables as one, keyed by ``side`` ('user' or 'movie') and ``id``."""
@@ -39,7 +45,7 @@ class Model:
         return users.unionByName(movies)
 
 
-def vector_length(vectors: DataFrame) -> int:
+def _vector_length(vectors: DataFrame) -> int:
     """Values per vector in a table's ``features``; 0 if it has no rows."""
     first = vectors.select(F.size("features")).first()
     return first[0] if first else 0

@@ -24,6 +24,8 @@ BUCKET_SIZE = 512
 
 _MOST_DIRECTIONS = 256
 _TRIALS = 20_000
+# Near copies meet under every hash. Vectors carry their first few along, so that such pairs are listed once.
+_REMEMBERED_HASHES = 8
 
 
 class Hashing(NamedTuple):
@@ -63,7 +65,10 @@ def approximate_pairs(
             yield batch.append_column("hashes", arrays.to_vectors(buckets))
 
     hashed = spread(vectors).mapInArrow(add_hashes, "id long, features array<double>, hashes array<long>")
-    return similar_pairs(materialize(hashed), threshold)
+    bucketed = materialize(hashed).select("*", F.posexplode("hashes").alias("table", "group"))
+    earlier = F.slice("hashes", 1, F.least("table", F.lit(_REMEMBERED_HASHES))).alias("earlier")
+    found = similar_pairs(bucketed.select("id", "features", "group", earlier), threshold, skip_equal="earlier")
+    return found.groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
 
 
 def choose_hashing(buckets: float, rank: int, threshold: float, recall: float) -> Hashing | None:

@@ -31,7 +31,7 @@ def publish_model(out: DatedOutputs, build: Callable[[], Model]) -> Model:
         writes = (
             partial(table.write.parquet, f"{staged}/{name}.parquet") for name, table in tables.items()
         )
-        rank, *_ = concurrently(folder.spark, model.rank, *writes)
+        rank, *_ = concurrently(folder.spark, lambda: model.rank, *writes)
         schemas = {name: table.schema.toDDL() for name, table in tables.items()}
         return {"model": {**model.details, "rank": rank}, "schemas": schemas}
 

@@ -9,8 +9,10 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Mapping
+from functools import cached_property
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from affinity.reporting import log
@@ -36,10 +38,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = self._hadoop_path.toString()
-        self.name = self._hadoop_path.getName()
+        self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -110,6 +110,14 @@ class Folder:
             raise OSError(f"could not rename {staged} to {self}")
         log.info("Wrote %s", self)
 
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/")
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def _read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)
         try:

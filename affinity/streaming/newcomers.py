@@ -9,7 +9,7 @@ from affinity.model import Model
 from affinity.operators.als import REG_LAMBDA
 from affinity.operators.joins import lookup, stack
 from affinity.operators.least_squares import best_vectors
-from affinity.operators.ratings import PAIR, mean_of_votes, votes_per_pair
+from affinity.operators.ratings import PAIR, votes_per_pair
 from affinity.operators.recommend import LIST_LENGTH, best_movies
 from affinity.runtime import materialize
 from affinity.sources.storage import Folder, output_folder
@@ -42,25 +42,24 @@ def keep_newcomer_lists(
 ) -> tuple[DataStreamWriter, VersionedTable]:
     """Each batch adds to the newcomers' votes, fits the vectors of just those who voted to all that
     they have rated so far, and replaces their lists of unrated movies."""
-    votes = VersionedTable(out / "newcomer_votes", VOTES_SCHEMA, PAIR)
+    votes = VersionedTable(out / "newcomer_votes", VOTES_SCHEMA)
     lists = VersionedTable(out / "newcomer_lists", LISTS_SCHEMA, ["user_id"])
 
-    def added_votes(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    def new_votes(batch: DataFrame) -> DataFrame:
         by_newcomers = lookup(batch, model.users, "user_id", "left_anti")
-        new = votes_per_pair(lookup(by_newcomers, model.movies, "movie_id", "left_semi"))
-        both = stack(new, earlier.join(new, PAIR, "left_semi")).groupBy(*PAIR)
-        return both.agg(F.sum("votes").alias("votes"), F.sum("stars").alias("stars"))
+        return votes_per_pair(lookup(by_newcomers, model.movies, "movie_id", "left_semi"))
 
     def new_lists(voters: DataFrame) -> DataFrame:
-        pairs = materialize(mean_of_votes(lookup(votes.read(), voters, "user_id", "left_semi")))
-        users = materialize(best_vectors(pairs, "user_id", model.movies, REG_LAMBDA))
+        so_far = lookup(votes.read(), voters, "user_id", "left_semi").groupBy(*PAIR)
+        pairs = materialize(so_far.agg((F.sum("stars") / F.sum("votes")).alias("rating")))
+        users = materialize(best_vectors(pairs, "user_id", model, REG_LAMBDA))
         best = best_movies(Model(users, model.movies), count, seen=pairs, measure=ROUNDED_DOT)
         picks = F.sort_array(F.collect_list(F.struct("place", "movie_id", "score"))).alias("picks")
         # Whoever has rated everything gets no picks, which still replaces the old ones.
         return voters.join(best.groupBy("user_id").agg(picks), "user_id", "left")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        changed = votes.upsert(batch_id, lambda: added_votes(batch, votes.read()))
-        lists.upsert(batch_id, lambda: new_lists(changed.select("user_id").distinct()))
+        added = votes.upsert(batch_id, lambda: new_votes(batch))
+        lists.upsert(batch_id, lambda: new_lists(added.select("user_id").distinct()))
 
     return batchwise(ratings, out, lists.folder.name, refresh), lists

@@ -85,7 +85,7 @@ def test_models_saved_by_spark_itself_load(spark, tmp_path):
     for name, prediction in predictions.items():
         model = load_model(spark, f"{tmp_path}/{name}")
         users, movies = by_side(model.vectors().collect())
-        assert (model.rank(), set(users), set(movies)) == (3, {1, 2}, {7, 8})
+        assert (model.rank, set(users), set(movies)) == (3, {1, 2}, {7, 8})
         assert users[2] @ movies[8] == pytest.approx(prediction, rel=1e-5)
 
 

@@ -90,7 +90,7 @@ def check_warm_start(rows, data_dir, iterations):
 def test_warm_start_trains_on_from_the_stored_vectors(spark, odd_dir, tmp_path):
     rows = training.als_warm_start(spark, odd_dir, "20200101", out_dir=str(tmp_path)).collect()
     check_warm_start(rows, odd_dir, 10)
-    assert load_model(spark, f"{tmp_path}/ALSmodel_20200101").rank() == datasets.RANK
+    assert load_model(spark, f"{tmp_path}/ALSmodel_20200101").rank == datasets.RANK
 
 
 def test_slicing_busy_users_and_movies_changes_no_vector(spark, odd_dir, cluster_like):
