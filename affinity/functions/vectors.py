@@ -6,16 +6,25 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_TERMS_PER_METHOD = 10
+
 
 def literal(value: Any, data_type: str) -> Column:
     """Nested lists as one constant. ``lit`` would make a call to the JVM for each element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """Dot product; null if either vector is null."""
-    products = F.zip_with(left, right, lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+def dot(left: str, right: str, offsets: range) -> Column:
+    """Dot product of two columns over the given offsets; null if either vector is null.
+
+    The sum is written out, which runs several times faster than the interpreted ``zip_with``. In one
+    piece it would make a method too long for the JVM to compile, so it comes in parts that each
+    stand twice: Spark computes a repeated expression once, in a method of its own.
+    """
+    terms = [f"`{left}`[{offset}] * `{right}`[{offset}]" for offset in offsets]
+    starts = range(0, len(terms), _TERMS_PER_METHOD)
+    parts = [" + ".join(terms[start : start + _TERMS_PER_METHOD]) for start in starts]
+    return F.expr(" + ".join(f"greatest({part}, {part})" for part in parts) or "double(null)")
 
 
 def squared_norm(vector: Column | str) -> Column:
@@ -23,4 +32,4 @@ def squared_norm(vector: Column | str) -> Column:
 
 
 def is_nonzero(vector: Column | str) -> Column:
-    return F.exists(vector, lambda value: value != 0)
+    return (F.array_max(vector) > 0) | (F.array_min(vector) < 0)

@@ -24,6 +24,9 @@ class Limit:
 # Counted rows of a few short columns that may be broadcast.
 BROADCAST_ROWS = Limit("spark.affinity.broadcast.rows", 100_000)
 
+# Copies of its rows that one task writes when each row is needed in many places; 200 MB at rank 50.
+COPIED_ROWS = Limit("spark.affinity.copiedRows", 500_000)
+
 # Vectors on the two sides of one scoring tile; about 40 MB together at rank 50.
 TILE_QUERIES = Limit("spark.affinity.tile.queries", 32_768)
 TILE_CANDIDATES = Limit("spark.affinity.tile.candidates", 65_536)

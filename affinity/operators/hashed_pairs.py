@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from affinity.functions import arrays
 from affinity.functions.vectors import is_nonzero
 from affinity.operators.similarity import similar_pairs
-from affinity.runtime import materialize, spread
+from affinity.runtime import materialize, with_room_for
 
 BUCKET_SIZE = 512
 
@@ -47,7 +47,7 @@ def approximate_pairs(
     bucket_size: int = BUCKET_SIZE,
     seed: int = 1,
 ) -> DataFrame:
-    """Those ``similar_pairs`` of stored vectors that hash alike: each with probability ``recall`` or more."""
+    """Those ``similar_pairs`` that hash alike: each with probability ``recall`` or more."""
     vectors = vectors.where(is_nonzero("features"))
     count, rank = vectors.agg(F.count("*"), F.max(F.size("features"))).first()
     hashing = choose_hashing(count / bucket_size, rank or 0, threshold, recall)
@@ -64,10 +64,12 @@ def approximate_pairs(
                 buckets[:, table] = buckets[:, table] * 2 * hashing.directions + choice
             yield batch.append_column("hashes", arrays.to_vectors(buckets))
 
-    hashed = spread(vectors).mapInArrow(add_hashes, "id long, features array<double>, hashes array<long>")
+    roomy = with_room_for(vectors, count * hashing.tables)
+    hashed = roomy.mapInArrow(add_hashes, "id long, features array<double>, hashes array<long>")
     bucketed = materialize(hashed).select("*", F.posexplode("hashes").alias("table", "group"))
     earlier = F.slice("hashes", 1, F.least("table", F.lit(_REMEMBERED_HASHES))).alias("earlier")
-    found = similar_pairs(bucketed.select("id", "features", "group", earlier), threshold, skip_equal="earlier")
+    members = bucketed.select("id", "features", "group", earlier)
+    found = similar_pairs(members, threshold, skip_equal="earlier")
     return found.groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
 
 

@@ -22,7 +22,7 @@ from affinity.functions import arrays
 from affinity.functions.hashing import bucket, pieces
 from affinity.operators.joins import lookup, stack
 from affinity.operators.ranking import top_rows
-from affinity.runtime import core_count, materialize
+from affinity.runtime import MOST_TASKS, core_count, materialize, with_room_for
 
 _MEETINGS_PER_STEP = 1 << 20
 _SMALLEST_TILE = 2000
@@ -88,16 +88,17 @@ def _search(searchers: DataFrame, sought: DataFrame, count: int, widest: int) ->
     right = sought.select(
         "owner", "item", (F.col("width") > widest).alias("is_cut"), bucket(cols, "owner", piece).alias("col")
     )
-    tasks = min(rows * cols, 64 * max(core_count(spark), cols))
+    tasks = min(rows * cols, MOST_TASKS)
 
-    def by_tile(side: DataFrame, other: DataFrame, axis: str) -> GroupedData:
-        met = lookup(side, other.select("item", axis).distinct(), "item")
+    def by_tile(side: DataFrame, other: DataFrame, axis: str, length: int) -> GroupedData:
+        needed = lookup(side, other.groupBy("item").agg(F.collect_set(axis).alias(axis)), "item")
+        met = with_room_for(needed, size * length).withColumn(axis, F.explode(axis))
         task = (F.col("row").cast("long") * cols + F.col("col")) % tasks
         placed = met.withColumn("task", task.cast("int")).repartitionById(tasks, "task")
         # Both sides stem from one table, and a cogroup needs their columns to be told apart.
         return placed.toDF(*placed.columns).groupBy("task", "row", "col")
 
-    tiles = by_tile(left, right, "col").cogroup(by_tile(right, left, "row"))
+    tiles = by_tile(left, right, "col", cols).cogroup(by_tile(right, left, "row", rows))
     partial_counts = tiles.applyInArrow(
         lambda asking, held: _count_shared(asking, held, count), "owner long, other long, shared long"
     )

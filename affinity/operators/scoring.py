@@ -2,12 +2,9 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from affinity.functions import arrays
 from affinity.functions.ratings import error, root_mean_square
 from affinity.functions.vectors import dot
 from affinity.model import Model
@@ -26,7 +23,7 @@ def with_vectors(rows: DataFrame, model: Model, how: str = "inner") -> DataFrame
 def predict(rows: DataFrame, model: Model, how: str = "inner") -> DataFrame:
     """Add the unclipped ``prediction``. Rows that the model lacks a vector for are dropped, or
     kept with null if ``how`` is 'left'."""
-    prediction = dot("user_features", "movie_features").alias("prediction")
+    prediction = dot("user_features", "movie_features", range(model.rank)).alias("prediction")
     return with_vectors(rows, model, how).select(*rows.columns, prediction)
 
 
@@ -35,14 +32,10 @@ def predict_each(rows: DataFrame, combined: Model, columns: Sequence[slice]) ->
 
     Each row comes once per ``model``, numbered from 0, and one join serves them all.
     """
-
-    @F.arrow_udf("array<double>")
-    def dots(users: pa.Array, movies: pa.Array) -> pa.Array:
-        left, right = arrays.to_matrix(users), arrays.to_matrix(movies)
-        return arrays.to_vectors(np.column_stack([arrays.row_dots(left[:, at], right[:, at]) for at in columns]))
-
-    predictions = F.posexplode(dots("user_features", "movie_features")).alias("model", "prediction")
-    return with_vectors(rows, combined).select(*rows.columns, predictions)
+    dots = F.array(*(dot("user_features", "movie_features", range(at.start, at.stop)) for at in columns))
+    predicted = with_vectors(rows, combined).withColumn("dots", dots)
+    # For a plain explode, Spark would compute the list a second time just to test that it is not empty.
+    return predicted.select(*rows.columns, F.posexplode_outer("dots").alias("model", "prediction"))
 
 
 def model_error(pairs: DataFrame, model: Model) -> DataFrame:

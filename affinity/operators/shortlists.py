@@ -22,7 +22,7 @@ from affinity.functions.measures import DOT, SQUARED_DISTANCE, Measure, nearest_
 from affinity.functions.vectors import squared_norm
 from affinity.operators.kmeans import Clustering, refine
 from affinity.operators.search import first_copies, top_matches
-from affinity.runtime import concurrently, materialize
+from affinity.runtime import concurrently, materialize, with_room_for
 
 _MOST_CELLS = 16_384
 _SAMPLED_PER_CELL = 64
@@ -77,7 +77,7 @@ def approximate_matches(
                 yield batch.append_column("groups", arrays.to_lists(groups, listed.sum(axis=1)))
 
     housed = queries.mapInArrow(find_cell, "id long, features array<double>, group int")
-    offered = candidates.mapInArrow(
+    offered = with_room_for(candidates, candidates.count() * len(cells.centres)).mapInArrow(
         find_shortlists, "id long, features array<double>, groups array<int>"
     )
     housed, offered = concurrently(spark, partial(materialize, housed), partial(materialize, offered))

@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 from affinity import limits
 from affinity.functions.hashing import bucket, pieces
 from affinity.operators.joins import broadcast_if_few, lookup, stack
-from affinity.runtime import core_count
+from affinity.runtime import MOST_TASKS, core_count, with_room_for
 
 _QUERY, _CANDIDATE, _EXCLUDED = range(3)
 # With fewer queries than this, shipping the candidates costs more than another core saves.
 _FEWEST_QUERIES = 1000
-# A shuffle into more partitions than this costs more than it saves, so further tiles share tasks.
-_MOST_TASKS = 200_000
+_COPIES_IN_PLACE = 3
 
 
 class Tile(NamedTuple):
@@ -110,8 +109,8 @@ def rectangle(queries: DataFrame, candidates: DataFrame, excluded: DataFrame | N
     )
     own_row, own_col = bucket(F.col("rows"), "id"), bucket(F.col("cols"), "id")
     addressed = stack(
-        shape.attach(queries).select("*", own_row.alias("row"), _each("cols").alias("col")),
-        shape.attach(candidates).select("*", _each("rows").alias("row"), own_col.alias("col")),
+        shape.copied_to_each("col", queries).withColumn("row", own_row),
+        shape.copied_to_each("row", candidates).withColumn("col", own_col),
     )
     if excluded is not None:
         matches = candidates.select(F.col("id").alias("match_id"), *keys)
@@ -121,9 +120,9 @@ def rectangle(queries: DataFrame, candidates: DataFrame, excluded: DataFrame | N
         address = {"role": F.lit(_EXCLUDED), "row": own_row, "col": match_col}
         placed = shape.attach(meeting).withColumns(address)
         by_query = placed.groupBy(*(name for name in placed.columns if name != "match_id"))
-        lists = by_query.agg(F.collect_set("match_id").alias("match_ids"))
         # Spark hands empty lists to Python several times faster than null ones.
-        addressed = stack(addressed.withColumn("match_ids", F.array()), lists.withColumn("features", F.array()))
+        lists = by_query.agg(F.collect_set("match_id").alias("match_ids")).withColumn("features", F.array())
+        addressed = stack(addressed.withColumn("match_ids", F.array()), lists)
     return Grid(addressed, shape, triangular=False)
 
 
@@ -143,14 +142,13 @@ def triangle(vectors: DataFrame) -> Grid:
         tiles=F.shiftright(blocks.cast("long") * (blocks + 1), 1),
         shipped=count * blocks,
     )
-    own, other = bucket(F.col("rows"), "id"), F.col("other")
+    own, other = bucket(F.col("rows"), "id"), F.col("col")
     address = {
         "role": F.when(own < other, _QUERY).otherwise(_CANDIDATE),
         "row": F.least(own, other),
         "col": F.greatest(own, other),
     }
-    addressed = shape.attach(vectors).withColumn("other", _each("rows")).withColumns(address)
-    return Grid(addressed.drop("other"), shape, triangular=True)
+    return Grid(shape.copied_to_each("col", vectors).withColumns(address), shape, triangular=True)
 
 
 @dataclass(frozen=True)
@@ -165,6 +163,7 @@ class _Shape:
     most_rows: int
     most_cols: int
     task_count: int
+    shipped: int
 
     @classmethod
     def measure(cls, vectors: DataFrame, keys: list[str], **aggregates: Column) -> "_Shape":
@@ -179,18 +178,22 @@ class _Shape:
             full_tile = limits.TILE_QUERIES.of(spark) + limits.TILE_CANDIDATES.of(spark)
             tasks = min(tasks, max(2 * core_count(spark), math.ceil(shipped / full_tile)))
         if keys and large_count:
-            large_groups = broadcast_if_few(per_group.where(is_large).select(*keys, "rows", "cols"), large_count)
-        return cls(large_groups, keys, rows, cols, min(tasks, _MOST_TASKS))
+            grids = per_group.where(is_large).select(*keys, "rows", "cols")
+            large_groups = broadcast_if_few(grids, large_count)
+        return cls(large_groups, keys, rows, cols, min(tasks, MOST_TASKS), shipped)
 
     def attach(self, frame: DataFrame) -> DataFrame:
         if self.large_groups is None:
             return frame.withColumns({"rows": F.lit(self.most_rows), "cols": F.lit(self.most_cols)})
         return lookup(frame, self.large_groups, self.keys, "left").fillna(1, ["rows", "cols"])
 
+    def copied_to_each(self, axis: str, vectors: DataFrame) -> DataFrame:
+        """Every vector once per 'row' or 'col' of its group's grid."""
+        vectors = self.attach(vectors)
+        if {"row": self.most_rows, "col": self.most_cols}[axis] > _COPIES_IN_PLACE:
+            vectors = with_room_for(vectors, self.shipped)
+        return vectors.withColumn(axis, F.explode(F.sequence(F.lit(0), F.col(f"{axis}s") - 1)))
+
 
 def _group_keys(vectors: DataFrame) -> list[str]:
     return ["group"] if "group" in vectors.columns else []
-
-
-def _each(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

@@ -62,8 +62,9 @@ def user_cluster_demographics(
         .agg(F.count("*").alias("user_count"), F.avg(age).alias("age_mean"))
     )
     sizes = groups.groupBy("cluster_id").agg(F.sum("user_count").alias("member_count"))
+    everyone = groups.agg(F.sum("user_count")).scalar()
     # An occupation has one row per cluster.
-    usual = F.sum("user_count").over(Window.partitionBy("occupation")) / groups.agg(F.sum("user_count")).scalar()
+    usual = F.sum("user_count").over(Window.partitionBy("occupation")) / everyone
     lift = (F.col("user_count") / F.col("member_count") / usual).alias("lift")
     return lookup(groups, sizes, "cluster_id").select(
         "cluster_id", "occupation", "user_count", "member_count", "age_mean", lift

@@ -45,7 +45,9 @@ class _Merge(NamedTuple):
 
 _PROFILES = _Merge(layouts.USERS, "user_profiles", ["user_id"], LINE_ORDER, merges.profile_changes)
 _CATALOG = _Merge(layouts.PIPE_MOVIES, "movies", ["movie_id"], LINE_ORDER, merges.catalog_changes)
-_RATINGS = _Merge(layouts.CSV_RATINGS, "current_ratings", PAIR, RECENCY, merges.rating_changes, is_rewritten=False)
+_RATINGS = _Merge(
+    layouts.CSV_RATINGS, "current_ratings", PAIR, RECENCY, merges.rating_changes, is_rewritten=False
+)
 
 
 def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def catalog_edition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     editions = (
-        layout.parse(tables.lines(layout)).select(F.lit(layout.table).alias("source_table"), "movie_id", "title")
+        layout.parse(tables.lines(layout)).withColumn("source_table", F.lit(layout.table))
         for layout in (layouts.PIPE_MOVIES, layouts.CSV_MOVIES)
     )
     return (
@@ -216,7 +218,8 @@ def _merge(tables: Tables, merge: _Merge, initial: DataFrame, out_dir: str | Non
     rejects = merge.layout.rejects(lines)
     if strict:
         require_none(rejects)
-    table = VersionedTable(output_folder(tables.spark, out_dir) / merge.table, initial.schema.toDDL(), merge.keys)
+    folder = output_folder(tables.spark, out_dir) / merge.table
+    table = VersionedTable(folder, initial.schema.toDDL(), merge.keys)
     version = max(table.next_version(), 1)
     delivered, *_ = concurrently(
         tables.spark,

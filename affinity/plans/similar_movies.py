@@ -31,7 +31,7 @@ def similar_movies_export(
     out_dir: str | None = None,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """Write all similar pairs, both ways round, as text for the run date, and read them back."""
+    """Write all similar pairs, in both directions, as text for the run date, and read them back."""
     vectors = _movie_vectors(spark, data_dir, model_dir)
     return publish_similarities(
         DatedOutputs(spark, out_dir, run_date, model_dir=model_dir, min_similarity=min_similarity),
@@ -47,7 +47,7 @@ def similar_movies_approx(
     min_similarity: float = MIN_SIMILARITY,
     recall: float = 0.98,
 ) -> DataFrame:
-    """Nearly all similar pairs, both ways round, comparing only movies that hash alike."""
+    """Nearly all similar pairs, in both directions, comparing only movies that hash alike."""
     pairs = approximate_pairs(_movie_vectors(spark, data_dir, model_dir), min_similarity, recall)
     return similarity.both_directions(pairs).withColumnRenamed("id", "movie_id")
 

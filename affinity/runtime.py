@@ -1,5 +1,6 @@
-"""Shared scratch space, lineage cuts and side-by-side Spark actions."""
+"""Shared scratch space, lineage cuts, task counts and side-by-side Spark actions."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -10,9 +11,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from affinity import limits
 from affinity.functions.vectors import literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A shuffle into more partitions than this costs more than it saves.
+MOST_TASKS = 200_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,10 +56,13 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Stored rows in enough partitions to keep the cluster busy. Only a small input is shuffled."""
-    cores = core_count(scan.sparkSession)
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def with_room_for(frame: DataFrame, copies: int) -> DataFrame:
+    """``frame`` in enough partitions to be exploded into so many rows in all.
+
+    Spark sizes tasks by what they read, which says nothing about how much an explode makes them write.
+    """
+    tasks = min(math.ceil(copies / limits.COPIED_ROWS.of(frame.sparkSession)), MOST_TASKS)
+    return frame.repartition(tasks) if tasks > 1 else frame
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -13,6 +13,7 @@ from affinity.operators.joins import lookup
 from affinity.operators.least_squares import arrange
 from affinity.operators.ranking import top_rows
 from affinity.operators.ratings import mean_per_pair, with_subset
+from affinity.operators.scoring import model_error, predict, predict_each
 from affinity.operators.tiles import rectangle
 from affinity.plans import friends, rating_stats
 from affinity.runtime import CHECKPOINT_SETTING, materialize, shared_folder
@@ -20,6 +21,7 @@ from affinity.sources.storage import Folder, publish_table
 from affinity.sources.tables import Tables
 from tests.support import assert_same_rows, file_states, spark_settings
 
+LONGEST_OPTIMISED_METHOD = 8000
 SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
@@ -68,6 +70,17 @@ def test_the_log_is_read_once(spark, small_dir, job):
     assert executed_plan(job(spark, small_dir)).count("ratings.parquet") == 1
 
 
+def test_predictions_compile_to_methods_that_the_jvm_optimises(spark, small_dir, either_route):
+    tables = Tables(spark, small_dir)
+    pairs, model = mean_per_pair(tables.ratings), tables.model
+    for scored in (predict(pairs, model), model_error(pairs, model), predict_each(pairs, model, [slice(0, 50)])):
+        with spark_settings(spark, {"spark.sql.adaptive.enabled": False}):
+            generated = spark._jvm.PythonSQLUtils.explainString(scored._jdf.queryExecution(), "codegen")
+        assert re.search(r"\*\([0-9]+\) Project .*user_features#[0-9]+\[49\]", generated)
+        sizes = map(int, re.findall(r"maxMethodCodeSize:(-?[0-9]+)", generated))
+        assert all(0 < size < LONGEST_OPTIMISED_METHOD for size in sizes)
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, hot_pairs):
     means = hot_pairs.groupBy("movie_id").agg(F.avg("rating").alias("mean"))
     spreads = lookup(hot_pairs, means, "movie_id").groupBy("movie_id").agg(F.max(F.col("rating") - F.col("mean")))
