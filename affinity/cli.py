@@ -30,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     name, rows, save_to = (options.pop(key) for key in ("job", "rows", "save_to"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.WARNING if options.pop("quiet") else logging.INFO)
-    spark = build_session(f"affinity {name}")
+    spark = build_session(f"affinity {name}", settings=dict(options.pop("conf")))
     try:
         result = JOBS[name](spark, **options)
     except (MalformedInput, IncompleteOutput, ConflictingOutput, FileNotFoundError) as problem:
@@ -59,9 +59,19 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--rows", type=int, default=20, help="result rows to print (default: 20)")
         command.add_argument("--save-to", help="new folder to write the whole result to, as Parquet")
         command.add_argument("--quiet", action="store_true", help="leave out the job's own reports")
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     about = _HELP.get(parameter.name, "default: %(default)s")
     flag = "--" + parameter.name.replace("_", "-")

@@ -36,7 +36,8 @@ class Clustering:
         if vectors.isEmpty():
             return cls(np.empty((0, 0)))
         points = vectors.select(array_to_vector("features").alias("features"))
-        model = KMeans(k=k, maxIter=iterations, seed=seed, tol=0.0).fit(points)
+        # The block solver, which Spark may choose by itself, fails on fewer than k distinct vectors.
+        model = KMeans(k=k, maxIter=iterations, seed=seed, tol=0.0, solver="row").fit(points)
         by_size = sorted(zip(model.summary.clusterSizes, model.clusterCenters()), key=lambda c: -c[0])
         fitted = cls(np.array([centre for size, centre in by_size if size]))
         # Spark ML draws its start at random, and among many copies it can miss the other vectors.

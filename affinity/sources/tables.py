@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from affinity.model import Model
 from affinity.sources.layouts import Layout
-from affinity.sources.models import load_model
-from affinity.sources.storage import Folder
+from affinity.sources.models import MODEL_PREFIX, load_model, publish_model
+from affinity.sources.storage import DatedOutputs, Folder
 from affinity.sources.text import read_lines
 
 LINES_SCHEMA = "file_name string, line_no long, line string"
@@ -90,3 +91,17 @@ class Tables:
         if self.model_dir:
             return load_model(self.spark, self.model_dir)
         return Model(self.user_factors, self.movie_factors)
+
+    def model_outputs(self, out_dir: str | None, run_date: str, **options: Any) -> DatedOutputs:
+        """A date's outputs that rest on this model, and that a run with another must not take up."""
+        return DatedOutputs(self.spark, out_dir, run_date, model=self._model_source, **options)
+
+    def save_model(self, out: DatedOutputs) -> Model:
+        """Make this the run date's model, unless that is where it came from, and return it as saved."""
+        if self._model_source == out.folder(MODEL_PREFIX).path:
+            return self.model
+        return publish_model(out, lambda: self.model)
+
+    @property
+    def _model_source(self) -> str:
+        return Folder(self.spark, self.model_dir or self.data_dir).path

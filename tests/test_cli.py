@@ -25,8 +25,9 @@ def test_every_job_is_listed_and_has_help(capsys):
 
 
 def test_options_take_the_types_of_the_jobs_arguments():
-    options = build_parser().parse_args("als_cross_validation data --reg-lambdas 1 0.5 --folds 4".split())
+    options = build_parser().parse_args("als_cross_validation data --reg-lambdas 1 0.5 --folds 4 --conf a=b=c".split())
     assert (options.reg_lambdas, options.folds, options.rank) == ([1.0, 0.5], 4, 10)
+    assert options.conf == [("a", "b=c")]
 
 
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, odd_dir, tmp_path, capsys, reports):

@@ -220,9 +220,10 @@ def test_fixed_start_gives_the_same_clusters_however_rows_are_spread(spark, odd_
     assert_same_rows(clustering.kmeans_repeatable(spark, odd_dir).collect(), expected)
 
 
-@pytest.mark.parametrize("distinct", [1, 3, 5])
-def test_rare_vectors_get_clusters_of_their_own_among_many_copies(spark, tmp_path, distinct):
-    vectors = [[1.0, 1.0]] * 3000 + [[1.0 + 10.0**-power, 1.0] for power in range(distinct - 1)]
+@pytest.mark.parametrize(("distinct", "copies", "rank"), [(1, 3000, 2), (3, 3000, 2), (5, 3000, 2), (3, 1, 50)])
+def test_few_distinct_vectors_each_get_a_cluster(spark, tmp_path, distinct, copies, rank):
+    firsts = [1.0] * copies + [1.0 + 10.0**-power for power in range(distinct - 1)]
+    vectors = [[first] + [1.0] * (rank - 1) for first in firsts]
     data_dir = datasets.write_tables(tmp_path, movie_factors=list(enumerate(vectors)))
     rows = clustering.movie_clusters(spark, data_dir).collect()
     assert {row.cluster_id for row in rows} == set(range(distinct))

@@ -62,6 +62,14 @@ def test_a_saved_model_loads_unchanged_and_spares_other_dates(spark, odd_dir, sm
     assert_same_rows(*scored)
 
 
+def test_a_date_keeps_the_one_model_that_was_saved_for_it(spark, odd_dir, small_dir, tmp_path):
+    saved = model_save_reload(spark, odd_dir, "d", out_dir=str(tmp_path)).collect()
+    with pytest.raises(ConflictingOutput):
+        model_save_reload(spark, small_dir, "d", out_dir=str(tmp_path))
+    itself = model_save_reload(spark, small_dir, "d", model_dir=f"{tmp_path}/ALSmodel_d/", out_dir=str(tmp_path))
+    assert_same_rows(itself.collect(), saved)
+
+
 def test_a_missing_or_damaged_model_does_not_load(spark, odd_dir, tmp_path):
     folder = tmp_path / "ALSmodel_20170401"
     with pytest.raises(IncompleteOutput, match="does not exist"):
