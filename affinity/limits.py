@@ -21,8 +21,9 @@ class Limit:
         return value
 
 
-# Counted rows of a few short columns that may be broadcast.
-BROADCAST_ROWS = Limit("spark.affinity.broadcast.rows", 100_000)
+# Measured size up to which a table is broadcast where that spares shuffling rows full of vectors.
+BROADCAST_BYTES = Limit("spark.affinity.broadcastBytes", 128 << 20)
+ROW_OVERHEAD_BYTES = 64
 
 # Copies of its rows that one task writes when each row is needed in many places; 200 MB at rank 50.
 COPIED_ROWS = Limit("spark.affinity.copiedRows", 500_000)

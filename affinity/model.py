@@ -8,6 +8,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affinity.limits import ROW_OVERHEAD_BYTES
+from affinity.runtime import concurrently
+
 
 @dataclass(frozen=True)
 class Model:
@@ -36,6 +39,12 @@ class Model:
             return self.details["rank"]
         return _vector_length(self.movies) or _vector_length(self.users)
 
+    @cached_property
+    def movie_bytes(self) -> int:
+        """How much memory the movie vectors take as rows."""
+        rank, count = concurrently(self.movies.sparkSession, lambda: self.rank, self.movies.count)
+        return count * (8 * rank + ROW_OVERHEAD_BYTES)
+
     def vectors(self) -> DataFrame:
         """Both tables as one, keyed by ``side`` ('user' or 'movie') and ``id``."""
         users, movies = (

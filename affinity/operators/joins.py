@@ -24,9 +24,9 @@ def lookup(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
-    """Have a narrow table broadcast if its counted rows are few, and else leave it to be shuffled."""
-    return F.broadcast(table) if row_count <= limits.BROADCAST_ROWS.of(table.sparkSession) else table
+def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Have a table broadcast if its size is within the limit, and otherwise leave it to be shuffled."""
+    return F.broadcast(table) if measured_bytes <= limits.BROADCAST_BYTES.of(table.sparkSession) else table
 
 
 def stack(*frames: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from affinity.functions.ratings import error, root_mean_square
 from affinity.functions.vectors import dot
 from affinity.model import Model
-from affinity.operators.joins import lookup
+from affinity.operators.joins import broadcast_if_small, lookup
 
 
 def with_vectors(rows: DataFrame, model: Model, how: str = "inner") -> DataFrame:
@@ -17,14 +17,16 @@ def with_vectors(rows: DataFrame, model: Model, how: str = "inner") -> DataFrame
     movies = model.movies.select("movie_id", F.col("features").alias("movie_features"))
     # Movies come last: they are the side more likely to be broadcast, and then no row is shuffled
     # once it carries a vector.
-    return lookup(lookup(rows, users, "user_id", how), movies, "movie_id", how)
+    with_users = lookup(rows, users, "user_id", how)
+    return lookup(with_users, broadcast_if_small(movies, model.movie_bytes), "movie_id", how)
 
 
 def predict(rows: DataFrame, model: Model, how: str = "inner") -> DataFrame:
     """Add the unclipped ``prediction``. Rows that the model lacks a vector for are dropped, or
     kept with null if ``how`` is 'left'."""
-    prediction = dot("user_features", "movie_features", range(model.rank)).alias("prediction")
-    return with_vectors(rows, model, how).select(*rows.columns, prediction)
+    joined = with_vectors(rows, model, how)
+    prediction = dot("user_features", "movie_features", range(model.rank))
+    return joined.select(*rows.columns, prediction.alias("prediction"))
 
 
 def predict_each(rows: DataFrame, combined: Model, columns: Sequence[slice]) -> DataFrame:

@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from affinity import limits
 from affinity.functions.hashing import bucket, pieces
-from affinity.operators.joins import broadcast_if_few, lookup, stack
+from affinity.operators.joins import broadcast_if_small, lookup, stack
 from affinity.runtime import MOST_TASKS, core_count, with_room_for
 
 _QUERY, _CANDIDATE, _EXCLUDED = range(3)
 # With fewer queries than this, shipping the candidates costs more than another core saves.
 _FEWEST_QUERIES = 1000
+# A side that is copied more often than this is first spread over enough tasks.
 _COPIES_IN_PLACE = 3
 
 
@@ -169,17 +170,18 @@ class _Shape:
     def measure(cls, vectors: DataFrame, keys: list[str], **aggregates: Column) -> "_Shape":
         spark, is_large = vectors.sparkSession, F.col("tiles") > 1
         per_group = vectors.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-        totals = F.count_if(is_large), F.max("rows"), F.max("cols"), F.sum("tiles"), F.sum("shipped")
-        large_count, *sizes = per_group.agg(*totals).first()
+        listed_bytes = F.when(is_large, F.octet_length(F.concat_ws("", *keys)) + limits.ROW_OVERHEAD_BYTES)
+        totals = F.sum(listed_bytes), F.max("rows"), F.max("cols"), F.sum("tiles"), F.sum("shipped")
+        large_bytes, *sizes = per_group.agg(*totals).first()
         rows, cols, tasks, shipped = (size or 1 for size in sizes)
         large_groups = None
         if keys:
             # Small groups make small tiles, and a task works through several of those in turn.
             full_tile = limits.TILE_QUERIES.of(spark) + limits.TILE_CANDIDATES.of(spark)
             tasks = min(tasks, max(2 * core_count(spark), math.ceil(shipped / full_tile)))
-        if keys and large_count:
+        if keys and large_bytes:
             grids = per_group.where(is_large).select(*keys, "rows", "cols")
-            large_groups = broadcast_if_few(grids, large_count)
+            large_groups = broadcast_if_small(grids, large_bytes)
         return cls(large_groups, keys, rows, cols, min(tasks, MOST_TASKS), shipped)
 
     def attach(self, frame: DataFrame) -> DataFrame:

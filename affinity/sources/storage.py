@@ -50,6 +50,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._hadoop_path)
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._hadoop_path)
 

@@ -7,19 +7,27 @@ from affinity.operators.ranking import number_across_runs
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line`` for a text file or a folder of them.
+    """``file_name``, ``line_no`` (from 1) and ``line`` for a text file or a folder of them."""
+    return number_lines(with_splits(spark.read.text(path)))
 
-    Large files are still read in parallel splits: each split numbers its own lines, and the lengths
-    of the splits before it are added afterwards. A line that is not UTF-8 is read as Latin-1, which
-    older catalogues are written in.
+
+def with_splits(text: DataFrame) -> DataFrame:
+    """Each ``line`` of a text source, at rest or streaming, with the file and the split it is from.
+
+    A line that is not UTF-8 is read as Latin-1, which older catalogues are written in.
     """
-    text = F.col("value")
-    latin = F.decode(text.cast("binary"), "ISO-8859-1")
-    splits = spark.read.text(path).select(
+    value = F.col("value")
+    latin = F.decode(value.cast("binary"), "ISO-8859-1")
+    return text.select(
         "_metadata.file_path",
         "_metadata.file_name",
         "_metadata.file_block_start",
-        F.when(F.is_valid_utf8(text), text).otherwise(latin).alias("line"),
+        F.when(F.is_valid_utf8(value), value).otherwise(latin).alias("line"),
     )
+
+
+def number_lines(splits: DataFrame) -> DataFrame:
+    """Large files stay split: each split numbers its own lines, and the lengths of the splits before
+    it are added afterwards."""
     numbered = number_across_runs(splits, ["file_path"], "file_block_start", "line_no")
     return numbered.select("file_name", "line_no", "line")

@@ -7,7 +7,7 @@ from affinity.operators.joins import stack
 from affinity.sources.layouts import CSV_RATINGS
 from affinity.sources.storage import output_folder
 from affinity.sources.tables import Tables
-from affinity.streaming.feeds import BATCHES, appending, catch_up, read_appended, replay
+from affinity.streaming.feeds import BATCHES, appending, catch_up, read_appended, replay_lines
 
 
 def stream_rating_ingest(
@@ -18,7 +18,7 @@ def stream_rating_ingest(
     Returns per file what has been written so far.
     """
     out = output_folder(spark, out_dir)
-    lines = replay(Tables(spark, data_dir), CSV_RATINGS.table, out, batches)
+    lines = replay_lines(Tables(spark, data_dir), CSV_RATINGS, out, batches)
     outputs = {
         "ingested_ratings": CSV_RATINGS.parse(lines),
         "quarantine/ingested_ratings": CSV_RATINGS.rejects(lines),

@@ -15,7 +15,7 @@ from tests.datasets import RANK
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.files.maxPartitionBytes": 8192,
-    limits.BROADCAST_ROWS.setting: 1,
+    limits.BROADCAST_BYTES.setting: 1,
     limits.COPIED_ROWS.setting: 200,
     limits.TILE_QUERIES.setting: 25,
     limits.TILE_CANDIDATES.setting: 18,
