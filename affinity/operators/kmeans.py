@@ -17,6 +17,7 @@ from affinity.functions.measures import nearest_centres
 from affinity.functions.vectors import literal
 from affinity.runtime import core_count, materialize
 
+# The usual number of clusters, and of iterations to find them.
 CLUSTER_COUNT = 5
 ITERATIONS = 10
 SEED = 1
@@ -136,7 +137,8 @@ def _member_totals(points: DataFrame, centre_sets: list[np.ndarray], partitions:
                 clusters = nearest_centres(matrix, centres).candidate
                 slots = clusters[:, None] * width + np.arange(width)
                 total += np.bincount(slots.ravel(), values, len(total))
-        yield pa.record_batch({"slot": np.arange(slot_count), "total": np.concatenate(totals)})
+        flat = np.concatenate(totals)
+        yield pa.record_batch({"slot": np.arange(slot_count), "total": flat}).filter(flat != 0)
 
     partials = points.mapInArrow(partial_totals, "slot long, total double")
     if partitions * sum(sizes) > limits.KMEANS_FETCHED_SUMS.of(points.sparkSession):

@@ -12,6 +12,7 @@ RATING_COLUMNS = [*PAIR, "rating", "rated_at"]
 # Of two ratings of one pair the later counts, and of two in the same second the higher.
 RECENCY = ["rated_at", "rating"]
 
+# The usual seed of the train and test split, and the share of pairs that train.
 SPLIT_SEED = 7856
 TRAIN_SHARE = 0.7
 

@@ -24,6 +24,8 @@ from affinity.operators.kmeans import Clustering, refine
 from affinity.operators.search import first_copies, top_matches
 from affinity.runtime import concurrently, materialize, with_room_for
 
+# Finer cells have shorter lists. At this size, shipping a list costs about as much as searching it.
+_QUERIES_PER_CELL = 2000
 _MOST_CELLS = 16_384
 _SAMPLED_PER_CELL = 64
 _CELL_ITERATIONS = 3
@@ -101,7 +103,8 @@ class _Cells:
     def fit(
         cls, queries: DataFrame, query_count: int, candidates: DataFrame, by_direction: bool
     ) -> "_Cells":
-        cell_count = min(math.ceil(math.sqrt(query_count) / 4), _MOST_CELLS)
+        wanted = max(math.sqrt(query_count) / 4, query_count / _QUERIES_PER_CELL)
+        cell_count = min(math.ceil(wanted), _MOST_CELLS)
         sample = queries.where(uniform(1, "id") < _SAMPLED_PER_CELL * cell_count / query_count)
         if by_direction:
             length = F.sqrt(squared_norm("features"))

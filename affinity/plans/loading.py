@@ -20,7 +20,7 @@ from affinity.operators.ratings import PAIR, RECENCY, latest_per_pair, usable
 from affinity.reporting import show
 from affinity.runtime import concurrently, materialize
 from affinity.sources import layouts
-from affinity.sources.layouts import Layout, require_none
+from affinity.sources.layouts import Layout, report_rejects, require_none
 from affinity.sources.storage import DEFAULT_RUN_DATE, DatedOutputs, output_folder, publish_table
 from affinity.sources.tables import Tables
 from affinity.sources.versioned import VersionedTable
@@ -168,7 +168,9 @@ def load_pipe_movies(
     }
     delivered = sum(tables.delivery(layout).size() for layout in (layouts.PIPE_MOVIES, layouts.GENRES))
     out = DatedOutputs(spark, out_dir, run_date, delivered_bytes=delivered)
-    return out.publish_all(outputs)["pipe_movies"]
+    written = out.publish_all(outputs)
+    report_rejects(layouts.PIPE_MOVIES, written["quarantine/pipe_movies"])
+    return written["pipe_movies"]
 
 
 def load_user_profiles(
@@ -209,7 +211,9 @@ def _load(
     if strict:
         require_none(rejects)
     out = DatedOutputs(tables.spark, out_dir, run_date, delivered_bytes=tables.delivery(layout).size())
-    return out.publish_all({name: typed, f"quarantine/{name}": rejects})[name]
+    written = out.publish_all({name: typed, f"quarantine/{name}": rejects})
+    report_rejects(layout, written[f"quarantine/{name}"])
+    return written[name]
 
 
 def _merge(tables: Tables, merge: _Merge, initial: DataFrame, out_dir: str | None, strict: bool) -> DataFrame:
@@ -220,14 +224,14 @@ def _merge(tables: Tables, merge: _Merge, initial: DataFrame, out_dir: str | Non
         require_none(rejects)
     folder = output_folder(tables.spark, out_dir) / merge.table
     table = VersionedTable(folder, initial.schema.toDDL(), merge.keys)
-    version = max(table.next_version(), 1)
-    delivered, *_ = concurrently(
+    delivered, _ = concurrently(
         tables.spark,
         lambda: materialize(greatest_row(merge.layout.parse(lines), merge.keys, merge.precedence)),
         lambda: table.start_with(initial),
-        lambda: publish_table(table.folder / f"quarantine/{version}", lambda: rejects),
     )
+    version = table.next_version()
     changes = table.upsert(version, lambda: merge.find_changes(table.read(), delivered), notes=["outcome"])
+    report_rejects(merge.layout, publish_table(folder / f"quarantine/{version}", lambda: rejects))
     if merge.is_rewritten:
         table.compact()
     outcomes = changes.select(*merge.keys, "outcome")

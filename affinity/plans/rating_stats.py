@@ -138,8 +138,8 @@ def rating_integrity_audit(
         "no_user_vector_rows": ("user_id", tables.user_factors),
         "no_movie_vector_rows": ("movie_id", tables.movie_factors),
     }
-    per_pair = _flaws_per_pair(tables.ratings)
-    flaws = [name for name in per_pair.columns if name not in PAIR]
+    per_pair = _rows_per_pair(tables.ratings)
+    counts = [name for name in per_pair.columns if name not in PAIR]
     # Each pair is counted under its user and under its movie, where it meets the tables' ids in one
     # aggregate. So the log is read once, and nothing is joined.
     both_ids = F.map_from_arrays(F.lit(PAIR), F.array(*PAIR))
@@ -148,35 +148,45 @@ def rating_integrity_audit(
         for name, (key, table) in directories.items()
     )
     per_id = (
-        stack(per_pair.select(F.explode(both_ids).alias("key", "id"), *flaws), *listed)
+        stack(per_pair.select(F.explode(both_ids).alias("key", "id"), *counts), *listed)
         .groupBy("key", "id")
-        .agg(*(F.sum(name).alias(name) for name in flaws), *(F.max(name).alias(name) for name in directories))
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            *(F.count(name).alias(name) for name in directories),
+        )
     )
+    by_movie, has_ids = F.col("key") == "movie_id", F.col("id").isNotNull()
 
-    def summed(key: str, rows: Column) -> Column:
-        return total(F.when(F.col("key") == key, rows))
+    def of_usable(count: str) -> Column:
+        return total(F.when(by_movie & has_ids, F.col(count)))
+
+    def missing_from(name: str, key: str) -> Column:
+        return total(F.when((F.col("key") == key) & has_ids & (F.col(name) == 0), F.col("rows")))
 
-    usable_rows = F.col("total_rows") - F.col("unusable_rows")
     return per_id.agg(
-        *(summed("movie_id", F.col(name)).alias(name) for name in flaws),
-        *(
-            summed(key, F.when(F.col(name).isNull(), usable_rows)).alias(name)
-            for name, (key, _) in directories.items()
-        ),
+        total(F.when(by_movie, F.col("rows"))).alias("total_rows"),
+        total(F.when(by_movie & ~has_ids, F.col("rows"))).alias("unusable_rows"),
+        of_usable("off_scale").alias("off_scale_rows"),
+        of_usable("undated").alias("undated_rows"),
+        (of_usable("rows") - of_usable("distinct")).alias("copied_rows"),
+        (of_usable("rows") - of_usable("pairs")).alias("extra_pair_rows"),
+        *(missing_from(name, key).alias(name) for name, (key, _) in directories.items()),
     )
 
 
-def _flaws_per_pair(ratings: DataFrame) -> DataFrame:
-    def rows_where(condition: Column) -> Column:
-        return total(F.when(condition, F.col("count")))
-
-    usable_rows = rows_where(is_usable())
-    distinct_rows = ratings.groupBy(*ratings.columns).count()
-    return distinct_rows.groupBy(*PAIR).agg(
-        F.sum("count").alias("total_rows"),
-        rows_where(~is_usable()).alias("unusable_rows"),
-        rows_where(is_usable() & ~F.col("rating").isin(STAR_VALUES)).alias("off_scale_rows"),
-        rows_where(is_usable() & (F.coalesce("rated_at", F.lit(0)) == 0)).alias("undated_rows"),
-        (usable_rows - F.count_if(is_usable())).alias("copied_rows"),
-        F.greatest(usable_rows - 1, F.lit(0)).alias("extra_pair_rows"),
+def _rows_per_pair(ratings: DataFrame) -> DataFrame:
+    """Counts of each pair's rows. All unusable rows come under one pair of null ids."""
+    blanked = ratings.withColumns({key: F.when(is_usable(), F.col(key)) for key in PAIR})
+    copies = F.col("count")
+    return (
+        blanked.groupBy(*ratings.columns)
+        .count()
+        .groupBy(*PAIR)
+        .agg(
+            F.lit(1).alias("pairs"),
+            F.count("*").alias("distinct"),
+            F.sum(copies).alias("rows"),
+            F.sum(F.when(~F.col("rating").isin(STAR_VALUES), copies)).alias("off_scale"),
+            F.sum(F.when(F.coalesce("rated_at", F.lit(0)) == 0, copies)).alias("undated"),
+        )
     )

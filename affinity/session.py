@@ -10,7 +10,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Training leaves shuffle files and checkpoints behind at every step; these let Spark drop them early.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "5min",
+    # Recording a call site for every column expression takes longer than planning most jobs does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from affinity.reporting import show
+
 ID = "[0-9]{1,18}"
 SMALL_NUMBER = "[0-9]{1,9}"
 STARS = "[0-9]+(?:[.][0-9]+)?"
@@ -114,6 +116,11 @@ def require_none(rejects: DataFrame) -> None:
         raise MalformedInput(f"line {where}: {first.reason}")
 
 
+def report_rejects(layout: Layout, rejects: DataFrame) -> None:
+    """Tell the operator how many lines were set aside for each reason."""
+    show(f"Set aside from {layout.table}", lambda: rejects.groupBy("reason").count().orderBy("reason"))
+
+
 def _is_all(text: Column, pattern: str) -> Column:
     return text.rlike(rf"(?s)\A{pattern}\z")
 

@@ -36,12 +36,12 @@ def text_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", LOADS)
-def test_each_line_of_a_text_file_is_a_row_a_header_or_quarantined(spark, odd_dir, text_dir, tmp_path, name):
+def test_each_text_line_is_a_row_a_header_or_quarantined(spark, odd_dir, text_dir, tmp_path, reports, name):
     job, layout = LOADS[name]
     loaded = job(spark, text_dir, "20170401", out_dir=str(tmp_path)).toArrow()
     assert_matches_sql(loaded, odd_dir, plain_sql(job))
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine/{name}_20170401").collect()
-    assert quarantined and all(row.reason for row in quarantined)
+    assert quarantined and all(row.reason in reports.text for row in quarantined)
     [(lines, files)] = sql_rows(odd_dir, f"SELECT count(*), count(DISTINCT file_name) FROM {layout.table}")
     assert loaded.num_rows + len(quarantined) + files * layout.has_header == lines
 
