@@ -96,10 +96,10 @@ def rectangle(queries: DataFrame, candidates: DataFrame, excluded: DataFrame | N
     query_count = F.count_if(F.col("role") == _QUERY)
     candidate_count = F.count_if(F.col("role") == _CANDIDATE)
     cols = pieces(candidate_count, limits.TILE_CANDIDATES.of(spark))
-    rows = F.greatest(
-        pieces(query_count, limits.TILE_QUERIES.of(spark)),
-        F.least(pieces(F.lit(core_count(spark)), cols), pieces(query_count, _FEWEST_QUERIES)),
-    )
+    fewest_rows, cores = pieces(query_count, limits.TILE_QUERIES.of(spark)), core_count(spark)
+    # More rows are added for as long as they only fill cores that would stand idle in the last wave.
+    filling = F.floor(pieces(fewest_rows.cast("long") * cols, cores) * float(cores) / cols).cast("int")
+    rows = F.greatest(fewest_rows, F.least(filling, pieces(query_count, _FEWEST_QUERIES)))
     shape = _Shape.measure(
         stack(queries, candidates),
         keys,
