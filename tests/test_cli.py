@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from affinity.cli import build_parser, main
@@ -24,6 +26,11 @@ def test_every_job_is_listed_and_has_help(capsys):
         assert "DATA_DIR" in capsys.readouterr().out
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_options_take_the_types_of_the_jobs_arguments():
     options = build_parser().parse_args("als_cross_validation data --reg-lambdas 1 0.5 --folds 4 --conf a=b=c".split())
     assert (options.reg_lambdas, options.folds, options.rank) == ([1.0, 0.5], 4, 10)

@@ -135,6 +135,16 @@ def test_precedence_outranks_arrival_also_across_a_snapshot(spark, tmp_path, row
     assert dict(table.read().collect()) == {1: 10, 2: 0, 3: 3}
 
 
+def test_a_lost_version_is_noticed_rather_than_skipped(spark, tmp_path, rows):
+    table = VersionedTable(Folder(spark, tmp_path / "table"), ROWS)
+    for version in range(3):
+        table.upsert(version, rows((1, version)))
+    assert table.read().count() == 3
+    next(tmp_path.glob("table/*1-changes/part-*")).unlink()
+    with pytest.raises(IncompleteOutput, match="version 1 is lost"):
+        table.read()
+
+
 def test_a_stopped_or_repeated_upsert_changes_nothing(spark, tmp_path, rows):
     table = VersionedTable(Folder(spark, tmp_path / "table"), ROWS, ["key"])
     table.upsert(0, rows((1, 10)))
