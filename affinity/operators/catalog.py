@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from affinity.functions.vectors import literal
 from affinity.operators.joins import lookup
+from affinity.runtime import local_table
 
-FLAG_SET = "1"
+FLAG_SET, FLAG_UNSET = "1", "0"
 MAX_GENRES = 4096
 _MAX_ARRAY_OFFSET = 2**31 - 1
 
@@ -18,6 +19,20 @@ def with_titles(rows: DataFrame, movies: DataFrame, how: str = "left") -> DataFr
     return lookup(rows, movies.select("movie_id", "title"), "movie_id", how)
 
 
+def genres_named_in(movies: DataFrame, names: str) -> DataFrame:
+    """A table of ``genre_idx`` and ``genre`` for the names in a column of lists, in name order."""
+    found = _all_genres(movies.select(F.explode(names)).distinct())
+    rows = [{"genre_idx": offset, "genre": name} for offset, (name,) in enumerate(found)]
+    return local_table(movies.sparkSession, rows, "genre_idx long, genre string")
+
+
+def _all_genres(genres: DataFrame) -> list[Row]:
+    rows = genres.take(MAX_GENRES + 1)
+    if len(rows) > MAX_GENRES:
+        raise ValueError(f"genre flags can stand for at most {MAX_GENRES} genres")
+    return sorted(rows)
+
+
 @dataclass(frozen=True)
 class GenreDictionary:
     """Names for the offsets of a movie's ``genre_flags``, in offset order.
@@ -31,9 +46,7 @@ class GenreDictionary:
 
     @classmethod
     def of(cls, genres: DataFrame) -> "GenreDictionary":
-        entries = sorted(genres.select("genre_idx", "genre").take(MAX_GENRES + 1))
-        if len(entries) > MAX_GENRES:
-            raise ValueError(f"genre flags can stand for at most {MAX_GENRES} genres")
+        entries = _all_genres(genres.select("genre_idx", "genre"))
         return cls([offset for offset, _ in entries], [name for _, name in entries])
 
     def offsets_set(self) -> Column:
@@ -49,6 +62,15 @@ class GenreDictionary:
         """The names of the genres that a movie has, in offset order."""
         return F.transform(self.offsets_set(), lambda offset: self.name_of(offset))
 
+    def flags_for(self, names: str) -> Column:
+        """The ``genre_flags`` of a movie whose genres are listed by name in the given column."""
+
+        def flag(name: Column) -> Column:
+            return F.when(F.array_contains(names, name), FLAG_SET).otherwise(FLAG_UNSET)
+
+        offsets = F.sequence(F.lit(0), F.lit(max(self.offsets, default=0)))
+        return F.transform(offsets, lambda offset: flag(self.name_of(offset)))
+
     def unnamed_flag_count(self) -> Column:
         """How many of a movie's flags are set at offsets that have no name."""
         flags_set = F.filter(F.coalesce("genre_flags", F.array()), lambda flag: flag == FLAG_SET)

@@ -27,7 +27,7 @@ from affinity.runtime import MOST_TASKS, core_count, materialize, with_room_for
 _MEETINGS_PER_STEP = 1 << 20
 _SMALLEST_TILE = 2000
 _OWNERS_PER_TILE = 16
-_LOW_BITS = 0xFFFFFFFF
+_PAIR_BASE = 1 << 32
 _SHARED_SCHEMA = pa.schema({"owner": pa.int64(), "other": pa.int64(), "shared": pa.int64()})
 
 
@@ -108,37 +108,59 @@ def _search(searchers: DataFrame, sought: DataFrame, count: int, widest: int) ->
     return top_rows(totals, ["owner"], [F.desc("shared"), "other"], count).drop("place")
 
 
+class _Holders:
+    """Who holds which item in one tile. Holders are numbered in id order.
+
+    Each item has a stretch of ``listed``: first its cut holders, then the whole ones in order. An
+    item goes by the place where its stretch starts.
+    """
+
+    def __init__(self, sought: pa.Table):
+        sought = sought.sort_by([("item", "ascending"), ("is_cut", "descending"), ("owner", "ascending")])
+        self.ids, self.listed = np.unique(sought["owner"].to_numpy(), return_inverse=True)
+        self.is_cut = np.bincount(self.listed, sought["is_cut"].to_numpy()) > 0
+        self._items = sought["item"].to_numpy()
+        self._holdings = np.sort(_paired(np.searchsorted(self._items, self._items), self.listed))
+
+    def stretches(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = np.searchsorted(self._items, items)
+        return starts, np.searchsorted(self._items, items, side="right") - starts
+
+    def hold(self, holders: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return arrays.is_among(_paired(starts, holders), self._holdings)
+
+
 def _count_shared(searchers: pa.Table, sought: pa.Table, count: int) -> pa.Table:
     """Within one tile: each searcher's ``count`` leaders, and its counts with all cut owners."""
-    searchers = searchers.sort_by("owner")
-    sought = sought.sort_by([("item", "ascending"), ("is_cut", "descending"), ("owner", "ascending")])
+    searchers, holders = searchers.sort_by("owner"), _Holders(sought)
     owner_ids, owners = np.unique(searchers["owner"].to_numpy(), return_inverse=True)
-    other_ids, others = np.unique(sought["owner"].to_numpy(), return_inverse=True)
-    is_cut = np.bincount(others, sought["is_cut"].to_numpy()) > 0
-
-    # An item goes by the row at which its holders start.
-    held, asked = sought["item"].to_numpy(), searchers["item"].to_numpy()
-    holdings = np.sort(np.searchsorted(held, held) << 32 | others)
-    starts = np.searchsorted(held, asked)
-    lengths = np.searchsorted(held, asked, side="right") - starts
+    starts, lengths = holders.stretches(searchers["item"].to_numpy())
+
+    # Of its most popular item, a searcher visits only the cut holders and the first whole ones.
     most_popular = np.lexsort((-lengths, owners))[arrays.places_in_runs(owners) == 0]
-    lengths[most_popular] = np.minimum(lengths[most_popular], is_cut.sum() + count)
-    last_visited = others[(starts + lengths - 1)[most_popular]]
+    lengths[most_popular] = np.minimum(lengths[most_popular], holders.is_cut.sum() + count)
+    last_visited = holders.listed[(starts + lengths - 1)[most_popular]]
 
     # Searchers are taken a few at a time, so that the meetings of one step fit in memory.
     steps = (np.cumsum(np.bincount(owners, lengths)) // _MEETINGS_PER_STEP)[owners]
     batches = []
     for part in np.split(np.arange(len(owners)), np.flatnonzero(np.diff(steps)) + 1):
-        met = others[arrays.ranges(starts[part], lengths[part])]
-        pair, shared = np.unique(np.repeat(owners[part], lengths[part]) << 32 | met, return_counts=True)
-        owner, other = pair >> 32, pair & _LOW_BITS
-        unvisited = np.flatnonzero(~is_cut[other] & (other > last_visited[owner]))
-        popular_item = starts[most_popular[owner[unvisited]]]
-        shared[unvisited] += arrays.is_among(popular_item << 32 | other[unvisited], holdings)
-
-        whole = np.flatnonzero(~is_cut[other])
-        ranked = whole[np.argsort((owner[whole] << 32) - shared[whole], kind="stable")]
-        kept = np.append(ranked[arrays.places_in_runs(owner[ranked]) < count], np.flatnonzero(is_cut[other]))
-        columns = [owner_ids[owner[kept]], other_ids[other[kept]], shared[kept]]
+        met = holders.listed[arrays.ranges(starts[part], lengths[part])]
+        pairs, shared = np.unique(_paired(np.repeat(owners[part], lengths[part]), met), return_counts=True)
+        owner, other = np.divmod(pairs, _PAIR_BASE)
+        cut, whole = np.flatnonzero(holders.is_cut[other]), np.flatnonzero(~holders.is_cut[other])
+
+        # Those met through other items may hold the most popular one as well.
+        unvisited = whole[other[whole] > last_visited[owner[whole]]]
+        shared[unvisited] += holders.hold(other[unvisited], starts[most_popular[owner[unvisited]]])
+
+        ranked = whole[np.argsort(_paired(owner[whole], -shared[whole]), kind="stable")]
+        kept = np.append(ranked[arrays.places_in_runs(owner[ranked]) < count], cut)
+        columns = [owner_ids[owner[kept]], holders.ids[other[kept]], shared[kept]]
         batches.append(pa.record_batch(columns, schema=_SHARED_SCHEMA))
     return pa.Table.from_batches(batches, _SHARED_SCHEMA)
+
+
+def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two small numbers as one, which sorts by the first and then by the second."""
+    return first * _PAIR_BASE + second

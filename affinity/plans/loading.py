@@ -83,11 +83,12 @@ def catalog_edition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         layout.parse(tables.lines(layout)).withColumn("source_table", F.lit(layout.table))
         for layout in (layouts.PIPE_MOVIES, layouts.CSV_MOVIES)
     )
+    known = tables.read_or_empty("movies").select("movie_id", F.lit(True).alias("known"))
     return (
         stack(*editions)
         .groupBy("source_table", "movie_id")
         .agg(F.count("*").alias("lines"), F.count_distinct("title").alias("titles"))
-        .join(tables.movies.select("movie_id", F.lit(True).alias("known")), "movie_id", "left")
+        .join(known, "movie_id", "left")
         .groupBy("source_table")
         .agg(
             F.sum("lines").alias("good_lines"),
@@ -178,7 +179,7 @@ def load_user_profiles(
 ) -> DataFrame:
     """Merge bar separated user files into the profiles; a user's last good line wins."""
     tables = Tables(spark, data_dir)
-    return _merge(tables, _PROFILES, tables.user_profiles, out_dir, strict)
+    return _merge(tables, _PROFILES, tables.read_or_empty("user_profiles"), out_dir, strict)
 
 
 def movie_catalog_upsert(
@@ -186,7 +187,7 @@ def movie_catalog_upsert(
 ) -> DataFrame:
     """Merge a catalogue edition into the movies: add new ones, replace changed titles and flags."""
     tables = Tables(spark, data_dir)
-    merged = _merge(tables, _CATALOG, tables.movies, out_dir, strict)
+    merged = _merge(tables, _CATALOG, tables.read_or_empty("movies"), out_dir, strict)
     return merged.select("movie_id", "title", "genre_flags", "outcome")
 
 
@@ -199,7 +200,8 @@ def ratings_upsert(
     ratings that it changes.
     """
     tables = Tables(spark, data_dir)
-    return _merge(tables, _RATINGS, latest_per_pair(usable(tables.ratings)), out_dir, strict)
+    from_log = latest_per_pair(usable(tables.read_or_empty("ratings")))
+    return _merge(tables, _RATINGS, from_log, out_dir, strict)
 
 
 def _load(

@@ -57,6 +57,11 @@ class Layout:
     has_header: bool = False
     quoted: bool = False
 
+    @property
+    def places(self) -> tuple[str, ...]:
+        """The names under which a data folder may hold such lines, in order of preference."""
+        return f"{self.table}.parquet", self.table, self.usual_file
+
     def parse(self, lines: DataFrame) -> DataFrame:
         """The good lines as typed columns, next to the columns that say where each came from."""
         parts = F.col("_parts")

@@ -7,7 +7,19 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from affinity.model import Model
-from affinity.sources.layouts import Layout
+from affinity.operators.catalog import GenreDictionary, genres_named_in
+from affinity.operators.merges import LINE_ORDER, last_lines
+from affinity.runtime import local_table
+from affinity.sources.layouts import (
+    CSV_MOVIES,
+    CSV_RATINGS,
+    GENRES,
+    PIPE_MOVIES,
+    TAB_RATINGS,
+    USERS,
+    Layout,
+    report_rejects,
+)
 from affinity.sources.models import MODEL_PREFIX, load_model, publish_model
 from affinity.sources.storage import DatedOutputs, Folder
 from affinity.sources.text import read_lines
@@ -36,8 +48,9 @@ SCHEMAS = {
 class Tables:
     """A folder of Parquet tables named ``<table>.parquet``, each a file or a folder of files.
 
-    The model is the one saved in ``model_dir`` if that is given, and otherwise the data folder's
-    ``user_factors`` and ``movie_factors``.
+    Where ratings, movies, genres or profiles have not been loaded into a table, the good lines of the
+    delivered files stand in for it. The model is the one saved in ``model_dir`` if that is given, and
+    otherwise the data folder's ``user_factors`` and ``movie_factors``.
     """
 
     spark: SparkSession
@@ -50,33 +63,42 @@ class Tables:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
+    def read_or_empty(self, table: str) -> DataFrame:
+        is_stored = Folder(self.spark, self.path(table)).exists()
+        return self.read(table) if is_stored else local_table(self.spark, [], SCHEMAS[table])
+
     def delivery(self, layout: Layout) -> Folder:
         """Where delivered lines lie: in a table, a folder of text files, or the one customary file."""
-        names = (f"{layout.table}.parquet", layout.table, layout.usual_file)
-        for name in names:
-            if (found := Folder(self.spark, f"{self.data_dir}/{name}")).exists():
-                return found
-        raise FileNotFoundError(f"{self.data_dir} has none of {', '.join(names)}")
+        return self._first_of(*layout.places)
 
     def lines(self, layout: Layout) -> DataFrame:
         path = self.delivery(layout).path
         return self.read(layout.table) if path.endswith(".parquet") else read_lines(self.spark, path)
 
-    @property
+    @cached_property
     def ratings(self) -> DataFrame:
-        return self.read("ratings")
+        layout = self._stand_in("ratings", TAB_RATINGS, CSV_RATINGS)
+        return self._parsed(layout).drop(*LINE_ORDER) if layout else self.read("ratings")
 
-    @property
+    @cached_property
     def movies(self) -> DataFrame:
-        return self.read("movies")
+        layout = self._stand_in("movies", PIPE_MOVIES, CSV_MOVIES)
+        if layout is CSV_MOVIES:
+            flags = GenreDictionary.of(self.genres).flags_for("genre_list")
+            return self._csv_movies.select("movie_id", "title", flags.alias("genre_flags"))
+        return last_lines(self._parsed(layout), "movie_id") if layout else self.read("movies")
 
-    @property
+    @cached_property
     def genres(self) -> DataFrame:
-        return self.read("genres")
+        layout = self._stand_in("genres", GENRES, CSV_MOVIES)
+        if layout is CSV_MOVIES:
+            return genres_named_in(self._csv_movies, "genre_list")
+        return last_lines(self._parsed(layout), "genre_idx") if layout else self.read("genres")
 
-    @property
+    @cached_property
     def user_profiles(self) -> DataFrame:
-        return self.read("user_profiles")
+        layout = self._stand_in("user_profiles", USERS)
+        return last_lines(self._parsed(layout), "user_id") if layout else self.read("user_profiles")
 
     @property
     def user_factors(self) -> DataFrame:
@@ -105,3 +127,23 @@ class Tables:
     @property
     def _model_source(self) -> str:
         return Folder(self.spark, self.model_dir or self.data_dir).path
+
+    @cached_property
+    def _csv_movies(self) -> DataFrame:
+        return last_lines(self._parsed(CSV_MOVIES), "movie_id")
+
+    def _parsed(self, layout: Layout) -> DataFrame:
+        lines = self.lines(layout)
+        report_rejects(layout, layout.rejects(lines))
+        return layout.parse(lines)
+
+    def _stand_in(self, table: str, *layouts: Layout) -> Layout | None:
+        """None if the table is stored, and otherwise the first of ``layouts`` that was delivered."""
+        places = {place: layout for layout in layouts for place in layout.places}
+        return places.get(self._first_of(f"{table}.parquet", *places).name)
+
+    def _first_of(self, *names: str) -> Folder:
+        for name in names:
+            if (found := Folder(self.spark, self.data_dir) / name).exists():
+                return found
+        raise FileNotFoundError(f"{self.data_dir} has none of {', '.join(names)}")

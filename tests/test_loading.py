@@ -6,6 +6,8 @@ import pytest
 
 from affinity.plain_sql import plain_sql
 from affinity.plans import loading
+from affinity.plans.friends import friend_suggestions
+from affinity.plans.genre_stats import top_movies_per_genre
 from affinity.sources import layouts
 from affinity.sources.layouts import MalformedInput
 from affinity.sources.storage import ConflictingOutput
@@ -100,6 +102,34 @@ def test_another_delivery_is_not_mistaken_for_the_one_already_loaded(spark, tmp_
     assert load("20170402") == 2
 
 
+@pytest.mark.parametrize(
+    "files",
+    [
+        {
+            "u.data": "7\t1\t5\t0\n8\t1\t2\t0\nbroken\n8\t2\t4\t0\n",
+            "u.item": "1|Draft||||0|0\n1|Harbour, The||||1|1\n2|Other||||0|1\n",
+            "u.genre": "Drama|0\nWar|1\n\n",
+        },
+        {
+            "ratings.csv": "header\n7,1,5,0\n8,1,2,0\nbroken\n8,2,4,0\n",
+            "movies.csv": 'header\n1,Draft,\n1,"Harbour, The",War|Drama\n2,Other,War\n',
+        },
+    ],
+    ids=["tabs and bars", "commas"],
+)
+def test_delivered_files_stand_in_for_missing_tables(spark, tmp_path, files):
+    for name, text in {**files, "u.user": "7|50|F|writer|\n7|30|F|programmer|\n"}.items():
+        (tmp_path / name).write_text(text)
+    assert sorted(top_movies_per_genre(spark, str(tmp_path), min_raters=1).collect()) == [
+        (0, "Drama", 1, 1, "Harbour, The", 2, 3.5),
+        (1, "War", 1, 2, "Other", 1, 4.0),
+        (1, "War", 2, 1, "Harbour, The", 2, 3.5),
+    ]
+    datasets.write_file(tmp_path / "user_factors.parquet", "user_factors", [(7, [1.0])])
+    assert friend_suggestions(spark, str(tmp_path)).collect() == [(7, 30)]
+    assert loading.load_user_profiles(spark, str(tmp_path)).collect() == [(7, 30, "F", "programmer", "", "inserted")]
+
+
 def test_a_missing_delivery_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="ratings.csv"):
         loading.load_csv_ratings(spark, str(tmp_path))
