@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity import limits
@@ -90,24 +90,10 @@ def rectangle(queries: DataFrame, candidates: DataFrame, excluded: DataFrame | N
     ``match_ids`` per query, which is no longer than the tile is wide. The vectors are counted first,
     so they should be stored or cheap to compute.
     """
-    spark, keys = queries.sparkSession, _group_keys(queries)
+    keys = _group_keys(queries)
     queries = queries.withColumn("role", F.lit(_QUERY))
     candidates = candidates.withColumn("role", F.lit(_CANDIDATE))
-    query_count = F.count_if(F.col("role") == _QUERY)
-    candidate_count = F.count_if(F.col("role") == _CANDIDATE)
-    cols = pieces(candidate_count, limits.TILE_CANDIDATES.of(spark))
-    fewest_rows, cores = pieces(query_count, limits.TILE_QUERIES.of(spark)), core_count(spark)
-    # More rows are added for as long as they only fill cores that would stand idle in the last wave.
-    filling = F.floor(pieces(fewest_rows.cast("long") * cols, cores) * float(cores) / cols).cast("int")
-    rows = F.greatest(fewest_rows, F.least(filling, pieces(query_count, _FEWEST_QUERIES)))
-    shape = _Shape.measure(
-        stack(queries, candidates),
-        keys,
-        rows=rows,
-        cols=cols,
-        tiles=rows.cast("long") * cols,
-        shipped=query_count * cols + candidate_count * rows,
-    )
+    shape = _Shape.of(_rectangle_sizes(stack(queries, candidates), keys), keys)
     own_row, own_col = bucket(F.col("rows"), "id"), bucket(F.col("cols"), "id")
     addressed = stack(
         shape.copied_to_each("col", queries).withColumn("row", own_row),
@@ -129,20 +115,8 @@ def rectangle(queries: DataFrame, candidates: DataFrame, excluded: DataFrame | N
 
 def triangle(vectors: DataFrame) -> Grid:
     """Half a grid, in which any two vectors of a group meet in exactly one tile."""
-    spark, count = vectors.sparkSession, F.count("*")
-    blocks_for_cores = F.lit(math.ceil(math.sqrt(2 * core_count(spark))))
-    blocks = F.greatest(
-        pieces(count, limits.TILE_QUERIES.of(spark)),
-        F.least(blocks_for_cores, pieces(count, 2 * _FEWEST_QUERIES)),
-    )
-    shape = _Shape.measure(
-        vectors,
-        _group_keys(vectors),
-        rows=blocks,
-        cols=blocks,
-        tiles=F.shiftright(blocks.cast("long") * (blocks + 1), 1),
-        shipped=count * blocks,
-    )
+    keys = _group_keys(vectors)
+    shape = _Shape.of(_triangle_sizes(vectors, keys), keys)
     own, other = bucket(F.col("rows"), "id"), F.col("col")
     address = {
         "role": F.when(own < other, _QUERY).otherwise(_CANDIDATE),
@@ -167,9 +141,9 @@ class _Shape:
     shipped: int
 
     @classmethod
-    def measure(cls, vectors: DataFrame, keys: list[str], **aggregates: Column) -> "_Shape":
-        spark, is_large = vectors.sparkSession, F.col("tiles") > 1
-        per_group = vectors.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    def of(cls, per_group: DataFrame, keys: list[str]) -> "_Shape":
+        """From each group's ``rows``, ``cols``, ``tiles`` and the copies of vectors ``shipped`` to them."""
+        spark, is_large = per_group.sparkSession, F.col("tiles") > 1
         listed_bytes = F.when(is_large, F.octet_length(F.concat_ws("", *keys)) + limits.ROW_OVERHEAD_BYTES)
         totals = F.sum(listed_bytes), F.max("rows"), F.max("cols"), F.sum("tiles"), F.sum("shipped")
         large_bytes, *sizes = per_group.agg(*totals).first()
@@ -197,5 +171,41 @@ class _Shape:
         return vectors.withColumn(axis, F.explode(F.sequence(F.lit(0), F.col(f"{axis}s") - 1)))
 
 
+def _rectangle_sizes(vectors: DataFrame, keys: list[str]) -> DataFrame:
+    """As few tiles as the limits allow, and more rows only to fill cores that would stand idle.
+
+    A group may fill as large a share of the cores as it has of the work.
+    """
+    spark, role = vectors.sparkSession, F.col("role")
+    counts = vectors.groupBy(*keys).agg(
+        F.count_if(role == _QUERY).alias("queries"), F.count_if(role == _CANDIDATE).alias("candidates")
+    )
+    queries, candidates, rows, cols = map(F.col, ("queries", "candidates", "rows", "cols"))
+    cores = F.lit(core_count(spark))
+    if keys:
+        work = queries.cast("double") * candidates
+        cores = pieces(cores * work, counts.agg(F.sum(work) + 1).scalar())
+    fewest = pieces(queries, limits.TILE_QUERIES.of(spark)).cast("long")
+    filling = F.floor(pieces(fewest * cols, cores).cast("long") * cores / cols)
+    worthwhile = F.least(filling, pieces(queries, _FEWEST_QUERIES))
+    return (
+        counts.withColumn("cols", pieces(candidates, limits.TILE_CANDIDATES.of(spark)))
+        .withColumn("rows", F.greatest(fewest, worthwhile).cast("int"))
+        .withColumns({"tiles": rows.cast("long") * cols, "shipped": queries * cols + candidates * rows})
+    )
+
+
+def _triangle_sizes(vectors: DataFrame, keys: list[str]) -> DataFrame:
+    spark, count = vectors.sparkSession, F.col("count")
+    blocks_for_cores = F.lit(math.ceil(math.sqrt(2 * core_count(spark))))
+    blocks = F.greatest(
+        pieces(count, limits.TILE_QUERIES.of(spark)),
+        F.least(blocks_for_cores, pieces(count, 2 * _FEWEST_QUERIES)),
+    )
+    tiles = F.shiftright(blocks.cast("long") * (blocks + 1), 1)
+    sizes = {"rows": blocks, "cols": blocks, "tiles": tiles, "shipped": count * blocks}
+    return vectors.groupBy(*keys).count().withColumns(sizes)
+
+
 def _group_keys(vectors: DataFrame) -> list[str]:
     return ["group"] if "group" in vectors.columns else []

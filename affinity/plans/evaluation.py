@@ -43,10 +43,13 @@ def baseline_rmse_comparison(
     tables = Tables(spark, data_dir, model_dir)
     ratings = usable(tables.ratings)
     history = ratings.where(F.col("rated_at") < model_time)
+    by_either_id = history.groupingSets([[key] for key in PAIR], *PAIR)
+    totals = materialize(by_either_id.agg(F.sum("rating").alias("stars"), F.count("*").alias("votes")))
     rows = ratings.where(F.col("rated_at") >= model_time)
     for key, name in (("user_id", "user_mean"), ("movie_id", "movie_mean")):
-        rows = lookup(rows, history.groupBy(key).agg(F.avg("rating").alias(name)), key, "left")
-    overall = history.agg(F.coalesce(F.avg("rating"), F.lit(0.0))).scalar()
+        rows = lookup(rows, totals.select(key, (F.col("stars") / F.col("votes")).alias(name)), key, "left")
+    # Every rating is in the totals twice, which leaves their mean as it is.
+    overall = totals.agg(F.coalesce(F.sum("stars") / F.sum("votes"), F.lit(0.0))).scalar()
     rows = predict(rows, tables.model, "left").withColumnRenamed("prediction", "stored_model")
 
     def measures(predictor: str) -> Column:

@@ -75,24 +75,23 @@ def monthly_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, mean rating, active and new users per UTC month. Undated rows are left out."""
     ratings = usable(Tables(spark, data_dir).ratings).where(F.col("rated_at").isNotNull())
     dated = ratings.withColumn("month_start", utc_month("rated_at"))
+    # One pass makes a row per month and user, and a row per month and movie.
+    by_either_id = dated.groupingSets([["month_start", key] for key in PAIR], "month_start", *PAIR)
+    of_user = F.col("user_id").isNotNull()
     # Both windows see at most one row per month.
-    first_month = F.min("month_start").over(Window.partitionBy("user_id"))
-    users = (
-        dated.groupBy("user_id", "month_start")
-        .agg(F.count("*").alias("votes"), F.sum("rating").alias("stars"))
+    first_month = F.min("month_start").over(Window.partitionBy(*PAIR))
+    return (
+        by_either_id.agg(F.count("*").alias("votes"), F.sum("rating").alias("stars"))
         .withColumn("is_first", F.col("month_start") == first_month)
         .groupBy("month_start")
         .agg(
-            F.sum("votes").alias("rating_count"),
+            F.sum(F.when(of_user, F.col("votes"))).alias("rating_count"),
             (F.sum("stars") / F.sum("votes")).alias("rating_mean"),
-            F.count("*").alias("active_users"),
-            F.count_if("is_first").alias("new_users"),
+            F.count("user_id").alias("active_users"),
+            F.count("movie_id").alias("rated_movies"),
+            F.count_if(of_user & F.col("is_first")).alias("new_users"),
         )
-    )
-    movies = dated.groupBy("month_start").agg(F.count_distinct("movie_id").alias("rated_movies"))
-    so_far = F.sum("new_users").over(Window.orderBy("month_start")).alias("users_so_far")
-    return users.join(movies, "month_start").select(
-        "month_start", "rating_count", "rating_mean", "active_users", "rated_movies", "new_users", so_far
+        .withColumn("users_so_far", F.sum("new_users").over(Window.orderBy("month_start")))
     )
 
 

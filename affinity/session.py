@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from affinity.runtime import core_count, is_single_machine
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -21,8 +25,14 @@ SESSION_SETTINGS = {
 def build_session(
     app_name: str = "affinity", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Cluster size, memory and storage are left to ``spark-submit``."""
+    """Start or reuse a session. Cluster size, memory and storage are left to ``spark-submit``.
+
+    On a single machine, shuffles are sized for its cores unless the user has sized them.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_single_machine(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, 2 * core_count(spark))
+    return spark

@@ -57,15 +57,17 @@ class Tables:
     data_dir: str
     model_dir: str | None = None
 
-    def path(self, table: str) -> str:
-        return f"{self.data_dir}/{table}.parquet"
+    def stored(self, table: str) -> Folder:
+        return self._first_of(f"{table}.parquet")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.stored(table).path)
 
     def read_or_empty(self, table: str) -> DataFrame:
-        is_stored = Folder(self.spark, self.path(table)).exists()
-        return self.read(table) if is_stored else local_table(self.spark, [], SCHEMAS[table])
+        try:
+            return self.read(table)
+        except FileNotFoundError:
+            return local_table(self.spark, [], SCHEMAS[table])
 
     def delivery(self, layout: Layout) -> Folder:
         """Where delivered lines lie: in a table, a folder of text files, or the one customary file."""
