@@ -48,6 +48,8 @@ def approximate_pairs(
     seed: int = 1,
 ) -> DataFrame:
     """Those ``similar_pairs`` that hash alike: each with probability ``recall`` or more."""
+    if not 0 < recall <= 1:
+        raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
     vectors = vectors.where(is_nonzero("features"))
     count, rank = vectors.agg(F.count("*"), F.max(F.size("features"))).first()
     hashing = choose_hashing(count / bucket_size, rank or 0, threshold, recall)

@@ -31,6 +31,7 @@ _SAMPLED_PER_CELL = 64
 _CELL_ITERATIONS = 3
 _PROBES = 1000
 _SAMPLED_CANDIDATES = 1000
+_SPARE_DRAWS = 50
 _SCORES_PER_STEP = 1 << 22
 
 
@@ -45,6 +46,8 @@ def approximate_matches(
 ) -> DataFrame:
     """As ``top_matches`` under ``DOT`` or ``SQUARED_DISTANCE``, except that only about ``recall``
     of the rows are true best matches. Scores are the real ones, and no list comes up short."""
+    if not 0 < recall <= 1:
+        raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
     if measure not in (DOT, SQUARED_DISTANCE):
         raise ValueError("shortlists are made for dot products and distances")
     spark, list_length = queries.sparkSession, count + skip_self
@@ -56,10 +59,13 @@ def approximate_matches(
     if not query_count or not fillers:
         return top_matches(queries, candidates, count, measure, skip_self=skip_self)
 
+    candidate_count = candidates.count()
+    typical = _some(candidates, candidate_count, _SAMPLED_CANDIDATES, seed=3)
+    probes = _some(queries, query_count, _PROBES, seed=4)
     cells, truth = concurrently(
         spark,
-        partial(_Cells.fit, queries, query_count, candidates, measure is DOT),
-        partial(_true_matches, queries, candidates, count, measure, skip_self),
+        partial(_Cells.fit, queries, query_count, typical, measure is DOT),
+        partial(_true_matches, probes, candidates, count, measure, skip_self),
     )
     cutoff = cells.cutoff(truth, fillers, recall)
 
@@ -79,7 +85,7 @@ def approximate_matches(
                 yield batch.append_column("groups", arrays.to_lists(groups, listed.sum(axis=1)))
 
     housed = queries.mapInArrow(find_cell, "id long, features array<double>, group int")
-    offered = with_room_for(candidates, candidates.count() * len(cells.centres)).mapInArrow(
+    offered = with_room_for(candidates, candidate_count * len(cells.centres)).mapInArrow(
         find_shortlists, "id long, features array<double>, groups array<int>"
     )
     housed, offered = concurrently(spark, partial(materialize, housed), partial(materialize, offered))
@@ -100,22 +106,21 @@ class _Cells:
     spread: np.ndarray | float = 1.0
 
     @classmethod
-    def fit(
-        cls, queries: DataFrame, query_count: int, candidates: DataFrame, by_direction: bool
-    ) -> "_Cells":
+    def fit(cls, queries: DataFrame, query_count: int, typical: DataFrame, by_direction: bool) -> "_Cells":
+        """Cluster a sample of the queries, and score a few ``typical`` candidates for each centre."""
         wanted = max(math.sqrt(query_count) / 4, query_count / _QUERIES_PER_CELL)
         cell_count = min(math.ceil(wanted), _MOST_CELLS)
-        sample = queries.where(uniform(1, "id") < _SAMPLED_PER_CELL * cell_count / query_count)
+        sample_size = min(_SAMPLED_PER_CELL * cell_count, query_count)
+        sample = queries.where(uniform(1, "id") < sample_size / query_count)
         if by_direction:
             length = F.sqrt(squared_norm("features"))
             scaled = F.transform("features", lambda value: value / F.col("length"))
             sample = sample.withColumn("length", F.when(length > 0, length).otherwise(1.0))
             sample = sample.select("id", scaled.alias("features"))
         sample = materialize(sample)
-        start = np.unique(_matrix(_some(sample, cell_count, seed=2)), axis=0)
+        start = np.unique(_matrix(_some(sample, sample_size, cell_count, seed=2)), axis=0)
         centres = refine(sample, [Clustering(start)], _CELL_ITERATIONS)[0].centres
-        typical = _matrix(_some(candidates, _SAMPLED_CANDIDATES, seed=3))
-        scores = cls(centres, by_direction).appeal(typical)
+        scores = cls(centres, by_direction).appeal(_matrix(typical))
         spread = scores.std(axis=0)
         return cls(centres, by_direction, scores.mean(axis=0), np.where(spread > 0, spread, 1.0))
 
@@ -145,18 +150,22 @@ class _Cells:
 
 
 def _true_matches(
-    queries: DataFrame, candidates: DataFrame, count: int, measure: Measure, skip_self: bool
+    probes: DataFrame, candidates: DataFrame, count: int, measure: Measure, skip_self: bool
 ) -> pa.Table:
     """The exact matches of a fixed number of queries, with the vectors of both."""
-    probes = materialize(_some(queries, _PROBES, seed=4))
+    probes = materialize(probes)
     found = top_matches(probes, candidates, count, measure, skip_self=skip_self)
     matches = candidates.toDF("match_id", "match_features")
     return found.join(probes, "id").join(matches, "match_id").toArrow()
 
 
-def _some(vectors: DataFrame, count: int, seed: int) -> DataFrame:
-    """A repeatable random choice of at most ``count`` vectors."""
-    return vectors.orderBy(uniform(seed, "id")).limit(count)
+def _some(vectors: DataFrame, total: int, count: int, seed: int) -> DataFrame:
+    """A repeatable random choice of at most ``count`` out of about ``total`` vectors.
+
+    They are thinned out first, or else every partition would send ``count`` of them to one task.
+    """
+    draw = uniform(seed, "id")
+    return vectors.where(draw < (2 * count + _SPARE_DRAWS) / total).orderBy(draw).limit(count)
 
 
 def _matrix(vectors: DataFrame) -> np.ndarray:
