@@ -1,5 +1,8 @@
 """Conversions between the Arrow columns a task receives and the numpy arrays it computes on."""
 
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -64,6 +67,30 @@ def places_in_runs(sorted_keys: np.ndarray) -> np.ndarray:
     return np.arange(len(sorted_keys)) - np.searchsorted(sorted_keys, sorted_keys)
 
 
+def runs(keys: np.ndarray) -> Iterator[slice]:
+    """The stretches over which ``keys`` stays the same."""
+    edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+    return (slice(start, stop) for start, stop in pairwise(edges) if start < stop)
+
+
+def rebatched(
+    batches: Iterable[pa.RecordBatch], size: int, weigh: Callable[[pa.RecordBatch], np.ndarray] | None = None
+) -> Iterator[pa.Table]:
+    """The same rows in tables of about ``size`` rows, or weight, however they were batched before."""
+    held, number, seen = [], 0, 0
+    for batch in batches:
+        weights = weigh(batch) if weigh else np.ones(len(batch), np.int64)
+        numbers = (seen + np.cumsum(weights) - weights) // size
+        seen += weights.sum()
+        for run in runs(numbers):
+            if numbers[run.start] != number:
+                yield pa.Table.from_batches(held)
+                held, number = [], numbers[run.start]
+            held.append(batch[run])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1; zero rows stay zero."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)

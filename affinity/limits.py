@@ -48,7 +48,7 @@ OVERLAP_TILE_ROWS = Limit("spark.affinity.overlap.tileRows", 1_000_000)
 # Partial cluster sums that are fetched as they are; any more are added up by a shuffle first.
 KMEANS_FETCHED_SUMS = Limit("spark.affinity.kmeans.fetchedSums", 20_000)
 
-# Links that one task may close into groups; a larger graph is contracted by joins until it fits.
+# Links that one task closes into groups at a time.
 COMPONENT_LINKS = Limit("spark.affinity.components.links", 1_000_000)
 
 # Sets of changes that a versioned table gathers before it is rewritten as one snapshot.

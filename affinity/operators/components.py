@@ -1,6 +1,7 @@
 """Connected components of a graph of any size."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,31 +9,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity import limits
+from affinity.functions.arrays import rebatched
 from affinity.operators.joins import lookup
-from affinity.runtime import materialize
+from affinity.runtime import materialize, task_count
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, a label shared by connected ids, for both ends of all ``links``.
 
-    ``links`` has the columns ``id`` and ``other_id``. In each step every node merges into the
-    neighbour (or itself) with the lowest random priority. That removes a constant share of the nodes
-    whatever the graph's shape, so the steps are logarithmic in number even on a long chain, and a
-    hub costs only a partial aggregate (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). The last, bounded remainder is closed in memory.
+    ``links`` has the columns ``id`` and ``other_id``. Every task closes a bounded number of links into
+    local groups, each named after its member of lowest random priority. An id that turns up in several
+    groups bridges them, and the bridges are the next step's links. Random priorities keep the steps
+    logarithmic in number even on a long chain, and a hub costs one row for each task that sees it.
     """
     limit = limits.COMPONENT_LINKS.of(links.sparkSession)
-    links, steps = materialize(links.select("id", "other_id")), []
-    while links.count() > limit:
-        steps.append(materialize(_leaders(links, seed=len(steps))))
-        links = materialize(_contract(links, steps[-1]))
-    labels = links.repartition(1).mapInArrow(_close, "id long, component long")
-    for leaders in reversed(steps):
-        labelled = lookup(leaders, labels.withColumnRenamed("id", "leader"), "leader", "left")
+    steps = [_local_groups(links, limit)]
+    while count := (bridges := _bridges(steps[-1])).count():
+        steps.append(_local_groups(bridges.distinct().repartition(task_count(count, limit)), limit))
+    labels = steps.pop().select("id", F.col("leader").alias("component"))
+    for step in reversed(steps):
+        labelled = lookup(step, labels.withColumnRenamed("id", "leader"), "leader", "left")
         labels = labelled.select("id", F.coalesce("component", "leader").alias("component"))
     return labels
 
 
+def least_connected(nodes: DataFrame, links: DataFrame, value: str) -> DataFrame:
+    """For each linked ``id`` of ``nodes``, the ``least`` value that any node of its component holds."""
+    members = materialize(connected_components(links).join(nodes.select("id", value), "id"))
+    least = members.groupBy("component").agg(F.min(value).alias("least"))
+    return lookup(members, least, "component").select("id", "least")
+
+
 def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Add links to a forest in which ``roots[node]`` is the smallest node connected to it."""
     while (apart := roots[left] != roots[right]).any():
@@ -43,26 +50,29 @@ def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
     return roots
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    ends = F.array("id", "other_id")
-    nearby = links.select(ends.alias("ends"), F.explode(ends).alias("id"))
-    nearby = nearby.select("id", F.explode("ends").alias("near"))
-    return nearby.groupBy("id").agg(F.min_by("near", F.xxhash64(F.lit(seed), "near")).alias("leader"))
+def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer links than nodes that connect whatever the given links do."""
+    ids, nodes = np.unique(np.append(left, right), return_inverse=True)
+    roots = ids[join_roots(np.arange(len(ids)), *nodes.reshape(2, -1))]
+    return ids[ids != roots], roots[ids != roots]
+
+
+def _local_groups(links: DataFrame, limit: int) -> DataFrame:
+    """Each ``id`` with the ``roots`` of the groups that tasks put it in; the first by priority is its ``leader``."""
+    ends = [F.col(name).cast("long") for name in ("id", "other_id")]
+    # On 64-bit values this hash is a permutation, so no two ids share a priority.
+    rooted = links.select(*ends, *map(F.xxhash64, ends)).mapInArrow(partial(_close, limit), "id long, root long")
+    leader = F.min_by("root", F.xxhash64("root")).alias("leader")
+    return materialize(rooted.groupBy("id").agg(leader, F.collect_set("root").alias("roots")))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    merged = lookup(lookup(links, leaders, "id"), leaders.toDF("other_id", "other"), "other_id")
-    return (
-        merged.where(F.col("leader") != F.col("other"))
-        .select(F.least("leader", "other"), F.greatest("leader", "other"))
-        .toDF("id", "other_id")
-        .distinct()
-    )
+def _bridges(groups: DataFrame) -> DataFrame:
+    return groups.select(F.explode(F.array_remove("roots", F.col("leader"))), "leader").toDF("id", "other_id")
 
 
-def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["id"].to_numpy(), batch["other_id"].to_numpy()]) for batch in batches]
-    if ends:
-        ids, nodes = np.unique(np.hstack(ends).ravel(), return_inverse=True)
-        roots = join_roots(np.arange(len(ids)), *nodes.reshape(2, -1))
-        yield pa.record_batch({"id": ids, "component": ids[roots]})
+def _close(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in rebatched(batches, limit):
+        ends, priorities = np.stack([column.to_numpy() for column in links.columns]).reshape(2, -1)
+        _, firsts, nodes = np.unique(priorities, return_index=True, return_inverse=True)
+        roots = join_roots(np.arange(len(firsts)), *nodes.reshape(2, -1))
+        yield pa.record_batch({"id": ends[firsts], "root": ends[firsts[roots]]})

@@ -20,7 +20,10 @@ def lookup(
     both true, also where the table was just aggregated by that key or the result is about to be.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, table))
+    # Equal values hash alike only in one type, so both sides are widened to the type they are compared in.
+    common = rows.select(keys).union(table.select(keys)).schema
+    key_hash = F.hash(*(F.col(field.name).cast(field.dataType) for field in common))
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 

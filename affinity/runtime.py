@@ -60,12 +60,17 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(work: int, per_task: int) -> int:
+    """How many tasks to spread an amount of work over; at least one."""
+    return min(max(math.ceil(work / per_task), 1), MOST_TASKS)
+
+
 def with_room_for(frame: DataFrame, copies: int) -> DataFrame:
     """``frame`` in enough partitions to be exploded into so many rows in all.
 
     Spark sizes tasks by what they read, which says nothing about how much an explode makes them write.
     """
-    tasks = min(math.ceil(copies / limits.COPIED_ROWS.of(frame.sparkSession)), MOST_TASKS)
+    tasks = task_count(copies, limits.COPIED_ROWS.of(frame.sparkSession))
     return frame.repartition(tasks) if tasks > 1 else frame
 
 
