@@ -6,10 +6,10 @@ A job's options are its keyword arguments, so the command line cannot drift from
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import get_args, get_origin
 
-from affinity.jobs import JOBS, TOPICS, Job
+from affinity.jobs import TOPICS, Job, by_name
 from affinity.reporting import as_text, log
 from affinity.session import build_session
 from affinity.sources.layouts import MalformedInput
@@ -24,15 +24,15 @@ _HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and print the first rows of its result. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, topics: Mapping[str, list[Job]] = TOPICS) -> int:
+    """Run one job of the ``topics`` and print the first rows of its result. Returns the exit status."""
+    options = vars(build_parser(topics).parse_args(arguments))
     name, rows, save_to = (options.pop(key) for key in ("job", "rows", "save_to"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.WARNING if options.pop("quiet") else logging.INFO)
     spark = build_session(f"affinity {name}", settings=dict(options.pop("conf")))
     try:
-        result = JOBS[name](spark, **options)
+        result = by_name(topics)[name](spark, **options)
     except (MalformedInput, IncompleteOutput, ConflictingOutput, FileNotFoundError) as problem:
         log.error("%s failed: %s", name, problem)
         return 1
@@ -43,15 +43,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(topics: Mapping[str, list[Job]] = TOPICS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="affinity",
-        description="Rating analytics and movie recommendation on Spark.",
-        epilog=_job_list(),
+        description="Run a job on Spark over the tables of a data folder.",
+        epilog=_job_list(topics),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="one of those below")
-    for name, job in JOBS.items():
+    for name, job in by_name(topics).items():
         command = commands.add_parser(name, description=inspect.getdoc(job))
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
@@ -85,8 +85,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(flag, type=value_type, nargs=count, default=parameter.default, help=about)
 
 
-def _job_list() -> str:
+def _job_list(topics: Mapping[str, list[Job]]) -> str:
     def entry(job: Job) -> str:
         return f"  {job.__name__:31}{inspect.getdoc(job).splitlines()[0]}"
 
-    return "\n\n".join("\n".join([f"{topic}:", *map(entry, jobs)]) for topic, jobs in TOPICS.items())
+    return "\n\n".join("\n".join([f"{topic}:", *map(entry, jobs)]) for topic, jobs in topics.items())

@@ -4,7 +4,7 @@ A job is a function ``job(spark, data_dir, ...)`` that returns its result as a D
 """
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,7 @@ from affinity.streaming import friend_candidates, ingest, newcomers, online_mode
 Job = Callable[..., DataFrame]
 
 
-def _jobs_in(*modules: ModuleType) -> list[Job]:
+def jobs_in(*modules: ModuleType) -> list[Job]:
     return [
         function
         for module in modules
@@ -38,16 +38,20 @@ def _jobs_in(*modules: ModuleType) -> list[Job]:
     ]
 
 
+def by_name(topics: Mapping[str, list[Job]]) -> dict[str, Job]:
+    return {job.__name__: job for jobs in topics.values() for job in jobs}
+
+
 TOPICS = {
-    "Whole runs": _jobs_in(batch_runs),
-    "Loading files": _jobs_in(loading),
-    "Statistics": _jobs_in(rating_stats, genre_stats),
-    "Training": _jobs_in(training),
-    "Evaluation": _jobs_in(evaluation),
-    "Recommendations": _jobs_in(recommendations),
-    "Similar movies": _jobs_in(similar_movies),
-    "Clusters": _jobs_in(clustering),
-    "Friends": _jobs_in(friends),
-    "Streams": _jobs_in(ingest, rating_tables, friend_candidates, newcomers, online_model),
+    "Whole runs": jobs_in(batch_runs),
+    "Loading files": jobs_in(loading),
+    "Statistics": jobs_in(rating_stats, genre_stats),
+    "Training": jobs_in(training),
+    "Evaluation": jobs_in(evaluation),
+    "Recommendations": jobs_in(recommendations),
+    "Similar movies": jobs_in(similar_movies),
+    "Clusters": jobs_in(clustering),
+    "Friends": jobs_in(friends),
+    "Streams": jobs_in(ingest, rating_tables, friend_candidates, newcomers, online_model),
 }
-JOBS = {job.__name__: job for jobs in TOPICS.values() for job in jobs}
+JOBS = by_name(TOPICS)
