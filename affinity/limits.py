@@ -1,7 +1,7 @@
 """How much one task may hold.
 
-A limit decides how work is cut up and never what comes out: whatever exceeds it is split over more
-tasks. Each can be changed like any other Spark setting.
+Whatever exceeds a limit is split over more tasks by the same method, so results differ at most in the rounding
+of sums. Each can be changed like any other Spark setting.
 """
 
 from dataclasses import dataclass
@@ -32,11 +32,6 @@ COPIED_ROWS = Limit("spark.affinity.copiedRows", 500_000)
 TILE_QUERIES = Limit("spark.affinity.tile.queries", 32_768)
 TILE_CANDIDATES = Limit("spark.affinity.tile.candidates", 65_536)
 
-# Spark ML's ALS numbers users and movies in 32 bits and keeps all ratings of one in a single task.
-# With more ratings in all, or of one user or movie, training runs on ``least_squares`` instead.
-ML_RATINGS = Limit("spark.affinity.ml.ratings", 1_000_000_000)
-ML_OWNER_RATINGS = Limit("spark.affinity.ml.ownerRatings", 1_000_000)
-
 # The ratings of one least-squares task times the length of their vectors; 320 MB if no two ratings
 # share a vector. And the ratings of one user or movie that are kept together.
 SOLVER_BLOCK_VALUES = Limit("spark.affinity.solver.blockValues", 40_000_000)
@@ -51,5 +46,11 @@ KMEANS_FETCHED_SUMS = Limit("spark.affinity.kmeans.fetchedSums", 20_000)
 # Links that one task closes into groups at a time.
 COMPONENT_LINKS = Limit("spark.affinity.components.links", 1_000_000)
 
-# Sets of changes that a versioned table gathers before it is rewritten as one snapshot.
+# Sets of changes that a versioned table gathers before the newest are folded into one.
 TABLE_CHANGE_SETS = Limit("spark.affinity.table.changeSets", 16)
+
+# The most that a micro-batch takes in, in streams whose result does not depend on the batches.
+BATCH_BYTES = Limit("spark.affinity.stream.batchBytes", 64 << 30)
+
+# Genres are held on the driver and cannot be split, so more than this many are an error.
+GENRES = Limit("spark.affinity.genres", 100_000)

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from affinity import limits
 from affinity.functions.vectors import literal
 from affinity.operators.joins import lookup
 from affinity.runtime import local_table
 
 FLAG_SET, FLAG_UNSET = "1", "0"
-MAX_GENRES = 4096
 _MAX_ARRAY_OFFSET = 2**31 - 1
 
 
@@ -27,9 +27,10 @@ def genres_named_in(movies: DataFrame, names: str) -> DataFrame:
 
 
 def _all_genres(genres: DataFrame) -> list[Row]:
-    rows = genres.take(MAX_GENRES + 1)
-    if len(rows) > MAX_GENRES:
-        raise ValueError(f"genre flags can stand for at most {MAX_GENRES} genres")
+    most = limits.GENRES.of(genres.sparkSession)
+    rows = genres.take(most + 1)
+    if len(rows) > most:
+        raise ValueError(f"there are more than {most} genres; raise {limits.GENRES.setting} if that is right")
     return sorted(rows)
 
 

@@ -1,7 +1,5 @@
 """Predictions for given pairs, and their error."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +27,6 @@ def predict(rows: DataFrame, model: Model, how: str = "inner") -> DataFrame:
     return joined.select(*rows.columns, prediction.alias("prediction"))
 
 
-def predict_each(rows: DataFrame, combined: Model, columns: Sequence[slice]) -> DataFrame:
-    """As ``predict``, for several models that take up the given ``columns`` of the same vectors.
-
-    Each row comes once per ``model``, numbered from 0, and one join serves them all.
-    """
-    dots = F.array(*(dot("user_features", "movie_features", range(at.start, at.stop)) for at in columns))
-    predicted = with_vectors(rows, combined).withColumn("dots", dots)
-    # For a plain explode, Spark would compute the list a second time just to test that it is not empty.
-    return predicted.select(*rows.columns, F.posexplode_outer("dots").alias("model", "prediction"))
-
-
 def model_error(pairs: DataFrame, model: Model) -> DataFrame:
     """One row: ``rated_pairs``, the ``scored_pairs`` among them, and the ``rmse`` over those."""
     return predict(pairs, model, "left").agg(

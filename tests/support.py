@@ -19,7 +19,6 @@ CLUSTER_LIKE = {
     limits.COPIED_ROWS.setting: 200,
     limits.TILE_QUERIES.setting: 25,
     limits.TILE_CANDIDATES.setting: 18,
-    limits.ML_OWNER_RATINGS.setting: 20,
     limits.SOLVER_BLOCK_VALUES.setting: 200 * RANK,
     limits.SOLVER_SLICE_RATINGS.setting: 20,
     limits.OVERLAP_TILE_ROWS.setting: 64,
@@ -29,6 +28,31 @@ CLUSTER_LIKE = {
 }
 
 
+class Reports:
+    """What jobs have printed so far in a test that has set up no logging."""
+
+    def __init__(self, capsys):
+        self._capsys, self._text = capsys, ""
+
+    @property
+    def text(self):
+        self._text += self._capsys.readouterr().out
+        return self._text
+
+    def rows(self, title):
+        """The lines under the column names of the last report with that title, each split into words."""
+        [*_, report] = [report for report in self.text.split("\n\n") if report.startswith(f"{title}\n")]
+        return [line.split() for line in report.splitlines()[2:]]
+
+    def figures(self, title):
+        [row] = self.rows(title)
+        return list(map(float, row))
+
+
+def cached_rdds(spark):
+    return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+
 @contextmanager
 def spark_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}

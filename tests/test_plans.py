@@ -13,7 +13,7 @@ from affinity.operators.joins import lookup
 from affinity.operators.least_squares import arrange
 from affinity.operators.ranking import top_rows
 from affinity.operators.ratings import mean_per_pair, with_subset
-from affinity.operators.scoring import model_error, predict, predict_each
+from affinity.operators.scoring import model_error, predict
 from affinity.operators.tiles import rectangle
 from affinity.plans import friends, rating_stats
 from affinity.runtime import CHECKPOINT_SETTING, materialize, shared_folder
@@ -73,7 +73,7 @@ def test_the_log_is_read_once(spark, small_dir, job):
 def test_predictions_compile_to_methods_that_the_jvm_optimises(spark, small_dir, either_route):
     tables = Tables(spark, small_dir)
     pairs, model = mean_per_pair(tables.ratings), tables.model
-    for scored in (predict(pairs, model), model_error(pairs, model), predict_each(pairs, model, [slice(0, 50)])):
+    for scored in (predict(pairs, model), model_error(pairs, model)):
         with spark_settings(spark, {"spark.sql.adaptive.enabled": False}):
             generated = spark._jvm.PythonSQLUtils.explainString(scored._jdf.queryExecution(), "codegen")
         assert re.search(r"\*\([0-9]+\) Project .*user_features#[0-9]+\[49\]", generated)

@@ -16,7 +16,15 @@ from affinity.sources.models import load_model
 from affinity.sources.tables import Tables
 from tests import brute_force, datasets
 from tests.brute_force import assert_same_vectors, by_side, flipped, root_mean_square
-from tests.support import assert_same_rows, mean_ratings, stored_vectors, titles
+from tests.support import (
+    CLUSTER_LIKE,
+    assert_same_rows,
+    cached_rdds,
+    mean_ratings,
+    spark_settings,
+    stored_vectors,
+    titles,
+)
 
 
 @pytest.fixture(scope="module")
@@ -114,14 +122,26 @@ def subset_error(rows, subset):
 
 
 def test_holdout_is_predicted_where_training_knew_both_sides(spark, medium_dir, reports):
+    cached = cached_rdds(spark)
     rows = training.als_holdout_predictions(spark, medium_dir).collect()
     assert len(rows) == len(mean_ratings(medium_dir))
     users, movies = ({row[key] for row in rows if row.subset == "train"} for key in ("user_id", "movie_id"))
     assert all((row.prediction is not None) == (row.user_id in users and row.movie_id in movies) for row in rows)
     deviation = np.std([row.rating for row in rows])
     assert subset_error(rows, "train") <= 0.6 * deviation
-    assert subset_error(rows, "train") < subset_error(rows, "test") <= 2 * deviation
-    assert str(subset_error(rows, "test"))[:6] in reports.text
+    assert subset_error(rows, "train") < subset_error(rows, "test") <= 0.93 * deviation
+    errors = [subset_error(rows, name) for name in ("train", "test")]
+    assert reports.figures("Rating error")[2:4] == pytest.approx(errors)
+    assert cached_rdds(spark) <= cached
+
+
+def test_a_fit_is_the_same_however_its_work_is_cut_up(spark, odd_dir):
+    def predictions():
+        return training.als_holdout_predictions(spark, odd_dir, iterations=3).collect()
+
+    whole = predictions()
+    with spark_settings(spark, CLUSTER_LIKE):
+        assert_same_rows(predictions(), whole, 1e-4)
 
 
 def test_planted_structure_is_recovered_on_held_out_pairs(spark, planted_dir, either_route):
@@ -147,8 +167,8 @@ def test_search_reports_the_errors_of_its_models(spark, odd_dir, either_route):
     search = tuning.grid_search(split, [Settings(2, 1, 0.5), Settings(5, 1, 0.001)], "rmse_test")
     for trial in search.trials:
         users, movies = by_side(search.fits.model(trial.settings).vectors().collect())
-        _, best_movies = brute_force.best_vectors(flipped(train), users, trial.settings.reg_lambda)
-        assert_same_vectors(movies, best_movies, 1e-4)
+        _, best_users = brute_force.best_vectors(train, movies, trial.settings.reg_lambda)
+        assert_same_vectors(users, best_users, 1e-4)
         errors = [brute_force.errors(ratings, users, movies) for ratings in (train, test, train | test)]
         assert trial[1:] == pytest.approx((*map(len, errors[:2]), *map(root_mean_square, errors)))
     assert search.best.rmse_test == min(trial.rmse_test for trial in search.trials)
