@@ -53,10 +53,6 @@ def positions(ids: np.ndarray, known_ids: np.ndarray) -> np.ndarray:
     return found.fill_null(-1).to_numpy().astype(np.int64)
 
 
-def is_among(values: np.ndarray, sorted_values: np.ndarray) -> np.ndarray:
-    return sorted_values.take(np.searchsorted(sorted_values, values), mode="clip") == values
-
-
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ``lengths[i]`` numbers from each ``starts[i]`` on, one range after the other."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())

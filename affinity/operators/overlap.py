@@ -6,11 +6,13 @@ an item that a third of all owners hold. Here no such pair becomes a row:
 * Owners with the same items are alike to everyone else, so one of them searches on behalf of all,
   and only their few smallest ids are searched for.
 * The search runs in bounded tiles, which pass on just each searcher's leaders.
-* A searcher never goes through all holders of its most popular item. Whoever shares that item alone
-  ties with all the others who do, so only the holders with the smallest ids can lead.
+* A searcher never goes through the holders of the most popular items, the *hits*. Which hits someone
+  holds is a bit mask, and holders with equal masks tie on them, so only their few smallest ids can lead
+  without sharing some other item.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,9 @@ _MEETINGS_PER_STEP = 1 << 20
 _SMALLEST_TILE = 2000
 _OWNERS_PER_TILE = 16
 _PAIR_BASE = 1 << 32
+_HIT_COUNTS = (1, 2, 4, 8, 16, 32, 64)
+# Comparing two masks is about this much cheaper than meeting a holder.
+_MASKS_PER_MEETING = 16
 _SHARED_SCHEMA = pa.schema({"owner": pa.int64(), "other": pa.int64(), "shared": pa.int64()})
 
 
@@ -120,14 +125,58 @@ class _Holders:
         self.ids, self.listed = np.unique(sought["owner"].to_numpy(), return_inverse=True)
         self.is_cut = np.bincount(self.listed, sought["is_cut"].to_numpy()) > 0
         self._items = sought["item"].to_numpy()
-        self._holdings = np.sort(_paired(np.searchsorted(self._items, self._items), self.listed))
+        self._cut_before = np.append(0, np.cumsum(self.is_cut[self.listed]))
 
     def stretches(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = np.searchsorted(self._items, items)
         return starts, np.searchsorted(self._items, items, side="right") - starts
 
-    def hold(self, holders: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return arrays.is_among(_paired(starts, holders), self._holdings)
+    def cut_in(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return self._cut_before[starts + lengths] - self._cut_before[starts]
+
+
+class _Hits(NamedTuple):
+    """The most visited ``items`` of a tile, with a bit for each in the masks of searchers and whole holders."""
+
+    items: np.ndarray
+    searcher_masks: np.ndarray
+    holder_masks: np.ndarray
+    cost: float
+
+    @classmethod
+    def of(cls, owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray, holders: _Holders, count: int) -> "_Hits":
+        """As many hits as make the search cheapest: each spares meetings, but makes the masks more varied."""
+        items, first, askers = np.unique(starts, return_index=True, return_counts=True)
+        visits = askers * lengths[first]
+        popular = np.argsort(-visits)
+        asked, held = np.zeros(owners[-1] + 1, np.uint64), np.zeros(len(holders.ids), np.uint64)
+        for bit, item in enumerate(popular[: max(_HIT_COUNTS)]):
+            asked[owners[starts == items[item]]] |= np.uint64(1 << bit)
+            held[holders.listed[items[item] :][: lengths[first[item]]]] |= np.uint64(1 << bit)
+        held[holders.is_cut] = 0
+
+        def taking(hits: int) -> _Hits:
+            searcher_masks, holder_masks = (masks & np.uint64((1 << hits) - 1) for masks in (asked, held))
+            compared = len(np.unique(searcher_masks)) * len(_first_of_each(holder_masks, count))
+            cost = visits[popular[hits:]].sum() + compared / _MASKS_PER_MEETING
+            return cls(items[popular[:hits]], searcher_masks, holder_masks, cost)
+
+        return min(map(taking, _HIT_COUNTS), key=lambda hits: hits.cost)
+
+    def leaders(self, count: int) -> np.ndarray:
+        """For each searcher, the ``count`` holders with whom it shares the most hits, ties to the first."""
+        masks, kinds = np.unique(self.searcher_masks, return_inverse=True)
+        rivals = _first_of_each(self.holder_masks, count)
+        count, best = min(count, len(rivals)), []
+        for some in np.array_split(masks, len(masks) * len(rivals) // _MEETINGS_PER_STEP + 1):
+            shared = np.bitwise_count(some[:, None] & self.holder_masks[rivals]).astype(np.int64)
+            best.append(np.partition(_paired(-shared, rivals), count - 1)[:, :count] % _PAIR_BASE)
+        return np.vstack(best)[kinds]
+
+
+def _first_of_each(masks: np.ndarray, count: int) -> np.ndarray:
+    order = np.argsort(masks, kind="stable")
+    return order[arrays.places_in_runs(masks[order]) < count]
 
 
 def _count_shared(searchers: pa.Table, sought: pa.Table, count: int) -> pa.Table:
@@ -135,25 +184,23 @@ def _count_shared(searchers: pa.Table, sought: pa.Table, count: int) -> pa.Table
     searchers, holders = searchers.sort_by("owner"), _Holders(sought)
     owner_ids, owners = np.unique(searchers["owner"].to_numpy(), return_inverse=True)
     starts, lengths = holders.stretches(searchers["item"].to_numpy())
-
-    # Of its most popular item, a searcher visits only the cut holders and the first whole ones.
-    most_popular = np.lexsort((-lengths, owners))[arrays.places_in_runs(owners) == 0]
-    lengths[most_popular] = np.minimum(lengths[most_popular], holders.is_cut.sum() + count)
-    last_visited = holders.listed[(starts + lengths - 1)[most_popular]]
+    hits = _Hits.of(owners, starts, lengths, holders, count)
+    leaders = hits.leaders(count)
+    lengths = np.where(np.isin(starts, hits.items), holders.cut_in(starts, lengths), lengths)
 
     # Searchers are taken a few at a time, so that the meetings of one step fit in memory.
-    steps = (np.cumsum(np.bincount(owners, lengths)) // _MEETINGS_PER_STEP)[owners]
+    steps = (np.cumsum(np.bincount(owners, lengths) + count) // _MEETINGS_PER_STEP)[owners]
     batches = []
-    for part in np.split(np.arange(len(owners)), np.flatnonzero(np.diff(steps)) + 1):
-        met = holders.listed[arrays.ranges(starts[part], lengths[part])]
-        pairs, shared = np.unique(_paired(np.repeat(owners[part], lengths[part]), met), return_counts=True)
+    for part in arrays.runs(steps):
+        visited, asking = holders.listed[arrays.ranges(starts[part], lengths[part])], np.unique(owners[part])
+        led = _paired(asking[:, None], leaders[asking]).ravel()
+        met = _paired(np.repeat(owners[part], lengths[part]), visited)
+        pairs, shared = np.unique(np.append(met, led), return_counts=True)
         owner, other = np.divmod(pairs, _PAIR_BASE)
-        cut, whole = np.flatnonzero(holders.is_cut[other]), np.flatnonzero(~holders.is_cut[other])
-
-        # Those met through other items may hold the most popular one as well.
-        unvisited = whole[other[whole] > last_visited[owner[whole]]]
-        shared[unvisited] += holders.hold(other[unvisited], starts[most_popular[owner[unvisited]]])
+        shared[np.searchsorted(pairs, led)] -= 1
+        shared += np.bitwise_count(hits.searcher_masks[owner] & hits.holder_masks[other])
 
+        cut, whole = (np.flatnonzero((shared > 0) & (holders.is_cut[other] == is_cut)) for is_cut in (True, False))
         ranked = whole[np.argsort(_paired(owner[whole], -shared[whole]), kind="stable")]
         kept = np.append(ranked[arrays.places_in_runs(owner[ranked]) < count], cut)
         columns = [owner_ids[owner[kept]], holders.ids[other[kept]], shared[kept]]

@@ -13,6 +13,8 @@ from affinity.functions.vectors import is_nonzero
 from affinity.operators.ranking import top_rows
 from affinity.operators.tiles import Tile, rectangle
 
+_BARRED_AT_ONCE = 1 << 22
+
 
 def as_vectors(table: DataFrame, key: str, group: str | None = None) -> DataFrame:
     """A table with ``features`` in the shape that searches take: ``id`` and maybe ``group``."""
@@ -36,6 +38,9 @@ def top_matches(
     pairs of a query id and a candidate id, in that column order. They are struck out
     before ranking, so a list is short only if there is nothing left to put on it. A query belongs
     to at most one group, while a candidate may appear in several.
+
+    Ungrouped queries may share an id, and with it one list of exclusions, if a column ``label`` tells
+    them apart. It is then the last column of the result.
     """
     if count < 1:
         raise ValueError(f"count must be at least 1, not {count}")
@@ -44,32 +49,42 @@ def top_matches(
     elif min_cosine is not None:
         raise ValueError("min_cosine applies only to the cosine measure")
 
+    labels = ["label"] if "label" in queries.columns else []
+
     def search(tile: Tile) -> Iterator[pa.RecordBatch]:
-        query_ids, match_ids = tile.queries["id"].to_numpy(), tile.candidates["id"].to_numpy()
-        barred_query, barred_id = _barred(tile, skip_self)
-        matrix = arrays.to_matrix(tile.candidates["features"])
-        needed = _copy_numbers(matrix) < count + np.bincount(barred_query, minlength=1).max()
+        barred_ids, starts, lengths = _barred(tile)
+        matrix, match_ids = arrays.to_matrix(tile.candidates["features"]), tile.candidates["id"].to_numpy()
+        needed = _copy_numbers(matrix) < count + lengths.max() + skip_self
         matrix, match_ids = matrix[needed], match_ids[needed]
-        barred = np.stack([barred_query, arrays.positions(barred_id, match_ids)])
-        asked = arrays.to_matrix(tile.queries["features"])
-        barred = barred[:, barred[1] >= 0]
-        for found in best_matches(asked, matrix, count, measure, barred, min_cosine):
-            yield pa.record_batch(
-                {
-                    "id": query_ids[found.query],
-                    "place": (arrays.places_in_runs(found.query) + 1).astype(np.int32),
-                    "match_id": match_ids[found.candidate],
-                    "score": found.score,
-                }
-            )
-
-    pairs = None if excluded is None else excluded.toDF("id", "match_id")
-    grid = rectangle(queries, candidates, pairs)
-    best = grid.apply(search, "id long, place int, match_id long, score double")
+        barred_rows = arrays.positions(barred_ids, match_ids)
+        for part in arrays.runs(np.cumsum(lengths) // _BARRED_AT_ONCE):
+            asking, rows = tile.queries[part], np.arange(len(lengths[part]))
+            keys = {name: asking[name].to_numpy() for name in ("id", *labels)}
+            barred = np.stack([np.repeat(rows, lengths[part]), barred_rows[arrays.ranges(starts[part], lengths[part])]])
+            if skip_self:
+                barred = np.hstack([barred, [rows, arrays.positions(keys["id"], match_ids)]])
+            asked = arrays.to_matrix(asking["features"])
+            for found in best_matches(asked, matrix, count, measure, barred[:, barred[1] >= 0], min_cosine):
+                yield pa.record_batch(
+                    {
+                        "id": keys["id"][found.query],
+                        "place": (arrays.places_in_runs(found.query) + 1).astype(np.int32),
+                        "match_id": match_ids[found.candidate],
+                        "score": found.score,
+                        **{name: keys[name][found.query] for name in labels},
+                    }
+                )
+
+    def widened(frame: DataFrame, *names: str) -> DataFrame:
+        return frame.withColumns({name: F.col(name).cast("long") for name in ("id", *names)})
+
+    pairs = None if excluded is None else widened(excluded.toDF("id", "match_id"), "match_id")
+    grid = rectangle(widened(queries, *labels), widened(candidates), pairs)
+    best = grid.apply(search, "id long, place int, match_id long, score double" + ", label long" * len(labels))
     if grid.has_one_column:
         return best
     by_score = F.desc("score") if measure.higher_is_better else F.asc("score")
-    return top_rows(best, ["id"], [by_score, "match_id"], count)
+    return top_rows(best, ["id", *labels], [by_score, "match_id"], count)
 
 
 def first_copies(vectors: DataFrame, count: int) -> DataFrame:
@@ -83,16 +98,15 @@ def first_copies(vectors: DataFrame, count: int) -> DataFrame:
     return top_rows(hashed, ["_hash", *equal_in], ["id"], count).drop("_hash", "place")
 
 
-def _barred(tile: Tile, skip_self: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs to pass over, as row numbers of queries and ids of candidates."""
-    query_ids = tile.queries["id"].to_numpy()
-    rows = np.arange(len(query_ids) if skip_self else 0)
-    ids = query_ids[rows]
+def _barred(tile: Tile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of candidates to pass over, and where each query's stretch of them starts and how long it is."""
+    ids, lengths = np.empty((2, 0), np.int64)
     if tile.excluded.num_rows:
-        askers = arrays.positions(tile.excluded["id"].to_numpy(), query_ids)
-        rows = np.append(rows, np.repeat(askers, arrays.list_lengths(tile.excluded["match_ids"])))
-        ids = np.append(ids, arrays.flatten(tile.excluded["match_ids"]))
-    return rows, ids
+        ids, lengths = arrays.flatten(tile.excluded["match_ids"]), arrays.list_lengths(tile.excluded["match_ids"])
+    # A query without exclusions is at position -1, where an empty stretch is added for it.
+    lists = arrays.positions(tile.queries["id"].to_numpy(), tile.excluded["id"].to_numpy())
+    lengths = np.append(lengths, 0)
+    return ids, (np.cumsum(lengths) - lengths)[lists], lengths[lists]
 
 
 def _copy_numbers(matrix: np.ndarray) -> np.ndarray:

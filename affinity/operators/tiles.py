@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity import limits
@@ -94,16 +94,16 @@ def rectangle(queries: DataFrame, candidates: DataFrame, excluded: DataFrame | N
     queries = queries.withColumn("role", F.lit(_QUERY))
     candidates = candidates.withColumn("role", F.lit(_CANDIDATE))
     shape = _Shape.of(_rectangle_sizes(stack(queries, candidates), keys), keys)
-    own_row, own_col = bucket(F.col("rows"), "id"), bucket(F.col("cols"), "id")
+    own_row, own_col = _place_among("rows", "id"), _place_among("cols", "id")
     addressed = stack(
         shape.copied_to_each("col", queries).withColumn("row", own_row),
         shape.copied_to_each("row", candidates).withColumn("col", own_col),
     )
     if excluded is not None:
         matches = candidates.select(F.col("id").alias("match_id"), *keys)
-        asked = lookup(excluded, queries.select("id", *keys), "id")
+        asked = lookup(excluded, queries.select("id", *keys), "id", "inner" if keys else "left_semi")
         meeting = lookup(asked, matches, ["match_id", *keys], "left_semi")
-        match_col = bucket(F.col("cols"), "match_id")
+        match_col = _place_among("cols", "match_id")
         address = {"role": F.lit(_EXCLUDED), "row": own_row, "col": match_col}
         placed = shape.attach(meeting).withColumns(address)
         by_query = placed.groupBy(*(name for name in placed.columns if name != "match_id"))
@@ -117,7 +117,7 @@ def triangle(vectors: DataFrame) -> Grid:
     """Half a grid, in which any two vectors of a group meet in exactly one tile."""
     keys = _group_keys(vectors)
     shape = _Shape.of(_triangle_sizes(vectors, keys), keys)
-    own, other = bucket(F.col("rows"), "id"), F.col("col")
+    own, other = _place_among("rows", "id"), F.col("col")
     address = {
         "role": F.when(own < other, _QUERY).otherwise(_CANDIDATE),
         "row": F.least(own, other),
@@ -207,5 +207,10 @@ def _triangle_sizes(vectors: DataFrame, keys: list[str]) -> DataFrame:
     return vectors.groupBy(*keys).count().withColumns(sizes)
 
 
+def _place_among(length: str, key: str) -> Column:
+    """An id's row or column of the grid, the same whichever integer type it comes in."""
+    return bucket(F.col(length), F.col(key).cast("long"))
+
+
 def _group_keys(vectors: DataFrame) -> list[str]:
     return ["group"] if "group" in vectors.columns else []

@@ -1,23 +1,28 @@
 """The searches for best matches, similar pairs, overlaps and groups, against brute force."""
 
 import random
-from collections import Counter
-from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from affinity.functions.measures import COSINE, DOT, SQUARED_DISTANCE, best_matches
+from affinity.operators import overlap, recommend
 from affinity.operators.components import connected_components
 from affinity.operators.overlap import top_overlaps
 from affinity.operators.ranking import number_rows
+from affinity.operators.ratings import mean_per_pair
+from affinity.operators.recommend import best_movies
+from affinity.operators.scoring import model_error
 from affinity.operators.search import top_matches
 from affinity.operators.similarity import similar_pairs
 from affinity.plain_sql import plain_sql
 from affinity.plans.recommendations import because_you_liked
+from affinity.runtime import materialize
+from affinity.sources.tables import Tables
 from tests import brute_force, datasets
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -86,18 +91,60 @@ def test_a_pair_right_at_the_threshold_is_similar(spark):
     assert pairs.collect() == [(1, 2, 0.6)]
 
 
+def plain_overlaps(held, count):
+    owners, items = map(np.array, zip(*held))
+    holds = np.zeros((owners.max() + 1, items.max() + 1), int)
+    holds[owners, items] = 1
+    return [
+        (owner, *match)
+        for owner, counts in enumerate((holds @ holds.T).tolist())
+        for match in brute_force.best({other: n for other, n in enumerate(counts) if n and other != owner}, count)
+    ]
+
+
+def fans_of_hits(fans, hits):
+    """Each fan loves all the hits but one or two, and two of very many little-known items."""
+    chance, held = random.Random(hits), set()
+    for fan in range(fans):
+        loved = [*chance.sample(range(hits), hits - chance.randint(0, 2)), *chance.sample(range(hits, hits + fans), 2)]
+        held |= {(fan, item) for item in loved}
+    return sorted(held)
+
+
 def test_overlaps_with_a_hot_item_and_a_hot_owner(spark, either_route):
     chance = random.Random(2)
     held = {(owner, 0) for owner in range(70)} | {(33, item) for item in range(60)}
     held |= {(chance.randrange(90), min(chance.randrange(60), chance.randrange(60))) for _ in range(200)}
-    shared = {owner: Counter() for owner, _ in held}
-    for (owner, item), (other, their_item) in combinations(held, 2):
-        if item == their_item:
-            shared[owner][other] += 1
-            shared[other][owner] += 1
-    expected = [(owner, *match) for owner, counts in shared.items() for match in brute_force.best(counts, 3)]
     memberships = spark.createDataFrame(sorted(held), "owner long, thing long")
-    assert_same_rows(top_overlaps(memberships, 3).collect(), expected)
+    assert_same_rows(top_overlaps(memberships, 3).collect(), plain_overlaps(held, 3))
+
+
+@pytest.mark.parametrize("hits", [2, 5, 20, 70])
+def test_overlaps_with_many_hits(spark, hits):
+    held = fans_of_hits(300, hits)
+    memberships = spark.createDataFrame(held, "owner long, thing long")
+    assert_same_rows(top_overlaps(memberships, 3).collect(), plain_overlaps(held, 3))
+
+
+@pytest.mark.parametrize("hits", [2, 5, 20])
+def test_twice_the_fans_of_the_hits_is_about_twice_the_pairs_looked_at(monkeypatch, hits):
+    def pairs_looked_at(fans, paired=overlap._paired):
+        sizes = []
+        monkeypatch.setattr(overlap, "_paired", lambda *ends: sizes.append(np.broadcast(*ends).size) or paired(*ends))
+        tile = pa.Table.from_pylist([{"owner": a, "item": b, "is_cut": False} for a, b in fans_of_hits(fans, hits)])
+        overlap._count_shared(tile, tile, 11)
+        return sum(sizes)
+
+    assert pairs_looked_at(16_000) < 2.2 * pairs_looked_at(8000)
+
+
+def test_ids_match_whatever_their_integer_type(spark, small_dir, either_route):
+    tables = Tables(spark, small_dir)
+    wide = mean_per_pair(tables.ratings).where("greatest(abs(user_id), abs(movie_id)) < 2147483647")
+    narrow = wide.selectExpr("int(user_id)", "int(movie_id)", "rating")
+    assert model_error(narrow, tables.model).first().scored_pairs > 0
+    assert_same_rows(*(model_error(pairs, tables.model).collect() for pairs in (narrow, wide)))
+    assert_same_rows(*(best_movies(tables.model, seen=pairs).collect() for pairs in (narrow, wide)))
 
 
 def test_long_chains_and_hubs_become_one_component_each(spark, either_route):
@@ -123,3 +170,12 @@ def test_who_has_rated_most_of_a_series_is_still_offered_the_rest(spark, tmp_pat
     offers = because_you_liked(spark, data_dir).toArrow()
     assert offers.num_rows == 3 + 5
     assert_matches_sql(offers, data_dir, plain_sql(because_you_liked))
+
+
+def test_loving_nearly_all_of_a_family_does_not_store_its_pairs(spark, tmp_path, monkeypatch):
+    family = [(movie, [1.0, movie / 4000]) for movie in range(1200)]
+    data_dir = datasets.write_tables(tmp_path, movie_factors=family, ratings=[(1, n, 5.0, 0) for n in range(3, 1197)])
+    stored = []
+    monkeypatch.setattr(recommend, "materialize", lambda frame: stored.append(materialize(frame)) or stored[-1])
+    assert_matches_sql(because_you_liked(spark, data_dir).toArrow(), data_dir, plain_sql(because_you_liked))
+    assert sum(frame.count() for frame in stored) < 30 * len(family)
