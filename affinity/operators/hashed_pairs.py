@@ -4,10 +4,14 @@ Cross-polytope hashing (Andoni et al., "Practical and optimal LSH for angular di
 a vector the number of the random direction that it is closest to. Only vectors with the same hash
 are compared, and as many independent hashes are used as it takes for a pair right at the threshold
 to meet with the wanted probability. More similar pairs meet more surely, whatever the data.
+
+Each vector travels once for every hash, so it does so in half precision. Only the pairs that pass on those
+are scored from the real vectors.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,17 +19,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affinity import limits
 from affinity.functions import arrays
-from affinity.functions.vectors import is_nonzero
-from affinity.operators.similarity import similar_pairs
+from affinity.functions.measures import SCORE_DECIMALS, close_matches
+from affinity.functions.vectors import dot, is_nonzero
+from affinity.operators.joins import broadcast_if_small, lookup
+from affinity.operators.tiles import Tile, triangle
 from affinity.runtime import materialize, with_room_for
 
 BUCKET_SIZE = 512
 
+_FEWEST_BUCKETS = 16
 _MOST_DIRECTIONS = 256
 _TRIALS = 20_000
 # Near copies meet under every hash. Vectors carry their first few along, so that such pairs are listed once.
 _REMEMBERED_HASHES = 8
+# More than rounding two unit vectors to half precision can change their dot product.
+_HALF_PRECISION_SLACK = 2e-3
+_HASHED = "id long, unit array<double>, sketch binary, firsts binary, hashes array<long>"
 
 
 class Hashing(NamedTuple):
@@ -48,45 +59,61 @@ def approximate_pairs(
     seed: int = 1,
 ) -> DataFrame:
     """Those ``similar_pairs`` that hash alike: each with probability ``recall`` or more."""
-    if not 0 < recall <= 1:
-        raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
     vectors = vectors.where(is_nonzero("features"))
-    count, rank = vectors.agg(F.count("*"), F.max(F.size("features"))).first()
-    hashing = choose_hashing(count / bucket_size, rank or 0, threshold, recall)
-    if hashing is None:
-        return similar_pairs(vectors, threshold)
-
-    def add_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = arrays.unit_rows(arrays.to_matrix(batch["features"])).astype(np.float32)
-            random = np.random.default_rng(seed)
-            buckets = np.tile(np.arange(hashing.tables), (len(points), 1))
-            for table, _ in np.ndindex(hashing.tables, hashing.depth):
-                choice = _closest_direction(points, hashing.directions, random)
-                buckets[:, table] = buckets[:, table] * 2 * hashing.directions + choice
-            yield batch.append_column("hashes", arrays.to_vectors(buckets))
-
+    count, rank = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("features")), F.lit(1))).first()
+    hashing = choose_hashing(count / bucket_size, rank, threshold, recall)
     roomy = with_room_for(vectors, count * hashing.tables)
-    hashed = roomy.mapInArrow(add_hashes, "id long, features array<double>, hashes array<long>")
-    bucketed = materialize(hashed).select("*", F.posexplode("hashes").alias("table", "group"))
-    earlier = F.slice("hashes", 1, F.least("table", F.lit(_REMEMBERED_HASHES))).alias("earlier")
-    members = bucketed.select("id", "features", "group", earlier)
-    found = similar_pairs(members, threshold, skip_equal="earlier")
-    return found.groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
-
-
-def choose_hashing(buckets: float, rank: int, threshold: float, recall: float) -> Hashing | None:
-    """A scheme with about ``buckets`` buckets per hash, or None if comparing all is no dearer."""
-    if buckets <= 2 or rank < 2 or recall >= 1:
-        return None
-    depth = math.ceil(math.log(buckets, 2 * _MOST_DIRECTIONS))
+    hashed = materialize(roomy.mapInArrow(partial(_add_hashes, hashing, seed), _HASHED))
+
+    members = hashed.select("id", "sketch", "firsts", F.posexplode("hashes").alias("table", "group"))
+    met = triangle(members).apply(partial(_screen, threshold), "id long, other_id long").distinct()
+    units = broadcast_if_small(hashed.select("id", "unit"), count * (8 * rank + limits.ROW_OVERHEAD_BYTES))
+    both = lookup(lookup(met, units, "id"), units.toDF("other_id", "other_unit"), "other_id")
+    # Rounded as numpy does it, which is many times faster than Spark's decimal rounding.
+    similarity = F.rint(dot("unit", "other_unit", range(rank)) * 10**SCORE_DECIMALS) / 10**SCORE_DECIMALS
+    return both.select("id", "other_id", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+
+
+def choose_hashing(buckets: float, rank: int, threshold: float, recall: float) -> Hashing:
+    """A scheme with about ``buckets`` buckets per hash, and as many hashes as the recall takes."""
+    if not (0 < recall < 1 and 0 < threshold <= 1):
+        raise ValueError(f"recall and threshold must lie between 0 and 1, unlike {recall} and {threshold}")
+    buckets = max(buckets, _FEWEST_BUCKETS)
+    # In few dimensions, many directions would lie closer together than a similar pair, which then never meets.
+    depth = math.ceil(math.log2(buckets) / math.log2(2 * min(_MOST_DIRECTIONS, 2 ** (rank // 4))))
     directions = math.ceil(buckets ** (1 / depth) / 2)
     chance = _chance_of_same_direction(directions, rank, threshold) ** depth
-    if chance == 0:
-        return None
-    tables = 1 if chance == 1 else math.ceil(math.log1p(-recall) / math.log1p(-chance))
-    hashing = Hashing(tables, depth, directions)
-    return hashing if tables < hashing.buckets else None
+    return Hashing(1 if chance == 1 else math.ceil(math.log1p(-recall) / math.log1p(-chance)), depth, directions)
+
+
+def _add_hashes(hashing: Hashing, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        units, random = arrays.unit_rows(arrays.to_matrix(batch["features"])), np.random.default_rng(seed)
+        points, buckets = units.astype(np.float32), np.tile(np.arange(hashing.tables), (len(units), 1))
+        for table, _ in np.ndindex(hashing.tables, hashing.depth):
+            choice = _closest_direction(points, hashing.directions, random)
+            buckets[:, table] = buckets[:, table] * 2 * hashing.directions + choice
+        yield pa.record_batch(
+            {
+                "id": batch["id"].cast(pa.int64()),
+                "unit": arrays.to_vectors(units),
+                "sketch": arrays.pack(units, np.float16),
+                "firsts": arrays.pack(buckets[:, :_REMEMBERED_HASHES], np.uint32),
+                "hashes": arrays.to_vectors(buckets),
+            }
+        )
+
+
+def _screen(threshold: float, tile: Tile) -> Iterator[pa.RecordBatch]:
+    """The tile's pairs that may be similar, but for those that an earlier hash is known to have brought together."""
+    sides = tile.queries, tile.candidates
+    sketches = (arrays.unpack(side["sketch"], np.float16).astype(np.float32) for side in sides)
+    firsts = [arrays.unpack(side["firsts"], np.uint32).T[: side["table"][0].as_py()] for side in sides]
+    for found in close_matches(*sketches, threshold - _HALF_PRECISION_SLACK, later_only=tile.diagonal):
+        for of_queries, of_candidates in zip(*firsts):
+            found = found.take(of_queries[found.query] != of_candidates[found.candidate])
+        ends = [side["id"].to_numpy()[rows] for side, rows in zip(sides, found)]
+        yield pa.record_batch({"id": np.minimum(*ends), "other_id": np.maximum(*ends)})
 
 
 def _chance_of_same_direction(directions: int, rank: int, cosine: float) -> float:

@@ -1,9 +1,11 @@
 """Nearly the best matches, at a small share of the cost of an exact search.
 
 Queries are clustered into cells, each cell gets a shortlist of the candidates that suit its centre
-unusually well, and a query is searched exactly within its cell's shortlist. How far down the
-shortlists reach is not a guess: a sample of queries is first searched exactly, and the reach is set
-so that the wanted share of their true matches would have been listed.
+unusually well, and a query is searched exactly within its cell's shortlist. Cells come in two levels, so
+that no vector is weighed against all of them, and their centres stay in a table, so there may be any number.
+
+How far down the shortlists reach is not a guess: some queries are first searched exactly, and the reach is
+set so that the wanted share of their true matches would have been listed.
 """
 
 import math
@@ -20,19 +22,20 @@ from affinity.functions import arrays
 from affinity.functions.hashing import uniform
 from affinity.functions.measures import DOT, SQUARED_DISTANCE, Measure, nearest_centres
 from affinity.functions.vectors import squared_norm
-from affinity.operators.kmeans import Clustering, refine
+from affinity.operators.joins import lookup
+from affinity.operators.moments import Moments
+from affinity.operators.ranking import top_rows
 from affinity.operators.search import first_copies, top_matches
-from affinity.runtime import concurrently, materialize, with_room_for
+from affinity.operators.tiles import Tile, rectangle
+from affinity.runtime import concurrently, materialize
 
 # Finer cells have shorter lists. At this size, shipping a list costs about as much as searching it.
 _QUERIES_PER_CELL = 2000
-_MOST_CELLS = 16_384
-_SAMPLED_PER_CELL = 64
-_CELL_ITERATIONS = 3
-_PROBES = 1000
-_SAMPLED_CANDIDATES = 1000
-_SPARE_DRAWS = 50
+_CELL_ITERATIONS = 5
+# How much of the allowed misses may be used up after the first level, and after the second.
+_MISS_SHARES = (0.1, 1.0)
 _SCORES_PER_STEP = 1 << 22
+_GROUPED = "id long, features array<double>, group long"
 
 
 def approximate_matches(
@@ -43,130 +46,129 @@ def approximate_matches(
     recall: float,
     *,
     skip_self: bool = False,
+    miss_tolerance: float = 0.15,
+    sampled_per_cell: int = 64,
 ) -> DataFrame:
     """As ``top_matches`` under ``DOT`` or ``SQUARED_DISTANCE``, except that only about ``recall``
-    of the rows are true best matches. Scores are the real ones, and no list comes up short."""
-    if not 0 < recall <= 1:
-        raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
+    of the rows are true best matches. Scores are the real ones, and no list comes up short.
+
+    So many queries are searched exactly that the standard error of the missed share is at most ``miss_tolerance``
+    times that share. Centres are fitted to ``sampled_per_cell`` queries each, which bears on speed but not on recall.
+    """
+    if not 0 < recall < 1:
+        raise ValueError(f"recall must lie between 0 and 1, not {recall}")
     if measure not in (DOT, SQUARED_DISTANCE):
         raise ValueError("shortlists are made for dot products and distances")
     spark, list_length = queries.sparkSession, count + skip_self
+    search = partial(top_matches, count=count, measure=measure, skip_self=skip_self)
     candidates, query_count = concurrently(
         spark, lambda: materialize(first_copies(candidates, list_length)), queries.count
     )
     # These go on every shortlist, so that each is long enough. A zero query asks for no others.
     fillers = [row.id for row in candidates.select("id").orderBy("id").take(list_length)]
     if not query_count or not fillers:
-        return top_matches(queries, candidates, count, measure, skip_self=skip_self)
+        return search(queries, candidates)
 
-    candidate_count = candidates.count()
-    typical = _some(candidates, candidate_count, _SAMPLED_CANDIDATES, seed=3)
-    probes = _some(queries, query_count, _PROBES, seed=4)
-    cells, truth = concurrently(
+    probe_count = math.ceil(max(recall / (1 - recall), 1) / miss_tolerance**2)
+    probes = queries.where(uniform(0, "id") * query_count < probe_count)
+    lifted = candidates.select(F.array_append("features", squared_norm("features")).alias("features"))
+    moments, truth = concurrently(
         spark,
-        partial(_Cells.fit, queries, query_count, typical, measure is DOT),
-        partial(_true_matches, probes, candidates, count, measure, skip_self),
-    )
-    cutoff = cells.cutoff(truth, fillers, recall)
-
-    def find_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            home = cells.home(arrays.to_matrix(batch["features"]))
-            yield batch.append_column("group", pa.array(home, pa.int32()))
-
-    def find_shortlists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = _SCORES_PER_STEP // len(cells.centres)
-        for whole in batches:
-            for start in range(0, whole.num_rows, step):
-                batch = whole.slice(start, step)
-                listed = cells.appeal(arrays.to_matrix(batch["features"])) >= cutoff
-                listed[np.isin(batch["id"].to_numpy(), fillers)] = True
-                groups = np.nonzero(listed)[1].astype(np.int32)
-                yield batch.append_column("groups", arrays.to_lists(groups, listed.sum(axis=1)))
-
-    housed = queries.mapInArrow(find_cell, "id long, features array<double>, group int")
-    offered = with_room_for(candidates, candidate_count * len(cells.centres)).mapInArrow(
-        find_shortlists, "id long, features array<double>, groups array<int>"
+        partial(Moments.of, lifted),
+        lambda: materialize(search(probes, candidates).join(candidates.toDF("match_id", "match"), "match_id")),
     )
-    housed, offered = concurrently(spark, partial(materialize, housed), partial(materialize, offered))
-    shortlists = offered.select("id", "features", F.explode("groups").alias("group"))
-    return top_matches(housed, shortlists, count, measure, skip_self=skip_self)
+    cell_count = max(math.sqrt(query_count) / 4, query_count / _QUERIES_PER_CELL)
+    cells = _Cells(math.ceil(math.sqrt(cell_count)), sampled_per_cell, measure is DOT, moments, fillers)
+
+    housed, listed = (side.withColumn("group", F.lit(0).cast("long")) for side in (queries, candidates))
+    reached = True
+    for share in _MISS_SHARES:
+        centres = cells.fit(housed)
+        housed = cells.house(housed, centres)
+        needed = np.where(reached, cells.appeal_of_true_matches(truth, housed, centres), -math.inf)
+        cutoff = np.quantile(needed, share * (1 - recall), method="lower") - 1e-9 if len(needed) else -math.inf
+        listed, reached = cells.shortlist(listed, centres, cutoff), needed >= cutoff
+    return search(housed, listed)
 
 
 @dataclass(frozen=True)
 class _Cells:
-    """Centres of the queries, with the mean and spread of the candidates' scores for each.
+    """Divides each ``group`` of vectors into ``branches`` cells, whose ids are the next level's groups.
 
-    Under the dot product a query's length does not matter, so cells go ``by_direction``.
+    Under the dot product a query's length does not matter, so cells go ``by_direction``. ``moments`` are those of
+    all candidates, each followed by its squared length.
     """
 
-    centres: np.ndarray
+    branches: int
+    sampled_per_cell: int
     by_direction: bool
-    mean: np.ndarray | float = 0.0
-    spread: np.ndarray | float = 1.0
-
-    @classmethod
-    def fit(cls, queries: DataFrame, query_count: int, typical: DataFrame, by_direction: bool) -> "_Cells":
-        """Cluster a sample of the queries, and score a few ``typical`` candidates for each centre."""
-        wanted = max(math.sqrt(query_count) / 4, query_count / _QUERIES_PER_CELL)
-        cell_count = min(math.ceil(wanted), _MOST_CELLS)
-        sample_size = min(_SAMPLED_PER_CELL * cell_count, query_count)
-        sample = queries.where(uniform(1, "id") < sample_size / query_count)
-        if by_direction:
-            length = F.sqrt(squared_norm("features"))
-            scaled = F.transform("features", lambda value: value / F.col("length"))
-            sample = sample.withColumn("length", F.when(length > 0, length).otherwise(1.0))
-            sample = sample.select("id", scaled.alias("features"))
-        sample = materialize(sample)
-        start = np.unique(_matrix(_some(sample, sample_size, cell_count, seed=2)), axis=0)
-        centres = refine(sample, [Clustering(start)], _CELL_ITERATIONS)[0].centres
-        scores = cls(centres, by_direction).appeal(_matrix(typical))
-        spread = scores.std(axis=0)
-        return cls(centres, by_direction, scores.mean(axis=0), np.where(spread > 0, spread, 1.0))
-
-    def home(self, queries: np.ndarray) -> np.ndarray:
-        points = arrays.unit_rows(queries) if self.by_direction else queries
-        return nearest_centres(points, self.centres).candidate
-
-    def appeal(self, candidates: np.ndarray) -> np.ndarray:
-        """By how many standard deviations each candidate beats the average one, in each cell."""
-        scores = candidates @ self.centres.T
-        if not self.by_direction:
-            scores -= arrays.row_dots(candidates, candidates)[:, None] / 2
-        return (scores - self.mean) / self.spread
-
-    def cutoff(self, truth: pa.Table, fillers: list[int], recall: float) -> float:
-        """The appeal down to which shortlists must reach to hold ``recall`` of the true matches."""
-        if not truth.num_rows:
-            return -math.inf
-        homes = self.home(arrays.to_matrix(truth["features"]))
-        matches = arrays.to_matrix(truth["match_features"])
-        needed = np.empty(len(homes))
-        steps = math.ceil(len(homes) * len(self.centres) / _SCORES_PER_STEP)
-        for part in np.array_split(np.arange(len(homes)), steps):
-            needed[part] = self.appeal(matches[part])[np.arange(len(part)), homes[part]]
-        needed[np.isin(truth["match_id"].to_numpy(), fillers)] = math.inf
-        return float(np.sort(needed)[math.floor((1 - recall) * (len(needed) - 1))]) - 1e-9
-
-
-def _true_matches(
-    probes: DataFrame, candidates: DataFrame, count: int, measure: Measure, skip_self: bool
-) -> pa.Table:
-    """The exact matches of a fixed number of queries, with the vectors of both."""
-    probes = materialize(probes)
-    found = top_matches(probes, candidates, count, measure, skip_self=skip_self)
-    matches = candidates.toDF("match_id", "match_features")
-    return found.join(probes, "id").join(matches, "match_id").toArrow()
-
-
-def _some(vectors: DataFrame, total: int, count: int, seed: int) -> DataFrame:
-    """A repeatable random choice of at most ``count`` out of about ``total`` vectors.
-
-    They are thinned out first, or else every partition would send ``count`` of them to one task.
-    """
-    draw = uniform(seed, "id")
-    return vectors.where(draw < (2 * count + _SPARE_DRAWS) / total).orderBy(draw).limit(count)
-
-
-def _matrix(vectors: DataFrame) -> np.ndarray:
-    return arrays.to_matrix(vectors.toArrow()["features"])
+    moments: Moments
+    fillers: list[int]
+
+    def fit(self, queries: DataFrame) -> DataFrame:
+        """The centres within each group, which one task fits to a sample of its queries."""
+
+        def cluster(sample: pa.Table) -> pa.Table:
+            points, group = self._points(sample.sort_by("draw")), sample["group"][0].as_py()
+            centres = points[np.sort(np.unique(points, axis=0, return_index=True)[1])[: self.branches]]
+            for _ in range(_CELL_ITERATIONS):
+                homes = nearest_centres(points, centres).candidate
+                centres = np.array([points[homes == home].mean(axis=0) for home in np.unique(homes)])
+            ids = group * self.branches + np.arange(len(centres))
+            return pa.table({"id": ids, "features": arrays.to_vectors(centres), "group": np.full(len(ids), group)})
+
+        sized = lookup(queries, queries.groupBy("group").count(), "group").withColumn("draw", uniform(1, "id"))
+        sample = sized.where(F.col("draw") * F.col("count") < self.sampled_per_cell * self.branches)
+        return materialize(sample.groupBy("group").applyInArrow(cluster, _GROUPED))
+
+    def house(self, queries: DataFrame, centres: DataFrame) -> DataFrame:
+        """Each query in the cell of its group's nearest centre."""
+
+        def nearest(tile: Tile) -> Iterator[pa.RecordBatch]:
+            found = nearest_centres(self._points(tile.queries), arrays.to_matrix(tile.candidates["features"]))
+            homes = {"group": tile.candidates["id"].take(found.candidate), "distance": found.score}
+            yield from pa.table({"id": tile.queries["id"], "features": tile.queries["features"], **homes}).to_batches()
+
+        grid = rectangle(queries, centres)
+        homes = grid.apply(nearest, f"{_GROUPED}, distance double")
+        if not grid.has_one_column:
+            homes = top_rows(homes, ["id"], ["distance", "group"], 1)
+        return materialize(homes.select("id", "features", "group"))
+
+    def shortlist(self, candidates: DataFrame, centres: DataFrame, cutoff: float) -> DataFrame:
+        """Each candidate in all those cells of its group in which its appeal reaches ``cutoff``."""
+
+        def offer(tile: Tile) -> Iterator[pa.RecordBatch]:
+            weights = self._weights(arrays.to_matrix(tile.candidates["features"]))
+            for batch in tile.queries.select(["id", "features"]).to_batches(math.ceil(_SCORES_PER_STEP / len(weights))):
+                listed = self._deviations(arrays.to_matrix(batch["features"])) @ weights.T >= cutoff
+                listed[np.isin(batch["id"].to_numpy(), self.fillers)] = True
+                cells = tile.candidates["id"].to_numpy()[np.nonzero(listed)[1]]
+                yield batch.append_column("cells", arrays.to_lists(cells, listed.sum(axis=1)))
+
+        offers = rectangle(candidates, centres).apply(offer, "id long, features array<double>, cells array<long>")
+        return materialize(offers).select("id", "features", F.explode("cells").alias("group"))
+
+    def appeal_of_true_matches(self, truth: DataFrame, housed: DataFrame, centres: DataFrame) -> np.ndarray:
+        """For each match, by how many standard deviations it beats the average candidate in its query's cell."""
+        homes = centres.select("id", "features").toDF("group", "centre")
+        rows = truth.join(housed.select("id", "group"), "id").join(homes, "group").toArrow()
+        if not rows.num_rows:
+            return np.empty(0)
+        rows = rows.sort_by([("id", "ascending"), ("match_id", "ascending")])
+        matches, centres = (arrays.to_matrix(rows[name]) for name in ("match", "centre"))
+        appeal = arrays.row_dots(self._deviations(matches), self._weights(centres))
+        return np.where(np.isin(rows["match_id"].to_numpy(), self.fillers), math.inf, appeal)
+
+    def _points(self, queries: pa.Table) -> np.ndarray:
+        points = arrays.to_matrix(queries["features"])
+        return arrays.unit_rows(points) if self.by_direction else points
+
+    def _deviations(self, candidates: np.ndarray) -> np.ndarray:
+        return np.column_stack([candidates, arrays.row_dots(candidates, candidates)]) - self.moments.mean
+
+    def _weights(self, centres: np.ndarray) -> np.ndarray:
+        """What turns ``_deviations`` into appeal. The nearest candidate c to q has the greatest q . c - |c|^2 / 2."""
+        weights = np.column_stack([centres, np.full(len(centres), 0.0 if self.by_direction else -0.5)])
+        variances = arrays.row_dots(weights @ self.moments.covariance, weights)
+        return weights / np.sqrt(np.where(variances > 0, variances, 1.0))[:, None]

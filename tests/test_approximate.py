@@ -6,11 +6,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from affinity import limits
 from affinity.operators.hashed_pairs import approximate_pairs, choose_hashing
 from affinity.operators.similarity import similar_pairs
 from affinity.plain_sql import plain_sql
 from affinity.plans import evaluation, friends, rating_stats, recommendations, similar_movies
-from tests.support import sql_rows, stored_vectors
+from tests.support import assert_same_rows, spark_settings, sql_rows, stored_vectors
 
 USABLE = "(SELECT * FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND isfinite(rating))"
 
@@ -53,13 +54,19 @@ def test_shortlists_hold_most_nearest_users(spark, data_dir):
     assert share_of_true_matches(nearest, ids, ids, distances, 10, sign=-1) >= 0.8
 
 
+def test_shortlists_are_the_same_when_no_task_holds_all_centres(spark, odd_dir):
+    whole = friends.nearest_users_approx(spark, odd_dir, count=2).collect()
+    with spark_settings(spark, {limits.TILE_CANDIDATES.setting: 1}):
+        assert_same_rows(friends.nearest_users_approx(spark, odd_dir, count=2).collect(), whole)
+
+
 def assert_nearly_all_pairs(rows, true_rows):
     found, true = ({(one, other): score for one, other, score in side} for side in (rows, true_rows))
     assert len(found) == len(rows) >= 0.95 * len(true) > 0
     assert all(math.isclose(similarity, true[pair], abs_tol=2e-9) for pair, similarity in found.items())
 
 
-@pytest.mark.parametrize("folder", ["large_dir", "odd_dir"])
+@pytest.mark.parametrize("folder", ["small_dir", "medium_dir", "large_dir", "odd_dir"])
 def test_hashing_finds_nearly_all_similar_movies(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     rows = similar_movies.similar_movies_approx(spark, data_dir).collect()
@@ -72,7 +79,6 @@ def test_hashing_finds_pairs_that_only_just_qualify_and_a_family_of_copies(spark
     frames = np.linalg.qr(chance.normal(size=(800, 50, 2))).Q
     points = np.vstack([frames[:, :, 0], frames @ [0.61, 0.79], np.ones((20, 50)), np.zeros((3, 50))])
     vectors = spark.createDataFrame(list(enumerate(points.tolist())), "id long, features array<double>")
-    assert choose_hashing(len(points) / 16, 50, 0.6, 0.98) is not None
     found = approximate_pairs(vectors, 0.6, 0.98, bucket_size=16)
     assert_nearly_all_pairs(found.collect(), similar_pairs(vectors).collect())
 
@@ -83,6 +89,11 @@ def test_hashing_compares_an_ever_smaller_share_of_a_growing_catalogue():
     assert shares == sorted(shares, reverse=True) and shares[-1] < 0.01
 
 
+@pytest.mark.parametrize("rank", [1, 2, 3, 6, 10, 50])
+def test_vectors_of_any_length_can_be_hashed(rank):
+    assert all(choose_hashing(buckets, rank, 0.6, 0.98).tables < 300 for buckets in (0, 500))
+
+
 def test_distinct_counts_are_close(spark, data_dir):
     statement = f"""
         SELECT if(grouping(period), 'all', period), count(*), count(DISTINCT user_id), count(DISTINCT movie_id)
