@@ -5,8 +5,11 @@ A job's options are its keyword arguments, so the command line cannot drift from
 
 import argparse
 import inspect
+import io
 import logging
+import sys
 from collections.abc import Mapping, Sequence
+from contextlib import redirect_stdout
 from typing import get_args, get_origin
 
 from affinity.jobs import TOPICS, Job, by_name
@@ -14,6 +17,7 @@ from affinity.reporting import as_text, log
 from affinity.session import build_session
 from affinity.sources.layouts import MalformedInput
 from affinity.sources.storage import ConflictingOutput, IncompleteOutput
+from affinity.sources.tables import AmbiguousInput
 
 _HELP = {
     "data_dir": "folder of the input tables and delivered files",
@@ -25,15 +29,19 @@ _HELP = {
 
 
 def main(arguments: Sequence[str] | None = None, topics: Mapping[str, list[Job]] = TOPICS) -> int:
-    """Run one job of the ``topics`` and print the first rows of its result. Returns the exit status."""
+    """Run one job of the ``topics`` and return the exit status.
+
+    The first rows of its result go to standard output, and its reports to standard error.
+    """
     options = vars(build_parser(topics).parse_args(arguments))
-    name, rows, save_to = (options.pop(key) for key in ("job", "rows", "save_to"))
+    name, rows, save_to, quiet = (options.pop(key) for key in ("job", "rows", "save_to", "quiet"))
     logging.basicConfig(format="%(asctime)s %(message)s")
-    log.setLevel(logging.WARNING if options.pop("quiet") else logging.INFO)
+    log.setLevel(logging.WARNING if quiet else logging.INFO)
     spark = build_session(f"affinity {name}", settings=dict(options.pop("conf")))
     try:
-        result = by_name(topics)[name](spark, **options)
-    except (MalformedInput, IncompleteOutput, ConflictingOutput, FileNotFoundError) as problem:
+        with redirect_stdout(io.StringIO() if quiet else sys.stderr):
+            result = by_name(topics)[name](spark, **options)
+    except (MalformedInput, AmbiguousInput, IncompleteOutput, ConflictingOutput, FileNotFoundError) as problem:
         log.error("%s failed: %s", name, problem)
         return 1
     if save_to:
@@ -58,7 +66,7 @@ def build_parser(topics: Mapping[str, list[Job]] = TOPICS) -> argparse.ArgumentP
             _add_parameter(command, parameter)
         command.add_argument("--rows", type=int, default=20, help="result rows to print (default: 20)")
         command.add_argument("--save-to", help="new folder to write the whole result to, as Parquet")
-        command.add_argument("--quiet", action="store_true", help="leave out the job's own reports")
+        command.add_argument("--quiet", action="store_true", help="hide the job's own reports")
         command.add_argument(
             "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
         )

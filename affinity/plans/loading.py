@@ -21,7 +21,7 @@ from affinity.reporting import show
 from affinity.runtime import concurrently, materialize
 from affinity.sources import layouts
 from affinity.sources.layouts import Layout, report_rejects, require_none
-from affinity.sources.storage import DEFAULT_RUN_DATE, DatedOutputs, output_folder, publish_table
+from affinity.sources.storage import DEFAULT_RUN_DATE, output_folder, publish_table
 from affinity.sources.tables import Tables
 from affinity.sources.versioned import VersionedTable
 
@@ -134,7 +134,7 @@ def load_csv_movies(
 ) -> DataFrame:
     """Load comma separated movie files. A quoted title stays whole, commas and all."""
     movies = _load(Tables(spark, data_dir), layouts.CSV_MOVIES, "csv_movies", out_dir, run_date, strict)
-    show("Catalogue", lambda: movies.agg(F.count_distinct("movie_id", "title").alias("distinct_entries")))
+    show("Catalogue", movies.agg(F.count_distinct("movie_id", "title").alias("distinct_entries")))
     return movies
 
 
@@ -167,9 +167,7 @@ def load_pipe_movies(
         "quarantine/pipe_movies": rejects,
         "quarantine/genres": layouts.GENRES.rejects(genre_lines),
     }
-    delivered = sum(tables.delivery(layout).size() for layout in (layouts.PIPE_MOVIES, layouts.GENRES))
-    out = DatedOutputs(spark, out_dir, run_date, delivered_bytes=delivered)
-    written = out.publish_all(outputs)
+    written = tables.outputs(out_dir, run_date, layouts.PIPE_MOVIES, layouts.GENRES).publish_all(outputs)
     report_rejects(layouts.PIPE_MOVIES, written["quarantine/pipe_movies"])
     return written["pipe_movies"]
 
@@ -212,8 +210,7 @@ def _load(
     rejects = layout.rejects(lines)
     if strict:
         require_none(rejects)
-    out = DatedOutputs(tables.spark, out_dir, run_date, delivered_bytes=tables.delivery(layout).size())
-    written = out.publish_all({name: typed, f"quarantine/{name}": rejects})
+    written = tables.outputs(out_dir, run_date, layout).publish_all({name: typed, f"quarantine/{name}": rejects})
     report_rejects(layout, written[f"quarantine/{name}"])
     return written[name]
 

@@ -17,7 +17,7 @@ from affinity.operators.similarity import MIN_SIMILARITY
 from affinity.runtime import local_table, materialize
 from affinity.sources.similarities import publish_similarities
 from affinity.sources.storage import DEFAULT_RUN_DATE
-from affinity.sources.tables import Tables
+from affinity.sources.tables import MODEL, Tables
 
 SHELF_LENGTH = 10
 
@@ -34,7 +34,7 @@ def similar_movies_export(
     """Write all similar pairs, in both directions, as text for the run date, and read them back."""
     vectors = _movie_vectors(spark, data_dir, model_dir)
     return publish_similarities(
-        Tables(spark, data_dir, model_dir).model_outputs(out_dir, run_date, min_similarity=min_similarity),
+        Tables(spark, data_dir, model_dir).outputs(out_dir, run_date, MODEL, min_similarity=min_similarity),
         lambda: similarity.both_directions(similarity.similar_pairs(vectors, min_similarity)),
     )
 

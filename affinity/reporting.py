@@ -1,17 +1,15 @@
-"""What jobs tell their operator, through the ``affinity`` logger."""
+"""What jobs tell their operator: reports on standard output, and progress through the ``affinity`` logger."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 log = logging.getLogger("affinity")
 
 
-def show(title: str, report: Callable[[], DataFrame], rows: int = 20) -> None:
-    """Log the first rows of a report at INFO level. It is not even planned when nobody listens."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s\n%s", title, as_text(report(), rows))
+def show(title: str, report: DataFrame, rows: int = 20) -> None:
+    """Print the first rows of a report, in one piece even if other threads are printing theirs."""
+    print(f"{title}\n{as_text(report, rows)}\n\n", end="", flush=True)
 
 
 def as_text(frame: DataFrame, rows: int) -> str:

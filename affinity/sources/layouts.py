@@ -123,7 +123,7 @@ def require_none(rejects: DataFrame) -> None:
 
 def report_rejects(layout: Layout, rejects: DataFrame) -> None:
     """Tell the operator how many lines were set aside for each reason."""
-    show(f"Set aside from {layout.table}", lambda: rejects.groupBy("reason").count().orderBy("reason"))
+    show(f"Set aside from {layout.table}", rejects.groupBy("reason").count().orderBy("reason"))
 
 
 def _is_all(text: Column, pattern: str) -> Column:

@@ -5,6 +5,7 @@ renamed into place with a manifest that says how large it is. A job that stops h
 its private folder behind, and a job that runs again keeps the outputs that are already complete.
 """
 
+import hashlib
 import json
 import re
 import uuid
@@ -71,6 +72,15 @@ class Folder:
         """Bytes in all the files at or under this path."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
+    def signature(self) -> str:
+        """The full path and a digest of its files' names, sizes and times, which changes whenever they do."""
+        digest, files = 0, self._fs.listFiles(self._hadoop_path, True)
+        while files.hasNext():
+            file = files.next()
+            state = f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}"
+            digest ^= int.from_bytes(hashlib.sha256(state.encode()).digest()[:8])
+        return f"{self._fs.makeQualified(self._hadoop_path).toString()}#{digest:016x}"
+
     def details(self) -> dict[str, Any]:
         """What was recorded when the folder was published. Fails unless all of it is there."""
         manifest = self / MANIFEST
@@ -139,7 +149,7 @@ class Folder:
 class DatedOutputs:
     """The outputs of one run date, each in a folder ``<name>_<run_date>``.
 
-    ``recipe`` holds the options that shape them, so that a rerun with others is not taken for a restart.
+    ``recipe`` holds the inputs and options that shape them, so that a rerun with others is not taken for a restart.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None, run_date: str, **recipe: Any):

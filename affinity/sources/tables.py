@@ -1,15 +1,16 @@
 """The inputs of a data folder, read with fixed schemas."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from affinity.model import Model
 from affinity.operators.catalog import GenreDictionary, genres_named_in
+from affinity.operators.joins import stack
 from affinity.operators.merges import LINE_ORDER, last_lines
-from affinity.runtime import local_table
+from affinity.runtime import concurrently, local_table
 from affinity.sources.layouts import (
     CSV_MOVIES,
     CSV_RATINGS,
@@ -19,8 +20,9 @@ from affinity.sources.layouts import (
     USERS,
     Layout,
     report_rejects,
+    require_none,
 )
-from affinity.sources.models import MODEL_PREFIX, load_model, publish_model
+from affinity.sources.models import FACTOR_TABLES, MODEL_PREFIX, load_model, publish_model
 from affinity.sources.storage import DatedOutputs, Folder
 from affinity.sources.text import read_lines
 
@@ -42,6 +44,20 @@ SCHEMAS = {
     "user_lines": LINES_SCHEMA,
     "genre_lines": "line_no long, line string",
 }
+# Names the model among a job's inputs, wherever it is loaded from.
+MODEL = "model"
+
+# The delivered files that stand in for a table which has not been loaded.
+_STAND_INS = {
+    "ratings": (TAB_RATINGS, CSV_RATINGS),
+    "movies": (PIPE_MOVIES, CSV_MOVIES),
+    "genres": (GENRES, CSV_MOVIES),
+    "user_profiles": (USERS,),
+}
+
+
+class AmbiguousInput(ValueError):
+    """Rival deliveries could stand in for the same table."""
 
 
 @dataclass(frozen=True)
@@ -77,14 +93,32 @@ class Tables:
         path = self.delivery(layout).path
         return self.read(layout.table) if path.endswith(".parquet") else read_lines(self.spark, path)
 
+    def delivered(self, *layouts: Layout) -> list[Layout]:
+        """Those of ``layouts`` of which there are lines; there must be some."""
+        self._first_of(*(place for layout in layouts for place in layout.places))
+        return [layout for layout in layouts if self._existing(*layout.places)]
+
+    def take_in(self, out: DatedOutputs, strict: bool, *layouts: Layout) -> list[DataFrame]:
+        """The good lines of each kind of file, after setting the malformed ones aside or, if ``strict``, failing."""
+
+        def parse(layout: Layout) -> DataFrame:
+            lines = self.lines(layout)
+            # A genre file customarily holds blank lines, so it never fails a run.
+            if strict and layout is not GENRES:
+                require_none(layout.rejects(lines))
+            report_rejects(layout, out.publish(f"quarantine/{layout.table}", lambda: layout.rejects(lines)))
+            return layout.parse(lines)
+
+        return concurrently(self.spark, *(partial(parse, layout) for layout in layouts))
+
     @cached_property
     def ratings(self) -> DataFrame:
-        layout = self._stand_in("ratings", TAB_RATINGS, CSV_RATINGS)
-        return self._parsed(layout).drop(*LINE_ORDER) if layout else self.read("ratings")
+        feeds = self._stand_ins("ratings")
+        return stack(*map(self._parsed, feeds)).drop(*LINE_ORDER) if feeds else self.read("ratings")
 
     @cached_property
     def movies(self) -> DataFrame:
-        layout = self._stand_in("movies", PIPE_MOVIES, CSV_MOVIES)
+        layout = self._sole_stand_in("movies")
         if layout is CSV_MOVIES:
             flags = GenreDictionary.of(self.genres).flags_for("genre_list")
             return self._csv_movies.select("movie_id", "title", flags.alias("genre_flags"))
@@ -92,43 +126,52 @@ class Tables:
 
     @cached_property
     def genres(self) -> DataFrame:
-        layout = self._stand_in("genres", GENRES, CSV_MOVIES)
+        layout = self._sole_stand_in("genres")
         if layout is CSV_MOVIES:
             return genres_named_in(self._csv_movies, "genre_list")
         return last_lines(self._parsed(layout), "genre_idx") if layout else self.read("genres")
 
     @cached_property
     def user_profiles(self) -> DataFrame:
-        layout = self._stand_in("user_profiles", USERS)
+        layout = self._sole_stand_in("user_profiles")
         return last_lines(self._parsed(layout), "user_id") if layout else self.read("user_profiles")
 
     @property
     def user_factors(self) -> DataFrame:
-        return self.model.users if self.model_dir else self.read("user_factors")
+        return self.model.users if self._has_saved_model else self.read("user_factors")
 
     @property
     def movie_factors(self) -> DataFrame:
-        return self.model.movies if self.model_dir else self.read("movie_factors")
+        return self.model.movies if self._has_saved_model else self.read("movie_factors")
 
     @cached_property
     def model(self) -> Model:
-        if self.model_dir:
+        if self._has_saved_model:
             return load_model(self.spark, self.model_dir)
         return Model(self.user_factors, self.movie_factors)
 
-    def model_outputs(self, out_dir: str | None, run_date: str, **options: Any) -> DatedOutputs:
-        """A date's outputs that rest on this model, and that a run with another must not take up."""
-        return DatedOutputs(self.spark, out_dir, run_date, model=self._model_source, **options)
+    @property
+    def model_source(self) -> str:
+        return Folder(self.spark, self.model_dir or self.data_dir).path
+
+    def outputs(self, out_dir: str | None, run_date: str, *inputs: str | Layout, **options: Any) -> DatedOutputs:
+        """A date's outputs, tied to the options and to the present files of the ``inputs`` that they are made from.
+
+        An input is a table's name, a layout of delivered files, or ``MODEL``. Once one of its files is added, changed
+        or gone, a rerun is refused rather than answered with the old outputs.
+        """
+        signatures = [folder.signature() for source in inputs for folder in self._folders_of(source)]
+        return DatedOutputs(self.spark, out_dir, run_date, inputs=signatures, **options)
 
     def save_model(self, out: DatedOutputs) -> Model:
         """Make this the run date's model, unless that is where it came from, and return it as saved."""
-        if self._model_source == out.folder(MODEL_PREFIX).path:
+        if self.model_source == out.folder(MODEL_PREFIX).path:
             return self.model
-        return publish_model(out, lambda: self.model)
+        return publish_model(self.outputs(out.parent.path, out.run_date, MODEL), lambda: self.model)
 
     @property
-    def _model_source(self) -> str:
-        return Folder(self.spark, self.model_dir or self.data_dir).path
+    def _has_saved_model(self) -> bool:
+        return self.model_source != Folder(self.spark, self.data_dir).path
 
     @cached_property
     def _csv_movies(self) -> DataFrame:
@@ -139,13 +182,32 @@ class Tables:
         report_rejects(layout, layout.rejects(lines))
         return layout.parse(lines)
 
-    def _stand_in(self, table: str, *layouts: Layout) -> Layout | None:
-        """None if the table is stored, and otherwise the first of ``layouts`` that was delivered."""
-        places = {place: layout for layout in layouts for place in layout.places}
-        return places.get(self._first_of(f"{table}.parquet", *places).name)
+    def _stand_ins(self, table: str) -> list[Layout]:
+        """No layouts if the table is stored, and otherwise all that were delivered for it."""
+        stored, layouts = f"{table}.parquet", _STAND_INS[table]
+        found = self._first_of(stored, *(place for layout in layouts for place in layout.places))
+        return [] if found.name == stored else self.delivered(*layouts)
+
+    def _sole_stand_in(self, table: str) -> Layout | None:
+        layout, *rivals = self._stand_ins(table) or [None]
+        if rivals:
+            raise AmbiguousInput(f"{layout.table} and {rivals[0].table} both hold {table}; load one as {table}.parquet")
+        return layout
+
+    def _folders_of(self, source: str | Layout) -> list[Folder]:
+        if isinstance(source, Layout):
+            return [self.delivery(source)]
+        if source != MODEL:
+            return [*map(self.delivery, self._stand_ins(source))] or [self.stored(source)]
+        if self._has_saved_model:
+            return [Folder(self.spark, self.model_dir)]
+        return self._existing(*(f"{table}.parquet" for table in FACTOR_TABLES))
+
+    def _existing(self, *names: str) -> list[Folder]:
+        return [found for name in names if (found := Folder(self.spark, self.data_dir) / name).exists()]
 
     def _first_of(self, *names: str) -> Folder:
         for name in names:
-            if (found := Folder(self.spark, self.data_dir) / name).exists():
-                return found
+            if found := self._existing(name):
+                return found[0]
         raise FileNotFoundError(f"{self.data_dir} has none of {', '.join(names)}")

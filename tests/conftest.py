@@ -1,4 +1,3 @@
-import logging
 import os
 from pathlib import Path
 
@@ -6,7 +5,7 @@ import pytest
 
 from affinity.session import build_session
 from tests import datasets
-from tests.support import CLUSTER_LIKE, spark_settings
+from tests.support import CLUSTER_LIKE, Reports, spark_settings
 
 
 @pytest.fixture(scope="session")
@@ -43,25 +42,29 @@ def either_route(request):
 
 
 @pytest.fixture
-def reports(caplog):
-    """What jobs tell their operator, in ``reports.text``."""
-    caplog.set_level(logging.INFO, "affinity")
-    return caplog
+def reports(capsys):
+    return Reports(capsys)
+
+
+def sample_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -37,15 +37,16 @@ def test_options_take_the_types_of_the_jobs_arguments():
     assert options.conf == [("a", "b=c")]
 
 
-def test_a_job_runs_with_its_options_and_saves_its_result(spark, odd_dir, tmp_path, capsys, reports):
+def test_a_job_runs_with_its_options_and_saves_its_result(spark, odd_dir, tmp_path, capsys):
     options = "--movie-id 3 --occupation writer --min-rating 2.5".split()
     assert main(["friend_suggestions", odd_dir, *options, "--save-to", f"{tmp_path}/friends"]) == 0
-    assert capsys.readouterr().out.split()[:2] == ["user_id", "age"]
-    assert "Suggested friends" in reports.text
+    printed = capsys.readouterr()
+    assert printed.out.split()[:2] == ["user_id", "age"]
+    assert "Suggested friends" in printed.err
     expected = friend_suggestions(spark, odd_dir, movie_id=3, occupation="writer", min_rating=2.5).collect()
     assert sorted(spark.read.parquet(f"{tmp_path}/friends").collect()) == sorted(expected) != []
 
 
-def test_bad_input_ends_with_a_message_and_a_failing_status(spark, odd_dir, reports):
+def test_bad_input_ends_with_a_message_and_a_failing_status(spark, odd_dir, caplog):
     assert main(["load_tab_ratings", odd_dir, "20170401", "--strict"]) == 1
-    assert "load_tab_ratings failed: line odd:7: bad user_id" in reports.text
+    assert "load_tab_ratings failed: line odd:7: bad user_id" in caplog.text

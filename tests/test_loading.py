@@ -11,6 +11,7 @@ from affinity.plans.genre_stats import top_movies_per_genre
 from affinity.sources import layouts
 from affinity.sources.layouts import MalformedInput
 from affinity.sources.storage import ConflictingOutput
+from affinity.sources.tables import AmbiguousInput, Tables
 from affinity.sources.text import read_lines
 from tests import datasets
 from tests.support import assert_matches_sql, assert_same_rows, spark_settings, sql_rows
@@ -96,9 +97,10 @@ def test_another_delivery_is_not_mistaken_for_the_one_already_loaded(spark, tmp_
 
     (tmp_path / "u.data").write_text("1\t2\t3\t4\n")
     assert load("20170401") == load("20170401") == 1
-    (tmp_path / "u.data").write_text("1\t2\t3\t4\n" * 2)
-    with pytest.raises(ConflictingOutput):
-        load("20170401")
+    for corrected in ("1\t2\t5\t4\n", "1\t2\t3\t4\n" * 2):
+        (tmp_path / "u.data").write_text(corrected)
+        with pytest.raises(ConflictingOutput):
+            load("20170401")
     assert load("20170402") == 2
 
 
@@ -130,6 +132,16 @@ def test_delivered_files_stand_in_for_missing_tables(spark, tmp_path, files):
     assert loading.load_user_profiles(spark, str(tmp_path)).collect() == [(7, 30, "F", "programmer", "", "inserted")]
 
 
+def test_both_rating_feeds_are_read_but_rival_catalogues_are_refused(spark, tmp_path):
+    files = {"u.data": "7\t1\t5\t0", "ratings.csv": "header\n8,1,2,0", "u.item": "1|A", "movies.csv": "header\n1,B,"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    tables = Tables(spark, str(tmp_path))
+    assert sorted(tables.ratings.collect()) == [(7, 1, 5.0, 0), (8, 1, 2.0, 0)]
+    with pytest.raises(AmbiguousInput, match="movie_pipe_lines and movie_csv_lines"):
+        tables.movies.count()
+
+
 def test_a_missing_delivery_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="ratings.csv"):
         loading.load_csv_ratings(spark, str(tmp_path))
