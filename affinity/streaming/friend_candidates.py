@@ -1,12 +1,15 @@
 """Announcing friend candidates as they appear."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from affinity.functions.ratings import TOP_RATING
 from affinity.operators.catalog import with_titles
 from affinity.operators.friends import MAX_AGE, MIN_AGE, OCCUPATION, matching_profiles
 from affinity.operators.joins import lookup
-from affinity.operators.ratings import PAIR, fans
+from affinity.operators.ratings import PAIR, usable
+from affinity.runtime import materialize
 from affinity.sources.storage import Folder, output_folder
 from affinity.sources.tables import Tables
 from affinity.sources.versioned import VersionedTable
@@ -40,13 +43,18 @@ def announce_fans(
 ) -> tuple[DataStreamWriter, VersionedTable]:
     """Each batch appends those of ``people``'s top ratings of catalogued movies that are new.
 
-    The table itself tells what is new. A streaming ``dropDuplicates`` would keep a second copy of it
-    as state, and would send all of a hot user's repeated votes through one task.
+    Spark's state knows by key which batch first saw each top rating, so a batch costs the same however long
+    the history is. It is kept by an aggregation, because ``dropDuplicates`` would send all of a hot user's
+    repeated votes through one task.
     """
     announced = VersionedTable(out / "friend_candidates", CANDIDATES_SCHEMA)
+    # In a stream this is the time of the batch, which stays the same when a batch is repeated after a stop.
+    loves = usable(ratings).where(F.col("rating") >= TOP_RATING).withColumn("batch", F.current_timestamp())
+    seen = loves.groupBy(*PAIR).agg((F.min("batch") == F.max("batch")).alias("is_new"))
 
-    def announce(batch: DataFrame, batch_id: int) -> None:
-        loves = with_titles(lookup(fans(batch), people, "user_id"), movies, "inner")
-        announced.upsert(batch_id, lambda: loves.join(announced.read(), PAIR, "left_anti"))
+    def announce(changed: DataFrame, batch_id: int) -> None:
+        # Stored in full, so that the state takes in the batch even if the table has it or no join needs it.
+        new = materialize(changed).where("is_new")
+        announced.upsert(batch_id, lambda: with_titles(lookup(new, people, "user_id"), movies, "inner"))
 
-    return batchwise(ratings, out, announced.folder.name, announce), announced
+    return batchwise(seen, out, announced.folder.name, announce).outputMode("update"), announced

@@ -152,3 +152,20 @@ def test_a_stopped_or_repeated_upsert_changes_nothing(spark, tmp_path, rows):
         table.upsert(1, stop)
     table.upsert(0, rows((1, 99)))
     assert (table.read().collect(), table.next_version()) == ([(1, 10)], 1)
+
+
+def test_a_trickle_of_changes_never_rewrites_a_large_table(spark, tmp_path):
+    table = VersionedTable(Folder(spark, tmp_path / "table"), ROWS, ["key"])
+    table.replace(0, lambda: spark.range(100_000).selectExpr("id AS key", "-1L AS value"))
+    expected = {}
+    with spark_settings(spark, {limits.TABLE_CHANGE_SETS.setting: 6}):
+        for version in range(1, 41):
+            table.upsert(version, lambda: spark.sql(f"SELECT {version % 25}L AS key, {version}L AS value"))
+            expected[version % 25] = version
+        assert len(list(tmp_path.glob("table/*-snapshot"))) == 1
+        assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 6
+        assert dict(table.read().where("value > 0").collect()) == expected
+        assert table.read(before=11).agg({"value": "max"}).first()[0] == 10
+        for version in range(41, 47):
+            table.upsert(version, lambda: spark.range(20_000).selectExpr(f"id * {version} AS key", "0L AS value"))
+    assert len(list(tmp_path.glob("table/*-snapshot"))) == 2
