@@ -18,6 +18,7 @@ from affinity.plans import (
     loading,
     rating_stats,
     recommendations,
+    releases,
     similar_movies,
     training,
 )
@@ -43,7 +44,7 @@ def by_name(topics: Mapping[str, list[Job]]) -> dict[str, Job]:
 
 
 TOPICS = {
-    "Whole runs": jobs_in(batch_runs),
+    "Whole runs": jobs_in(batch_runs, releases),
     "Loading files": jobs_in(loading),
     "Statistics": jobs_in(rating_stats, genre_stats),
     "Training": jobs_in(training),

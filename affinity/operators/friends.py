@@ -1,6 +1,6 @@
-"""Who counts as a possible friend."""
+"""Who counts as a possible friend, and how alike such people rate."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.ratings import TOP_RATING
@@ -27,15 +27,30 @@ def matching_profiles(
 def fans_among(
     people: DataFrame,
     ratings: DataFrame,
-    user_factors: DataFrame,
+    known: DataFrame,
     movie_id: int,
     min_rating: float = TOP_RATING,
 ) -> DataFrame:
-    """The rows of ``people`` who have a vector and gave the movie at least ``min_rating``."""
+    """The rows of ``people`` who are also in ``known`` and gave the movie at least ``min_rating``."""
     movie_fans = fans(ratings.where(F.col("movie_id") == movie_id), min_rating)
-    return people.join(movie_fans, "user_id", "left_semi").join(user_factors, "user_id", "left_semi")
+    return people.join(movie_fans, "user_id", "left_semi").join(known, "user_id", "left_semi")
 
 
 def if_catalogued(rows: DataFrame, movies: DataFrame, movie_id: int) -> DataFrame:
     """All rows if the catalogue lists the movie, and otherwise none."""
     return rows.where(movies.where(F.col("movie_id") == movie_id).exists())
+
+
+def rating_gaps(pairs: DataFrame, by: list[str], alike_in: Column) -> DataFrame:
+    """Per group: the ``comparisons`` of two users who are alike and rated the same movie, and their ``rating_gap``.
+
+    The gap is the root mean squared difference of the two ratings. No comparison becomes a row: over all pairs of
+    n values, the squared differences add up to n squared times their variance.
+    """
+    raters = F.count("*")
+    circles = pairs.groupBy(*by, "movie_id", alike_in).agg(
+        F.shiftright(raters * (raters - 1), 1).alias("comparisons"),
+        (F.var_pop("rating") * raters * raters).alias("squares"),
+    )
+    gap = F.sqrt(F.try_divide(F.sum("squares"), F.sum("comparisons")))
+    return circles.groupBy(by).agg(F.sum("comparisons").alias("comparisons"), gap.alias("rating_gap"))

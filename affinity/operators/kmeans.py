@@ -1,5 +1,6 @@
 """K-means over the ``features`` of a table. Only the centres ever leave the executors."""
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,7 @@ from affinity import limits
 from affinity.functions import arrays
 from affinity.functions.measures import nearest_centres
 from affinity.functions.vectors import literal
-from affinity.runtime import core_count, materialize
+from affinity.runtime import core_count, local_table, materialize
 
 # The usual number of clusters, and of iterations to find them.
 CLUSTER_COUNT = 5
@@ -25,9 +26,14 @@ SEED = 1
 
 @dataclass(frozen=True)
 class Clustering:
-    """Cluster centres, one per row; a centre's row number is its ``cluster_id``."""
+    """Cluster centres, one per row; a centre's row number is its ``cluster_id``.
+
+    After a ``fit`` it also knows each cluster's size and within-cluster sum of squares.
+    """
 
     centres: np.ndarray
+    sizes: Sequence[int] = ()
+    costs: Sequence[float] = ()
 
     @classmethod
     def fit(
@@ -39,17 +45,28 @@ class Clustering:
         points = vectors.select(array_to_vector("features").alias("features"))
         # The block solver, which Spark may choose by itself, fails on fewer than k distinct vectors.
         model = KMeans(k=k, maxIter=iterations, seed=seed, tol=0.0, solver="row").fit(points)
-        by_size = sorted(zip(model.summary.clusterSizes, model.clusterCenters()), key=lambda c: -c[0])
-        fitted = cls(np.array([centre for size, centre in by_size if size]))
+        fitted = cls(np.array(model.clusterCenters()))._measured(vectors)
         # Spark ML draws its start at random, and among many copies it can miss the other vectors.
         for _ in range(k - len(fitted.centres)):
             farthest = fitted.assign(vectors, keep_features=True).orderBy(F.desc("sq_dist")).first()
             if np.isclose(fitted.centres, farthest.features, rtol=1e-9, atol=0).all(axis=1).any():
                 break
             widened = cls(np.vstack([fitted.centres, farthest.features]))
-            (fitted,) = refine(vectors, [widened], iterations)
+            fitted = refine(vectors, [widened], iterations)[0]._measured(vectors)
         return fitted
 
+    @property
+    def cost(self) -> float:
+        return math.fsum(self.costs)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The ``centre``, ``member_count`` and ``wcss`` of each fitted ``cluster_id``."""
+        rows = [
+            {"cluster_id": number, "centre": centre, "member_count": size, "wcss": cost}
+            for number, (centre, size, cost) in enumerate(zip(self.centres.tolist(), self.sizes, self.costs))
+        ]
+        return local_table(spark, rows, "cluster_id int, centre array<double>, member_count long, wcss double")
+
     def assign(self, vectors: DataFrame, keep_features: bool = False) -> DataFrame:
         """Add ``cluster_id`` and ``sq_dist``, by default in place of ``features``."""
         kept = [field for field in vectors.schema if keep_features or field.name != "features"]
@@ -69,6 +86,12 @@ class Clustering:
         centres = literal(self.centres.tolist(), "array<array<double>>")
         return rows.withColumn("centre", F.get(centres, F.col("cluster_id")))
 
+    def _measured(self, vectors: DataFrame) -> "Clustering":
+        """The clusters that have members, largest first, with their sizes and costs."""
+        clusters = sorted(describe(vectors, [self]).collect(), key=lambda row: (-row.member_count, row.cluster_id))
+        centres, sizes, costs = zip(*((row.centre, row.member_count, row.wcss) for row in clusters))
+        return Clustering(np.array(centres), sizes, costs)
+
 
 def refine(vectors: DataFrame, starts: Sequence[Clustering], iterations: int) -> list[Clustering]:
     """Lloyd's iterations from given centres, which Spark ML has no parameter for.

@@ -1,4 +1,4 @@
-"""K-means clusters of movies and users. Distances are squared Euclidean; no root is taken."""
+"""K-means clusters and maps of movies and users. Distances are squared Euclidean; no root is taken."""
 
 from functools import partial
 
@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from affinity.functions.arrays import to_matrix
 from affinity.operators import kmeans
 from affinity.operators.catalog import GenreDictionary, with_titles
-from affinity.operators.cluster_reports import TYPICAL_COUNT, total_cost, typical_movies
-from affinity.operators.joins import lookup, side_by_side, stack
+from affinity.operators.cluster_reports import TYPICAL_COUNT, typical_movies
+from affinity.operators.joins import lookup, stack
 from affinity.operators.kmeans import CLUSTER_COUNT, ITERATIONS, Clustering
+from affinity.operators.moments import on_principal_plane
 from affinity.operators.ranking import top_rows
 from affinity.operators.ratings import fans, rated_pairs
 from affinity.operators.tastes import genre_counts
 from affinity.reporting import show
-from affinity.runtime import concurrently, materialize
+from affinity.runtime import concurrently, local_table, materialize
 from affinity.sources.tables import Tables
 
 PLAUSIBLE_AGES = (1, 120)
@@ -29,11 +30,11 @@ def movie_clusters(
     k: int = CLUSTER_COUNT,
     tell_movie: int = 1,
 ) -> DataFrame:
-    """Every movie's cluster and distance to its centre. That of ``tell_movie`` is also logged."""
+    """Every movie's cluster and distance to its centre. That of ``tell_movie`` is also shown."""
     movies = Tables(spark, data_dir, model_dir).movie_factors
     clustering = Clustering.fit(movies, k)
     told = clustering.assign(movies.where(F.col("movie_id") == tell_movie))
-    show(f"Cluster of movie {tell_movie}", lambda: told)
+    show(f"Cluster of movie {tell_movie}", told)
     return clustering.with_centre(clustering.assign(movies))
 
 
@@ -81,17 +82,19 @@ def movie_cluster_report(
 ) -> DataFrame:
     """The most typical movies of each cluster with titles and genres.
 
-    The users are clustered alike, and both within-cluster sums of squares are logged.
+    The users are clustered alike, and both within-cluster sums of squares are shown.
     """
     tables = Tables(spark, data_dir, model_dir)
-    sides = (tables.model.movies, tables.model.users)
-    by_movie, by_user = concurrently(spark, *(partial(Clustering.fit, side, k) for side in sides))
-    members = materialize(by_movie.assign(tables.model.movies))
-    movie_cost = total_cost(members, "movie_wcss")
-    user_cost = total_cost(by_user.assign(tables.model.users), "user_wcss")
-    show("Within-cluster sums of squares", lambda: side_by_side(movie_cost, user_cost))
-    typical = typical_movies(members, tables.movies, GenreDictionary.of(tables.genres), count)
-    return by_movie.with_centre(typical).withColumn("movie_wcss", movie_cost.scalar())
+    by_movie, by_user, genres = concurrently(
+        spark,
+        partial(Clustering.fit, tables.model.movies, k),
+        partial(Clustering.fit, tables.model.users, k),
+        partial(GenreDictionary.of, tables.genres),
+    )
+    costs = {"movie_wcss": by_movie.cost, "user_wcss": by_user.cost}
+    show("Within-cluster sums of squares", local_table(spark, [costs], "movie_wcss double, user_wcss double"))
+    typical = typical_movies(by_movie.assign(tables.model.movies), tables.movies, genres, count)
+    return by_movie.with_centre(typical).withColumn("movie_wcss", F.lit(by_movie.cost))
 
 
 def cluster_costs(
@@ -101,12 +104,10 @@ def cluster_costs(
     model = Tables(spark, data_dir, model_dir).model
 
     def costs(side: str) -> DataFrame:
-        vectors = model.table(f"{side}_id")
-        return kmeans.describe(vectors, [Clustering.fit(vectors, k)]).withColumn("side", F.lit(side))
+        fitted = Clustering.fit(model.table(f"{side}_id"), k)
+        return fitted.table(spark).select(F.lit(side).alias("side"), "*", F.lit(fitted.cost).alias("side_wcss"))
 
-    clusters = stack(*concurrently(spark, partial(costs, "movie"), partial(costs, "user")))
-    side_wcss = F.sum("wcss").over(Window.partitionBy("side")).alias("side_wcss")
-    return clusters.select("side", "cluster_id", "centre", "member_count", "wcss", side_wcss)
+    return stack(*concurrently(spark, partial(costs, "movie"), partial(costs, "user")))
 
 
 def cluster_count_sweep(
@@ -200,3 +201,19 @@ def genre_taste_clusters(spark: SparkSession, data_dir: str, *, k: int = CLUSTER
     clustering = Clustering.fit(tastes, k)
     members = clustering.assign(tastes, keep_features=True).withColumnRenamed("features", "taste")
     return clustering.with_centre(members)
+
+
+def taste_map(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+    """Place all movies, and all users, on the plane of their first two principal components, for plotting.
+
+    A movie's ``label`` is its title and a user's their occupation.
+    """
+    tables = Tables(spark, data_dir, model_dir)
+
+    def plotted(side: str, details: DataFrame, label: str) -> DataFrame:
+        labels = details.select(f"{side}_id", label).toDF("id", "label")
+        points = on_principal_plane(tables.model.by_id(f"{side}_id")).join(labels, "id", "left")
+        return points.select(F.lit(side).alias("side"), "id", "label", "x", "y", "explained_share")
+
+    sides = ("movie", tables.movies, "title"), ("user", tables.user_profiles, "occupation")
+    return stack(*concurrently(spark, *(partial(plotted, *side) for side in sides)))

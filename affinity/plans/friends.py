@@ -4,6 +4,8 @@ A *fan* of a movie has given it the top rating at least once. *Peers* are users
 who have exactly the same occupation. Ties go to the smaller id.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,19 +21,22 @@ from affinity.operators.friends import (
     fans_among,
     if_catalogued,
     matching_profiles,
+    rating_gaps,
 )
-from affinity.operators.joins import lookup
+from affinity.operators.joins import lookup, stack
 from affinity.operators.kmeans import CLUSTER_COUNT, Clustering
 from affinity.operators.overlap import top_overlaps
 from affinity.operators.ranking import in_place_order, top_rows
-from affinity.operators.ratings import fans
+from affinity.operators.ratings import fans, mean_per_pair
 from affinity.operators.search import as_vectors, first_copies, top_matches
 from affinity.operators.shortlists import approximate_matches
 from affinity.operators.tastes import genre_counts
 from affinity.reporting import show
-from affinity.runtime import materialize
+from affinity.runtime import concurrently, local_table, materialize
 from affinity.sources.tables import Tables
 
+_ANY_CLUSTER = -1
+
 
 def friend_suggestions(
     spark: SparkSession,
@@ -49,7 +54,7 @@ def friend_suggestions(
     people = matching_profiles(tables.user_profiles, min_age, max_age, occupation)
     found = fans_among(people, tables.ratings, tables.user_factors, movie_id, min_rating)
     friends = if_catalogued(found, tables.movies, movie_id).select("user_id", "age")
-    show("Suggested friends", lambda: friends.select("user_id").orderBy("user_id"), FRIEND_COUNT)
+    show("Suggested friends", friends.select("user_id").orderBy("user_id"), FRIEND_COUNT)
     return friends
 
 
@@ -90,11 +95,13 @@ def friends_same_cluster(
 ) -> DataFrame:
     """For every user, the nearest matching fans of a movie from the user's own taste cluster."""
     tables = Tables(spark, data_dir, model_dir)
-    clustering = Clustering.fit(tables.user_factors, k)
-    members = materialize(clustering.assign(tables.user_factors, keep_features=True))
     people = matching_profiles(tables.user_profiles, min_age, max_age, occupation)
-    wanted = fans_among(people, tables.ratings, tables.user_factors, movie_id)
-    candidates = materialize(members.join(wanted, "user_id", "left_semi"))
+    users = tables.user_factors
+    wanted = fans_among(users, tables.ratings, people, movie_id)
+    clustering, wanted = concurrently(spark, partial(Clustering.fit, users, k), partial(materialize, wanted))
+    members, candidates = concurrently(
+        spark, *(partial(materialize, clustering.assign(side, keep_features=True)) for side in (users, wanted))
+    )
     nearest = top_matches(
         as_vectors(members, "user_id", group="cluster_id"),
         as_vectors(candidates, "user_id", group="cluster_id"),
@@ -157,3 +164,34 @@ def nearest_users_approx(
     users = as_vectors(Tables(spark, data_dir, model_dir).user_factors, "user_id")
     nearest = approximate_matches(users, users, count, SQUARED_DISTANCE, recall, skip_self=True)
     return nearest.toDF("user_id", "place", "friend_id", "sq_dist")
+
+
+def friend_match_quality(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    min_age: int = MIN_AGE,
+    max_age: int = MAX_AGE,
+    k: int = CLUSTER_COUNT,
+) -> DataFrame:
+    """Tell whether users of one taste cluster, peers, or peers of one cluster really rate movies alike.
+
+    There is a row for each ``matching``, 'anyone' or 'peers', within each cluster and, under cluster -1,
+    regardless of it. The smaller its ``rating_gap``, the better that way of matching friends.
+    """
+    tables = Tables(spark, data_dir, model_dir)
+    clustering = Clustering.fit(tables.user_factors, k)
+    peers = matching_profiles(tables.user_profiles, min_age, max_age)
+    users = clustering.assign(tables.user_factors).join(peers, "user_id", "left")
+    matchings, among_peers = F.explode(F.lit(["anyone", "peers"])), F.col("matching") == "peers"
+    rated = (
+        lookup(mean_per_pair(tables.ratings), users, "user_id")
+        .withColumn("matching", matchings)
+        .where(~among_peers | F.isnotnull("occupation"))
+        .withColumn("cluster_id", F.explode(F.array("cluster_id", F.lit(_ANY_CLUSTER))))
+    )
+    gaps = rating_gaps(rated, ["matching", "cluster_id"], alike_in=F.when(among_peers, F.col("occupation")))
+    clusters = stack(clustering.table(spark), local_table(spark, [{"cluster_id": _ANY_CLUSTER}], "cluster_id int"))
+    rows = clusters.withColumn("matching", matchings).join(gaps, ["matching", "cluster_id"], "left")
+    return rows.fillna(0, "comparisons").select("matching", "cluster_id", "comparisons", "rating_gap", "centre")

@@ -12,6 +12,7 @@ from affinity.runtime import concurrently
 from affinity.sources.storage import DatedOutputs, Folder, IncompleteOutput
 
 MODEL_PREFIX = "ALSmodel"
+CURRENT_PREFIX = "currentModel"
 FACTOR_TABLES = ("user_factors", "movie_factors")
 
 # Where Spark's own model writers put user and movie vectors: the RDD API, then the DataFrame API.
@@ -55,6 +56,23 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return Model(users, movies, recorded["model"])
 
 
+def record_current_model(out: DatedOutputs, model_dir: str) -> None:
+    """Note in ``currentModel_<run_date>`` which model is in service from that date on."""
+
+    def write(staged: Folder) -> dict[str, Any]:
+        staged.create()
+        return {"model_dir": model_dir}
+
+    out.folder(CURRENT_PREFIX).publish(write, out.recipe)
+
+
+def current_model_dir(parent: Folder, before: str | None = None) -> str | None:
+    """Where the model in service lies by the latest record in a folder, or the latest ``before`` a run date."""
+    names = [name for name in parent.child_names() if name.startswith(f"{CURRENT_PREFIX}_")]
+    earlier = [name for name in names if before is None or name < f"{CURRENT_PREFIX}_{before}"]
+    return (parent / earlier[-1]).details()["model_dir"] if earlier else None
+
+
 def _load_spark_model(folder: Folder) -> Model:
     reader = folder.spark.read
     for parts in SPARK_MODEL_LAYOUTS:

@@ -1,6 +1,7 @@
 """Where k-means starts is open, so each job is held to brute force from the centres it found."""
 
 from collections import Counter, defaultdict
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -101,7 +102,7 @@ def test_every_movie_goes_to_its_nearest_centre(spark, odd_dir, movies, reports)
     nearest = brute_force.assign(*movies)
     expected = [(movie, *found) for movie, found in nearest.items()]
     assert_rows_and_centres(clustering.movie_clusters(spark, odd_dir), movies, expected)
-    assert reports.messages[-1].splitlines()[-1].split()[:2] == ["1", str(nearest[1][0])]
+    assert reports.figures("Cluster of movie 1") == pytest.approx([1, *nearest[1]])
 
 
 def test_profiles_get_their_cluster(spark, odd_dir, users, profiles):
@@ -138,7 +139,7 @@ def test_report_lists_the_most_typical_catalogued_movies(
         )
     ]
     assert_rows_and_centres(clustering.movie_cluster_report(spark, odd_dir), movies, expected)
-    reported = reports.messages[-1].splitlines()[-1].split()
+    [reported] = reports.rows("Within-cluster sums of squares")
     assert list(map(float, reported)) == pytest.approx([cost, users.cost()])
 
 
@@ -228,3 +229,41 @@ def test_few_distinct_vectors_each_get_a_cluster(spark, tmp_path, distinct, copi
     rows = clustering.movie_clusters(spark, data_dir).collect()
     assert {row.cluster_id for row in rows} == set(range(distinct))
     assert sum(row.sq_dist for row in rows) == pytest.approx(0)
+
+
+def test_rating_gaps_equal_those_over_all_pairs_of_raters(spark, odd_dir, users, profiles):
+    homes, raters = {user: home for user, (home, _) in brute_force.assign(*users).items()}, defaultdict(list)
+    for (user, movie), rating in mean_ratings(odd_dir).items():
+        age, occupation = profiles.get(user, (None, None))
+        if user in homes:
+            raters[movie].append((homes[user], occupation if 15 <= (age or 0) <= 35 else None, rating))
+    gaps = {(matching, number): [] for matching in ("anyone", "peers") for number in range(-1, 5)}
+    for group in raters.values():
+        for (home, job, rating), (their_home, their_job, theirs) in combinations(group, 2):
+            for matching in ["anyone"] + ["peers"] * (job is not None and job == their_job):
+                for number in [-1] + [home] * (home == their_home):
+                    gaps[matching, number].append(rating - theirs)
+    expected = [
+        (*key, len(found), brute_force.root_mean_square(found) if found else None, users.centres.get(key[1]))
+        for key, found in gaps.items()
+    ]
+    assert_same_rows(friends.friend_match_quality(spark, odd_dir).collect(), expected)
+
+
+def test_the_map_shows_the_first_two_principal_components(spark, odd_dir, profiles, either_route):
+    expected = []
+    for side, labels in (("movie", titles(odd_dir)), ("user", {user: job for user, (_, job) in profiles.items()})):
+        vectors = stored_vectors(odd_dir, side)
+        centred = np.array([*vectors.values()]) - np.mean([*vectors.values()], axis=0)
+        _, lengths, axes = np.linalg.svd(centred)
+        points = centred @ np.transpose([axis * np.sign(max(axis, key=abs)) for axis in axes[:2]])
+        share = float(np.sum(lengths[:2] ** 2) / np.sum(lengths**2))
+        expected += [(side, key, labels.get(key), *point, share) for key, point in zip(vectors, points.tolist())]
+    assert_same_rows(clustering.taste_map(spark, odd_dir).collect(), expected)
+
+
+def test_the_map_of_equal_vectors_and_of_ones_far_from_zero(spark, tmp_path):
+    equal, far = [(key, [0.1, 0.7]) for key in range(3)], [(key, [1e9 - 3 * key, 1e9 + 4 * key]) for key in range(3)]
+    rows = clustering.taste_map(spark, datasets.write_tables(tmp_path, movie_factors=equal, user_factors=far)).collect()
+    expected = [("movie", key, None, 0.0, 0.0, None) for key in range(3)]
+    assert_same_rows(rows, expected + [("user", key, None, 5.0 * (key - 1), 0.0, 1.0) for key in range(3)])
