@@ -38,7 +38,7 @@ class Windows:
 
     def places(self, stream: Encoded) -> tuple[np.ndarray, np.ndarray]:
         """The positions at which a window may end, ascending, and the penalty of each."""
-        natural = np.union1d(stream.text_ends, stream.sentence_ends)
+        natural = np.sort(np.append(stream.text_ends, stream.sentence_ends))
         gaps = np.diff(natural, prepend=0)
         step = max(self.length // _FORCED_STEPS, 1)
         extra = np.where(gaps > self.length, (gaps - 1) // step, 0)

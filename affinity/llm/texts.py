@@ -38,7 +38,7 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
 
     @F.arrow_udf(result_type)
     def on_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(batch) for batch in byte_batches(texts, _BATCH_BYTES)])
+        return pa.concat_arrays([compute(batch) for batch in _byte_batches(texts, _BATCH_BYTES)])
 
     return lambda column: on_texts(text_of(column))
 
@@ -47,7 +47,7 @@ def weights(texts: ArrowColumn) -> np.ndarray:
     return pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
 
 
-def byte_batches(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+def _byte_batches(texts: pa.Array, size: int) -> Iterator[pa.Array]:
     """Consecutive slices that exceed ``size`` bytes by no more than their last text."""
     sizes = weights(texts)
     return (texts[run] for run in runs((np.cumsum(sizes) - sizes) // size))

@@ -6,8 +6,11 @@ several. And text is mostly the same words again, so only pieces that a worker h
 """
 
 import os
+import re
 import string
+from codecs import charmap_decode
 from collections.abc import Callable, Iterator
+from itertools import repeat
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,20 +20,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from affinity.functions.arrays import list_lengths
-from affinity.llm.texts import byte_batches, is_one_of, text_of, utf8_bytes
+from affinity.functions.arrays import list_lengths, runs
+from affinity.llm.texts import is_one_of, text_of, utf8_bytes, weights
 
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 4 << 20
 _LIBRARY_CALL_BYTES = 256 << 10
-_REMEMBERED_BYTES = 24 << 20
+# Pieces are remembered up to so many tokens in all, which takes about 120 MB.
+_REMEMBERED_TOKENS = 3_500_000
 
 _SPACE = string.whitespace.encode()
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
-_CLOSING_MARKS = b".,;:!?"
+_CLOSING_MARKS = b'.,;:!?")#$%&*'
+# First bytes of the accented Latin and the Cyrillic letters, and the second bytes of the two signs among them.
+_LETTER_START, _SIGN_END = b"\xc3\xc4\xc5\xd0\xd1", "×÷".encode()[1::2]
 # First bytes of characters that are surely neither white space nor the start of a special token.
 _WORD_START = _ALPHANUMERIC + bytes(byte for byte in range(0xC3, 0x100) if byte not in b"\xe1\xe2\xe3")
 
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſА-я]+")
+# Byte-level vocabularies write the bytes that have no glyph as the characters from U+0100 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_GLYPHS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
 # Every kind of cut in awkward surroundings. A tokenizer that one of them disturbs is given whole texts.
 _PROBE = "It's 3.14, isn't it?!  Two\tspaces.\n\nNew: line;\r\n  été \u00a0 e.g., ΟΔΟΣ x \u0301 東京 1,000...\n"
 
@@ -101,9 +113,10 @@ class Encoder:
     def __init__(self, file: bytes, suffix: str, batch_bytes: int = BATCH_BYTES):
         self._library, special_tokens = _LIBRARIES[suffix](file)
         self._batch_bytes = batch_bytes
-        self._pieces = pa.array([], pa.large_string())
+        self._numbers: dict[str, int] = {}
         self._piece_ids = pa.array([], pa.large_list(pa.uint32()))
-        probes = [_PROBE, *(f"a{token}b {token} c.\n\n{token}\n\nd" for token in special_tokens)]
+        awkward = [*special_tokens, *_CLOSING_MARKS.decode()]
+        probes = [_PROBE, *(f"a{part}b {part} é{part}{part} c.\n\n{part}\n\nd" for part in awkward)]
         self.cuts_texts = True
         self.cuts_texts = all(
             self.encode(pa.array([probe]), end_id=0).ids[:-1].tolist() == whole
@@ -115,7 +128,7 @@ class Encoder:
         data, offsets = utf8_bytes(texts)
         counts = np.zeros(len(texts), np.int64)
         for cuts, pieces in self._batches(data, offsets):
-            so_far = np.append(0, np.cumsum(list_lengths(self._piece_ids)[pieces.to_numpy()]))
+            so_far = np.append(0, np.cumsum(list_lengths(self._piece_ids)[pieces]))
             counts += np.diff(so_far[np.searchsorted(cuts, offsets.clip(cuts[0], cuts[-1]))])
         return counts
 
@@ -137,14 +150,15 @@ class Encoder:
             sentence_ends.append(total + so_far[:-1][ended])
             ids.append(found.values.to_numpy())
             total += so_far[-1]
-        inner = np.setdiff1d(np.concatenate(sentence_ends), np.append(0, text_ends))
+        inner = np.concatenate(sentence_ends)
+        inner = inner[(np.diff(inner, prepend=0) > 0) & (inner != text_ends[np.searchsorted(text_ends, inner)])]
         return Encoded(
             ids=np.insert(np.concatenate(ids), text_ends, end_id),
             text_ends=text_ends + np.arange(1, len(texts) + 1),
             sentence_ends=inner + np.searchsorted(text_ends, inner),
         )
 
-    def _batches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    def _batches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each batch, the byte offsets that bound its pieces and the numbers they are remembered under."""
         start, reach = 0, self._batch_bytes
         while start < len(data):
@@ -162,19 +176,22 @@ class Encoder:
             yield cuts, self._remember(pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers))
             start, reach = cuts[-1], self._batch_bytes
 
-    def _remember(self, pieces: pa.Array) -> pa.Array:
+    def _remember(self, pieces: pa.Array) -> np.ndarray:
         """Encode the pieces that are new, and tell where each stands among the remembered ones."""
-        known = len(self._pieces)
         # Frequent pieces tend to be met first, so the latest are the ones to forget.
-        while self._pieces[:known].nbytes > _REMEMBERED_BYTES:
-            known = known * 3 // 4
-        numbered = pa.concat_arrays([self._pieces[:known], pieces]).dictionary_encode()
-        fresh = [
-            pa.array(self._library(batch.to_pylist()), self._piece_ids.type)
-            for batch in byte_batches(numbered.dictionary[known:], _LIBRARY_CALL_BYTES)
-        ]
-        self._pieces, self._piece_ids = numbered.dictionary, pa.concat_arrays([self._piece_ids[:known], *fresh])
-        return numbered.indices[known:]
+        known = int(np.searchsorted(self._piece_ids.offsets.to_numpy(), _REMEMBERED_TOKENS, side="right")) - 1
+        while len(self._numbers) > known:
+            self._numbers.popitem()
+        numbered = pieces.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._numbers.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = known + np.arange(len(new))
+        calls = runs(np.cumsum(weights(numbered.dictionary)[new]) // _LIBRARY_CALL_BYTES)
+        fresh = [pa.array(self._library(distinct[new[call]].tolist()), self._piece_ids.type) for call in calls]
+        self._piece_ids = pa.concat_arrays([self._piece_ids[:known], *fresh])
+        self._numbers.update(zip(distinct[new], numbers[new].tolist()))
+        return numbers[numbered.indices.to_numpy()]
 
 
 def _word_edges(data: np.ndarray) -> np.ndarray:
@@ -184,6 +201,7 @@ def _word_edges(data: np.ndarray) -> np.ndarray:
     the one white space character that leads into a word.
     """
     space, letter, mark = (is_one_of(data, members) for members in (_SPACE, _ALPHANUMERIC, _CLOSING_MARKS))
+    letter = letter | np.append(False, is_one_of(data[:-1], _LETTER_START) & ~is_one_of(data[1:], _SIGN_END))
     edges = np.zeros(len(data) + 1, bool)
     edges[1:-1] = ((letter[:-1] | mark[:-1]) & space[1:]) | (letter[:-1] & mark[1:])
     edges[:-2] |= space[:-1] & is_one_of(data[1:], _WORD_START)
@@ -203,7 +221,20 @@ def _load_tokenizers(file: bytes) -> tuple[_Library, list[str]]:
     def encode(texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return encode, [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    def encode_byte_level(texts: list[str]) -> list[list[int]]:
+        """A plain word needs no splitting, which is most of the library's time, and goes straight to its model."""
+        merge, is_word = tokenizer.model.tokenize, list(map(_PLAIN_WORD.fullmatch, texts))
+        others = iter(encode([text for text, word in zip(texts, is_word) if not word]))
+        return [
+            [token.id for token in merge(charmap_decode(text.encode(), None, _GLYPHS)[0])] if word else next(others)
+            for text, word in zip(texts, is_word)
+        ]
+
+    special_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    splitter = tokenizer.pre_tokenizer
+    is_plain = isinstance(splitter, ByteLevel) and not splitter.add_prefix_space and tokenizer.normalizer is None
+    is_plain = is_plain and not any(map(_PLAIN_WORD.fullmatch, special_tokens))
+    return encode_byte_level if is_plain else encode, special_tokens
 
 
 def _load_sentencepiece(file: bytes) -> tuple[_Library, list[str]]:

@@ -18,7 +18,7 @@ from affinity.llm.tokens import Encoder, tokenizer_file, with_token_counts
 from tests.llm.samples import assert_passed_through, documents, odd_rows, prose, stored, with_clashes
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
-CHARACTERS = " \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,!'<|7sAéΣ東😀\u0301"
+CHARACTERS = " \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,!'<|7sAéßž×ж#&Σ東😀\u0301"
 FRAGMENTS = [*CHARACTERS, "  ", "\n\n", "'ll", "word", "<|endoftext|>"]
 
 
@@ -49,7 +49,7 @@ def test_only_tokenizers_that_allow_it_get_cut_texts():
 
 
 def test_forgetting_pieces_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 500)
+    monkeypatch.setattr(tokens, "_REMEMBERED_TOKENS", 500)
     text = prose(3000)
     assert encoder(BYTES, 700).encode(pa.array([text]), 0).ids[:-1].tolist() == whole(BYTES)(text)
 
