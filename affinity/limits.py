@@ -52,5 +52,5 @@ TABLE_CHANGE_SETS = Limit("spark.affinity.table.changeSets", 16)
 # The most that a micro-batch takes in, in streams whose result does not depend on the batches.
 BATCH_BYTES = Limit("spark.affinity.stream.batchBytes", 64 << 30)
 
-# Genres are held on the driver and cannot be split, so more than this many are an error.
+# Genres are built into expressions and cannot be split, so more than this many are an error.
 GENRES = Limit("spark.affinity.genres", 100_000)
