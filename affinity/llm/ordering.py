@@ -1,13 +1,14 @@
 """Global order without a single task: running totals, and texts dealt into consecutive ranges."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.arrays import rebatched
-from affinity.functions.hashing import uniform
+from affinity.functions.hashing import bucket, uniform
 from affinity.functions.vectors import literal
 from affinity.llm.frames import unwrapped, wrapped
 from affinity.llm.texts import ROW_BYTES, text_of, weights
@@ -40,20 +41,20 @@ def with_running_total(
 
 
 def in_id_order(documents: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """``range``, ``doc_id`` and ``text`` by ascending id, nulls first and ties by text; one range a partition.
+    """``doc_id``, ``text`` and ``range`` by ascending id with nulls first; one range a partition.
 
     Ranges hold about ``range_bytes`` of text. Unlike Spark's own, they are balanced by bytes rather than rows,
-    and depend on the rows alone, so that a rerun or a retried task cuts them in the same places.
+    and depend on the rows alone, so that a rerun or a retried task cuts them in the same places. An id with
+    more text than that gets several ranges, among which its texts' hashes decide. Within a range, ties go by text.
     """
     rows = documents.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
-    sizes = materialize(rows.select("doc_id", (F.octet_length("text") + ROW_BYTES).alias("size")))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    ranges = task_count(total, range_bytes)
-    drawn = uniform(0, "doc_id") * (total / ranges / _SAMPLES_PER_RANGE) < F.col("size")
-    sample = sizes.where(drawn).select("doc_id").dropna().distinct().toArrow()["doc_id"].sort().to_numpy()
-    bounds = sorted({int(sample[len(sample) * number // ranges]) for number in range(1, ranges) if len(sample)})
+    key = F.struct(F.isnotnull("doc_id").alias("named"), F.coalesce("doc_id", F.lit(0)).alias("id"))
+    sizes = rows.groupBy(key.alias("key")).agg(F.sum(F.octet_length("text") + ROW_BYTES).alias("size"))
+    bounds = _even_bounds(materialize(sizes), range_bytes)
+    passed = _count_leading(bounds, lambda bound: bound < key)
+    reached = _count_leading(bounds, lambda bound: bound <= key)
     return (
-        rows.withColumn("range", _bounds_reached(F.col("doc_id"), bounds))
+        rows.withColumn("range", reached - bucket(F.greatest(reached - passed, F.lit(1)), "text"))
         .repartitionById(len(bounds) + 1, "range")
         .sortWithinPartitions("doc_id", "text")
     )
@@ -64,10 +65,22 @@ def stretches(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[p
     return rebatched(batches, 2 * range_bytes, lambda batch: weights(batch["text"]))
 
 
-def _bounds_reached(key: Column, bounds: list[int]) -> Column:
-    """How many of the ascending ``bounds`` are at most ``key``, by binary search."""
+def _even_bounds(sizes: DataFrame, range_bytes: int) -> list[dict]:
+    """The ``key`` at which each range after the first begins, from a sample drawn in proportion to ``size``."""
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    ranges = task_count(total, range_bytes)
+    spacing = total / ranges / _SAMPLES_PER_RANGE
+    sample = sizes.where(uniform(0, "key") * spacing < F.col("size")).select("key.*", "size").toArrow()
+    sample = sample.sort_by([("named", "ascending"), ("id", "ascending")])
+    so_far = np.cumsum(np.maximum(sample["size"].to_numpy(), spacing))
+    firsts = np.searchsorted(so_far, so_far.max(initial=0) * np.arange(1, ranges) / ranges)
+    return sample.select(["named", "id"]).take(firsts).to_pylist()
+
+
+def _count_leading(bounds: list[dict], holds: Callable[[Column], Column]) -> Column:
+    """For how many of the first ``bounds`` a condition holds, by binary search."""
     steps = literal([1 << bit for bit in reversed(range(len(bounds).bit_length()))], "array<int>")
-    values = literal(bounds, "array<long>")
+    keys = literal(bounds, "array<struct<named boolean, id long>>")
     return F.aggregate(
-        steps, F.lit(0), lambda low, step: F.when(F.get(values, low + step - 1) <= key, low + step).otherwise(low)
+        steps, F.lit(0), lambda low, step: F.when(holds(F.get(keys, low + step - 1)), low + step).otherwise(low)
     )

@@ -96,7 +96,7 @@ def write_token_files(
     files, so any of its file systems will do and a retried task leaves nothing twice.
 
     A null or empty text is the end id alone, and a long one stays whole in one file. Null ids come first and
-    are read back as null. Rows that share an id are all written, in the order of their texts. An empty table
+    are read back as null. Rows that share an id are all written, as ``in_id_order`` ranks them. An empty table
     gives an empty folder. Columns other than ``doc_id`` and ``text`` are ignored, whatever their names.
     """
     worker_encoder = shipped_encoder(documents.sparkSession, tokenizer_path)

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
+# Keeps Spark from merging the partitions of small tables into one.
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 # Names that operators use for their results or while they work, in other types and cases, and a few awkward ones.
 CLASHING = """row key size id range rank origin lane shard SLOT draw score kept reason n_words n_tokens n_chars counts

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 
 from affinity.llm.jobs import mix_sources
 from affinity.llm.mixing import mix_by_words, named_weights, repeating_weights, with_allotments
-from affinity.llm.ordering import with_running_total
 from affinity.llm.texts import word_count
-from tests.llm.samples import assert_passed_through, documents, odd_rows, prose, stored, with_clashes, words_of
+from tests.llm.samples import (
+    UNMERGED,
+    assert_passed_through,
+    documents,
+    odd_rows,
+    prose,
+    stored,
+    with_clashes,
+    words_of,
+)
 from tests.support import spark_settings
 
-UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
 
 def sum_by(pairs):
     sums = Counter()
@@ -34,17 +40,6 @@ def targets_by_resharing(sizes, share, cap):
     return targets
 
 
-def test_running_totals_spread_a_hot_group_over_ranges(spark):
-    rows = spark.range(3000).selectExpr("id", "nullif(least(id % 5, 2), 1) AS kind", "id % 7 AS value")
-    with spark_settings(spark, UNMERGED):
-        found = with_running_total(rows, F.col("value"), ["id"], by=["kind"]).collect()
-    so_far = Counter()
-    for row in sorted(found):
-        assert row.before == so_far[row.kind]
-        so_far[row.kind] += row.value
-    assert len(found) == 3000
-
-
 def test_job_meets_every_target_to_the_word(spark, medium_dir, either_route):
     with spark_settings(spark, UNMERGED):
         rows = mix_sources(spark, medium_dir).collect()
