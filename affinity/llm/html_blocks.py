@@ -135,9 +135,13 @@ class _Scan:
 
 
 def _role_of(tag: str, attributes: str) -> int:
-    """The roles that an element's names tell of. Those of the whole page only describe its layout."""
+    """The roles that an element's tag and names tell of.
+
+    Names of the whole page, and all but the first of an article, only describe it, as in "post has-comments".
+    """
     role = _WORD_BITS.get(tag, 0)
     if attributes and tag not in ("html", "body"):
-        for part in _NAME_PART.findall(" ".join(_NAMING_ATTRIBUTE.findall(attributes))):
+        names = " ".join(_NAMING_ATTRIBUTE.findall(attributes)).split()
+        for part in _NAME_PART.findall(" ".join(names[:1] if role == ROLE_BITS["article"] else names)):
             role |= _WORD_BITS.get(part.lower(), 0)
     return role

@@ -126,7 +126,7 @@ def train(
     sequences: Sequence[np.ndarray],
     labels: Sequence[np.ndarray],
     width: int = 16,
-    steps: int = 400,
+    steps: int = 700,
     batch_size: int = 16,
     learning_rate: float = 0.02,
     weight_decay: float = 0.05,

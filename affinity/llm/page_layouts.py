@@ -49,6 +49,7 @@ class _Composer:
     def __init__(self, words: Sequence[str], random: Random):
         self._words, self._random = words, random
         self._named_share = random.choice([1.0, 1.0, 1.0, 0.7, 0.0])
+        self._uses_tables = self._chance(0.3)
 
     def page(self) -> str:
         beside = [self._parts(0.3, "sidebar"), self._article(), self._parts(0.4, "comments", "sidebar", "form")]
@@ -64,10 +65,12 @@ class _Composer:
     def _article(self) -> str:
         title = self._wanted(self._random.choice(["h1", "h1", "h1", "h2"]), 1, 12) if self._chance(0.85) else ""
         if title and self._named_share == 1 and self._chance(0.2):
-            title = f"<header>{title}</header>"
+            title = self._random.choice([f"<header>{title}</header>", f'<div class="post-header">{title}</div>'])
         tag = "p" if self._chance(0.85) else "div"
         length = self._random.choice([0 if title else 1, 1, 2, 3, 5, 8, 14])
         body = "".join(self._passage(tag) for _ in range(length))
+        if self._chance(0.1):
+            body = f"<section>{body}</section>"
         if self._named_share == 1:
             body += self._parts(0.12, "sidebar", "footer", "comments", "form")
         return self._named("article", title + self._nested(body))
@@ -127,7 +130,7 @@ class _Composer:
     def _named(self, role: str, content: str) -> str:
         """An element around ``content`` that tells its role by tag or class, unless this page is sparing with names."""
         if not self._chance(self._named_share):
-            return f"<table><tr><td>{content}</table>" if self._chance(0.1) else f"<div>{content}</div>"
+            return f"<table><tr><td>{content}</table>" if self._uses_tables else f"<div>{content}</div>"
         names = ROLE_WORDS[role].split()
         if (tags := [name for name in names if name in _ROLE_TAGS]) and self._chance(0.6):
             tag = self._random.choice(tags)
