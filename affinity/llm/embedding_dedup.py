@@ -59,7 +59,7 @@ def near_duplicate_vectors(
     placed = _placed(nodes, search)
     searched = (
         _tiles(placed, 2 * cell_size)
-        .groupBy("round", "length", "cell", "low", "high")
+        .groupBy("trial", "length", "cell", "low", "high")
         .applyInArrow(lambda tile: _search_tile(search, tile), "id long, other_id long, links long")
     )
     forests = materialize(searched.unionByName(_clique_links(placed)))
@@ -113,14 +113,14 @@ def _clique_centres(nodes: DataFrame, threshold: float) -> list[np.ndarray]:
 
 
 def _placed(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Add each vector's ``cells``, one for each round, and its ``clique``."""
+    """Add each vector's ``cells``, one for each trial, and its ``clique``."""
     centres = _clique_centres(nodes, search.threshold)
     # A hair more than the cosine of half the angle, so that rounding admits no pair below the threshold.
     least_cosine = math.cos(math.acos(search.threshold) / 2) + 1e-12
 
     @F.arrow_udf("struct<cells array<long>, clique long>")
     def place(vectors: pa.Array) -> pa.Array:
-        cells, cliques = np.empty((len(vectors), search.rounds), np.int64), np.full(len(vectors), _NO_CLIQUE)
+        cells, cliques = np.empty((len(vectors), search.trials), np.int64), np.full(len(vectors), _NO_CLIQUE)
         for length, (rows, units) in _by_length(vectors).items():
             cells[rows] = search.cells(units)
             for number, centre in enumerate(centres):
@@ -145,8 +145,8 @@ def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
 
     Most cells are one block. In a larger one the largest clique gets blocks of its own, which need not meet each other.
     """
-    cell = ["round", "length", "cell"]
-    rows = placed.select("*", F.size("vector").alias("length"), F.posexplode("cells").alias("round", "cell"))
+    cell = ["trial", "length", "cell"]
+    rows = placed.select("*", F.size("vector").alias("length"), F.posexplode("cells").alias("trial", "cell"))
     clique_size = F.when(F.col("clique") != _NO_CLIQUE, F.struct("count", "clique"))
     sizes = rows.groupBy(*cell, "clique").count().groupBy(cell)
     sizes = sizes.agg(F.sum("count").alias("size"), F.max(clique_size).alias("core"))
@@ -165,16 +165,16 @@ def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
 
 
 def _search_tile(search: CollisionSearch, tile: pa.Table) -> pa.Table:
-    round_number, low, high = (tile[name][0].as_py() for name in ("round", "low", "high"))
+    trial, low, high = (tile[name][0].as_py() for name in ("trial", "low", "high"))
     ids, copies, cliques, blocks = (tile[name].to_numpy() for name in ("id", "copies", "clique", "block"))
     units, queries, candidates = _units(tile["vector"]), np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     passed = search.collisions(units[queries], units[candidates]) >= search.min_collisions
     left, right = np.nonzero(np.triu(passed, 1) if low == high else passed)
     pairs = np.stack([queries[left], candidates[right]])
 
-    # Each link is counted once: by its clique, or else in the first round that brings its ends together.
+    # Each link is counted once: by its clique, or else in the first trial that brings its ends together.
     pairs = pairs[:, np.not_equal(*cliques[pairs]) | (cliques[pairs[0]] == _NO_CLIQUE)]
-    for earlier in arrays.to_matrix(tile["cells"]).T[:round_number]:
+    for earlier in arrays.to_matrix(tile["cells"]).T[:trial]:
         pairs = pairs[:, np.not_equal(*earlier[pairs])]
 
     portions = np.array_split(pairs, pairs.size * units.shape[1] // _VERIFIED_VALUES + 1, axis=1)

@@ -65,18 +65,28 @@ def with_allotments(
 
 
 def mix_by_words(
-    documents: DataFrame, weighting: Weighting, share: float, max_epochs: float, seed: int = 0
+    documents: DataFrame,
+    weighting: Weighting,
+    share: float,
+    max_epochs: float,
+    seed: int = 0,
+    length_column: str | None = None,
 ) -> DataFrame:
     """The mix itself, measured in words: a document's row once for each time that it is taken.
 
-    The ``text`` at a source's cut ends after the last word that the budget has room for. All other texts stay
-    whole, however long. Null texts have no words; everything else is as in ``with_allotments``.
+    The ``text`` at a source's cut ends after the last word that the budget has room for, and its
+    ``length_column``, if one is named, is corrected. All other rows stay as they are, however long their texts. Null
+    texts have no words; everything else is as in ``with_allotments``.
     """
     rows = _allot(documents, word_count("text"), weighting, share, max_epochs, seed)
     epochs = F.col("copies") + (F.col("extra") > 0).cast("long")
     repeated = rows.withColumn("epoch", F.explode(F.when(epochs > 0, F.sequence(F.lit(0), epochs - 1))))
     cut_short = F.when(F.col("epoch") == F.col("copies"), first_words("row.text", F.col("extra")))
-    return unwrapped(repeated.withColumn("text", cut_short.otherwise(F.col("row.text"))), "text")
+    row = F.col("row").withField("text", F.coalesce(cut_short, "row.text"))
+    if length_column:
+        length = F.length(cut_short).cast(documents.schema[length_column].dataType)
+        row = row.withField(length_column, F.coalesce(length, F.col("row")[length_column]))
+    return unwrapped(repeated.withColumn("row", row))
 
 
 def _allot(

@@ -6,7 +6,7 @@ projections and others on few, and the binomial law says what count to demand fo
 Zhang, Fang and Ng, "Query-aware locality-sensitive hashing for approximate nearest neighbor search", 2015).
 
 A window holds a fixed share of all vectors, so counting over a whole table would be quadratic. It is done within
-*cells* instead, which are cut by the signs of further projections, in as many independent *rounds* as it takes
+*cells* instead, which are cut by the signs of further projections, in as many independent *trials* as it takes
 for a close pair to share a cell in one of them.
 """
 
@@ -28,7 +28,7 @@ class CollisionSearch:
     half_window: float
     min_collisions: int
     cell_bits: int
-    rounds: int
+    trials: int
     seed: int
 
     @classmethod
@@ -45,14 +45,14 @@ class CollisionSearch:
         min_collisions = int(np.searchsorted(np.cumsum(chances), miss, side="right"))
         cell_bits = max(math.ceil(math.log2(max(cells, 1))), _LEAST_CELL_BITS)
         same_cell = (1 - math.acos(threshold) / math.pi) ** cell_bits
-        rounds = math.ceil(math.log(miss) / math.log1p(-same_cell))
+        trials = math.ceil(math.log(miss) / math.log1p(-same_cell))
         half_window = _WINDOW_SPREADS * math.sqrt(2 - 2 * threshold)
-        return cls(threshold, projections, half_window, min_collisions, cell_bits, rounds, seed)
+        return cls(threshold, projections, half_window, min_collisions, cell_bits, trials, seed)
 
     def cells(self, units: np.ndarray) -> np.ndarray:
-        """Each unit vector's cell in each round."""
-        signs = self._project(units, self.rounds * self.cell_bits, stream=0) > 0
-        return signs.reshape(len(units), self.rounds, self.cell_bits) @ (1 << np.arange(self.cell_bits))
+        """Each unit vector's cell in each trial."""
+        signs = self._project(units, self.trials * self.cell_bits, stream=0) > 0
+        return signs.reshape(len(units), self.trials, self.cell_bits) @ (1 << np.arange(self.cell_bits))
 
     def collisions(self, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """For each query and candidate, on how many projections the candidate is in the query's window."""

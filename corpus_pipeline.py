@@ -10,7 +10,6 @@ computed twice and a lost executor costs only its running tasks.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from affinity.llm.corpus import Corpus
 from affinity.llm.jobs import MIX_MAX_EPOCHS, MIX_SHARE, MIX_WEIGHTS, TRAINING_TOKENIZER
@@ -52,8 +51,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A repeated document keeps its id. The one at a source's cut is shortened, and its ``n_chars`` with it.
     """
-    mixed = mix_by_words(docs, repeating_weights(MIX_WEIGHTS), MIX_SHARE, MIX_MAX_EPOCHS)
-    return mixed.withColumn("n_chars", F.length("text").cast("long"))
+    return mix_by_words(docs, repeating_weights(MIX_WEIGHTS), MIX_SHARE, MIX_MAX_EPOCHS, length_column="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
