@@ -19,7 +19,7 @@ from affinity.functions.vectors import literal
 from affinity.llm.frames import unwrapped, wrapped
 from affinity.llm.urns import hypergeometric
 from affinity.operators.joins import broadcast_if_small
-from affinity.runtime import materialize, with_room_for
+from affinity.runtime import MOST_TASKS, materialize, with_room_for
 
 # ``monotonically_increasing_id`` numbers the rows of a partition in its lowest 33 bits.
 _RANK_MASK = (1 << 33) - 1
@@ -45,7 +45,7 @@ def shuffle_into_shards(frame: DataFrame, shards: int, seed: int = 0) -> DataFra
     )
     counts = dict(ranked.groupBy("origin").count().collect())
     sizes = [counts.get(origin, 0) for origin in range(max(counts, default=0) + 1)]
-    lanes_per_shard = math.ceil(len(sizes) / shards)
+    lanes_per_shard = math.ceil(min(len(sizes), MOST_TASKS) / shards)
     lanes, total = shards * lanes_per_shard, sum(sizes)
 
     dealt = _deal(ranked, communication_matrix(frame.sparkSession, sizes, lanes, seed), sizes, lanes)
@@ -97,8 +97,9 @@ def _draw_from_lanes(held: Column, width: int, draws: Column, key: Column) -> Co
         def drawn_before(lane: Column, place: Column) -> Column:
             coarse = F.shiftright(place, 1)
             balls, good = held[lane + step] - held[lane - step], held[lane] - held[lane - step]
-            between = hypergeometric(balls, good, drawn[coarse + 1] - drawn[coarse], F.xxhash64(key, lane))
-            return drawn[coarse] + F.when(place % 2 == 1, between).otherwise(0)
+            left_to_draw = F.when(place % 2 == 1, drawn[coarse + 1] - drawn[coarse])
+            between = hypergeometric(balls, good, left_to_draw, F.xxhash64(key, lane))
+            return drawn[coarse] + F.when(left_to_draw > 0, between).otherwise(0)
 
         return F.transform(F.sequence(F.lit(0), F.lit(width), step), drawn_before)
 
