@@ -1,6 +1,6 @@
 """Global order without a single task: running totals, and texts dealt into consecutive ranges."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -60,9 +60,9 @@ def in_id_order(documents: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFra
     )
 
 
-def stretches(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[pa.Table]:
-    """A partition of ``in_id_order`` as one table, or as several if it is much larger than was planned."""
-    return rebatched(batches, 2 * range_bytes, lambda batch: weights(batch["text"]))
+def stretches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows in tables with about ``size`` bytes of ``text``."""
+    return rebatched(batches, size, lambda batch: weights(batch["text"]))
 
 
 def _even_bounds(sizes: DataFrame, range_bytes: int) -> list[dict]:

@@ -20,6 +20,7 @@ from affinity.llm.tokens import Encoded, id_strings, shipped_encoder
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _SEQUENCE_BITS = 32
+_STRETCH_BYTES = 4 << 20
 # Into how many steps a window is divided when an overlong sentence is offered places for a cut.
 _FORCED_STEPS = 64
 
@@ -63,8 +64,8 @@ def pack_in_order(
     ``doc_tokens``, which end with ``end_id``. It lies at ``offset`` in sequence ``sequence_id``. Sequence ids
     ascend with ``doc_id`` but are not consecutive.
 
-    The texts are shuffled once, into ranges of about ``range_bytes``. Each range is packed optimally and starts a
-    new sequence, which costs less than one window of padding in millions of tokens.
+    The texts are shuffled once, into ranges of about ``range_bytes``. A task packs its range a few megabytes at
+    a time, each optimally and from a new sequence, which costs less than one window of padding in a million tokens.
 
     A null or empty text is the end id alone, and a long one takes as many sequences as it needs. Null ids
     come first. Rows that share an id are all packed, in the order of their texts. An empty table gives no
@@ -74,7 +75,7 @@ def pack_in_order(
 
     def pack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = 0
-        for rows in stretches(batches, range_bytes):
+        for rows in stretches(batches, _STRETCH_BYTES):
             stream = worker_encoder().encode(rows["text"].combine_chunks(), end_id)
             cuts = cheapest_cuts(*windows.places(stream), windows.length)
             first_sequence = (rows["range"][0].as_py() << _SEQUENCE_BITS) + sequences

@@ -11,7 +11,7 @@ ends in a line feed. All numbers are little-endian. The sections are:
 6. and on, for each level, its chunks, its continuation bitmap (uint64) and its rank directory (uint32).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity import limits
+from affinity.functions.arrays import ArrowColumn
 from affinity.llm import addressable_codes
 from affinity.llm.addressable_codes import Level
 from affinity.llm.ordering import RANGE_BYTES, in_id_order, stretches, with_running_total
-from affinity.llm.tokens import Encoded, id_strings, shipped_encoder
+from affinity.llm.tokens import BATCH_BYTES, Encoded, id_strings, shipped_encoder
 from affinity.operators.joins import broadcast_if_small
 
 MAGIC = b"TOKDAC01"
@@ -33,19 +34,21 @@ _VOLUMES_PER_RANGE = 1_000_000
 
 @dataclass(frozen=True)
 class TokenFile:
-    doc_ids: pa.Array
+    doc_ids: ArrowColumn
     bounds: np.ndarray
     vocabulary: np.ndarray
     levels: list[Level]
 
     @classmethod
-    def of(cls, doc_ids: pa.Array, stream: Encoded) -> "TokenFile":
-        numbered = pa.array(stream.ids).dictionary_encode()
-        numbers = numbered.indices.to_numpy()
-        by_frequency = np.argsort(-np.bincount(numbers), kind="stable")
-        places = np.argsort(by_frequency).astype(np.uint32)[numbers]
-        vocabulary = numbered.dictionary.to_numpy()[by_frequency]
-        return cls(doc_ids, np.append(0, stream.text_ends), vocabulary, addressable_codes.encode(places))
+    def of(cls, doc_ids: ArrowColumn, parts: Sequence[Encoded]) -> "TokenFile":
+        """From the documents' tokens in consecutive parts, which are never copied in full width."""
+        id_count = max(int(part.ids.max()) for part in parts) + 1
+        counts = sum(np.bincount(part.ids, minlength=id_count) for part in parts)
+        by_frequency = np.argsort(-counts, kind="stable").astype(np.uint32)
+        places = np.argsort(by_frequency).astype(np.min_scalar_type(id_count))
+        levels = addressable_codes.encode(np.concatenate([places[part.ids] for part in parts]))
+        bounds = np.concatenate([[0], *(np.diff(part.text_ends, prepend=0) for part in parts)]).cumsum()
+        return cls(doc_ids, bounds, by_frequency[: np.count_nonzero(counts)], levels)
 
     @classmethod
     def open(cls, path: str) -> "TokenFile":
@@ -102,11 +105,11 @@ def write_token_files(
     worker_encoder = shipped_encoder(documents.sparkSession, tokenizer_path)
 
     def encode_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, rows in enumerate(stretches(batches, range_bytes)):
-            stream = worker_encoder().encode(rows["text"].combine_chunks(), end_id)
-            content = TokenFile.of(rows["doc_id"].combine_chunks(), stream).to_bytes()
+        for number, rows in enumerate(stretches(batches, 2 * range_bytes)):
+            parts = (part["text"].combine_chunks() for part in stretches(rows.to_batches(), 2 * BATCH_BYTES))
+            file = TokenFile.of(rows["doc_id"], [worker_encoder().encode(texts, end_id) for texts in parts])
             volume = rows["range"][0].as_py() * _VOLUMES_PER_RANGE + number
-            yield pa.record_batch({"volume": [volume], "n_tokens": [len(stream.ids)], "content": [content]})
+            yield pa.record_batch({"volume": [volume], "n_tokens": file.bounds[-1:], "content": [file.to_bytes()]})
 
     files = in_id_order(documents, range_bytes).mapInArrow(encode_range, "volume long, n_tokens long, content binary")
     # Spark has no binary sink, but its text sink writes a value's bytes unchanged and adds only the line feed.

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,10 +26,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 from affinity.functions.arrays import list_lengths, runs
 from affinity.llm.texts import is_one_of, text_of, utf8_bytes, weights
 
-BATCH_BYTES = 4 << 20
-_LIBRARY_CALL_BYTES = 256 << 10
-# Pieces are remembered up to so many tokens in all, which takes about 120 MB.
-_REMEMBERED_TOKENS = 3_500_000
+BATCH_BYTES = 2 << 20
+_LIBRARY_CALL_BYTES = 64 << 10
+# Pieces are remembered up to so many tokens in all, and found through so many slots: about 40 MB together.
+_REMEMBERED_TOKENS, _SLOTS = 3_000_000, 1 << 22
 
 _SPACE = string.whitespace.encode()
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
@@ -113,8 +114,8 @@ class Encoder:
     def __init__(self, file: bytes, suffix: str, batch_bytes: int = BATCH_BYTES):
         self._library, special_tokens = _LIBRARIES[suffix](file)
         self._batch_bytes = batch_bytes
-        self._numbers: dict[str, int] = {}
-        self._piece_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._pieces, self._piece_ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
+        self._slots = np.zeros(_SLOTS, np.int32)
         awkward = [*special_tokens, *_CLOSING_MARKS.decode()]
         probes = [_PROBE, *(f"a{part}b {part} é{part}{part} c.\n\n{part}\n\nd" for part in awkward)]
         self.cuts_texts = True
@@ -143,7 +144,7 @@ class Encoder:
         text_ends = np.zeros(len(texts), np.int64)
         for cuts, pieces in self._batches(data, offsets):
             found = self._piece_ids.take(pieces)
-            so_far, starts = found.offsets.to_numpy(), cuts[:-1]
+            so_far, starts = found.offsets.to_numpy().astype(np.int64), cuts[:-1]
             text_ends += so_far[np.searchsorted(cuts, offsets[1:].clip(cuts[0], cuts[-1]))]
             first, previous = data[starts], data[starts - 1]
             ended = (first == ord("\n")) | (is_one_of(previous, b".!?") & is_one_of(first, _SPACE))
@@ -177,20 +178,23 @@ class Encoder:
             start, reach = cuts[-1], self._batch_bytes
 
     def _remember(self, pieces: pa.Array) -> np.ndarray:
-        """Encode the pieces that are new, and tell where each stands among the remembered ones."""
+        """Encode the pieces that are new, and tell where each stands among the remembered ones.
+
+        A piece's hash names a slot that says where to look. If another piece is there, this one counts as new.
+        """
         # Frequent pieces tend to be met first, so the latest are the ones to forget.
-        known = int(np.searchsorted(self._piece_ids.offsets.to_numpy(), _REMEMBERED_TOKENS, side="right")) - 1
-        while len(self._numbers) > known:
-            self._numbers.popitem()
+        known = int(np.searchsorted(self._piece_ids.offsets.to_numpy(), np.int32(_REMEMBERED_TOKENS), "right")) - 1
         numbered = pieces.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self._numbers.get, distinct, repeat(-1)), np.int64, len(distinct))
-        new = np.flatnonzero(numbers < 0)
-        numbers[new] = known + np.arange(len(new))
-        calls = runs(np.cumsum(weights(numbered.dictionary)[new]) // _LIBRARY_CALL_BYTES)
-        fresh = [pa.array(self._library(distinct[new[call]].tolist()), self._piece_ids.type) for call in calls]
+        distinct = numbered.dictionary.cast(pa.string())
+        texts = distinct.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, texts), np.int64, len(texts)) % _SLOTS
+        numbers = self._slots[slots].clip(max=known - 1)
+        new = np.flatnonzero(pc.not_equal(self._pieces.take(numbers), distinct))
+        self._slots[slots[new]] = numbers[new] = known + np.arange(len(new))
+        calls = runs(np.cumsum(weights(distinct)[new]) // _LIBRARY_CALL_BYTES)
+        fresh = [pa.array(self._library(texts[new[call]].tolist()), self._piece_ids.type) for call in calls]
         self._piece_ids = pa.concat_arrays([self._piece_ids[:known], *fresh])
-        self._numbers.update(zip(distinct[new], numbers[new].tolist()))
+        self._pieces = pa.concat_arrays([self._pieces[:known], distinct.take(new)])
         return numbers[numbered.indices.to_numpy()]
 
 

@@ -26,7 +26,7 @@ def test_codes_round_trip_in_bulk_and_at_random(size, bits):
 
 def test_damaged_files_and_stray_positions_are_refused():
     stream = Encoded(np.arange(1000, dtype=np.uint32), np.array([1000]), np.array([]))
-    content = TokenFile.of(pa.array([7]), stream).to_bytes()
+    content = TokenFile.of(pa.array([7]), [stream]).to_bytes()
     assert TokenFile.parse(content).tokens_at([999, 0]).tolist() == [999, 0]
     for damaged in (b"", b"x" + content, content[:12], content[:-9]):
         with pytest.raises(ValueError):
