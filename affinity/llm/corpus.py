@@ -27,7 +27,7 @@ class Corpus:
 
     @property
     def labels(self) -> DataFrame:
-        return self._read("labels", "doc_id long, quality int, toxic int")
+        return self._read("labels", "doc_id long, quality long, toxic long")
 
     @property
     def training_labels(self) -> DataFrame:

@@ -42,6 +42,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _NAMING_ATTRIBUTE = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# A number beyond all characters, which Python would refuse to even read once it has thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -95,7 +97,7 @@ class _Scan:
         self._parts, self._linked, self._in_link = [], 0, False
 
     def add_text(self, raw: str) -> None:
-        self._parts.append(text := html.unescape(raw))
+        self._parts.append(text := html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
         self._linked += len(text) * self._in_link
 
     def open(self, tag: str, attributes: str) -> None:

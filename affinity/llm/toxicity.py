@@ -22,7 +22,6 @@ SAMPLE_SIZE = 20_000
 
 # A new term needs this share of its uses in toxic texts, and this log-likelihood ratio against a coincidence.
 _MIN_PRECISION, _MIN_EVIDENCE = 0.7, 12.0
-_CANDIDATES = 5000
 # The probability that a new term starts from, and how many documents that or a seed's own is worth.
 _NEW_TERM_PRIOR, _PRIOR_DOCUMENTS = 0.2, 2
 # A toxic text tends to hold several insults, so each gets only part of the blame. A clean one clears it in full.
@@ -55,12 +54,15 @@ def drop_toxic(
     return documents.where(_verdict(lexicon).score < threshold)
 
 
-def learn_lexicon(documents: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE) -> dict[str, float]:
+def learn_lexicon(
+    documents: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE, max_terms: int = 5000
+) -> dict[str, float]:
     """Insults and their stems, each with the probability that it alone gets a text labelled ``toxic``.
 
-    Terms are counted in at most ``sample_size`` labelled documents. The seed insults are reweighed by their
-    counts. Other terms are tried from the most telling down, and each joins only for toxic documents that none before
-    it explains; so the harmless words of a much-copied toxic text stay out. Without labels the seeds are returned.
+    Terms are counted in at most ``sample_size`` labelled documents, and the ``max_terms`` most telling are looked
+    at further. The seed insults are reweighed by their counts. Any other term joins only for toxic documents that no
+    better one explains, so the harmless words of a much-copied toxic text stay out. Without labels there are just
+    the seeds.
     """
     words = F.regexp_extract_all(F.replace(F.lower(text_of("text")), F.lit("’"), F.lit("'")), F.lit(WORD_PATTERN), 0)
     sample = labelled_sample(documents, labels, "toxic", sample_size)
@@ -79,7 +81,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, sample_size: int = SA
     )
     seed, evidence = F.col("term").isin(*SEED_INSULTS), _evidence((toxic + 1) / (toxic + clean + 2))
     telling = (evidence >= _MIN_EVIDENCE) & (F.col("toxic") >= _MIN_PRECISION * (F.col("toxic") + F.col("clean")))
-    candidates = term_counts.where(seed | telling).orderBy(seed.desc(), evidence.desc(), "term").limit(_CANDIDATES)
+    candidates = term_counts.where(seed | telling).orderBy(seed.desc(), evidence.desc(), "term").limit(max_terms)
     holder = bucket(_BITMAP_BITS, "doc_id")
     profiles = (
         uses.withColumn("term", _terms_of("word"))

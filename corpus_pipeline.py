@@ -4,6 +4,9 @@ Toxic and low-quality documents go, then all but one of each group of near dupli
 sources' target weights and packed. Each stage's result is written as Parquet and read by the next, so no stage is
 computed twice and a lost executor costs only its running tasks.
 
+Every stage reads texts to their end, takes nulls in any column, and leaves an empty table empty. All but the last
+return the columns that they were given, whatever further ones there are; the last reads only ``doc_id`` and ``text``.
+
     python corpus_pipeline.py DATA_DIR OUT_DIR
 """
 
@@ -42,7 +45,10 @@ def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of close fingerprints. Repeated rows are such a group."""
+    """Keep one row, that with the least id, of each group of close fingerprints.
+
+    Repeated rows are such a group, and so are all texts without words. Among equal ids the text's hash decides.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -59,7 +65,6 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return with_checksums(pack_in_order(docs, tokenizer_file(TRAINING_TOKENIZER)))
 
 
-# Every stage reads whole texts and leaves an empty table empty. All but the last pass any further column through.
 STAGES = [
     ("toxicity", remove_toxic),
     ("quality", remove_low_quality),

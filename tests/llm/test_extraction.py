@@ -52,6 +52,7 @@ def labeller(spark, small_dir):
         ("<div title='a>b' lang=it's>1 < 2</i></p>rest<a href=", ["1 < 2", "rest"]),
         ("<?xml?><!DOCTYPE html><svg/><svg><text>x</text></svg>a<select>b<script>never closed", ["ab"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d<!-- never closed", ["a", "b", "c", "d"]),
+        pytest.param(f"&#xD800;&#{'9' * 5000};", ["\ufffd\ufffd"], id="impossible characters"),
     ],
 )
 def test_blocks(page, texts):
