@@ -5,14 +5,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class Corpus:
-    """A folder of Parquet tables named ``<table>.parquet``, each a file or a folder of files."""
+    """A folder of Parquet tables named ``<table>.parquet``, each a file or a folder of files.
+
+    Spark hands rows to Python up to 64 MB at a time, and both sides hold several copies of that outside the heap.
+    So opening a corpus makes those batches small, unless the session has sized them itself.
+    """
 
     spark: SparkSession
     data_dir: str
 
+    def __post_init__(self):
+        if self.spark.conf.get(_BATCH_SETTING, None) is None:
+            self.spark.conf.set(_BATCH_SETTING, "4m")
+
     @property
     def documents(self) -> DataFrame:
         return self._read("documents", "doc_id long, text string, lang string, source string, n_chars long")

@@ -34,10 +34,11 @@ def learn_quality_rules(documents: DataFrame, labels: DataFrame, sample_size: in
     They are learned from the texts that pass the base rules, since only those reach them. Without examples of
     both labels there are no rules.
     """
-    sample = _judged(labelled_sample(documents, labels, "quality", sample_size), ()).where("kept")
+    sample = _judged(labelled_sample(documents, labels, "quality", sample_size), ())
     features = _features(F.struct(*COUNTS))
-    measured = sample.select("row.doc_id", "row.label", *(value.alias(name) for name, value in features.items()))
-    examples = measured.toArrow().sort_by("doc_id").to_pandas()
+    measured = sample.withColumns(features).select("row.doc_id", "row.label", "kept", *features)
+    # Filtering in Spark would count every text twice, once for the filter and once for the features.
+    examples = measured.toArrow().sort_by("doc_id").to_pandas().query("kept")
     return learn_rules(examples[list(features)], ~examples["label"])
 
 

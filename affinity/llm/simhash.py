@@ -85,7 +85,8 @@ def close_links(fingerprints: DataFrame, max_distance: int, shard_size: int = SH
     shards = max(task_count(fingerprints.count(), shard_size), core_count(fingerprints.sparkSession))
     sample = bounded_sample(fingerprints, _SAMPLES_PER_SHARD * shards).toArrow()
     tree = grow_shards(np.sort(_unsigned(sample)), range(shards))
-    return (
+    # Stored, since a further Python step in the same stage would leave every executor with twice the workers.
+    return materialize(
         fingerprints.mapInArrow(partial(_deal, tree, max_distance, shard_size), "shard int, visits boolean, id long")
         .repartitionById(shards, "shard")
         .sortWithinPartitions("visits")

@@ -38,11 +38,18 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
 
     @F.arrow_udf(result_type)
     def on_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(batch) for batch in _byte_batches(texts, _BATCH_BYTES)])
+        results = pa.concat_arrays([compute(batch) for batch in _byte_batches(texts, _BATCH_BYTES)])
+        release_memory()
+        return results
 
     return lambda column: on_texts(text_of(column))
 
 
+def release_memory() -> None:
+    """Return what Arrow has freed to the system. A long-lived worker would keep it, at its executor's expense."""
+    pa.default_memory_pool().release_unused()
+
+
 def weights(texts: ArrowColumn) -> np.ndarray:
     return pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
 

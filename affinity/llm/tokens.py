@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from affinity.functions.arrays import list_lengths, runs
-from affinity.llm.texts import is_one_of, text_of, utf8_bytes, weights
+from affinity.llm.texts import is_one_of, release_memory, text_of, utf8_bytes, weights
 
 BATCH_BYTES = 2 << 20
 _LIBRARY_CALL_BYTES = 64 << 10
@@ -176,6 +176,7 @@ class Encoder:
             buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
             yield cuts, self._remember(pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers))
             start, reach = cuts[-1], self._batch_bytes
+            release_memory()
 
     def _remember(self, pieces: pa.Array) -> np.ndarray:
         """Encode the pieces that are new, and tell where each stands among the remembered ones.
