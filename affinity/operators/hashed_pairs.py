@@ -21,22 +21,25 @@ from pyspark.sql import functions as F
 
 from affinity import limits
 from affinity.functions import arrays
-from affinity.functions.measures import SCORE_DECIMALS, close_matches
-from affinity.functions.vectors import dot, is_nonzero
+from affinity.functions.measures import COSINE
+from affinity.functions.vectors import is_nonzero
 from affinity.operators.joins import broadcast_if_small, lookup
 from affinity.operators.tiles import Tile, triangle
 from affinity.runtime import materialize, with_room_for
 
-BUCKET_SIZE = 512
+# In buckets of this size, shipping a vector costs about as much as comparing it.
+BUCKET_SIZE = 1600
 
 _FEWEST_BUCKETS = 16
 _MOST_DIRECTIONS = 256
 _TRIALS = 20_000
+_SCREENED_ROWS = 128
+_PAIRS_PER_BATCH = 10_000
 # Near copies meet under every hash. Vectors carry their first few along, so that such pairs are listed once.
 _REMEMBERED_HASHES = 8
 # More than rounding two unit vectors to half precision can change their dot product.
 _HALF_PRECISION_SLACK = 2e-3
-_HASHED = "id long, unit array<double>, sketch binary, firsts binary, hashes array<long>"
+_HASHED = "id long, exact binary, sketch binary, firsts binary, hashes array<long>"
 
 
 class Hashing(NamedTuple):
@@ -67,11 +70,9 @@ def approximate_pairs(
 
     members = hashed.select("id", "sketch", "firsts", F.posexplode("hashes").alias("table", "group"))
     met = triangle(members).apply(partial(_screen, threshold), "id long, other_id long").distinct()
-    units = broadcast_if_small(hashed.select("id", "unit"), count * (8 * rank + limits.ROW_OVERHEAD_BYTES))
-    both = lookup(lookup(met, units, "id"), units.toDF("other_id", "other_unit"), "other_id")
-    # Rounded as numpy does it, which is many times faster than Spark's decimal rounding.
-    similarity = F.rint(dot("unit", "other_unit", range(rank)) * 10**SCORE_DECIMALS) / 10**SCORE_DECIMALS
-    return both.select("id", "other_id", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+    exact = broadcast_if_small(hashed.select("id", "exact"), count * (8 * rank + limits.ROW_OVERHEAD_BYTES))
+    both = lookup(lookup(met, exact, "id"), exact.toDF("other_id", "other_exact"), "other_id")
+    return both.mapInArrow(partial(_score, threshold), "id long, other_id long, similarity double")
 
 
 def choose_hashing(buckets: float, rank: int, threshold: float, recall: float) -> Hashing:
@@ -88,16 +89,17 @@ def choose_hashing(buckets: float, rank: int, threshold: float, recall: float) -
 
 def _add_hashes(hashing: Hashing, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        units, random = arrays.unit_rows(arrays.to_matrix(batch["features"])), np.random.default_rng(seed)
-        points, buckets = units.astype(np.float32), np.tile(np.arange(hashing.tables), (len(units), 1))
+        matrix, random = arrays.to_matrix(batch["features"]), np.random.default_rng(seed)
+        points = arrays.unit_rows(matrix).astype(np.float32)
+        buckets = np.tile(np.arange(hashing.tables), (len(points), 1))
         for table, _ in np.ndindex(hashing.tables, hashing.depth):
             choice = _closest_direction(points, hashing.directions, random)
             buckets[:, table] = buckets[:, table] * 2 * hashing.directions + choice
         yield pa.record_batch(
             {
                 "id": batch["id"].cast(pa.int64()),
-                "unit": arrays.to_vectors(units),
-                "sketch": arrays.pack(units, np.float16),
+                "exact": arrays.pack(matrix, np.float64),
+                "sketch": arrays.pack(points, np.float16),
                 "firsts": arrays.pack(buckets[:, :_REMEMBERED_HASHES], np.uint32),
                 "hashes": arrays.to_vectors(buckets),
             }
@@ -107,13 +109,31 @@ def _add_hashes(hashing: Hashing, seed: int, batches: Iterator[pa.RecordBatch])
 def _screen(threshold: float, tile: Tile) -> Iterator[pa.RecordBatch]:
     """The tile's pairs that may be similar, but for those that an earlier hash is known to have brought together."""
     sides = tile.queries, tile.candidates
-    sketches = (arrays.unpack(side["sketch"], np.float16).astype(np.float32) for side in sides)
-    firsts = [arrays.unpack(side["firsts"], np.uint32).T[: side["table"][0].as_py()] for side in sides]
-    for found in close_matches(*sketches, threshold - _HALF_PRECISION_SLACK, later_only=tile.diagonal):
-        for of_queries, of_candidates in zip(*firsts):
-            found = found.take(of_queries[found.query] != of_candidates[found.candidate])
-        ends = [side["id"].to_numpy()[rows] for side, rows in zip(sides, found)]
-        yield pa.record_batch({"id": np.minimum(*ends), "other_id": np.maximum(*ends)})
+    queries, candidates = (arrays.unpack(side["sketch"], np.float16).astype(np.float32) for side in sides)
+    firsts = [arrays.unpack(side["firsts"], np.uint32)[:, : side["table"][0].as_py()] for side in sides]
+    query_ids, candidate_ids = (side["id"].to_numpy() for side in sides)
+
+    def found() -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(queries), _SCREENED_ROWS):
+            skipped = start if tile.diagonal else 0
+            cosines = queries[start : start + _SCREENED_ROWS] @ candidates[skipped:].T
+            hits = np.flatnonzero(cosines >= threshold - _HALF_PRECISION_SLACK)
+            query, candidate = start + hits // cosines.shape[1], skipped + hits % cosines.shape[1]
+            is_new = (firsts[0][query] != firsts[1][candidate]).all(axis=1)
+            if tile.diagonal:
+                is_new &= query < candidate
+            ends = query_ids[query[is_new]], candidate_ids[candidate[is_new]]
+            yield pa.record_batch({"id": np.minimum(*ends), "other_id": np.maximum(*ends)})
+
+    for pairs in arrays.rebatched(found(), _PAIRS_PER_BATCH):
+        yield from pairs.combine_chunks().to_batches()
+
+
+def _score(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pairs in arrays.rebatched(batches, _PAIRS_PER_BATCH):
+        scores = COSINE.score(*(arrays.unpack(pairs[name], np.float64) for name in ("exact", "other_exact")))
+        scored = pairs.select(["id", "other_id"]).append_column("similarity", [scores])
+        yield from scored.filter(scores >= threshold).to_batches()
 
 
 def _chance_of_same_direction(directions: int, rank: int, cosine: float) -> float:

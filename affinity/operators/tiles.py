@@ -152,7 +152,8 @@ class _Shape:
         if keys:
             # Small groups make small tiles, and a task works through several of those in turn.
             full_tile = limits.TILE_QUERIES.of(spark) + limits.TILE_CANDIDATES.of(spark)
-            tasks = min(tasks, max(2 * core_count(spark), math.ceil(shipped / full_tile)))
+            cores = core_count(spark)
+            tasks = min(tasks, cores * max(2, round(shipped / full_tile / cores)))
         if keys and large_bytes:
             grids = per_group.where(is_large).select(*keys, "rows", "cols")
             large_groups = broadcast_if_small(grids, large_bytes)

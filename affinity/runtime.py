@@ -71,7 +71,7 @@ def with_room_for(frame: DataFrame, copies: int) -> DataFrame:
     Spark sizes tasks by what they read, which says nothing about how much an explode makes them write.
     """
     tasks = task_count(copies, limits.COPIED_ROWS.of(frame.sparkSession))
-    return frame.repartition(tasks) if tasks > 1 else frame
+    return frame.repartition(max(tasks, core_count(frame.sparkSession))) if tasks > 1 else frame
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
