@@ -10,7 +10,6 @@ import re
 import string
 from codecs import charmap_decode
 from collections.abc import Callable, Iterator
-from itertools import repeat
 from pathlib import Path
 from typing import NamedTuple
 

@@ -4,7 +4,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from affinity.llm.jobs import mix_sources
 from affinity.llm.mixing import mix_by_words, named_weights, repeating_weights, with_allotments
