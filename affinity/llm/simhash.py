@@ -70,12 +70,13 @@ def drop_near_duplicates(
     Among rows of one id the text's hash decides, and of rows equal in both any one stays.
     """
     grouped = _with_leaders(documents, shingle_words, max_distance, shard_size)
-    leaders = materialize(grouped.where(F.col("member") == F.col("leader")).groupBy("member").count())
-    size, most_rows = leaders.agg(F.count("*"), F.max("count")).first()
-    wanted = broadcast_if_small(leaders.select("member"), 2 * size * limits.ROW_OVERHEAD_BYTES)
-    kept = lookup(wrapped(documents, member=_identity()), wanted, "member", "left_semi")
+    leads = F.col("leads")
+    members = materialize(grouped.groupBy("member", (F.col("member") == F.col("leader")).alias("leads")).count())
+    losers, repeats = members.agg(F.count_if(~leads), F.count_if(leads & (F.col("count") > 1))).first()
+    unwanted = broadcast_if_small(members.where(~leads).select("member"), 3 * losers * limits.ROW_OVERHEAD_BYTES)
+    kept = lookup(wrapped(documents, member=_identity()), unwanted, "member", "left_anti")
     # Telling equal rows apart takes a shuffle of the texts, which is spared where there are none.
-    return unwrapped(kept if most_rows == 1 else kept.dropDuplicates(["member"]))
+    return unwrapped(kept.dropDuplicates(["member"]) if repeats else kept)
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, shard_size: int = SHARD_FINGERPRINTS) -> DataFrame:
