@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity import limits
-from affinity.functions.arrays import ArrowColumn
+from affinity.functions.arrays import ArrowColumn, runs
 from affinity.llm import addressable_codes
 from affinity.llm.addressable_codes import Level
 from affinity.llm.ordering import RANGE_BYTES, in_id_order, stretches, with_running_total
@@ -30,6 +30,7 @@ from affinity.operators.joins import broadcast_if_small
 
 MAGIC = b"TOKDAC01"
 _VOLUMES_PER_RANGE = 1_000_000
+_TOKENS_PER_BATCH = 500_000
 
 
 @dataclass(frozen=True)
@@ -137,7 +138,8 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, content in zip(batch["start"].to_pylist(), batch["content"]):
             file = TokenFile.parse(content.as_buffer())
             places = {"doc_id": file.doc_ids, "start": start + file.bounds[:-1], "n_tokens": np.diff(file.bounds)}
-            yield pa.record_batch({**places, "ids": id_strings(file.tokens(), file.bounds)})
+            rows = pa.record_batch({**places, "ids": id_strings(file.tokens(), file.bounds)})
+            yield from (rows[run] for run in runs(file.bounds[:-1] // _TOKENS_PER_BATCH))
 
 
 def _sections(content: np.ndarray) -> Iterator[np.ndarray]:
