@@ -6,7 +6,7 @@ forest of what they find rather than the pairs.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from affinity import limits
 from affinity.functions.arrays import rebatched
 from affinity.llm.frames import bounded_sample, unwrapped, wrapped
 from affinity.llm.texts import text_function
-from affinity.llm.vantage_trees import Fork, Region, close_pairs, grow_shards, route
+from affinity.llm.vantage_trees import Fork, Half, Region, close_pairs, grow_shards, halves, route
 from affinity.operators.components import least_connected, spanning_links
 from affinity.operators.joins import broadcast_if_small, lookup
 from affinity.runtime import core_count, materialize, task_count
@@ -83,15 +83,18 @@ def close_links(fingerprints: DataFrame, max_distance: int, shard_size: int = SH
     """Links ``id`` to ``other_id`` that connect the distinct ``id`` values just as all their close pairs would."""
     if not 0 <= max_distance <= 64:
         raise ValueError(f"fingerprints differ in 0 to 64 bits, not {max_distance}")
-    shards = max(task_count(fingerprints.count(), shard_size), core_count(fingerprints.sparkSession))
-    sample = bounded_sample(fingerprints, _SAMPLES_PER_SHARD * shards).toArrow()
-    tree = grow_shards(np.sort(_unsigned(sample)), range(shards))
+    parts = halves(max_distance)
+    shards = max(task_count(fingerprints.count(), shard_size), core_count(fingerprints.sparkSession) // len(parts))
+    sample = np.sort(_unsigned(bounded_sample(fingerprints, _SAMPLES_PER_SHARD * shards).toArrow()))
+    # The trees take the shard numbers in turn.
+    numbers = range(len(parts) * shards)
+    trees = [grow_shards(sample, numbers[turn :: len(parts)], half) for turn, half in enumerate(parts)]
     # Stored, since a further Python step in the same stage would leave every executor with twice the workers.
     return materialize(
-        fingerprints.mapInArrow(partial(_deal, tree, max_distance, shard_size), "shard int, visits boolean, id long")
-        .repartitionById(shards, "shard")
+        fingerprints.mapInArrow(partial(_deal, trees, shard_size), "shard int, visits boolean, id long")
+        .repartitionById(len(numbers), "shard")
         .sortWithinPartitions("visits")
-        .mapInArrow(partial(_search_shard, max_distance, shard_size), "id long, other_id long")
+        .mapInArrow(partial(_search_shard, parts, shard_size), "id long, other_id long")
     )
 
 
@@ -125,15 +128,15 @@ def _unsigned(rows: pa.Table) -> np.ndarray:
     return rows["id"].to_numpy().view(np.uint64)
 
 
-def _deal(tree: Fork | int, reach: int, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal(trees: list[Fork | int], size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in rebatched(batches, size):
-        for shard, region in route(tree, _unsigned(rows), reach):
+        for shard, region in chain.from_iterable(route(tree, _unsigned(rows)) for tree in trees):
             ids = np.concatenate(region).view(np.int64)
             visits = np.arange(len(ids)) >= len(region.residents)
             yield pa.record_batch({"shard": np.full(len(ids), shard, np.int32), "visits": visits, "id": ids})
 
 
-def _search_shard(reach: int, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_shard(parts: list[Half], size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Residents arrive first and are kept. Visitors, who may be many more, pass through in portions."""
 
     def found() -> Iterator[pa.RecordBatch]:
@@ -141,7 +144,8 @@ def _search_shard(reach: int, size: int, batches: Iterator[pa.RecordBatch]) -> I
         for rows in rebatched(batches, 4 * size):
             ids, visits = _unsigned(rows), rows["visits"].to_numpy()
             residents = np.append(residents, ids[~visits])
-            for pairs in close_pairs(Region(residents, ids[visits]), reach):
+            half = parts[rows["shard"][0].as_py() % len(parts)]
+            for pairs in close_pairs(Region(residents, ids[visits]), half):
                 yield pa.record_batch([ends.view(np.int64) for ends in pairs], ["id", "other_id"])
 
     for pairs in rebatched(found(), 4 * size):

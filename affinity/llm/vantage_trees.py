@@ -5,6 +5,10 @@ inequality, two fingerprints are at least as far apart as their distances to tha
 need only *visit* a side whose boundary is within reach, and every other branch is pruned (Yianilos, "Data
 structures and algorithms for nearest neighbor search in general metric spaces", 1993).
 
+How much is pruned depends on the reach against the spread of distances. Half of the bits keep 71% of that spread,
+and a close pair is within half its reach on one half or the other. So there is a tree for each half. At a reach
+of 3, a quarter of the visitors then take both sides of a boundary rather than over half, at every level.
+
 The top of a tree, grown on a sample, deals fingerprints to shards. Each task grows the rest for its own shard.
 """
 
@@ -16,6 +20,9 @@ import numpy as np
 _VANTAGE_TRIALS = 8
 _LEAF_RESIDENTS = 128
 _COMPARED_AT_ONCE = 1024
+# With more than this share of a node's residents at one distance, no radius parts them evenly enough.
+_MOST_TIED = 0.75
+_LOWER_BITS, _ALL_BITS = np.uint64(2**32 - 1), np.uint64(2**64 - 1)
 
 
 class Region(NamedTuple):
@@ -25,25 +32,61 @@ class Region(NamedTuple):
     visitors: np.ndarray
 
 
+class Gauge(NamedTuple):
+    """The Hamming distance over some ``bits``, by which no wanted pair is more than ``reach`` apart."""
+
+    bits: np.uint64
+    reach: int
+
+    def measure(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return distances(left & self.bits, right & self.bits)
+
+
+class Half(NamedTuple):
+    """One tree's part of the pairs within ``reach``: those that are close on the lower bits, or all the others."""
+
+    upper: bool
+    reach: int
+
+    @property
+    def gauge(self) -> Gauge:
+        return Gauge(~_LOWER_BITS, (self.reach - 1) // 2) if self.upper else Gauge(_LOWER_BITS, self.reach // 2)
+
+    def claims(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        lower = Half(False, self.reach).gauge
+        return (lower.measure(left, right) > lower.reach) == self.upper
+
+
 class Boundary(NamedTuple):
+    gauge: Gauge
     vantage: np.uint64
     radius: int
 
     @classmethod
-    def around(cls, fingerprints: np.ndarray, share: float) -> "Boundary":
+    def around(cls, fingerprints: np.ndarray, share: float, half: Half) -> "Boundary":
         """A boundary with about ``share`` of two or more distinct fingerprints inside, and some on each side.
 
         Of a few vantage points it takes the one with the most scattered distances, which leaves fewest in reach.
+        A family of near copies may agree on the tree's half, and is then parted by all its bits.
         """
         trials = fingerprints[:: -(-len(fingerprints) // _VANTAGE_TRIALS)]
-        vantage = trials[distances(trials[:, None], fingerprints).var(axis=1).argmax()]
-        inside = np.cumsum(np.bincount(distances(vantage, fingerprints)))[:-1]
-        return cls(vantage, int(np.abs(inside - share * len(fingerprints)).argmin()))
-
-    def divide(self, region: Region, reach: int) -> tuple[Region, Region]:
+        for gauge in half.gauge, Gauge(_ALL_BITS, half.reach):
+            measured = gauge.measure(trials[:, None], fingerprints)
+            best = measured.var(axis=1).argmax()
+            counts = np.bincount(measured[best])
+            if counts.max() <= _MOST_TIED * len(fingerprints):
+                break
+        inside = np.cumsum(counts)[:-1]
+        return cls(gauge, trials[best], int(np.abs(inside - share * len(fingerprints)).argmin()))
+
+    def beyond(self, fingerprints: np.ndarray) -> np.ndarray:
+        """By how much each fingerprint exceeds the radius; 0 or less is inside."""
+        return self.gauge.measure(self.vantage, fingerprints).astype(np.int8) - self.radius
+
+    def divide(self, region: Region) -> tuple[Region, Region]:
         """The inner and the outer region. Residents visit only inwards, so that each pair meets once."""
-        residents, visitors = region
-        own, other = (distances(self.vantage, side).astype(np.int8) - self.radius for side in region)
+        (residents, visitors), reach = region, self.gauge.reach
+        own, other = map(self.beyond, region)
         callers = np.append(visitors[other <= reach], residents[(own > 0) & (own <= reach)])
         return Region(residents[own <= 0], callers), Region(residents[own > 0], visitors[other > -reach])
 
@@ -58,17 +101,23 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count(left ^ right)
 
 
-def grow_shards(sample: np.ndarray, shards: range) -> Fork | int:
+def halves(reach: int) -> list[Half]:
+    """The trees that, between them, find every pair within ``reach`` exactly once."""
+    return [Half(False, reach), Half(True, reach)] if reach else [Half(False, reach)]
+
+
+def grow_shards(sample: np.ndarray, shards: range, half: Half) -> Fork | int:
     """A tree whose leaves are shard numbers, with about as much of the distinct ``sample`` in each."""
     if len(shards) == 1 or len(sample) < 2:
         return shards[0]
-    boundary = Boundary.around(sample, len(shards) // 2 / len(shards))
-    inside = distances(boundary.vantage, sample) <= boundary.radius
+    boundary = Boundary.around(sample, len(shards) // 2 / len(shards), half)
+    inside = boundary.beyond(sample) <= 0
     inner = min(max(round(inside.mean() * len(shards)), 1), len(shards) - 1)
-    return Fork(boundary, grow_shards(sample[inside], shards[:inner]), grow_shards(sample[~inside], shards[inner:]))
+    sides = (sample[inside], shards[:inner]), (sample[~inside], shards[inner:])
+    return Fork(boundary, *(grow_shards(*side, half) for side in sides))
 
 
-def route(tree: Fork | int, fingerprints: np.ndarray, reach: int) -> Iterator[tuple[int, Region]]:
+def route(tree: Fork | int, fingerprints: np.ndarray) -> Iterator[tuple[int, Region]]:
     """Each shard with the fingerprints that reside in it and those that must visit it."""
     pending = [(tree, Region(fingerprints, fingerprints[:0]))]
     while pending:
@@ -76,21 +125,22 @@ def route(tree: Fork | int, fingerprints: np.ndarray, reach: int) -> Iterator[tu
         if isinstance(node, int):
             yield node, region
         else:
-            sides = zip((node.inner, node.outer), node.boundary.divide(region, reach))
+            sides = zip((node.inner, node.outer), node.boundary.divide(region))
             pending += [(child, side) for child, side in sides if len(side.residents) + len(side.visitors)]
 
 
-def close_pairs(region: Region, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every pair of a resident and another resident or a visitor that are at most ``reach`` apart, once."""
+def close_pairs(region: Region, half: Half) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every close pair of a resident and another resident or a visitor that falls to this ``half``, once."""
     pending = [region]
     while pending:
         residents, visitors = region = pending.pop()
         if len(residents) > _LEAF_RESIDENTS:
-            pending += Boundary.around(residents, 0.5).divide(region, reach)
+            pending += Boundary.around(residents, 0.5, half).divide(region)
             continue
         everyone = np.append(residents, visitors)
         for start in range(0, len(everyone), _COMPARED_AT_ONCE):
             block = everyone[start : start + _COMPARED_AT_ONCE]
-            first, second = np.divmod(np.flatnonzero(distances(residents[:, None], block) <= reach), len(block))
+            first, second = np.divmod(np.flatnonzero(distances(residents[:, None], block) <= half.reach), len(block))
             if (once := first < start + second).any():
+                once &= half.claims(residents[first], block[second])
                 yield residents[first[once]], block[second[once]]

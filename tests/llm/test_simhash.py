@@ -10,7 +10,7 @@ import xxhash
 from affinity.llm import vantage_trees
 from affinity.llm.jobs import group_similar_texts
 from affinity.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from affinity.llm.vantage_trees import Region, close_pairs, distances, grow_shards, route
+from affinity.llm.vantage_trees import Region, close_pairs, distances, grow_shards, halves, route
 from tests.llm.brute_force import least_reachable
 from tests.llm.samples import documents, odd_rows, prose, stored, with_clashes, words_of
 
@@ -40,27 +40,61 @@ def edited_copies():
     return [(1000 + n, " ".join([*words[:n], "edited", *words[n + 1 :]]), "copies") for n in range(0, 360, 3)]
 
 
-@pytest.mark.parametrize("reach", [0, 3, 6])
-@pytest.mark.parametrize("shards", [1, 7, 64])
-def test_shards_find_every_close_pair_exactly_once(reach, shards):
-    prints = scattered_and_clustered(1200)
-    regions = [region for _, region in route(grow_shards(prints[::9], range(shards)), prints, reach)]
+def sharded(prints, shards, half):
+    regions = [region for _, region in route(grow_shards(prints[::9], range(shards), half), prints)]
     assert sorted(np.concatenate([region.residents for region in regions])) == prints.tolist()
-    found = [sorted(pair) for region in regions for ends in close_pairs(region, reach) for pair in zip(*ends)]
+    return regions
+
+
+def assert_all_pairs_once(prints, reach, shards):
+    searches = [close_pairs(region, half) for half in halves(reach) for region in sharded(prints, shards, half)]
+    found = [sorted(pair) for search in searches for ends in search for pair in zip(*ends)]
     assert sorted(found) == prints[np.argwhere(np.triu(distances(prints[:, None], prints) <= reach, 1))].tolist()
 
 
-def test_triangle_bounds_spare_most_comparisons(monkeypatch):
-    compared = []
+@pytest.fixture
+def comparisons(monkeypatch):
+    """How many distances it takes to search so many random fingerprints."""
+
+    def among(size):
+        compared = []
+
+        def counted(left, right):
+            compared.append(np.broadcast(left, right).size)
+            return distances(left, right)
+
+        monkeypatch.setattr(vantage_trees, "distances", counted)
+        prints = np.random.default_rng(0).integers(2**64, size=size, dtype=np.uint64)
+        assert not [ends for half in halves(3) for ends in close_pairs(Region(prints, prints[:0]), half)]
+        return sum(compared)
+
+    return among
+
+
+@pytest.mark.parametrize("reach", [0, 1, 2, 3, 6])
+@pytest.mark.parametrize("shards", [1, 7, 64])
+def test_shards_find_every_close_pair_exactly_once(reach, shards):
+    assert_all_pairs_once(scattered_and_clustered(1200), reach, shards)
+
+
+@pytest.mark.parametrize("reach", [31, 63, 64])
+def test_reaches_as_wide_as_a_half(reach):
+    assert_all_pairs_once(scattered_and_clustered(150), reach, 2)
+
+
+@pytest.mark.parametrize("shift", [0, 32])
+def test_a_family_that_agrees_on_one_half_is_spread_over_shards(shift):
+    prints = np.unique(np.random.default_rng(0).integers(2**20, size=3000, dtype=np.uint64)) << np.uint64(shift)
+    assert_all_pairs_once(prints, 3, 10)
+    assert max(len(region.residents) for half in halves(3) for region in sharded(prints, 10, half)) < 600
+
+
+def test_triangle_bounds_spare_most_comparisons(comparisons):
+    assert comparisons(40_000) < 0.07 * 40_000**2 / 2
 
-    def counted(left, right):
-        compared.append(np.broadcast(left, right).size)
-        return distances(left, right)
 
-    monkeypatch.setattr(vantage_trees, "distances", counted)
-    prints = np.random.default_rng(0).integers(2**64, size=40_000, dtype=np.uint64)
-    assert not list(close_pairs(Region(prints, prints[:0]), 3))
-    assert sum(compared) < 0.2 * len(prints) ** 2 / 2
+def test_work_grows_far_slower_than_the_pairs(comparisons):
+    assert comparisons(320_000) < 16**1.4 * comparisons(20_000)
 
 
 def test_groups_of_odd_rows_and_a_large_family(spark, either_route):
