@@ -50,6 +50,35 @@ def number_across_runs(frame: DataFrame, by: Sequence[str], run: str, name: str)
     return numbered.drop("_serial", "_shift")
 
 
+def sum_before(frame: DataFrame, by: Sequence[str], order: str, value: str, name: str = "before") -> DataFrame:
+    """Add the sum of ``value`` over the rows of the same group that come earlier in ``order``.
+
+    Rows are sorted into ranges, and a row's sum is that within its range plus the totals of the ranges before.
+    A group therefore spreads over as many tasks as its size asks for. ``by`` must not hold nulls.
+    """
+    # Range bounds are sampled anew whenever the plan runs, so they are fixed before anything relies on them.
+    rows = materialize(frame.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id()))
+
+    def earlier(keys: Sequence[str], place: str) -> Column:
+        so_far = Window.partitionBy(*keys).orderBy(place).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(value).over(so_far) - F.col(value)
+
+    stretch = [*by, "_range"]
+    totals = rows.groupBy(stretch).agg(F.sum(value).alias(value))
+    offsets = totals.select(*stretch, earlier(by, "_range").alias("_offset"))
+    summed = rows.join(offsets, stretch).withColumn(name, F.col("_offset") + earlier(stretch, order))
+    return summed.drop("_range", "_offset")
+
+
+def medians(counts: DataFrame, by: str, value: str, count: str) -> DataFrame:
+    """Each group's exact ``median``, from one row for each of its distinct values with that value's ``count``."""
+    sizes = counts.groupBy(by).agg(F.sum(count).alias("_size"))
+    placed = lookup(sum_before(counts, [by], value, count, "_before"), sizes, by)
+    before, size = F.col("_before"), F.col("_size")
+    middle = placed.where((2 * before <= size) & (size <= 2 * (before + F.col(count))))
+    return middle.groupBy(by).agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
+
+
 def in_place_order(column: str) -> Column:
     """Aggregate a group of ``top_rows`` into a list of ``column``, first place first."""
     return F.sort_array(F.collect_list(F.struct("place", column)))[column]

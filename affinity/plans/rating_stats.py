@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from affinity.functions.dates import utc_month
 from affinity.functions.ratings import STAR_VALUES, is_usable, total
 from affinity.operators.joins import stack
+from affinity.operators.ranking import medians, sum_before
 from affinity.operators.ratings import PAIR, matrix_size, totals_per_movie, usable, votes_per_pair
+from affinity.runtime import materialize
 from affinity.sources.tables import Tables
 
 # 2^14 registers per sketch give a standard error of about 0.8%.
@@ -32,42 +34,40 @@ def user_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much, how generously and over what time each user rates, also those who never did."""
     tables = Tables(spark, data_dir)
     ratings = usable(tables.ratings)
-    # The exact median comes from a user's counts per star value, so no task holds all their rows.
-    by_value = ratings.groupBy("user_id", "rating").agg(
-        F.count("*").alias("votes"), F.min("rated_at").alias("first"), F.max("rated_at").alias("last")
+    by_value = materialize(
+        ratings.groupBy("user_id", "rating").agg(
+            F.count("*").alias("votes"), F.min("rated_at").alias("first"), F.max("rated_at").alias("last")
+        )
     )
     activity = by_value.groupBy("user_id").agg(
         F.sum("votes").alias("rating_count"),
         (F.sum(F.col("rating") * F.col("votes")) / F.sum("votes")).alias("rating_mean"),
-        F.percentile("rating", 0.5, F.col("votes")).alias("rating_median"),
         F.min("first").alias("first_rated_at"),
         F.max("last").alias("last_rated_at"),
     )
     breadth = ratings.groupBy("user_id").agg(F.count_distinct("movie_id").alias("movie_count"))
+    figures = "rating_count", "movie_count", "rating_mean", "rating_median", "first_rated_at", "last_rated_at"
     return (
         activity.join(breadth, "user_id")
+        .join(medians(by_value, "user_id", "rating", "votes").toDF("user_id", "rating_median"), "user_id")
         .join(tables.user_profiles, "user_id", "full")
         .fillna(0, ["rating_count", "movie_count"])
-        .select("user_id", "age", "occupation", "rating_count", "movie_count", *activity.columns[2:])
+        .select("user_id", "age", "occupation", *figures)
     )
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How ratings and their users spread over the star values, off-scale ones included."""
-    by_value = (
+    by_value = materialize(
         usable(Tables(spark, data_dir).ratings)
         .groupBy("rating")
         .agg(F.count("*").alias("rating_count"), F.count_distinct("user_id").alias("user_count"))
     )
-    # The windows see one row per star value.
-    ascending = Window.orderBy("rating")
-    all_values = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    overall = F.sum("rating_count").over(all_values)
-    return by_value.withColumns(
-        {
-            "share": F.col("rating_count") / overall,
-            "cumulative_share": F.sum("rating_count").over(ascending) / overall,
-        }
+    count, overall = F.col("rating_count"), by_value.agg(F.sum("rating_count")).first()[0] or 1
+    return sum_before(by_value, [], "rating", "rating_count").select(
+        *by_value.columns,
+        (count / overall).alias("share"),
+        ((F.col("before") + count) / overall).alias("cumulative_share"),
     )
 
 
