@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.arrays import rebatched
@@ -12,6 +12,7 @@ from affinity.functions.hashing import bucket, uniform
 from affinity.functions.vectors import literal
 from affinity.llm.frames import unwrapped, wrapped
 from affinity.llm.texts import ROW_BYTES, text_of, weights
+from affinity.operators.ranking import sum_before
 from affinity.runtime import materialize, task_count
 
 RANGE_BYTES = 16 << 20
@@ -23,21 +24,11 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of ``value`` over the rows of the same group ``by`` that come earlier in ``order``.
 
-    Rows are sorted into ranges, and a row's sum is that within its range plus the totals of the ranges before.
-    A group therefore spreads over as many tasks as its size asks for. Nulls sort first and form a group.
+    A group spreads over as many tasks as its size asks for. Nulls sort first and form a group, and the frame's
+    own columns may have any names.
     """
     rows = wrapped(frame, group=F.struct(F.lit(0), *by), place=F.struct(*order), value=value.cast("long"))
-    # Range bounds are sampled anew whenever the plan runs, so they are fixed before anything relies on them.
-    rows = materialize(rows.repartitionByRange("group", "place").withColumn("range", F.spark_partition_id()))
-
-    def sum_before(keys: list[str], place: str) -> Column:
-        so_far = Window.partitionBy(keys).orderBy(place).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("value").over(so_far) - F.col("value")
-
-    totals = rows.groupBy("group", "range").agg(F.sum("value").alias("value"))
-    offsets = totals.select("group", "range", sum_before(["group"], "range").alias("offset"))
-    total = F.col("offset") + sum_before(["group", "range"], "place")
-    return unwrapped(rows.join(offsets, ["group", "range"]).select("row", total.alias(name)), name)
+    return unwrapped(sum_before(rows, ["group"], "place", "value", name), name)
 
 
 def in_id_order(documents: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
