@@ -4,6 +4,10 @@ Three things keep a large family of copies from becoming all its pairs. Equal ve
 within half the threshold's angle of one centre form a *clique*, whose mutual links are certain and so are counted
 rather than searched. And a cell that is still large is cut into bounded tiles, each of which passes on only link
 counts and a spanning forest.
+
+A vector travels once for each trial, so it does so as a *sketch* of 16-bit integers. Their rounding error is
+bounded, and only the few pairs within that bound of the threshold are looked up in double precision. Large cells,
+where those could be many, get the vectors themselves.
 """
 
 import math
@@ -19,7 +23,7 @@ from affinity.functions.hashing import bucket, pieces
 from affinity.llm.frames import bounded_sample
 from affinity.llm.projections import CollisionSearch
 from affinity.operators.components import join_roots, least_connected
-from affinity.operators.joins import broadcast_if_small, lookup
+from affinity.operators.joins import broadcast_if_small, lookup, stack
 from affinity.runtime import materialize
 
 # Cliques are looked for among so many sampled vectors, and must hold so many of them. One that is overlooked is
@@ -57,12 +61,13 @@ def near_duplicate_vectors(
 
     search = CollisionSearch.calibrated(threshold, recall, projections, nodes.count() / cell_size, seed)
     placed = _placed(nodes, search)
-    searched = (
+    searched = materialize(
         _tiles(placed, 2 * cell_size)
         .groupBy("trial", "length", "cell", "low", "high")
         .applyInArrow(lambda tile: _search_tile(search, tile), "id long, other_id long, links long")
     )
-    forests = materialize(searched.unionByName(_clique_links(placed)))
+    settled = _settled(searched.where(F.isnull("links")).drop("links"), nodes, threshold)
+    forests = stack(searched.dropna(subset="links"), materialize(stack(settled, _clique_links(placed))))
 
     links = forests.groupBy("id").agg(F.sum("links").alias("links"))
     linked = least_connected(nodes, forests, "first")
@@ -94,6 +99,17 @@ def _units(vectors: arrays.ArrowColumn) -> np.ndarray:
     return arrays.unit_rows(matrix / np.abs(matrix).max(axis=1, keepdims=True))
 
 
+def _sketches(units: np.ndarray) -> np.ndarray:
+    return np.rint(units / np.abs(units).max(axis=1, keepdims=True) * np.iinfo(np.int16).max)
+
+
+def _slack(sketches: np.ndarray, threshold: float) -> float:
+    """How far from ``threshold`` the cosine of two sketches can be while that of their vectors is on its other side."""
+    error = 0.5 * math.sqrt(sketches.shape[1]) / np.linalg.norm(sketches, axis=1).min()
+    turn = 2 * math.asin(min(error, 1))
+    return turn * (math.sqrt(1 - threshold**2) + turn) + 1e-12
+
+
 def _by_length(vectors: arrays.ArrowColumn) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """For each length, the rows that have it and their unit vectors."""
     lengths = arrays.list_lengths(vectors)
@@ -113,20 +129,24 @@ def _clique_centres(nodes: DataFrame, threshold: float) -> list[np.ndarray]:
 
 
 def _placed(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Add each vector's ``cells``, one for each trial, and its ``clique``."""
+    """Add each vector's ``sketch``, its ``cells``, one for each trial, and its ``clique``."""
     centres = _clique_centres(nodes, search.threshold)
     # A hair more than the cosine of half the angle, so that rounding admits no pair below the threshold.
     least_cosine = math.cos(math.acos(search.threshold) / 2) + 1e-12
 
-    @F.arrow_udf("struct<cells array<long>, clique long>")
+    @F.arrow_udf("struct<sketch binary, cells array<long>, clique long>")
     def place(vectors: pa.Array) -> pa.Array:
         cells, cliques = np.empty((len(vectors), search.trials), np.int64), np.full(len(vectors), _NO_CLIQUE)
+        packed = np.empty(len(vectors), object)
         for length, (rows, units) in _by_length(vectors).items():
-            cells[rows] = search.cells(units)
+            sketches = _sketches(units)
+            cells[rows] = search.cells(sketches)
+            packed[rows] = arrays.pack(sketches, np.int16).to_numpy(zero_copy_only=False)
             for number, centre in enumerate(centres):
                 if len(centre) == length:
                     cliques[rows[units @ centre >= least_cosine]] = number
-        return pa.StructArray.from_arrays([arrays.to_vectors(cells), pa.array(cliques)], ["cells", "clique"])
+        fields = pa.array(packed, pa.binary()), arrays.to_vectors(cells), pa.array(cliques)
+        return pa.StructArray.from_arrays(fields, ["sketch", "cells", "clique"])
 
     return nodes.withColumn("place", place("vector")).select("id", "vector", "copies", "place.*")
 
@@ -144,6 +164,7 @@ def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
     """Each vector in every tile, from block ``low`` to block ``high`` of a cell, that its own ``block`` is part of.
 
     Most cells are one block. In a larger one the largest clique gets blocks of its own, which need not meet each other.
+    Only those larger cells get the ``vector`` beside its sketch.
     """
     cell = ["trial", "length", "cell"]
     rows = placed.select("*", F.size("vector").alias("length"), F.posexplode("cells").alias("trial", "cell"))
@@ -161,25 +182,54 @@ def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
     partners = F.when(in_core, mixed_blocks).otherwise(mixed_blocks + core_blocks)
     paired = rows.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
     low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    return paired.select(*cell, low, high, "block", *placed.columns)
+    vector = F.when(F.isnotnull("size"), F.col("vector")).alias("vector")
+    return paired.select(*cell, low, high, "block", "id", "copies", "clique", "sketch", vector)
 
 
 def _search_tile(search: CollisionSearch, tile: pa.Table) -> pa.Table:
+    """Each linked ``id`` with its ``links`` and the root of its group, and with null ``links`` the pairs in doubt."""
     trial, low, high = (tile[name][0].as_py() for name in ("trial", "low", "high"))
     ids, copies, cliques, blocks = (tile[name].to_numpy() for name in ("id", "copies", "clique", "block"))
-    units, queries, candidates = _units(tile["vector"]), np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    sketches = arrays.unpack(tile["sketch"], np.int16).astype(np.float64)
+    if tile["vector"].null_count:
+        units, slack = arrays.unit_rows(sketches), _slack(sketches, search.threshold)
+    else:
+        units, slack = _units(tile["vector"]), 0.0
+    queries, candidates = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     passed = search.collisions(units[queries], units[candidates]) >= search.min_collisions
     left, right = np.nonzero(np.triu(passed, 1) if low == high else passed)
     pairs = np.stack([queries[left], candidates[right]])
 
     # Each link is counted once: by its clique, or else in the first trial that brings its ends together.
     pairs = pairs[:, np.not_equal(*cliques[pairs]) | (cliques[pairs[0]] == _NO_CLIQUE)]
-    for earlier in arrays.to_matrix(tile["cells"]).T[:trial]:
+    for earlier in search.cells(sketches).T[:trial]:
         pairs = pairs[:, np.not_equal(*earlier[pairs])]
 
     portions = np.array_split(pairs, pairs.size * units.shape[1] // _VERIFIED_VALUES + 1, axis=1)
-    left, right = np.hstack([some[:, arrays.row_dots(*units[some]) >= search.threshold] for some in portions])
+    margins = np.concatenate([arrays.row_dots(*units[some]) for some in portions]) - search.threshold
+    left, right = pairs[:, margins >= slack]
     links = np.zeros(len(ids), np.int64)
     np.add.at(links, np.append(left, right), copies[np.append(right, left)])
     roots = join_roots(np.arange(len(ids)), left, right)
-    return pa.table({"id": ids, "other_id": ids[roots], "links": links}).filter(links > 0)
+    forest = pa.table({"id": ids, "other_id": ids[roots], "links": links}).filter(links > 0)
+    first, second = ids[pairs[:, np.abs(margins) < slack]]
+    return pa.concat_tables([forest, pa.table([first, second, pa.nulls(len(first), pa.int64())], forest.column_names)])
+
+
+def _settled(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Those ``pairs`` whose exact cosine reaches the threshold, from both ends, with the ``links`` that they add."""
+    ends = pairs.select(F.explode(F.array("id", "other_id")).alias("id"))
+    ends = broadcast_if_small(ends, ends.count() * limits.ROW_OVERHEAD_BYTES)
+    exact = materialize(nodes.select("id", "vector", "copies").join(ends, "id", "left_semi"))
+
+    @F.arrow_udf("double")
+    def cosine(vectors: pa.Array, others: pa.Array) -> pa.Array:
+        cosines = np.empty(len(vectors))
+        for rows, units in _by_length(vectors).values():
+            cosines[rows] = arrays.row_dots(units, _units(others.take(rows)))
+        return pa.array(cosines)
+
+    both = lookup(lookup(pairs, exact, "id"), exact.toDF("other_id", "other_vector", "other_copies"), "other_id")
+    return both.where(cosine("vector", "other_vector") >= threshold).selectExpr(
+        "stack(2, id, other_id, other_copies, other_id, id, copies) AS (id, other_id, links)"
+    )

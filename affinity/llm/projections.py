@@ -19,6 +19,8 @@ import numpy as np
 # Half a window, in multiples of the distance between two vectors that are just similar enough.
 _WINDOW_SPREADS = 1.5
 _LEAST_CELL_BITS = 3
+# Directions that cut cells are rounded to whole numbers, with so many steps to a standard deviation.
+_DIRECTION_STEPS = 1024
 
 
 @dataclass(frozen=True)
@@ -49,10 +51,11 @@ class CollisionSearch:
         half_window = _WINDOW_SPREADS * math.sqrt(2 - 2 * threshold)
         return cls(threshold, projections, half_window, min_collisions, cell_bits, trials, seed)
 
-    def cells(self, units: np.ndarray) -> np.ndarray:
-        """Each unit vector's cell in each trial."""
-        signs = self._project(units, self.trials * self.cell_bits, stream=0) > 0
-        return signs.reshape(len(units), self.trials, self.cell_bits) @ (1 << np.arange(self.cell_bits))
+    def cells(self, sketches: np.ndarray) -> np.ndarray:
+        """Each vector's cell in each trial. On whole numbers no sum is rounded, so all tasks agree about it."""
+        directions = self._directions(sketches.shape[1], self.trials * self.cell_bits, stream=0)
+        signs = sketches @ np.rint(_DIRECTION_STEPS * directions) > 0
+        return signs.reshape(len(sketches), self.trials, self.cell_bits) @ (1 << np.arange(self.cell_bits))
 
     def collisions(self, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """For each query and candidate, on how many projections the candidate is in the query's window."""
@@ -69,4 +72,7 @@ class CollisionSearch:
         return counts
 
     def _project(self, units: np.ndarray, count: int, stream: int) -> np.ndarray:
-        return units @ np.random.default_rng([self.seed, stream]).standard_normal((units.shape[1], count))
+        return units @ self._directions(units.shape[1], count, stream)
+
+    def _directions(self, length: int, count: int, stream: int) -> np.ndarray:
+        return np.random.default_rng([self.seed, stream]).standard_normal((length, count))

@@ -56,6 +56,15 @@ def test_pairs_right_at_the_threshold_reach_the_recall(spark):
     assert (links[:1500] == links[1500:]).all()
 
 
+def test_pairs_too_near_the_threshold_for_sketches_are_settled_exactly(spark, either_route):
+    random = np.random.default_rng(4)
+    originals = unit_rows(random.normal(size=(100, 64)))
+    partners = at_cosine(originals, 0.95 + np.repeat([[1e-10], [-1e-10]], 50, axis=0), random)
+    vectors = np.vstack([originals, partners, originals[::3]])
+    found = near_duplicate_vectors(spark.createDataFrame(table(range(len(vectors)), vectors)), recall=SURELY)
+    assert sorted(map(tuple, found.collect())) == plain_result(range(len(vectors)), vectors)
+
+
 def test_hot_families_copies_and_chains_equal_brute_force(spark, either_route):
     random = np.random.default_rng(2)
     others = unit_rows(random.normal(size=(300, 32)))
