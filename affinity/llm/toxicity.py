@@ -4,7 +4,7 @@ The grammar is fixed. Which words are insults, and how strong, differs by langua
 is learned from labelled documents. It stays a short list that a person can read and correct.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -54,15 +54,12 @@ def drop_toxic(
     return documents.where(_verdict(lexicon).score < threshold)
 
 
-def learn_lexicon(
-    documents: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE, max_terms: int = 5000
-) -> dict[str, float]:
+def learn_lexicon(documents: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE) -> dict[str, float]:
     """Insults and their stems, each with the probability that it alone gets a text labelled ``toxic``.
 
-    Terms are counted in at most ``sample_size`` labelled documents, and the ``max_terms`` most telling are looked
-    at further. The seed insults are reweighed by their counts. Any other term joins only for toxic documents that no
-    better one explains, so the harmless words of a much-copied toxic text stay out. Without labels there are just
-    the seeds.
+    Terms are counted in at most ``sample_size`` labelled documents, and all telling ones are looked at further.
+    The seed insults are reweighed by their counts. Any other term joins only for toxic documents that no better one
+    explains, so the harmless words of a much-copied toxic text stay out. Without labels there are just the seeds.
     """
     words = F.regexp_extract_all(F.replace(F.lower(text_of("text")), F.lit("’"), F.lit("'")), F.lit(WORD_PATTERN), 0)
     sample = labelled_sample(documents, labels, "toxic", sample_size)
@@ -81,15 +78,20 @@ def learn_lexicon(
     )
     seed, evidence = F.col("term").isin(*SEED_INSULTS), _evidence((toxic + 1) / (toxic + clean + 2))
     telling = (evidence >= _MIN_EVIDENCE) & (F.col("toxic") >= _MIN_PRECISION * (F.col("toxic") + F.col("clean")))
-    candidates = term_counts.where(seed | telling).orderBy(seed.desc(), evidence.desc(), "term").limit(max_terms)
+    candidates = term_counts.where(seed | telling)
     holder = bucket(_BITMAP_BITS, "doc_id")
     profiles = (
         uses.withColumn("term", _terms_of("word"))
         .join(F.broadcast(materialize(candidates)), "term")
         .groupBy("term", "toxic", "clean")
-        .agg(*(F.bitmap_construct_agg(F.when(F.col("label") == label, holder)) for label in (True, False)))
+        .agg(
+            F.bitmap_construct_agg(F.when(F.col("label"), holder)).alias("toxic_texts"),
+            F.bitmap_count(F.bitmap_construct_agg(F.when(~F.col("label"), holder))).alias("clean_texts"),
+        )
     )
-    return _cover([_Term(*row[:3], *map(int.from_bytes, row[3:])) for row in profiles.collect()])
+    # Terms arrive a partition at a time, and only those that join the lexicon are kept.
+    in_turn = materialize(profiles).orderBy(seed.desc(), *_turn()).toLocalIterator()
+    return _cover(_Term(*row[:3], int.from_bytes(row.toxic_texts), row.clean_texts) for row in in_turn)
 
 
 def _verdict(lexicon: Mapping[str, float]) -> Column:
@@ -115,8 +117,15 @@ def _evidence(toxic_share: float) -> Column:
     return sum(F.col(name) * F.log(F.greatest(name, F.lit(1)) / (total * share)) for name, share in shares.items())
 
 
+def _turn() -> list[Column]:
+    """Terms go by their toxic texts times their precision, and of equals the most specific goes first."""
+    term, toxic = F.col("term"), F.bitmap_count("toxic_texts")
+    merit = toxic * toxic / (toxic + F.col("clean_texts"))
+    return [merit.desc(), term.endswith(STEM_MARK), F.length(term).desc(), term]
+
+
 class _Term(NamedTuple):
-    """A term's uses in toxic and in clean texts, and the sets of those texts as the bits of an integer."""
+    """A term's uses in toxic and in clean texts, the toxic ones as the bits of an integer, and how many are clean."""
 
     text: str
     toxic_uses: int
@@ -127,18 +136,12 @@ class _Term(NamedTuple):
     @property
     def probability(self) -> float:
         blame, prior = _BLAME * self.toxic_texts.bit_count(), SEED_INSULTS.get(self.text, _NEW_TERM_PRIOR)
-        return (blame + _PRIOR_DOCUMENTS * prior) / (blame + self.clean_texts.bit_count() + _PRIOR_DOCUMENTS)
-
-    def turn(self) -> tuple:
-        """Seeds go first, then terms by their toxic texts times their precision, and of equals the most specific."""
-        toxic, clean = self.toxic_texts.bit_count(), self.clean_texts.bit_count()
-        breadth = self.text.endswith(STEM_MARK), -len(self.text)
-        return self.text not in SEED_INSULTS, -(toxic**2) / (toxic + clean), breadth, self.text
+        return (blame + _PRIOR_DOCUMENTS * prior) / (blame + self.clean_texts + _PRIOR_DOCUMENTS)
 
 
-def _cover(terms: list[_Term]) -> dict[str, float]:
+def _cover(terms: Iterable[_Term]) -> dict[str, float]:
     lexicon, explained, patterns = dict(SEED_INSULTS), 0, set()
-    for term in sorted(terms, key=_Term.turn):
+    for term in terms:
         if term.text not in SEED_INSULTS:
             open_uses = term.toxic_uses * (term.toxic_texts & ~explained).bit_count() / term.toxic_texts.bit_count()
             redundant = term.toxic_texts in patterns or any(term.text[:n] + STEM_MARK in lexicon for n in STEM_LENGTHS)

@@ -1,6 +1,7 @@
 """Clauses are scored, not words. The insults and threats here are made up for the tests."""
 
 import math
+import random
 import zlib
 from collections import Counter
 from functools import reduce
@@ -20,12 +21,18 @@ from tests.llm.samples import assert_passed_through, documents, odd_rows, prose,
 PARTS = cascade()
 COMPOSED = reduce(Transducer.then, PARTS)
 SCORER = Scorer()
+CONSONANTS = "bcdfghjklmnpqrstvwxz"
 
 
 def score(text):
     return SCORER.judge(text)["score"]
 
 
+def learned(spark, toxic, clean, **options):
+    texts = documents(spark, [(n, text, "a") for n, text in enumerate([*toxic, *clean])])
+    return learn_lexicon(texts, texts.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS toxic"), **options)
+
+
 @given(st.lists(st.sampled_from(SYMBOLS), min_size=1, max_size=30))
 def test_composition_equals_running_one_after_the_other(symbols):
     outputs, weights = symbols, []
@@ -89,6 +96,16 @@ def test_lexicon_learns_stems_but_not_the_other_words_of_a_much_copied_text(spar
     assert learn_lexicon(texts, spark.createDataFrame([], "doc_id long, toxic int")) == SEED_INSULTS
 
 
+def test_a_rare_insult_is_learned_beside_thousands_of_more_telling_words(spark):
+    draw = random.Random(0)
+    words = ["".join(draw.choices(CONSONANTS, k=8)) for _ in range(3000)] + ["idiot"]
+    # Each copy has the words in its own order, so that all of them count.
+    copied = [" ".join(draw.sample(words, len(words))) for _ in range(30)]
+    rare = [f"{prose(20, 2000 + n)} zorbl{'aeiou'[n % 5]}x" for n in range(20)]
+    lexicon = learned(spark, copied + rare, [prose(100, n) for n in range(2000)])
+    assert lexicon.keys() - SEED_INSULTS.keys() == {"zorbl*"}
+
+
 def test_held_out_documents_are_recognised(spark, large_dir):
     labels = {row["doc_id"]: row["toxic"] for row in stored(large_dir, "labels")}
     rows = [row for row in score_toxicity(spark, large_dir).collect() if row.held_out and row.doc_id in labels]
