@@ -11,10 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from affinity import limits
 from affinity.functions.hashing import bucket
 from affinity.llm.abuse_grammar import SEED_INSULTS, STEM_LENGTHS, STEM_MARK, WORD_CLASSES, WORD_PATTERN, Scorer
-from affinity.llm.frames import labelled_sample
+from affinity.llm.frames import bounded_sample
+from affinity.llm.simhash import close_links, fingerprint
 from affinity.llm.texts import text_function, text_of
+from affinity.operators.components import connected_components
+from affinity.operators.joins import lookup
 from affinity.runtime import materialize
 
 THRESHOLD = 0.3
@@ -26,6 +30,8 @@ _MIN_PRECISION, _MIN_EVIDENCE = 0.7, 12.0
 _NEW_TERM_PRIOR, _PRIOR_DOCUMENTS = 0.2, 2
 # A toxic text tends to hold several insults, so each gets only part of the blame. A clean one clears it in full.
 _BLAME = 0.25
+# Texts whose fingerprints differ in at most so many bits are copies.
+_COPY_DISTANCE = 3
 # The positions in one of Spark's bitmaps.
 _BITMAP_BITS = 32_768
 
@@ -57,14 +63,16 @@ def drop_toxic(
 def learn_lexicon(documents: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE) -> dict[str, float]:
     """Insults and their stems, each with the probability that it alone gets a text labelled ``toxic``.
 
-    Terms are counted in at most ``sample_size`` labelled documents, and all telling ones are looked at further.
-    The seed insults are reweighed by their counts. Any other term joins only for toxic documents that no better one
-    explains, so the harmless words of a much-copied toxic text stay out. Without labels there are just the seeds.
+    Terms are counted in at most ``sample_size`` labelled texts, and all telling ones are looked at further. A group
+    of exact or near copies counts as one text for each label that it has, both in the draw and in the counts.
+
+    The seed insults are reweighed by their counts. Any other term joins only for toxic texts that no better one
+    explains, so the harmless words of a much-quoted toxic passage stay out. Without labels there are just the seeds.
     """
     words = F.regexp_extract_all(F.replace(F.lower(text_of("text")), F.lit("’"), F.lit("'")), F.lit(WORD_PATTERN), 0)
-    sample = labelled_sample(documents, labels, "toxic", sample_size)
-    sample = materialize(sample.select("doc_id", "label", F.array_distinct(words).alias("words")))
-    uses = sample.select("doc_id", "label", F.explode("words").alias("word"))
+    sample = _distinct_sample(documents, labels, sample_size)
+    sample = materialize(sample.select("text_id", "label", F.array_distinct(words).alias("words")))
+    uses = sample.select("text_id", "label", F.explode("words").alias("word"))
     counts = F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")
     toxic, clean = uses.agg(*counts).first()
 
@@ -79,7 +87,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, sample_size: int = SA
     seed, evidence = F.col("term").isin(*SEED_INSULTS), _evidence((toxic + 1) / (toxic + clean + 2))
     telling = (evidence >= _MIN_EVIDENCE) & (F.col("toxic") >= _MIN_PRECISION * (F.col("toxic") + F.col("clean")))
     candidates = term_counts.where(seed | telling)
-    holder = bucket(_BITMAP_BITS, "doc_id")
+    holder = bucket(_BITMAP_BITS, "text_id")
     profiles = (
         uses.withColumn("term", _terms_of("word"))
         .join(F.broadcast(materialize(candidates)), "term")
@@ -94,6 +102,29 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, sample_size: int = SA
     return _cover(_Term(*row[:3], int.from_bytes(row.toxic_texts), row.clean_texts) for row in in_turn)
 
 
+def _distinct_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows of ``text_id``, boolean ``label`` and ``text``, one for each group of copies and label.
+
+    Only marks of 0 and 1 count, and an id that has both counts as 1. The draw goes by the texts, so further exact
+    copies do not change it, whatever their ids. Of the texts outside the sample only hashes are shuffled.
+    """
+    mark = F.col("toxic").cast("int")
+    marks = materialize(labels.where(mark.isin(0, 1)).groupBy("doc_id").agg((F.max(mark) == 1).alias("label")))
+    texts = documents.select("doc_id", "text")
+    # Unlabelled texts are spared the hashing, unless it would take a shuffle of the corpus to tell them.
+    if marks.count() * limits.ROW_OVERHEAD_BYTES <= limits.BROADCAST_BYTES.of(documents.sparkSession):
+        texts = texts.join(F.broadcast(marks), "doc_id", "left_semi")
+    texts = texts.withColumn("text_id", F.xxhash64("text"))
+
+    members = lookup(texts.select("doc_id", "text_id", fingerprint("text").alias("id")), marks, "doc_id")
+    first = F.min("text_id").alias("text_id")
+    distinct = materialize(members.groupBy("id", "label").agg(first))
+    linked = connected_components(close_links(materialize(distinct.select("id").distinct()), _COPY_DISTANCE))
+    groups = distinct.join(linked, "id", "left").groupBy(F.coalesce("component", "id"), "label").agg(first)
+    sampled = F.broadcast(materialize(bounded_sample(materialize(groups.select("text_id", "label")), size)))
+    return texts.join(sampled, "text_id").groupBy("text_id", "label").agg(F.max("text").alias("text"))
+
+
 def _verdict(lexicon: Mapping[str, float]) -> Column:
     scorer = Scorer(lexicon)
     fields = pa.struct({"score": pa.float64(), "kind": pa.string(), "clause": pa.string()})

@@ -17,6 +17,7 @@ from affinity.llm.jobs import score_toxicity
 from affinity.llm.toxicity import THRESHOLD, drop_toxic, learn_lexicon, with_toxicity
 from affinity.llm.transducers import Transducer
 from tests.llm.samples import assert_passed_through, documents, odd_rows, prose, stored, with_clashes
+from tests.support import CLUSTER_LIKE, spark_settings
 
 PARTS = cascade()
 COMPOSED = reduce(Transducer.then, PARTS)
@@ -106,6 +107,29 @@ def test_a_rare_insult_is_learned_beside_thousands_of_more_telling_words(spark):
     assert lexicon.keys() - SEED_INSULTS.keys() == {"zorbl*"}
 
 
+def insulting(count, seed):
+    return [f"{prose(40, seed + n)} {('zorbl', 'quarg')[n % 2]}{'aeiou'[n % 5]}x" for n in range(count)]
+
+
+@pytest.mark.parametrize("sample_size", [1000, 200])
+def test_copies_that_make_a_third_of_the_rows_change_nothing(spark, sample_size):
+    toxic = [prose(3000, 500) + " idiot", *insulting(40, 300)]
+    clean = [prose(3000, 501) + " zorblax", *(prose(60, n) for n in range(200))]
+    lexicon = learned(spark, toxic, clean, sample_size=sample_size)
+    assert learned(spark, toxic[:1] * 121 + toxic, clean, sample_size=sample_size) == lexicon
+    with spark_settings(spark, CLUSTER_LIKE):
+        assert learned(spark, toxic, clean[:1] * 121 + clean, sample_size=sample_size) == lexicon
+    scorer = Scorer(lexicon)
+    assert all(scorer.judge(unseen)["score"] >= THRESHOLD for unseen in insulting(20, 600))
+
+
+def test_near_copies_count_once(spark):
+    rant, toxic, clean = prose(3000, 500) + " idiot", insulting(40, 300), [prose(60, n) for n in range(200)]
+    lexicon = learned(spark, [f"{rant} {n}" for n in range(120)] + toxic, clean)
+    assert lexicon.keys() - SEED_INSULTS.keys() == {"zorbl*", "quarg*"}
+    assert lexicon == learned(spark, [rant, *toxic], clean)
+
+
 def test_held_out_documents_are_recognised(spark, large_dir):
     labels = {row["doc_id"]: row["toxic"] for row in stored(large_dir, "labels")}
     rows = [row for row in score_toxicity(spark, large_dir).collect() if row.held_out and row.doc_id in labels]
