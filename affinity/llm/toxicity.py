@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity import limits
-from affinity.functions.hashing import bucket
 from affinity.llm.abuse_grammar import SEED_INSULTS, STEM_LENGTHS, STEM_MARK, WORD_CLASSES, WORD_PATTERN, Scorer
 from affinity.llm.frames import bounded_sample
 from affinity.llm.simhash import close_links, fingerprint
@@ -32,8 +31,6 @@ _NEW_TERM_PRIOR, _PRIOR_DOCUMENTS = 0.2, 2
 _BLAME = 0.25
 # Texts whose fingerprints differ in at most so many bits are copies.
 _COPY_DISTANCE = 3
-# The positions in one of Spark's bitmaps.
-_BITMAP_BITS = 32_768
 
 
 def with_toxicity(
@@ -87,19 +84,18 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, sample_size: int = SA
     seed, evidence = F.col("term").isin(*SEED_INSULTS), _evidence((toxic + 1) / (toxic + clean + 2))
     telling = (evidence >= _MIN_EVIDENCE) & (F.col("toxic") >= _MIN_PRECISION * (F.col("toxic") + F.col("clean")))
     candidates = term_counts.where(seed | telling)
-    holder = bucket(_BITMAP_BITS, "text_id")
     profiles = (
         uses.withColumn("term", _terms_of("word"))
         .join(F.broadcast(materialize(candidates)), "term")
         .groupBy("term", "toxic", "clean")
         .agg(
-            F.bitmap_construct_agg(F.when(F.col("label"), holder)).alias("toxic_texts"),
-            F.bitmap_count(F.bitmap_construct_agg(F.when(~F.col("label"), holder))).alias("clean_texts"),
+            F.collect_set(F.when(F.col("label"), F.col("text_id"))).alias("toxic_texts"),
+            F.size(F.collect_set(F.when(~F.col("label"), F.col("text_id")))).alias("clean_texts"),
         )
     )
     # Terms arrive a partition at a time, and only those that join the lexicon are kept.
     in_turn = materialize(profiles).orderBy(seed.desc(), *_turn()).toLocalIterator()
-    return _cover(_Term(*row[:3], int.from_bytes(row.toxic_texts), row.clean_texts) for row in in_turn)
+    return _cover(_Term(*row[:3], frozenset(row.toxic_texts), row.clean_texts) for row in in_turn)
 
 
 def _distinct_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -150,31 +146,31 @@ def _evidence(toxic_share: float) -> Column:
 
 def _turn() -> list[Column]:
     """Terms go by their toxic texts times their precision, and of equals the most specific goes first."""
-    term, toxic = F.col("term"), F.bitmap_count("toxic_texts")
+    term, toxic = F.col("term"), F.size("toxic_texts").cast("long")
     merit = toxic * toxic / (toxic + F.col("clean_texts"))
     return [merit.desc(), term.endswith(STEM_MARK), F.length(term).desc(), term]
 
 
 class _Term(NamedTuple):
-    """A term's uses in toxic and in clean texts, the toxic ones as the bits of an integer, and how many are clean."""
+    """A term's uses in toxic and in clean texts, the ids of the toxic ones, and how many are clean."""
 
     text: str
     toxic_uses: int
     clean_uses: int
-    toxic_texts: int
+    toxic_texts: frozenset[int]
     clean_texts: int
 
     @property
     def probability(self) -> float:
-        blame, prior = _BLAME * self.toxic_texts.bit_count(), SEED_INSULTS.get(self.text, _NEW_TERM_PRIOR)
+        blame, prior = _BLAME * len(self.toxic_texts), SEED_INSULTS.get(self.text, _NEW_TERM_PRIOR)
         return (blame + _PRIOR_DOCUMENTS * prior) / (blame + self.clean_texts + _PRIOR_DOCUMENTS)
 
 
 def _cover(terms: Iterable[_Term]) -> dict[str, float]:
-    lexicon, explained, patterns = dict(SEED_INSULTS), 0, set()
+    lexicon, explained, patterns = dict(SEED_INSULTS), set(), set()
     for term in terms:
         if term.text not in SEED_INSULTS:
-            open_uses = term.toxic_uses * (term.toxic_texts & ~explained).bit_count() / term.toxic_texts.bit_count()
+            open_uses = term.toxic_uses * len(term.toxic_texts - explained) / len(term.toxic_texts)
             redundant = term.toxic_texts in patterns or any(term.text[:n] + STEM_MARK in lexicon for n in STEM_LENGTHS)
             if redundant or open_uses <= _MIN_PRECISION * (open_uses + term.clean_uses):
                 continue

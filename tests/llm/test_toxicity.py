@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 from functools import reduce
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -130,6 +131,15 @@ def test_near_copies_count_once(spark):
     assert lexicon == learned(spark, [rant, *toxic], clean)
 
 
+def test_every_text_of_a_large_sample_is_told_apart(spark):
+    insults = ["".join(letters) for letters in product(CONSONANTS, repeat=3)][:5200]
+    toxic = [f"{insult} {n}" for insult in insults for n in range(8)]
+    lexicon = learned(spark, toxic, [prose(100, n) for n in range(3000)], sample_size=50_000)
+    assert lexicon.keys() - SEED_INSULTS.keys() == set(insults)
+    # A quarter of the blame for eight texts, and a prior of 0.2 that is worth two.
+    assert {lexicon[insult] for insult in insults} == {(8 / 4 + 2 * 0.2) / (8 / 4 + 2)}
+
+
 def test_held_out_documents_are_recognised(spark, large_dir):
     labels = {row["doc_id"]: row["toxic"] for row in stored(large_dir, "labels")}
     rows = [row for row in score_toxicity(spark, large_dir).collect() if row.held_out and row.doc_id in labels]
