@@ -53,3 +53,22 @@ def test_a_fit_leaves_no_shuffle_of_vectors_behind(spark):
     model = als.fit(pairs, Settings(rank=50, iterations=2))
     assert files.size() < 2000 * 50
     assert model.users.count() == 2000
+
+
+def test_vectors_travel_in_a_parcel_for_each_reader(spark):
+    solved = random_vectors(spark, "id", 500).withColumn("readers", F.array(F.lit(0), F.lit(3)))
+    assert sorted(row.reader for row in least_squares.forward(solved).collect()) == [0, 3]
+
+
+def test_a_grid_never_ships_two_large_models_at_once(spark, monkeypatch):
+    widths = []
+
+    def forward(solved, *options):
+        widths.append(len(solved.first().features))
+        return least_squares.forward(solved, *options)
+
+    monkeypatch.setattr(als, "forward", forward)
+    grid = [Settings(rank, 1, reg_lambda) for rank in tuning.RANKS for reg_lambda in tuning.REG_LAMBDAS]
+    fits = als.fit_together(all_pairs(spark, 20, 3), grid)
+    assert max(widths) == sum(tuning.RANKS)
+    assert [len(fits.model(settings).users.first().features) for settings in grid] == [10, 10, 50, 50]
