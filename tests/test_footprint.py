@@ -72,3 +72,10 @@ def test_a_grid_never_ships_two_large_models_at_once(spark, monkeypatch):
     fits = als.fit_together(all_pairs(spark, 20, 3), grid)
     assert max(widths) == sum(tuning.RANKS)
     assert [len(fits.model(settings).users.first().features) for settings in grid] == [10, 10, 50, 50]
+
+
+def test_training_on_leaves_no_shuffle_of_vectors_behind(spark):
+    stored = Model(random_vectors(spark, "user_id", 1), random_vectors(spark, "movie_id", 3))
+    pairs, files = all_pairs(spark, 2000, 3), ShuffleFiles(spark)
+    als.warm_start(pairs, stored, iterations=2)
+    assert files.size() < 2000 * 50
