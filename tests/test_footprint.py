@@ -79,3 +79,14 @@ def test_training_on_leaves_no_shuffle_of_vectors_behind(spark):
     pairs, files = all_pairs(spark, 2000, 3), ShuffleFiles(spark)
     als.warm_start(pairs, stored, iterations=2)
     assert files.size() < 2000 * 50
+
+
+def test_a_large_search_goes_band_by_band_to_the_same_lists(spark, monkeypatch):
+    model = Model(random_vectors(spark, "user_id", 200, 4), random_vectors(spark, "movie_id", 30, 4))
+    seen, bands, store = all_pairs(spark, 150, 28), [], search.materialize_and_release
+    whole = best_movies(model, seen=seen).collect()
+    monkeypatch.setattr(search, "materialize_and_release", lambda band: bands.append(store(band)) or bands[-1])
+    small = {limits.TILE_QUERIES: 100, limits.TILE_CANDIDATES: 20, limits.SEARCH_SHIPPED_ROWS: 250}
+    with spark_settings(spark, {limit.setting: value for limit, value in small.items()}):
+        assert_same_rows(best_movies(model, seen=seen).collect(), whole)
+    assert len(bands) == 2 and all(0 < band.count() < len(whole) for band in bands)
