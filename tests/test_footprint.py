@@ -90,3 +90,9 @@ def test_a_large_search_goes_band_by_band_to_the_same_lists(spark, monkeypatch):
     with spark_settings(spark, {limit.setting: value for limit, value in small.items()}):
         assert_same_rows(best_movies(model, seen=seen).collect(), whole)
     assert len(bands) == 2 and all(0 < band.count() < len(whole) for band in bands)
+
+
+def test_folds_leave_no_shuffle_of_vectors_behind(spark):
+    pairs, files = all_pairs(spark, 2000, 3), ShuffleFiles(spark)
+    tuning.cross_validate(pairs, [Settings(rank=50, iterations=1)], folds=2)
+    assert files.size() < 2000 * 50
