@@ -96,3 +96,15 @@ def test_folds_leave_no_shuffle_of_vectors_behind(spark):
     pairs, files = all_pairs(spark, 2000, 3), ShuffleFiles(spark)
     tuning.cross_validate(pairs, [Settings(rank=50, iterations=1)], folds=2)
     assert files.size() < 2000 * 50
+
+
+def test_reading_some_keys_of_a_table_shuffles_no_other_rows(spark, tmp_path):
+    table = VersionedTable(Folder(spark, tmp_path / "table"), "user_id long, features array<double>", ["user_id"])
+    table.start_with(random_vectors(spark, "user_id", 3000, 50))
+    table.upsert(1, lambda: random_vectors(spark, "user_id", 2000, 49))
+    table.upsert(2, lambda: random_vectors(spark, "user_id", 1000, 48))
+    wanted, files = spark.range(8).selectExpr("id % 4 * 1000 AS user_id"), ShuffleFiles(spark)
+    for before, lengths in ((None, {0: 48, 1000: 49, 2000: 50}), (2, {0: 49, 1000: 49, 2000: 50})):
+        rows = table.read_some(wanted, before).collect()
+        assert sorted((row.user_id, len(row.features)) for row in rows) == [*lengths.items()]
+    assert files.size() < 20_000
