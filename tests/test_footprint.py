@@ -108,3 +108,11 @@ def test_reading_some_keys_of_a_table_shuffles_no_other_rows(spark, tmp_path):
         rows = table.read_some(wanted, before).collect()
         assert sorted((row.user_id, len(row.features)) for row in rows) == [*lengths.items()]
     assert files.size() < 20_000
+
+
+def test_predicting_ships_no_vector_per_rating(spark):
+    model = Model(random_vectors(spark, "user_id", 2000), random_vectors(spark, "movie_id", 20))
+    with spark_settings(spark, NO_BROADCASTS):
+        scored, files = predict(all_pairs(spark, 2000, 20), model).agg(F.count("prediction")), ShuffleFiles(spark)
+        assert scored.collect() == [(40_000,)]
+    assert files.size() < 40_000 * 60
