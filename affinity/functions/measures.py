@@ -1,7 +1,7 @@
 """How well two vectors match, and the search for the best matches within one task's matrices.
 
-Matching is done in two steps. A single-precision matrix product screens all pairs, and those that
-come within its rounding error of qualifying are scored again one by one in double precision. The
+Matching is done in two steps. A single-precision matrix product screens all pairs that no bound rules out, and those
+that come within its rounding error of qualifying are scored again one by one in double precision. The
 result is exact, and equal vectors tie exactly, wherever they stand in the matrices.
 """
 
@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from affinity.functions.arrays import places_in_runs, row_dots, unit_rows
+from affinity.functions import cones
+from affinity.functions.arrays import places_in_runs, ranges, row_dots, unit_rows
 
 # Rounding lets scores that are equal on paper tie, so that ids decide between them.
 SCORE_DECIMALS = 9
@@ -20,6 +21,8 @@ _SCREEN_CELLS = 1 << 21
 _FEWEST_SCREEN_ROWS = 128
 _RESCORED_PAIRS = 1 << 13
 _STRIPS = 256
+# Candidates that are screened in one product, so that its result is still in the cache when it is looked through.
+_CANDIDATES_AT_ONCE = 1024
 _NO_PAIRS = np.empty((2, 0), np.int64)
 
 
@@ -79,27 +82,14 @@ def best_matches(
     barred: np.ndarray = _NO_PAIRS,
     min_cosine: float | None = None,
 ) -> Iterator[Matches]:
-    """Each query's ``count`` best candidates, in query order, best first, ties to the earlier.
+    """Each query's ``count`` best candidates, best first, ties to the earlier. A chunk's queries are in order.
 
     ``barred`` lists pairs to pass over, as a row of query and a row of candidate numbers.
     """
-    size, count = len(candidates), min(count, len(candidates))
-    strips = min(size, max(_STRIPS, 8 * count))
-    barred = barred[:, np.argsort(barred[0])]
-    lowest = np.finfo(np.float32).min if min_cosine is None else min_cosine
-    for start, rows, screen in _screens(queries, candidates, measure, multiple=strips):
-        # A zero query scores all candidates alike, so only their order decides.
-        screen[~rows.any(axis=1), :size] = -np.arange(size)
-        first, last = np.searchsorted(barred[0], [start, start + len(rows)])
-        screen[barred[0, first:last] - start, barred[1, first:last]] = -np.inf
-        # The best of each of `count` strips sets a bar that spares most strips a closer look.
-        by_strip = screen.reshape(len(rows), -1, strips)
-        peaks = by_strip.max(axis=1)
-        bars = np.maximum(np.partition(peaks, -count)[:, [-count]], lowest) - _slack(rows)
-        query, strip = np.nonzero(peaks >= bars)
-        hit, depth = np.nonzero(by_strip[query, :, strip] >= bars[query])
-        pairs = query[hit] + start, depth * strips + strip[hit]
-        found = _rescore(queries, candidates, *pairs, measure)
+    count = min(count, len(candidates))
+    screen = _Screen(*measure.embed(queries, candidates), count, barred, min_cosine)
+    for asking, listed in screen.batches():
+        found = _rescore(queries, candidates, *screen.contenders(asking, listed), measure)
         if min_cosine is not None:
             found = found.take(found.score >= min_cosine)
         badness = -found.score if measure.higher_is_better else found.score
@@ -110,7 +100,8 @@ def best_matches(
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> Matches:
     """Each point's nearest centre, ties to the lower number, and the squared distance to it."""
     chunks = best_matches(points, centres, 1, SQUARED_DISTANCE)
-    return Matches(*map(np.concatenate, zip(*chunks)))
+    found = Matches(*map(np.concatenate, zip(*chunks)))
+    return found.take(np.argsort(found.query, kind="stable"))
 
 
 def close_matches(
@@ -120,7 +111,7 @@ def close_matches(
 
     With ``later_only``, just those above the diagonal.
     """
-    for start, rows, screen in _screens(queries, candidates, COSINE):
+    for start, rows, screen in _cosine_screens(queries, candidates):
         may_reach = screen >= min_cosine - _slack(rows)
         if later_only:
             may_reach &= ~np.tri(*screen.shape, start, bool)
@@ -140,20 +131,82 @@ def sharpened(
     return rough
 
 
-def _screens(
-    queries: np.ndarray, candidates: np.ndarray, measure: Measure, multiple: int = 1
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Rough scores of a few queries at a time, padded with -inf to a ``multiple`` of columns."""
-    left, right = (side.astype(np.float32) for side in measure.embed(queries, candidates))
-    width = math.ceil(len(right) / multiple) * multiple
-    right = np.pad(right, ((0, width - len(right)), (0, 0)))
-    step = max(_SCREEN_CELLS // width, _FEWEST_SCREEN_ROWS)
-    buffer = np.empty((min(step, len(left)), width), np.float32)
+class _Screen:
+    """Finds by rough scores the pairs that may be among a query's ``count`` best.
+
+    ``asking`` and ``listed`` are ascending row numbers of some of the queries and of the candidates.
+    """
+
+    def __init__(
+        self, queries: np.ndarray, candidates: np.ndarray, count: int, barred: np.ndarray, lowest: float | None
+    ):
+        self._queries, self._candidates = queries.astype(np.float32), candidates.astype(np.float32)
+        self._count, self._lowest = count, np.finfo(np.float32).min if lowest is None else lowest
+        self._barred = barred[1, np.argsort(barred[0])]
+        self._barred_counts = np.bincount(barred[0], minlength=len(queries))
+        self._barred_starts = np.cumsum(self._barred_counts) - self._barred_counts
+        self._strips = min(len(candidates), max(_STRIPS, 8 * count))
+        self._buffer = np.empty(0, np.float32)
+
+    def batches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All queries, a few at a time, with the candidates that they have to be weighed against."""
+        asking, listed = np.arange(len(self._queries)), np.arange(len(self._candidates))
+        step = max(_SCREEN_CELLS // len(listed), _FEWEST_SCREEN_ROWS)
+        is_large = len(asking) >= cones.QUERIES_PER_CONE and len(listed) >= 8 * cones.FAVOURITES
+        if is_large and np.isfinite(self._queries).all() and np.isfinite(self._candidates).all():
+            return cones.narrowed(self._queries, self._candidates, self._safe_bars, step)
+        return ((asking[start : start + step], listed) for start in range(0, len(asking), step))
+
+    def contenders(self, asking: np.ndarray, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scores, peaks, bars = self._scored(asking, listed)
+        strip, query = np.divmod(np.flatnonzero(peaks >= bars), len(asking))
+        depth, hit = np.nonzero(scores[:, strip, query] >= bars[query])
+        return asking[query[hit]], listed[depth * self._strips + strip[hit]]
+
+    def _safe_bars(self, asking: np.ndarray, listed: np.ndarray) -> np.ndarray:
+        return self._scored(asking, listed)[2] - _slack(self._queries)
+
+    def _scored(self, asking: np.ndarray, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rough scores by depth, strip and query; the best in each strip; and what a query's matches must reach."""
+        rows, strips = self._queries[asking], self._strips
+        width = math.ceil(len(listed) / strips) * strips
+        if len(self._buffer) < width * len(rows):
+            self._buffer = np.empty(max(width * len(rows), 2 * len(self._buffer)), np.float32)
+        scores = self._buffer[: width * len(rows)].reshape(width, len(rows))
+        scores[len(listed) :] = -np.inf
+        barred, zero = self._barred_cells(asking, listed), np.flatnonzero(~rows.any(axis=1))
+        peaks, step = np.full((strips, len(rows)), -np.inf, np.float32), max(_CANDIDATES_AT_ONCE // strips, 1) * strips
+        for start in range(0, width, step):
+            some, block = listed[start : start + step], scores[start : start + step]
+            np.matmul(self._candidates.take(some, axis=0), rows.T, out=block[: len(some)])
+            if len(zero):
+                # A zero query scores all candidates alike, so only their order decides.
+                block[: len(some), zero] = -some[:, None]
+            if len(barred):
+                first, last = barred.searchsorted([start * len(rows), (start + step) * len(rows)])
+                self._buffer[barred[first:last]] = -np.inf
+            for layer in block.reshape(-1, strips, len(rows)):
+                np.maximum(peaks, layer, out=peaks)
+        # The best of each of `count` strips sets a bar that spares most strips a closer look.
+        bars = np.maximum(np.partition(peaks.T.copy(), -self._count)[:, -self._count], self._lowest) - _slack(rows)
+        return scores.reshape(width // strips, strips, len(rows)), peaks, bars
+
+    def _barred_cells(self, asking: np.ndarray, listed: np.ndarray) -> np.ndarray:
+        """Where the barred pairs lie, in order, among scores that have a row for each listed candidate."""
+        counts = self._barred_counts[asking]
+        candidate = self._barred[ranges(self._barred_starts[asking], counts)]
+        place, after = (np.searchsorted(listed, candidate, side) for side in ("left", "right"))
+        return np.sort((place * len(asking) + np.repeat(np.arange(len(asking)), counts))[place < after])
+
+
+def _cosine_screens(queries: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Rough cosines of a few queries at a time."""
+    left, right = (side.astype(np.float32) for side in COSINE.embed(queries, candidates))
+    step = max(_SCREEN_CELLS // len(right), _FEWEST_SCREEN_ROWS)
+    buffer = np.empty((min(step, len(left)), len(right)), np.float32)
     for start in range(0, len(left), step):
         rows = left[start : start + step]
-        screen = np.matmul(rows, right.T, out=buffer[: len(rows)])
-        screen[:, len(candidates) :] = -np.inf
-        yield start, rows, screen
+        yield start, rows, np.matmul(rows, right.T, out=buffer[: len(rows)])
 
 
 def _slack(rows: np.ndarray) -> float:

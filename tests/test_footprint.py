@@ -116,3 +116,20 @@ def test_predicting_ships_no_vector_per_rating(spark):
         scored, files = predict(all_pairs(spark, 2000, 20), model).agg(F.count("prediction")), ShuffleFiles(spark)
         assert scored.collect() == [(40_000,)]
     assert files.size() < 40_000 * 60
+
+
+@pytest.mark.parametrize("measure", [measures.DOT, measures.COSINE, measures.SQUARED_DISTANCE])
+def test_queries_of_like_direction_skip_most_candidates_and_lose_no_match(monkeypatch, measure):
+    chance, screened, multiply = np.random.default_rng(6), [], np.matmul
+    queries, candidates = 1 + chance.normal(size=(2048, 6)) / 10, chance.normal(size=(20_000, 6)).round(1)
+    queries[:20] = chance.normal(size=(20, 6))
+    queries[20:23] *= measure is measures.COSINE
+    candidates[-5000:] = candidates[:5000]
+    barred = np.stack([np.full(19_998, 30), np.arange(2, 20_000)])
+    monkeypatch.setattr(np, "matmul", lambda *sides, out: screened.append(out.size) or multiply(*sides, out=out))
+    query, candidate, _ = map(np.concatenate, zip(*measures.best_matches(queries, candidates, 5, measure, barred)))
+    assert sum(screened) < len(queries) * len(candidates) / 2
+    for row in [*range(40), *range(40, len(queries), 16)]:
+        scores = measure.score(np.tile(queries[row], (len(candidates), 1)), candidates)[: 2 if row == 30 else None]
+        best = np.argsort(-scores if measure.higher_is_better else scores, kind="stable")[:5]
+        assert candidate[query == row].tolist() == best.tolist()
