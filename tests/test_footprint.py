@@ -133,3 +133,10 @@ def test_queries_of_like_direction_skip_most_candidates_and_lose_no_match(monkey
         scores = measure.score(np.tile(queries[row], (len(candidates), 1)), candidates)[: 2 if row == 30 else None]
         best = np.argsort(-scores if measure.higher_is_better else scores, kind="stable")[:5]
         assert candidate[query == row].tolist() == best.tolist()
+
+
+def test_short_vectors_do_not_make_blocks_of_ever_more_ratings(spark):
+    with spark_settings(spark, {limits.SOLVER_BLOCK_RATINGS.setting: 1000}):
+        [blocks] = least_squares.arrange(all_pairs(spark, 2000, 3), ["user_id"], width=2)
+    sizes = [size for _, size in blocks.rows.groupBy("block").sum("pair_count").collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 1200
