@@ -73,20 +73,34 @@ def model_error_by_segment(
     """Coverage and error of the model per occupation and per genre, over the rated pairs."""
     tables = Tables(spark, data_dir, model_dir)
     genre_names = F.array_distinct(GenreDictionary.of(tables.genres).names_set()).alias("genres")
-    rows = predict(mean_per_pair(tables.ratings), tables.model, "left")
+    sums = {
+        "rated_pairs": F.count("*"),
+        "scored_pairs": F.count("prediction"),
+        "ratings": F.sum(F.when(F.col("prediction").isNotNull(), F.col("rating"))),
+        "predictions": F.sum("prediction"),
+        "squared_errors": F.sum(F.pow(error(), 2)),
+    }
+    # Pairs are summed by user and by movie first, so that only those sums are joined to their segments.
+    pairs = predict(mean_per_pair(tables.ratings), tables.model, "left")
+    rows = pairs.groupingSets([[key] for key in PAIR], *PAIR).agg(*(total.alias(name) for name, total in sums.items()))
     rows = lookup(rows, tables.movies.select("movie_id", genre_names), "movie_id", "left")
     rows = lookup(rows, tables.user_profiles.select("user_id", "occupation"), "user_id", "left")
-    segments = F.concat(F.array("occupation"), F.coalesce("genres", F.array()))
-    dimension = F.when(F.col("position") == 0, "occupation").otherwise("genre").alias("dimension")
+    is_user = F.col("user_id").isNotNull()
+    segment = F.explode(F.when(is_user, F.array("occupation")).otherwise(F.col("genres"))).alias("segment")
+    dimension = F.when(is_user, "occupation").otherwise("genre").alias("dimension")
+
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(name), F.sum("scored_pairs"))
+
     return (
-        rows.select("rating", "prediction", F.posexplode(segments).alias("position", "segment"))
-        .groupBy(dimension, "segment")
+        rows.select(dimension, segment, *sums)
+        .groupBy("dimension", "segment")
         .agg(
-            F.count("*").alias("rated_pairs"),
-            F.count("prediction").alias("scored_pairs"),
-            F.avg(F.when(F.col("prediction").isNotNull(), F.col("rating"))).alias("rating_mean"),
-            F.avg("prediction").alias("prediction_mean"),
-            root_mean_square(error()).alias("rmse"),
+            F.sum("rated_pairs").alias("rated_pairs"),
+            F.sum("scored_pairs").alias("scored_pairs"),
+            mean("ratings").alias("rating_mean"),
+            mean("predictions").alias("prediction_mean"),
+            F.sqrt(mean("squared_errors")).alias("rmse"),
         )
     )
 

@@ -140,3 +140,17 @@ def test_short_vectors_do_not_make_blocks_of_ever_more_ratings(spark):
         [blocks] = least_squares.arrange(all_pairs(spark, 2000, 3), ["user_id"], width=2)
     sizes = [size for _, size in blocks.rows.groupBy("block").sum("pair_count").collect()]
     assert sum(sizes) == 6000 and max(sizes) < 1200
+
+
+def test_errors_by_segment_shuffle_hardly_more_than_the_overall_error(spark, tmp_path):
+    chance = np.random.default_rng(2)
+    vectors = list(enumerate(chance.random((200, 2)).tolist()))
+    ratings = [(*pair, rating, 0) for pair, rating in np.ndenumerate(chance.random((200, 200)))]
+    tables = datasets.odd_tables() | {"ratings": ratings, "user_factors": vectors, "movie_factors": vectors}
+    data_dir, sizes = datasets.write_tables(tmp_path, **tables), []
+    with spark_settings(spark, NO_BROADCASTS):
+        for job in (evaluation.stored_model_rmse, evaluation.model_error_by_segment):
+            errors, files = job(spark, data_dir), ShuffleFiles(spark)
+            errors.collect()
+            sizes.append(files.size())
+    assert sizes[1] < 1.3 * sizes[0]
