@@ -59,3 +59,14 @@ def test_an_envelope_bounds_the_score_of_every_member(rank):
         envelope = envelopes.enclose(envelopes.outlines(members, axes)).astype(np.float32)
         [bounds] = envelopes.reach(envelope[None], envelopes.probes(outlines), outlines.shape[1])
         assert (bounds >= (asked @ members.T).max(axis=1) - measures.slack(asked) / 2).all()
+
+
+def test_a_sweep_shuffles_no_vector_once_per_tile(spark):
+    chance, found, sizes = np.random.default_rng(2), [], []
+    asked, offered = (vectors(spark, chance.normal(size=(count, 50))) for count in (1500, 1200))
+    for route in ({}, SWEPT):
+        with spark_settings(spark, SMALL_TILES | route):
+            files, best = ShuffleFiles(spark), top_matches(asked, offered, 5, measures.DOT)
+            found.append(rows(best))
+            sizes.append(files.size())
+    assert found[1] == found[0] and sizes[1] < 3 * (1500 + 1200) * 400 < sizes[0] / 2
