@@ -43,6 +43,9 @@ SWEEP_QUERIES = Limit("spark.affinity.sweep.queries", 65_536)
 SWEEP_EXCLUSIONS = Limit("spark.affinity.sweep.exclusions", 2_500_000)
 SWEEP_CANDIDATES = Limit("spark.affinity.sweep.candidates", 3_000_000)
 
+# Vectors in each of the two blocks in which one task compares those that hash alike; 40 MB at rank 50.
+HASHED_BLOCK_VECTORS = Limit("spark.affinity.hashing.blockVectors", 100_000)
+
 # The ratings of one least-squares task times the length of their vectors; 320 MB if no two ratings
 # share a vector. And the ratings of one user or movie that are kept together.
 SOLVER_BLOCK_VALUES = Limit("spark.affinity.solver.blockValues", 40_000_000)

@@ -5,8 +5,9 @@ a vector the number of the random direction that it is closest to. Only vectors
 are compared, and as many independent hashes are used as it takes for a pair right at the threshold
 to meet with the wanted probability. More similar pairs meet more surely, whatever the data.
 
-Each vector travels once for every hash, so it does so in half precision. Only the pairs that pass on those
-are scored from the real vectors.
+Vectors are stored once, in blocks and with all their hashes, and a task for each two blocks compares what hashes alike
+in them. Only where there would be more blocks than hashes does each vector travel once for every hash instead. It does
+so in half precision, and only the pairs that pass on those are scored from the real vectors.
 """
 
 import math
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 
 from affinity import limits
 from affinity.functions import arrays
-from affinity.functions.measures import COSINE
+from affinity.functions.hashing import bucket
+from affinity.functions.measures import COSINE, rescore, slack
 from affinity.functions.vectors import is_nonzero
 from affinity.operators.joins import broadcast_if_small, lookup
 from affinity.operators.tiles import Tile, triangle
-from affinity.runtime import materialize, with_room_for
+from affinity.runtime import core_count, materialize, task_count, with_room_for
 
 # In buckets of this size, shipping a vector costs about as much as comparing it.
 BUCKET_SIZE = 1600
@@ -34,11 +36,13 @@ _FEWEST_BUCKETS = 16
 _MOST_DIRECTIONS = 256
 _TRIALS = 20_000
 _SCREENED_ROWS = 128
+_SCREENED_CELLS = 1 << 18
 _PAIRS_PER_BATCH = 10_000
 # Near copies meet under every hash. Vectors carry their first few along, so that such pairs are listed once.
 _REMEMBERED_HASHES = 8
 # More than rounding two unit vectors to half precision can change their dot product.
 _HALF_PRECISION_SLACK = 2e-3
+_PAIRS = "id long, other_id long, similarity double"
 _HASHED = "id long, exact binary, sketch binary, firsts binary, hashes array<long>"
 
 
@@ -65,6 +69,16 @@ def approximate_pairs(
     vectors = vectors.where(is_nonzero("features"))
     count, rank = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("features")), F.lit(1))).first()
     hashing = choose_hashing(count / bucket_size, rank, threshold, recall)
+    spark = vectors.sparkSession
+    for_cores = min(math.ceil(math.sqrt(2 * core_count(spark))), task_count(count, BUCKET_SIZE))
+    blocks = max(task_count(count, limits.HASHED_BLOCK_VECTORS.of(spark)), for_cores)
+    if blocks <= hashing.tables:
+        dealt = vectors.select("id", "features").repartitionById(blocks, bucket(blocks, "id"))
+        packed = dealt.mapInArrow(partial(_pack, hashing, seed), "vectors binary")
+        stored = materialize(packed.withColumn("block", F.spark_partition_id()))
+        tiles = stored.hint("shuffle_replicate_nl").crossJoin(stored.toDF("other_vectors", "other_block"))
+        return tiles.where("block <= other_block").mapInArrow(partial(_pairs_between, threshold), _PAIRS)
+
     roomy = with_room_for(vectors, count * hashing.tables)
     hashed = materialize(roomy.mapInArrow(partial(_add_hashes, hashing, seed), _HASHED))
 
@@ -72,7 +86,7 @@ def approximate_pairs(
     met = triangle(members).apply(partial(_screen, threshold), "id long, other_id long").distinct()
     exact = broadcast_if_small(hashed.select("id", "exact"), count * (8 * rank + limits.ROW_OVERHEAD_BYTES))
     both = lookup(lookup(met, exact, "id"), exact.toDF("other_id", "other_exact"), "other_id")
-    return both.mapInArrow(partial(_score, threshold), "id long, other_id long, similarity double")
+    return both.mapInArrow(partial(_score, threshold), _PAIRS)
 
 
 def choose_hashing(buckets: float, rank: int, threshold: float, recall: float) -> Hashing:
@@ -106,6 +120,58 @@ def _add_hashes(hashing: Hashing, seed: int, batches: Iterator[pa.RecordBatch])
         )
 
 
+def _pack(hashing: Hashing, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's ids, vectors and hashes as one row."""
+    hash_type = np.min_scalar_type(hashing.buckets)
+    parts = [
+        (
+            batch["id"].to_numpy(),
+            arrays.unpack(pa.chunked_array([batch["exact"]]), np.float64),
+            (arrays.to_matrix(batch["hashes"]) % hashing.buckets).astype(hash_type),
+        )
+        for batch in _add_hashes(hashing, seed, batches)
+    ]
+    if parts:
+        block = dict(zip(("id", "features", "hashes"), map(np.concatenate, zip(*parts))))
+        yield pa.record_batch({"vectors": pa.array([arrays.bundle(block)], pa.binary())})
+
+
+def _pairs_between(threshold: float, tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The similar pairs that hash alike in two blocks, each under the first hash that brings it together."""
+    for one, number, other, other_number in (row for batch in tiles for row in zip(*batch.columns)):
+        sides = left, right = arrays.unbundle(one), arrays.unbundle(other)
+        points = [arrays.unit_rows(side["features"]).astype(np.float32) for side in sides]
+        for table in range(left["hashes"].shape[1]):
+            hashes = [side["hashes"][:, table].copy() for side in sides]
+            for pairs in _close_in_buckets(points, hashes, threshold - slack(points[0])):
+                if number == other_number:
+                    pairs = pairs[:, pairs[0] < pairs[1]]
+                is_new = (left["hashes"][pairs[0], :table] != right["hashes"][pairs[1], :table]).all(axis=1)
+                found = rescore(left["features"], right["features"], *pairs[:, is_new], COSINE)
+                ends = left["id"][found.query], right["id"][found.candidate]
+                columns = {"id": np.minimum(*ends), "other_id": np.maximum(*ends), "similarity": found.score}
+                yield pa.record_batch(columns).filter(found.score >= threshold)
+
+
+def _close_in_buckets(points: list[np.ndarray], hashes: list[np.ndarray], least: float) -> Iterator[np.ndarray]:
+    """Pairs with the same hash and a dot product of ``least`` or more, as a row of numbers for each of two sides."""
+    orders = [np.argsort(side, kind="stable") for side in hashes]
+    left, right = (side.take(order, axis=0) for side, order in zip(points, orders))
+    left_hashes, right_hashes = (side[order] for side, order in zip(hashes, orders))
+    firsts, stops = (right_hashes.searchsorted(left_hashes, side) for side in ("left", "right"))
+    # The products of each left row with its bucket on the right lie end to end, a bounded stretch at a time.
+    for part in arrays.runs(np.cumsum(stops - firsts) // _SCREENED_CELLS):
+        rows, first, stop = left[part], firsts[part], stops[part]
+        offsets = np.append(0, np.cumsum(stop - first))
+        products = np.empty(offsets[-1], np.float32)
+        for run in arrays.runs(left_hashes[part]):
+            out = products[offsets[run.start] : offsets[run.stop]].reshape(run.stop - run.start, -1)
+            np.matmul(rows[run], right[first[run.start] : stop[run.start]].T, out=out)
+        if len(hits := np.flatnonzero(products >= least)):
+            row = offsets.searchsorted(hits, "right") - 1
+            yield np.stack([orders[0][part][row], orders[1][first[row] + hits - offsets[row]]])
+
+
 def _screen(threshold: float, tile: Tile) -> Iterator[pa.RecordBatch]:
     """The tile's pairs that may be similar, but for those that an earlier hash is known to have brought together."""
     sides = tile.queries, tile.candidates

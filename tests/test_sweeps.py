@@ -6,6 +6,7 @@ import pytest
 
 from affinity import limits
 from affinity.functions import arrays, envelopes, measures
+from affinity.operators.hashed_pairs import approximate_pairs
 from affinity.operators.search import top_matches
 from affinity.runtime import materialize
 from tests.support import spark_settings
@@ -70,3 +71,15 @@ def test_a_sweep_shuffles_no_vector_once_per_tile(spark):
             found.append(rows(best))
             sizes.append(files.size())
     assert found[1] == found[0] and sizes[1] < 3 * (1500 + 1200) * 400 < sizes[0] / 2
+
+
+def test_hashed_blocks_give_the_same_pairs_without_a_copy_per_hash(spark):
+    matrix, found, sizes = np.random.default_rng(7).normal(size=(2000, 30)), [], []
+    matrix[-30:], matrix[:3] = matrix[5], 0
+    points = vectors(spark, matrix)
+    for block_size in (1, 700):
+        with spark_settings(spark, {limits.HASHED_BLOCK_VECTORS.setting: block_size}):
+            files, pairs = ShuffleFiles(spark), approximate_pairs(points, 0.6, 0.98)
+            found.append(rows(pairs))
+            sizes.append(files.size())
+    assert found[1] == found[0] != [] and sizes[1] < 1.2 * matrix.nbytes < sizes[0]
