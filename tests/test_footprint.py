@@ -154,3 +154,14 @@ def test_errors_by_segment_shuffle_hardly_more_than_the_overall_error(spark, tmp
             errors.collect()
             sizes.append(files.size())
     assert sizes[1] < 1.3 * sizes[0]
+
+
+@pytest.mark.parametrize("slice_size", [1000, 100])
+def test_a_fit_keeps_no_vectors_of_past_iterations(spark, slice_size):
+    pairs, folder = all_pairs(spark, 200, 3), Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(folder.glob("*/rdd-*"))
+    with spark_settings(spark, {limits.SOLVER_SLICE_RATINGS.setting: slice_size}):
+        model = als.fit(pairs, Settings(rank=2, iterations=3))
+    # Of either side, the arranged ratings and the final vectors.
+    assert len(set(folder.glob("*/rdd-*")) - earlier) <= 4
+    assert (model.users.count(), model.movies.count()) == (200, 3)
