@@ -6,10 +6,13 @@ that no vector is weighed against all of them, and their centres stay in a table
 
 How far down the shortlists reach is not a guess: some queries are first searched exactly, and the reach is
 set so that the wanted share of their true matches would have been listed.
+
+A large search never makes rows of its shortlists, which would ship a candidate once for each cell that lists it. It is
+swept instead (see ``sweeps``): every task works out, for its own cells, which of the passing candidates they list.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,11 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affinity import limits
 from affinity.functions import arrays
-from affinity.functions.hashing import uniform
+from affinity.functions.hashing import bucket, pieces, uniform
+from affinity.functions.leaders import Leaders
 from affinity.functions.measures import DOT, SQUARED_DISTANCE, Measure, nearest_centres
 from affinity.functions.vectors import squared_norm
-from affinity.operators.joins import lookup
+from affinity.operators import sweeps
+from affinity.operators.joins import broadcast_if_small, lookup, stack
 from affinity.operators.moments import Moments
 from affinity.operators.ranking import top_rows
 from affinity.operators.search import first_copies, top_matches
@@ -34,6 +40,8 @@ _QUERIES_PER_CELL = 2000
 _CELL_ITERATIONS = 5
 # How much of the allowed misses may be used up after the first level, and after the second.
 _MISS_SHARES = (0.1, 1.0)
+# A cell with more than this part of a block's queries is cut up and spread over several blocks.
+_SLICES_PER_BLOCK = 8
 _SCORES_PER_STEP = 1 << 22
 _GROUPED = "id long, features array<double>, group long"
 
@@ -64,6 +72,7 @@ def approximate_matches(
     candidates, query_count = concurrently(
         spark, lambda: materialize(first_copies(candidates, list_length)), queries.count
     )
+    candidate_count = candidates.count()
     # These go on every shortlist, so that each is long enough. A zero query asks for no others.
     fillers = [row.id for row in candidates.select("id").orderBy("id").take(list_length)]
     if not query_count or not fillers:
@@ -81,13 +90,19 @@ def approximate_matches(
     cells = _Cells(math.ceil(math.sqrt(cell_count)), sampled_per_cell, measure is DOT, moments, fillers)
 
     housed, listed = (side.withColumn("group", F.lit(0).cast("long")) for side in (queries, candidates))
-    reached = True
+    reached, levels = True, []
     for share in _MISS_SHARES:
         centres = cells.fit(housed)
         housed = cells.house(housed, centres)
         needed = np.where(reached, cells.appeal_of_true_matches(truth, housed, centres), -math.inf)
         cutoff = np.quantile(needed, share * (1 - recall), method="lower") - 1e-9 if len(needed) else -math.inf
-        listed, reached = cells.shortlist(listed, centres, cutoff), needed >= cutoff
+        reached = needed >= cutoff
+        levels.append((centres, cutoff))
+    if query_count * candidate_count > limits.SEARCH_TILED_PAIRS.of(spark):
+        blocks = cells.query_blocks(housed, query_count, levels), sweeps.candidate_blocks(candidates, candidate_count)
+        return sweeps.sweep(*blocks, cells.matchmaker, sweeps.Wanted(count, measure, skip_self)).drop("label")
+    for centres, cutoff in levels:
+        listed = cells.shortlist(listed, centres, cutoff)
     return search(housed, listed)
 
 
@@ -149,6 +164,41 @@ class _Cells:
         offers = rectangle(candidates, centres).apply(offer, "id long, features array<double>, cells array<long>")
         return materialize(offers).select("id", "features", F.explode("cells").alias("group"))
 
+    def query_blocks(self, housed: DataFrame, count: int, levels: Sequence[tuple[DataFrame, float]]) -> DataFrame:
+        """``count`` queries in blocks of a few cells each, with those cells' centres and cutoffs on all ``levels``."""
+        blocks = sweeps.block_count(housed.sparkSession, count)
+        # No block gets two slices of one cell, so each has exactly one centre per level for each of its cells.
+        slices = F.least(pieces(F.col("count"), math.ceil(count / blocks / _SLICES_PER_BLOCK)), F.lit(blocks))
+        sizes = materialize(housed.groupBy("group").count().select("group", slices.alias("slices")))
+        rules = []
+        for height, (centres, cutoff) in enumerate(reversed(levels)):
+            ancestors = sizes.withColumn("id", F.expr(f"`group` div {self.branches**height}"))
+            rules.append(ancestors.join(centres.drop("group"), "id").withColumn("cutoff", F.lit(float(cutoff))))
+        notes = stack(*rules).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        sizes = broadcast_if_small(sizes, self.branches ** len(levels) * limits.ROW_OVERHEAD_BYTES)
+        sliced = lookup(housed, sizes, "group").withColumn("slice", bucket(F.col("slices"), "id"))
+
+        def describe(_: sweeps.Block, rows: pa.Table) -> sweeps.Block:
+            rows = rows.sort_by("cell")
+            weights = self._weights(arrays.to_matrix(rows["features"]))
+            return {"cells": np.unique(rows["cell"]), "weights": weights, "cutoffs": rows["cutoff"].to_numpy()}
+
+        block = ((F.col("group") + F.col("slice")) % blocks).cast("int")
+        notes = materialize(notes.select(block.alias("block"), F.col("group").alias("cell"), "features", "cutoff"))
+        queries = sliced.select(block.alias("block"), "id", "features", "group")
+        return sweeps.query_blocks(queries, notes, blocks, describe)
+
+    def matchmaker(self, asking: sweeps.Block, _: Leaders) -> Callable[[sweeps.Block], sweeps.Meetings]:
+        """The queries of a cell meet the candidates whose appeal reaches the cutoff on every level."""
+        members = [np.flatnonzero(asking["group"] == cell) for cell in asking["cells"]]
+
+        def meetings(block: sweeps.Block) -> sweeps.Meetings:
+            passed = asking["weights"] @ self._deviations(block["features"]).T >= asking["cutoffs"][:, None]
+            listed = passed.reshape(len(members), -1, len(block["id"])).all(axis=1) | np.isin(block["id"], self.fillers)
+            return zip(members, map(np.flatnonzero, listed))
+
+        return meetings
+
     def appeal_of_true_matches(self, truth: DataFrame, housed: DataFrame, centres: DataFrame) -> np.ndarray:
         """For each match, by how many standard deviations it beats the average candidate in its query's cell."""
         homes = centres.select("id", "features").toDF("group", "centre")

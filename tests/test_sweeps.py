@@ -8,6 +8,7 @@ from affinity import limits
 from affinity.functions import arrays, envelopes, measures
 from affinity.operators.hashed_pairs import approximate_pairs
 from affinity.operators.search import top_matches
+from affinity.operators.shortlists import approximate_matches
 from affinity.runtime import materialize
 from tests.support import spark_settings
 from tests.test_footprint import ShuffleFiles
@@ -83,3 +84,12 @@ def test_hashed_blocks_give_the_same_pairs_without_a_copy_per_hash(spark):
             found.append(rows(pairs))
             sizes.append(files.size())
     assert found[1] == found[0] != [] and sizes[1] < 1.2 * matrix.nbytes < sizes[0]
+
+
+@pytest.mark.parametrize("measure", [measures.SQUARED_DISTANCE, measures.DOT])
+def test_swept_shortlists_give_the_same_matches_without_a_copy_per_cell(spark, monkeypatch, measure):
+    points = vectors(spark, awkward(np.random.default_rng(8), 600))
+    shipped = rows(approximate_matches(points, points, 5, measure, 0.8, skip_self=True))
+    monkeypatch.delattr("affinity.operators.shortlists._Cells.shortlist")
+    with spark_settings(spark, SWEPT | {limits.SWEEP_CANDIDATES.setting: 400}):
+        assert rows(approximate_matches(points, points, 5, measure, 0.8, skip_self=True)) == shipped
