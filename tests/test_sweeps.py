@@ -93,3 +93,10 @@ def test_swept_shortlists_give_the_same_matches_without_a_copy_per_cell(spark, m
     monkeypatch.delattr("affinity.operators.shortlists._Cells.shortlist")
     with spark_settings(spark, SWEPT | {limits.SWEEP_CANDIDATES.setting: 400}):
         assert rows(approximate_matches(points, points, 5, measure, 0.8, skip_self=True)) == shipped
+
+
+def test_swept_neighbours_leave_out_a_vector_itself_but_not_its_copies(spark):
+    points = vectors(spark, awkward(np.random.default_rng(3), 300))
+    tiled = rows(top_matches(points, points, 10, measures.COSINE, skip_self=True))
+    with spark_settings(spark, SWEPT | SMALL_TILES):
+        assert rows(top_matches(points, points, 10, measures.COSINE, skip_self=True)) == tiled
