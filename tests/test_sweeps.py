@@ -1,11 +1,14 @@
 """Swept searches give the lists of tiled ones, with less shuffling and less arithmetic."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from affinity import limits
 from affinity.functions import arrays, envelopes, measures
+from affinity.functions.leaders import Leaders
 from affinity.operators.hashed_pairs import approximate_pairs
 from affinity.operators.search import top_matches
 from affinity.operators.shortlists import approximate_matches
@@ -100,3 +103,22 @@ def test_swept_neighbours_leave_out_a_vector_itself_but_not_its_copies(spark):
     tiled = rows(top_matches(points, points, 10, measures.COSINE, skip_self=True))
     with spark_settings(spark, SWEPT | SMALL_TILES):
         assert rows(top_matches(points, points, 10, measures.COSINE, skip_self=True)) == tiled
+
+
+def test_swept_queries_of_one_id_share_its_exclusions_and_keep_the_threshold(spark):
+    matrix, numbers = awkward(np.random.default_rng(4), 300), np.arange(300)
+    asked, offered = vectors(spark, matrix, id=numbers // 3, label=numbers), vectors(spark, matrix)
+    options = {"excluded": spark.range(5000).selectExpr("id % 100", "pmod(hash(id), 300)"), "min_cosine": 0.6}
+    tiled = rows(top_matches(asked, offered, 5, measures.COSINE, **options))
+    with spark_settings(spark, SWEPT | SMALL_TILES):
+        assert rows(top_matches(asked, offered, 5, measures.COSINE, **options)) == tiled
+
+
+def test_a_sweep_holds_no_scores_of_all_pairs_even_if_all_are_close():
+    points, numbers = 5 + np.random.default_rng(5).normal(size=(4000, 8)), np.arange(4000)
+    tracemalloc.start()
+    leaders = Leaders(points, 20, measures.COSINE, 0.6)
+    leaders.meet(numbers, points, np.empty((2, 0), np.int64), [(numbers, numbers)])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(leaders.lists()[0]) == 4000 * 20 and peak < 20 << 20
