@@ -122,3 +122,12 @@ def test_a_sweep_holds_no_scores_of_all_pairs_even_if_all_are_close():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert len(leaders.lists()[0]) == 4000 * 20 and peak < 20 << 20
+
+
+def test_swept_scores_that_round_alike_tie(spark):
+    chance = np.random.default_rng(6)
+    offered = np.tile(chance.integers(-9, 9, (100, 4)), (3, 1)) + chance.normal(size=(300, 4)) / 1e13
+    sides = vectors(spark, chance.integers(-9, 9, (60, 4)) / 2), vectors(spark, offered)
+    tiled = rows(top_matches(*sides, 5, measures.ROUNDED_DOT))
+    with spark_settings(spark, SWEPT | SMALL_TILES):
+        assert rows(top_matches(*sides, 5, measures.ROUNDED_DOT)) == tiled
