@@ -1,7 +1,7 @@
-"""Ellipsoids around clumps of candidates, which bound what any of them can score for a query.
+"""Ellipsoids around clumps of vectors, which bound what any of them can score with a vector of the other side.
 
 A dot product is at most its part within a few leading axes plus the product of the two lengths outside them. That
-bound is itself a dot product of two short *outlines*, so an ellipsoid around the outlines of many candidates gives it
+bound is itself a dot product of two short *outlines*, so an ellipsoid around the outlines of many vectors gives it
 for all of them at once. This holds for any axes and any clumps: they bear on speed, never on results.
 """
 
@@ -19,17 +19,16 @@ _PADDING = 1e-5
 
 
 class Frame(NamedTuple):
-    """The leading ``axes`` as columns, and how much each value of a candidate's outline ``weighs`` with the queries."""
+    """The leading ``axes`` as columns."""
 
     axes: np.ndarray
-    weighs: np.ndarray
 
     @classmethod
     def of(cls, queries: np.ndarray, candidates: np.ndarray) -> "Frame":
         """From samples: the principal axes of the side that they describe better."""
         spectra = [np.linalg.eigh(side.T @ side / len(side)) for side in map(unit_rows, (queries, candidates))]
         axes = min(spectra, key=lambda spectrum: spectrum.eigenvalues[:-_AXES].sum()).eigenvectors[:, -_AXES:]
-        return cls(axes, np.sqrt(np.mean(outlines(unit_rows(queries), axes) ** 2, axis=0)))
+        return cls(axes)
 
 
 def outlines(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
@@ -68,15 +67,18 @@ def enclose(points: np.ndarray) -> np.ndarray:
     return np.append(centre, shape[np.triu_indices(width)])
 
 
-def probes(queries: np.ndarray) -> np.ndarray:
-    """Outlines of queries in the form that ``reach`` takes: a column each, of its values and their products."""
-    rows, columns = np.triu_indices(queries.shape[1])
-    products = queries[:, rows] * queries[:, columns] * np.where(rows == columns, 1, 2)
-    return np.hstack([queries, products]).T.astype(np.float32, order="C")
+def probes(points: np.ndarray) -> np.ndarray:
+    """Outlines in the form that ``reach`` takes: a column each, of its values and their products."""
+    values, (rows, columns) = points.T.astype(np.float32, order="C"), np.triu_indices(points.shape[1])
+    probed = np.empty((len(values) + len(rows), len(points)), np.float32)
+    probed[: len(values)], doubled = values, 2 * values
+    for row, column, product in zip(rows, columns, probed[len(values) :]):
+        np.multiply(values[row], (values if row == column else doubled)[column], out=product)
+    return probed
 
 
 def reach(envelopes: np.ndarray, probed: np.ndarray, width: int) -> np.ndarray:
-    """By envelope and query, the greatest product with any outline of ``width`` values in there."""
+    """By envelope and probe, the greatest product with any outline of ``width`` values in there."""
     bounds = envelopes[:, width:] @ probed[width:]
     np.sqrt(bounds, out=bounds)
     bounds += envelopes[:, :width] @ probed[:width]

@@ -8,11 +8,14 @@ from collections.abc import Iterable
 
 import numpy as np
 
-from affinity.functions.arrays import peak_products, places_in_runs, row_dots, unit_rows
+from affinity.functions.arrays import places_in_runs, ranges, row_dots, unit_rows
 from affinity.functions.measures import COSINE, DOT, SCORE_DECIMALS, SQUARED_DISTANCE, Measure, rescore, slack
 
 _SCREEN_CELLS = 1 << 17
+_FEWEST_SCREEN_ROWS = 256
 _HELD_PAIRS = 1 << 16
+# With more hits than this for each place on the lists, raising the bars first costs less than scoring them exactly.
+_HITS_PER_PLACE = 2
 
 
 class Leaders:
@@ -59,17 +62,23 @@ class Leaders:
 
         ``ids`` ascend, and ``barred`` lists pairs to pass over, as a row of query and a row of candidate numbers.
         """
-        held, held_count = [], 0
+        embedded = self.embedded(candidates)
+        scale = np.sqrt(row_dots(embedded, embedded).max()) or 1.0
+        rough, struck = (embedded / scale).astype(np.float32), np.sort(barred[0] * len(ids) + barred[1])
+        held, held_count, most_barred = [], 0, np.bincount(barred[0], minlength=1).max()
         for asking, listed in meetings:
-            if len(asking) and len(listed):
-                for pairs in self._contenders(asking, listed, self.embedded(candidates[listed]), barred):
+            if self._is_zero[asking].all():
+                listed = listed[: self._count + most_barred]
+            step = max(_SCREEN_CELLS // max(len(listed), 1), _FEWEST_SCREEN_ROWS)
+            for start in range(0, len(asking) if len(listed) else 0, step):
+                for pairs in self._contenders(asking[start : start + step], listed, rough, scale, struck):
                     held.append(pairs)
                     held_count += pairs.shape[1]
                     if held_count >= _HELD_PAIRS:
-                        self._enter(ids, candidates, *np.hstack(held))
+                        self._enter(ids, candidates, struck, *np.hstack(held))
                         held, held_count = [], 0
         if held:
-            self._enter(ids, candidates, *np.hstack(held))
+            self._enter(ids, candidates, struck, *np.hstack(held))
 
     def lists(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each match: the row number of its query, its place from 1, its id and its score."""
@@ -77,31 +86,36 @@ class Leaders:
         return query, (place + 1).astype(np.int32), self._ids[query, place], self._sign * self._merits[query, place]
 
     def _contenders(
-        self, asking: np.ndarray, listed: np.ndarray, embedded: np.ndarray, barred: np.ndarray
+        self, asking: np.ndarray, listed: np.ndarray, rough: np.ndarray, scale: float, struck: np.ndarray
     ) -> Iterable[np.ndarray]:
-        scale = np.sqrt(row_dots(embedded, embedded).max()) or 1.0
-        rough, bars = (embedded / scale).astype(np.float32), self.bars(scale, asking)
-        step = max(_SCREEN_CELLS // len(listed), 64)
-        near = peak_products(self.rough, asking, rough) >= bars
-        asking, bars = asking[near], bars[near]
-        if len(asking) and barred.size:
-            barred = barred[:, np.isin(barred[1], listed, kind="table")]
-            barred = barred[:, np.isin(barred[0], asking, kind="table")]
-            barred = np.stack([asking.searchsorted(barred[0]), listed.searchsorted(barred[1])])
-        for start in range(0, len(asking), step):
-            some, least = asking[start : start + step], bars[start : start + step]
-            scores = self.rough[some] @ rough.T
-            # A zero query scores all candidates alike, so only their order decides.
-            scores[self._is_zero[some]] = np.arange(len(listed), 0, -1)
-            struck = barred[:, (barred[0] >= start) & (barred[0] < start + step)]
-            scores[struck[0] - start, struck[1]] = -np.inf
-            hits = scores >= least[:, None]
-            if np.count_nonzero(hits) > self._count * len(some):
-                hits &= scores >= np.partition(scores, -self._count)[:, [-self._count]] - slack(rough)
-            query, candidate = np.divmod(np.flatnonzero(hits), len(listed))
-            yield np.stack([some[query], listed[candidate]])
-
-    def _enter(self, ids: np.ndarray, candidates: np.ndarray, query: np.ndarray, candidate: np.ndarray) -> None:
+        """The pairs that may enter a list. ``struck`` numbers the barred pairs query by query, in order."""
+        rows, bars, zero = self.rough[asking], self.bars(scale, asking), np.flatnonzero(self._is_zero[asking])
+        step = _SCREEN_CELLS // len(asking)
+        for start in range(0, len(listed), step):
+            some = listed[start : start + step]
+            scores = rows @ rough.take(some, axis=0).T
+            if len(zero):
+                # A zero query scores all candidates alike, so only their order decides.
+                scores[zero] = len(rough) - some
+            if not len(near := np.flatnonzero(scores.max(axis=1) >= bars)):
+                continue
+            scores = scores.take(near, axis=0)
+            hits = scores >= bars[near, None]
+            if np.count_nonzero(hits) > _HITS_PER_PLACE * self._count * len(near):
+                first, last = struck.searchsorted((asking[near] + [[0], [1]]) * len(rough))
+                barred = struck[ranges(first, last - first)] % len(rough)
+                place, after = (some.searchsorted(barred, side) for side in ("left", "right"))
+                scores[np.repeat(np.arange(len(near)), last - first)[place < after], place[place < after]] = -np.inf
+                bars[near] = np.maximum(bars[near], np.partition(scores, -self._count)[:, -self._count] - slack(rough))
+                hits = scores >= bars[near, None]
+            query, candidate = np.divmod(np.flatnonzero(hits), len(some))
+            yield np.array([asking[near[query]], some[candidate]])
+
+    def _enter(
+        self, ids: np.ndarray, candidates: np.ndarray, struck: np.ndarray, query: np.ndarray, candidate: np.ndarray
+    ) -> None:
+        place, after = (struck.searchsorted(query * len(ids) + candidate, side) for side in ("left", "right"))
+        query, candidate = query[place == after], candidate[place == after]
         merits = self._sign * rescore(self._queries, candidates, query, candidate, self._measure).score
         enters = merits >= np.maximum(self._merits[query, -1], self._lowest)
         changed = np.unique(query[enters])

@@ -16,14 +16,11 @@ from affinity.functions.vectors import is_nonzero
 from affinity.operators import sweeps
 from affinity.operators.joins import stack
 from affinity.operators.ranking import top_rows
-from affinity.operators.sweeps import Wanted
+from affinity.operators.sweeps import Excluded, Wanted
 from affinity.operators.tiles import Grid, Tile, rectangle
 from affinity.runtime import concurrently, materialize, materialize_and_release
 
 _BARRED_AT_ONCE = 1 << 22
-# Before a sweep, so few queries are tried out that they take a single row of tiles.
-_TRIALS_PER_TILE = 40
-_SMALLEST_TRIAL = 40
 
 
 def as_vectors(table: DataFrame, key: str, group: str | None = None) -> DataFrame:
@@ -91,26 +88,23 @@ def _swept(
     queries: DataFrame, candidates: DataFrame, pairs: DataFrame | None, wanted: Wanted, asked: int, offered: int
 ) -> DataFrame:
     """Queries with more exclusions than a block should hold go to tiles, over which those spread."""
-    spark, lists, exclusions = queries.sparkSession, [], 0
-    trial_size = max(limits.TILE_QUERIES.of(spark) // _TRIALS_PER_TILE, _SMALLEST_TRIAL)
-    trial = materialize(sweeps.sample(queries, asked, trial_size))
-    if pairs is None:
-        pairs = spark.range(0).select("id", F.col("id").alias("match_id"))
-    else:
+    spark, lists, excluded = queries.sparkSession, [], None
+    if pairs is not None:
         is_crowded = F.col("count") > limits.SWEEP_EXCLUSIONS.of(spark) / 2
         totals = F.coalesce(F.sum(F.when(~is_crowded, F.col("count"))), F.lit(0)), F.count_if(is_crowded)
-        sizes = pairs.dropna().groupBy("id").count()
+        sizes = materialize(pairs.dropna().groupBy("id").count())
         exclusions, crowded_count = sizes.agg(*totals).first()
         if crowded_count:
-            crowded = F.broadcast(materialize(sizes.where(is_crowded).select("id")))
+            crowded = F.broadcast(sizes.where(is_crowded).select("id"))
             own, barred = (side.join(crowded, "id", "left_semi") for side in (queries, pairs))
-            lists.append(_tiled(materialize(own), candidates, barred, wanted))
+            own = materialize(own)
+            lists.append(_tiled(own, candidates, barred, wanted))
             queries, pairs = (side.join(crowded, "id", "left_anti") for side in (queries, pairs))
-    blocks = sweeps.block_count(spark, asked, exclusions)
-    dealt = (side.withColumn("block", bucket(blocks, "id")) for side in (queries, pairs.dropna()))
-    asking = sweeps.query_blocks(*dealt, blocks, sweeps.exclusions)
-    favourites = _tiled(trial, candidates, None, Wanted(2 * wanted.count, wanted.measure))
-    best = sweeps.exact_sweep(asking, candidates, offered, trial, favourites, wanted)
+            asked -= own.count()
+        excluded = Excluded(pairs.dropna(), sizes, exclusions)
+    if not asked:
+        return stack(*lists)
+    best = sweeps.exact_sweep(queries, candidates, excluded, wanted, asked, offered)
     return stack(best if "label" in queries.columns else best.drop("label"), *lists)
 
 

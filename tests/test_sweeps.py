@@ -9,6 +9,8 @@ import pytest
 from affinity import limits
 from affinity.functions import arrays, envelopes, measures
 from affinity.functions.leaders import Leaders
+from affinity.functions.parties import Parties
+from affinity.operators import sweeps
 from affinity.operators.hashed_pairs import approximate_pairs
 from affinity.operators.search import top_matches
 from affinity.operators.shortlists import approximate_matches
@@ -131,3 +133,64 @@ def test_swept_scores_that_round_alike_tie(spark):
     tiled = rows(top_matches(*sides, 5, measures.ROUNDED_DOT))
     with spark_settings(spark, SWEPT | SMALL_TILES):
         assert rows(top_matches(*sides, 5, measures.ROUNDED_DOT)) == tiled
+
+
+def swept_in_parties(asked, blocks, measure):
+    """Each query's five best among blocks of candidates, and how many pairs met for that."""
+    axes, leaders = envelopes.Frame.of(asked, np.vstack(blocks)).axes, Leaders(asked, 5, measure)
+    parties, first, met = Parties(envelopes.outlines(arrays.unit_rows(asked), axes), leaders), 0, 0
+    for block in blocks:
+        outlines = envelopes.outlines(leaders.embedded(block), axes)
+        scale = np.linalg.norm(outlines, axis=1).max()
+        meetings = list(parties.meetings((outlines / scale).astype(np.float32), scale))
+        leaders.meet(first + np.arange(len(block)), block, np.empty((2, 0), np.int64), meetings)
+        first, met = first + len(block), met + sum(len(asking) * len(listed) for asking, listed in meetings)
+    return leaders.lists()[2].reshape(-1, 5).tolist(), met
+
+
+def five_best(asked, offered, measure):
+    scores = (measure.score(np.tile(vector, (len(offered), 1)), offered) for vector in asked)
+    return [np.argsort(-own, kind="stable")[:5].tolist() for own in scores]
+
+
+@pytest.fixture
+def stored_blocks(monkeypatch):
+    """The blocks of queries and of candidates that the latest sweep has read."""
+    blocks, sweep = {}, sweeps.sweep
+
+    def watched(queries, candidates, *options):
+        for name, side in (("queries", queries), ("candidates", candidates)):
+            blocks[name] = list(map(arrays.unbundle, side.toArrow()[name]))
+        return sweep(queries, candidates, *options)
+
+    monkeypatch.setattr(sweeps, "sweep", watched)
+    return blocks
+
+
+def test_parties_of_like_queries_skip_most_candidates_and_lose_no_match():
+    chance, spread = np.random.default_rng(9), np.append(np.ones(4), np.full(12, 0.05))
+    asked, offered = chance.normal(size=(4000, 16)) * spread + 5 * np.eye(16)[0], chance.normal(size=(12_000, 16))
+    found, met = swept_in_parties(asked, np.split(offered, [300, 3000, 7000]), measures.DOT)
+    assert found[::20] == five_best(asked[::20], offered, measures.DOT)
+    assert met < len(asked) * len(offered) / 10
+
+
+@pytest.mark.parametrize("measure", [measures.DOT, measures.ROUNDED_DOT])
+@pytest.mark.parametrize("lengths", [(1, 1, 1, 1, 1), (1, 1, 64, 1, 4096), (4096, 1, 1, 64, 1)])
+def test_parties_lose_no_match_among_candidates_of_very_different_lengths(measure, lengths):
+    chance = np.random.default_rng(10)
+    asked, parts = awkward(chance, 500), np.split(awkward(chance, 900), [3, 4, 300, 600])
+    blocks = [length * part for length, part in zip(lengths, parts)]
+    blocks[1] += 1
+    assert swept_in_parties(asked, blocks, measure)[0] == five_best(asked, np.vstack(blocks), measure)
+
+
+def test_a_sweep_keeps_like_queries_together_and_reads_the_best_candidates_first(spark, stored_blocks):
+    chance = np.random.default_rng(11)
+    asked, offered = chance.normal(size=(1600, 4)), chance.normal(size=(2000, 4))
+    asked[:, 0], offered[-5:] = np.tile([20, -20], 800), 50 * np.eye(4)[0] + offered[-5:]
+    with spark_settings(spark, SWEPT | SMALL_TILES | {limits.SWEEP_QUERIES.setting: 250}):
+        top_matches(vectors(spark, asked), vectors(spark, offered), 5, measures.DOT)
+    unmixed = [block for block in stored_blocks["queries"] if len(set(block["id"] % 2)) == 1]
+    assert sum(len(block["id"]) for block in unmixed) > 0.8 * len(asked)
+    assert set(range(1995, 2000)) <= set(stored_blocks["candidates"][0]["id"])
