@@ -194,3 +194,22 @@ def test_a_sweep_keeps_like_queries_together_and_reads_the_best_candidates_first
     unmixed = [block for block in stored_blocks["queries"] if len(set(block["id"] % 2)) == 1]
     assert sum(len(block["id"]) for block in unmixed) > 0.8 * len(asked)
     assert set(range(1995, 2000)) <= set(stored_blocks["candidates"][0]["id"])
+
+
+def test_equal_queries_and_their_exclusions_are_dealt_over_bounded_blocks(spark, stored_blocks):
+    asked, offered = np.ones((600, 4)), np.random.default_rng(12).normal(size=(400, 4))
+    ranked = np.argsort(-offered.sum(axis=1)).tolist()
+    pairs = [(query, match) for query in range(600) for match in ranked[: query % 20]]
+    with spark_settings(spark, SWEPT | SMALL_TILES | {limits.SWEEP_EXCLUSIONS.setting: 1000}):
+        excluded = spark.createDataFrame(pairs, "id long, match_id long")
+        found = rows(top_matches(vectors(spark, asked), vectors(spark, offered), 1, measures.DOT, excluded=excluded))
+    assert [row[2] for row in found] == [ranked[query % 20] for query in range(600)]
+    assert max(len(block["barred"]) for block in stored_blocks["queries"]) < 1.5 * 1000
+
+
+def test_a_sweep_copes_if_every_query_has_too_many_exclusions(spark):
+    points = vectors(spark, np.arange(1.0, 301)[:, None])
+    excluded = spark.range(40).selectExpr("id % 2", "299 - id div 2")
+    with spark_settings(spark, SWEPT | SMALL_TILES | {limits.SWEEP_EXCLUSIONS.setting: 10}):
+        found = rows(top_matches(points.where("id < 2"), points, 1, measures.DOT, excluded=excluded))
+    assert found == [(0, 1, 279, 280.0), (1, 1, 279, 560.0)]
