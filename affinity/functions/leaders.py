@@ -13,7 +13,8 @@ from affinity.functions.measures import COSINE, DOT, SCORE_DECIMALS, SQUARED_DIS
 
 _SCREEN_CELLS = 1 << 17
 _FEWEST_SCREEN_ROWS = 256
-_HELD_PAIRS = 1 << 16
+# Entering a pair sorts its query's whole list again, so the longer the lists, the fewer pairs enter at once.
+_RESORTED_PLACES = 1 << 17
 # With more hits than this for each place on the lists, raising the bars first costs less than scoring them exactly.
 _HITS_PER_PLACE = 2
 
@@ -62,19 +63,17 @@ class Leaders:
 
         ``ids`` ascend, and ``barred`` lists pairs to pass over, as a row of query and a row of candidate numbers.
         """
-        embedded = self.embedded(candidates)
-        scale = np.sqrt(row_dots(embedded, embedded).max()) or 1.0
-        rough, struck = (embedded / scale).astype(np.float32), np.sort(barred[0] * len(ids) + barred[1])
+        (rough, scale), struck = self._rough(candidates), np.sort(barred[0] * len(ids) + barred[1])
         held, held_count, most_barred = [], 0, np.bincount(barred[0], minlength=1).max()
         for asking, listed in meetings:
             if self._is_zero[asking].all():
                 listed = listed[: self._count + most_barred]
-            step = max(_SCREEN_CELLS // max(len(listed), 1), _FEWEST_SCREEN_ROWS)
+            step = max(_SCREEN_CELLS // max(len(listed), self._count), _FEWEST_SCREEN_ROWS)
             for start in range(0, len(asking) if len(listed) else 0, step):
                 for pairs in self._contenders(asking[start : start + step], listed, rough, scale, struck):
                     held.append(pairs)
                     held_count += pairs.shape[1]
-                    if held_count >= _HELD_PAIRS:
+                    if held_count * self._count >= _RESORTED_PLACES:
                         self._enter(ids, candidates, struck, *np.hstack(held))
                         held, held_count = [], 0
         if held:
@@ -85,6 +84,12 @@ class Leaders:
         query, place = np.nonzero(self._merits > -np.inf)
         return query, (place + 1).astype(np.int32), self._ids[query, place], self._sign * self._merits[query, place]
 
+    def _rough(self, candidates: np.ndarray) -> tuple[np.ndarray, float]:
+        """Embedded candidates in single precision, divided by the length of the longest; and that length."""
+        embedded = self.embedded(candidates)
+        scale = np.sqrt(row_dots(embedded, embedded).max()) or 1.0
+        return np.divide(embedded, scale, out=np.empty(embedded.shape, np.float32)), scale
+
     def _contenders(
         self, asking: np.ndarray, listed: np.ndarray, rough: np.ndarray, scale: float, struck: np.ndarray
     ) -> Iterable[np.ndarray]:

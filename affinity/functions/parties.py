@@ -43,8 +43,8 @@ class Parties:
     def meetings(self, outlines: np.ndarray, scale: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Queries with all candidates of a block that may reach their bars, both as ascending row numbers.
 
-        The candidates' ``outlines`` have been divided by ``scale``, so that none is longer than 1. The first block meets
-        all queries, and so sets their bars.
+        The candidates' ``outlines`` have been divided by ``scale``, so that none is longer than 1. The first block
+        meets all queries, and so sets their bars.
         """
         met, self._blocks_met = self._blocks_met, self._blocks_met + 1
         yield self._zero, np.arange(len(outlines))

@@ -213,3 +213,14 @@ def test_a_sweep_copes_if_every_query_has_too_many_exclusions(spark):
     with spark_settings(spark, SWEPT | SMALL_TILES | {limits.SWEEP_EXCLUSIONS.setting: 10}):
         found = rows(top_matches(points.where("id < 2"), points, 1, measures.DOT, excluded=excluded))
     assert found == [(0, 1, 279, 280.0), (1, 1, 279, 560.0)]
+
+
+def test_long_lists_and_a_full_block_take_little_room_beside_themselves():
+    chance = np.random.default_rng(13)
+    asked, offered = (5 + chance.normal(size=(count, 50)) for count in (60_000, 50_000))
+    leaders = Leaders(asked, 20, measures.COSINE, 0.6)
+    tracemalloc.start()
+    leaders.meet(np.arange(len(offered)), offered, np.empty((2, 0), np.int64), [(np.arange(len(asked)), np.arange(1))])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(leaders.lists()[0]) == len(asked) and peak < 40 << 20
