@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 _CACHED_PRODUCTS = 1 << 17
+_PANEL_ROWS = 192
 
 
 def flatten(lists: ArrowColumn) -> np.ndarray:
@@ -125,6 +126,8 @@ def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def peak_products(matrix: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     """For one or more ``rows`` of a matrix, the greatest dot product with any of the ``others``."""
-    step = max(_CACHED_PRODUCTS // len(others), 64)
-    parts = (matrix.take(rows[start : start + step], axis=0) for start in range(0, len(rows), step))
-    return np.concatenate([(others @ part.T).max(axis=0) for part in parts])
+    # Short vectors are multiplied faster in small contiguous panels than in one large product.
+    panels = np.append(rows, rows[:1].repeat(-len(rows) % _PANEL_ROWS)).reshape(-1, _PANEL_ROWS)
+    step = max(_CACHED_PRODUCTS // (len(others) * _PANEL_ROWS), 1)
+    parts = (matrix.take(panels[start : start + step], axis=0) for start in range(0, len(panels), step))
+    return np.concatenate([(others @ part.mT.copy()).max(axis=1) for part in parts]).ravel()[: len(rows)]

@@ -12,14 +12,16 @@ import numpy as np
 
 from affinity.functions.arrays import row_dots, unit_rows
 
-_AXES = 8
+_AXES = 22
+# The cost of an envelope grows with the square of its axes, so it takes only the strongest.
+_CHIEF_AXES = 8
 _TIGHTENINGS = 10
 # Envelopes are widened by more than single precision can be off in evaluating them.
 _PADDING = 1e-5
 
 
 class Frame(NamedTuple):
-    """The leading ``axes`` as columns."""
+    """The leading ``axes`` as columns, the strongest last."""
 
     axes: np.ndarray
 
@@ -27,14 +29,26 @@ class Frame(NamedTuple):
     def of(cls, queries: np.ndarray, candidates: np.ndarray) -> "Frame":
         """From samples: the principal axes of the side that they describe better."""
         spectra = [np.linalg.eigh(side.T @ side / len(side)) for side in map(unit_rows, (queries, candidates))]
-        axes = min(spectra, key=lambda spectrum: spectrum.eigenvalues[:-_AXES].sum()).eigenvectors[:, -_AXES:]
+        axes = min(spectra, key=lambda spectrum: spectrum.eigenvalues[:-_CHIEF_AXES].sum()).eigenvectors[:, -_AXES:]
         return cls(axes)
 
+    @property
+    def chief_axes(self) -> np.ndarray:
+        return self.axes[:, -_CHIEF_AXES:]
+
 
 def outlines(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
     """Each vector's parts along the axes, followed by its length outside them."""
     along = vectors @ axes
-    return np.column_stack([along, np.linalg.norm(vectors - along @ axes.T, axis=1)])
+    outside = along @ axes.T
+    outside -= vectors
+    return np.column_stack([along, np.sqrt(row_dots(outside, outside))])
+
+
+def coarse(points: np.ndarray) -> np.ndarray:
+    """From outlines along all axes of a frame, those along its chief axes."""
+    lesser, chief = np.hsplit(points[:, :-1], [-_CHIEF_AXES])
+    return np.column_stack([chief, np.sqrt(row_dots(lesser, lesser) + points[:, -1] ** 2)])
 
 
 def clumps(points: np.ndarray, count: int) -> Iterator[np.ndarray]:

@@ -3,6 +3,7 @@
 A candidate can enter a list only if the product of the two outlines reaches the query's bar: if the query's *demand*
 (outline, -bar) has a product of at least zero with the candidate's *offer* (outline, 1). An envelope around the demands
 of a party bounds that product for all its members. Bars only rise, so an envelope stays true as they do.
+Envelopes work on coarse outlines; what they let through is weighed by the full ones before it is scored.
 """
 
 import math
@@ -11,13 +12,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from affinity.functions import arrays, envelopes
+from affinity.functions import arrays, envelopes, sketches
 from affinity.functions.leaders import Leaders
 
 _PARTY_SIZE = 192
 _PARTIES_PER_WING = 24
 # Where an envelope lets more of the candidates through, outlines say too little to be worth going through one by one.
 _TELLING_SHARE = 0.9
+# New envelopes are worth their cost once this share of the bars has risen.
+_STALE_SHARE = 0.5
 # More than single precision can be off in the product of a demand and an offer.
 _MARGIN = 1e-5
 
@@ -34,17 +37,19 @@ class Parties:
     """The queries of ``leaders``, given their ``outlines`` at length 1 or 0. Zero queries keep to themselves."""
 
     def __init__(self, outlines: np.ndarray, leaders: Leaders):
-        self._outlines, self._leaders = outlines, leaders
+        self._demands, self._leaders = _followed_by(outlines, 0), leaders
         is_zero = ~leaders.rough.any(axis=1)
         self._members, self._zero = np.flatnonzero(~is_zero), np.flatnonzero(is_zero)
         self._wings: list[_Wing] = []
-        self._scale, self._blocks_met = 0.0, 0
+        self._scale, self._blocks_met, self._enclosed_bars = 0.0, 0, np.empty(0)
 
-    def meetings(self, outlines: np.ndarray, scale: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def meetings(
+        self, outlines: np.ndarray, scale: float, blur: float = 0.0
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Queries with all candidates of a block that may reach their bars, both as ascending row numbers.
 
-        The candidates' ``outlines`` have been divided by ``scale``, so that none is longer than 1. The first block
-        meets all queries, and so sets their bars.
+        The candidates' ``outlines`` have been divided by ``scale``, so that none is longer than 1, and are then off by
+        at most ``blur``. The first block meets all queries, and so sets their bars.
         """
         met, self._blocks_met = self._blocks_met, self._blocks_met + 1
         yield self._zero, np.arange(len(outlines))
@@ -54,23 +59,41 @@ class Parties:
         # Bars are cut off at what the longest candidate can score, so a longer one calls for new envelopes.
         outgrown = scale > self._scale
         self._scale = 2 * scale if outgrown else self._scale
-        offers = np.column_stack([outlines * (scale / self._scale), np.ones(len(outlines))]).astype(np.float32)
-        demands = np.column_stack([self._outlines, -self._leaders.bars(self._scale)])
-        # Bars rise ever more slowly, so parties are formed anew only whenever the number of blocks has doubled.
-        if outgrown or (met + 1).bit_count() == 1:
-            self._wings = list(self._formed(demands, offers))
-        demands, probed, width = demands.astype(np.float32), envelopes.probes(offers), offers.shape[1]
-        in_reach = envelopes.reach(np.array([wing.outer for wing in self._wings]), probed, width) >= -_MARGIN
-        for wing, near in zip(self._wings, map(np.flatnonzero, in_reach)):
-            nearer = envelopes.reach(wing.inner, probed.take(near, axis=1), width) >= -_MARGIN
+        outlines, least = outlines * (scale / self._scale), -_MARGIN - blur * (scale / self._scale)
+        offers, coarse_offers = (_followed_by(points, 1) for points in (outlines, envelopes.coarse(outlines)))
+        bars = self._leaders.bars(self._scale)
+        self._demands[:, -1] = -bars
+        # Bars rise ever more slowly, so parties are formed anew at most whenever the number of blocks has doubled.
+        if outgrown or ((met + 1).bit_count() == 1 and np.mean(bars > self._enclosed_bars) > _STALE_SHARE):
+            self._wings, self._enclosed_bars = list(self._formed(coarse_offers)), bars
+        probed, width = envelopes.probes(coarse_offers), coarse_offers.shape[1]
+        in_reach = envelopes.reach(np.array([wing.outer for wing in self._wings]), probed, width) >= least
+        reached = np.flatnonzero(in_reach.any(axis=0))
+        probed = np.ascontiguousarray(probed.T[reached])
+        for wing, near in zip(self._wings, map(np.flatnonzero, in_reach.take(reached, axis=1))):
+            nearer, near = envelopes.reach(wing.inner, probed.take(near, axis=0).T, width) >= least, reached[near]
             for number in np.flatnonzero(nearer.any(axis=1)):
                 party, listed = wing.parties[number], near.compress(nearer[number])
                 if len(listed) < _TELLING_SHARE * len(offers):
-                    listed = listed[arrays.peak_products(offers, listed, demands[party]) >= -_MARGIN]
+                    listed = listed[arrays.peak_products(offers, listed, self._demands[party]) >= least]
                 yield party, listed
 
-    def _formed(self, demands: np.ndarray, offers: np.ndarray) -> Iterator[_Wing]:
-        """Queries are alike if their demands have about the same products with these offers."""
+    def may_gain(self, sketch: np.ndarray, scale: float, axes: np.ndarray) -> bool:
+        """Whether any candidate may enter a list, by a ``sketch`` of them embedded and divided by ``scale``."""
+        if len(self._zero):
+            return True
+        rough, blur = sketches.restored(sketch), sketches.blur(sketch)
+        offers, bars = _followed_by(rough, 1), self._leaders.bars(scale)
+        return any(
+            arrays.peak_products(offers, listed, _followed_by(self._leaders.rough[party], -bars[party])).max() >= -blur
+            for party, listed in self.meetings(envelopes.outlines(rough, axes), scale, blur)
+            if len(party) and len(listed)
+        )
+
+    def _formed(self, offers: np.ndarray) -> Iterator[_Wing]:
+        """Queries are alike if their coarse demands have about the same products with these offers."""
+        demands = self._demands.astype(np.float64)
+        demands = np.column_stack([envelopes.coarse(demands[:, :-1]), demands[:, -1]])
         strengths, axes = np.linalg.eigh(offers.T.astype(np.float64) @ offers)
         points = demands @ (axes * np.sqrt(np.maximum(strengths, 0)))
 
@@ -81,3 +104,10 @@ class Parties:
             parties = cut(members, _PARTY_SIZE)
             around = np.array([envelopes.enclose(demands[rows]) for rows in (*parties, members)], np.float32)
             yield _Wing(parties, around[:-1], around[-1])
+
+
+def _followed_by(points: np.ndarray, last: np.ndarray | float) -> np.ndarray:
+    """Points in single precision, with one more value each."""
+    longer = np.empty((len(points), points.shape[1] + 1), np.float32)
+    longer[:, :-1], longer[:, -1] = points, last
+    return longer

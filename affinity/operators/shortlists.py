@@ -188,7 +188,7 @@ class _Cells:
         queries = sliced.select(block.alias("block"), "id", "features", "group")
         return sweeps.query_blocks(queries, notes, blocks, describe)
 
-    def matchmaker(self, asking: sweeps.Block, _: Leaders) -> Callable[[sweeps.Block], sweeps.Meetings]:
+    def matchmaker(self, asking: sweeps.Block, _: Leaders) -> sweeps.Guide:
         """The queries of a cell meet the candidates whose appeal reaches the cutoff on every level."""
         members = [np.flatnonzero(asking["group"] == cell) for cell in asking["cells"]]
 
@@ -197,7 +197,7 @@ class _Cells:
             listed = passed.reshape(len(members), -1, len(block["id"])).all(axis=1) | np.isin(block["id"], self.fillers)
             return zip(members, map(np.flatnonzero, listed))
 
-        return meetings
+        return sweeps.Guide(meetings)
 
     def appeal_of_true_matches(self, truth: DataFrame, housed: DataFrame, centres: DataFrame) -> np.ndarray:
         """For each match, by how many standard deviations it beats the average candidate in its query's cell."""

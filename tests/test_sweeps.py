@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from affinity import limits
-from affinity.functions import arrays, envelopes, measures
+from affinity.functions import arrays, envelopes, measures, sketches
 from affinity.functions.leaders import Leaders
 from affinity.functions.parties import Parties
 from affinity.operators import sweeps
@@ -224,3 +224,63 @@ def test_long_lists_and_a_full_block_take_little_room_beside_themselves():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert len(leaders.lists()[0]) == len(asked) and peak < 40 << 20
+
+
+def test_parties_rule_out_candidates_by_their_lesser_axes_too():
+    chance, spread = np.random.default_rng(14), np.repeat([1, 0.5, 0.01], [4, 16, 10])
+    asked, offered = chance.normal(size=(4000, 30)) * spread + 9 * np.eye(30)[0], chance.normal(size=(12_000, 30))
+    found, met = swept_in_parties(asked, np.split(offered, [300, 3000, 7000]), measures.DOT)
+    assert found[::20] == five_best(asked[::20], offered, measures.DOT)
+    assert met < len(asked) * len(offered) / 20
+
+
+@pytest.fixture
+def blocks_read(spark, monkeypatch):
+    """Counts the blocks of candidates that the tasks of a sweep go through in full, and those tasks."""
+    blocks, tasks, sweep = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), sweeps.sweep
+
+    def watched(queries, candidates, matchmaker, wanted):
+        def counting(asking, leaders):
+            meet = leaders.meet
+            leaders.meet = lambda *block: (blocks.add(1), meet(*block))
+            tasks.add(1)
+            return matchmaker(asking, leaders)
+
+        return sweep(queries, candidates, counting, wanted)
+
+    monkeypatch.setattr(sweeps, "sweep", watched)
+    return blocks, tasks
+
+
+def test_a_sweep_stops_reading_a_long_lane_once_no_list_can_change(spark, blocks_read):
+    chance, (blocks, tasks) = np.random.default_rng(15), blocks_read
+    asked, offered = chance.normal(size=(300, 12)) + 9 * np.eye(12)[0], chance.normal(size=(6000, 12))
+    with spark_settings(spark, SWEPT | SMALL_TILES):
+        found = rows(top_matches(vectors(spark, asked), vectors(spark, offered), 5, measures.DOT))
+    assert [row[2] for row in found] == np.ravel(five_best(asked, offered, measures.DOT)).tolist()
+    assert 0 < blocks.value < 10 * tasks.value
+
+
+@pytest.mark.parametrize("measure", [measures.DOT, measures.COSINE])
+def test_a_long_lane_is_read_as_far_as_any_list_needs(spark, measure):
+    chance = np.random.default_rng(16)
+    asked, offered = chance.normal(size=(200, 12)).round(0) + 9 * np.eye(12)[0], awkward(chance, 5000)
+    asked[0] = 0
+    ranked = {query: np.argsort(-offered @ asked[query]).tolist() for query in (1, 2, 3)}
+    pairs = [(query, match) for query, depth in ((1, 1500), (2, 4000), (3, 4997)) for match in ranked[query][:depth]]
+    sides, excluded = (vectors(spark, asked), vectors(spark, offered)), spark.createDataFrame(pairs, "a long, b long")
+    tiled = rows(top_matches(*sides, 5, measure, excluded=excluded))
+    with spark_settings(spark, SWEPT | SMALL_TILES):
+        assert rows(top_matches(*sides, 5, measure, excluded=excluded)) == tiled
+
+
+@pytest.mark.parametrize("rank", [1, 3, 50])
+def test_a_sketch_hides_no_candidate_that_ties_with_a_bar(rank):
+    chance, only = np.random.default_rng(rank), np.arange(1)
+    for asked, offered in chance.normal(size=(100, 2, 1, rank)):
+        axes, leaders = envelopes.Frame.of(asked, offered).axes, Leaders(asked, 1, measures.DOT)
+        parties, scale = Parties(envelopes.outlines(arrays.unit_rows(asked), axes), leaders), 20.0
+        leaders.meet(only, offered, np.empty((2, 0), np.int64), [(only, only)])
+        tying, worse = (sketches.sketch((offered - by * arrays.unit_rows(asked)) / scale) for by in (0, 0.02))
+        verdicts = [parties.may_gain(sketch, scale, axes.astype(np.float32)) for sketch in (tying, tying, worse)]
+        assert verdicts == [True, True, False]
